@@ -8,7 +8,7 @@ from tillbook.sources.csv_files import read_csv
 from tillbook.sources.filesystem import exists, is_file, join_path, matching_names
 from tillbook.sources.schemas import InputError, Schema, declared_schema, require_columns
 
-_BYTES_PER_MICRO_BATCH = "256g"
+_BYTES_PER_MICRO_BATCH = 256 << 30
 
 
 class Tables:
