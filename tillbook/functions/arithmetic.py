@@ -76,10 +76,10 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
 def money_mean(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate: the mean of a money column as a double, per group or over a window.
 
-    ``avg`` would round a decimal to eight places. Dividing two whole numbers rounds only once, so
-    equal means compare equal and a mean of exactly 0 stays 0.
+    ``avg`` would round a decimal to eight places, and a double at every addition. Whole numbers of
+    the smallest unit add up exactly, so equal means compare equal and a mean of 0 stays 0.
     """
-    summed, counted = F.sum(amount), F.count(amount)
+    summed, counted = F.sum(F.rint(as_double(amount) * _MONEY_UNITS)), F.count(amount)
     if over is not None:
         summed, counted = summed.over(over), counted.over(over)
-    return ratio(summed * _MONEY_UNITS, counted * _MONEY_UNITS)
+    return ratio(summed, counted * _MONEY_UNITS)

@@ -19,12 +19,13 @@ _PLAIN_DECIMAL = r"\A-?+[0-9]++\.?+[0-9]*+\z"
 
 def is_csv_line(line: Column) -> Column:
     """Whether every quote in the line opens, closes or is doubled inside a field."""
-    return line.rlike(_LINE)
+    return ~line.contains('"') | line.rlike(_LINE)
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of a well-formed line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

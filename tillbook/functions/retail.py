@@ -24,6 +24,11 @@ def net_amount() -> Column:
     return gross_amount() - F.col("discount_amount")
 
 
+def line_cost() -> Column:
+    """What the goods of an order line cost, given its product's ``unit_cost``."""
+    return F.col("unit_cost") * F.col("quantity")
+
+
 def list_margin() -> Column:
     """A product's margin at list price, as a fraction of that price."""
     return ratio(F.col("price") - F.col("cogs"), "price")

@@ -1,21 +1,24 @@
 """The members made of gradient-boosted trees."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.models.base import AttributableMember
 from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
 from tillbook.models.tree_shapley import Tree, shapley_udf
+from tillbook.session import map_concurrently
 from tillbook.sources.filesystem import join_path
 from tillbook.sources.workspace import enable_checkpoints, scratch_folder
 
 # Stands in for an unknown distance from New Year. No real one is as large, so trees can isolate it.
 _UNKNOWN = 400.0
+_MIN_PARTITION_ROWS = 32_000
+_FULL_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,20 @@ LOG = LabelTransform(F.log1p, F.expm1)
 SQUARE_ROOT = LabelTransform(F.sqrt, lambda raw: raw * raw)
 
 
+@dataclass(frozen=True)
+class TreeRecipe:
+    """A member that boosts with squared loss, on the label or a ``transform`` of it.
+
+    With ``stop_early``, no more trees are added once the validation error stops falling. That is
+    the only use made of validation labels.
+    """
+
+    name: str
+    seed: int
+    transform: LabelTransform | None = None
+    stop_early: bool = False
+
+
 @dataclass(frozen=True)
 class BoostedTrees(AttributableMember):
     """A trained tree member."""
@@ -90,19 +107,18 @@ class BoostedTrees(AttributableMember):
 
 
 def fit_boosted_trees(
-    name: str,
-    examples: Examples,
-    boosting: Boosting,
-    seed: int,
-    transform: LabelTransform | None = None,
-    stop_early: bool = False,
-) -> BoostedTrees:
-    """Boost trees with squared loss, on the label or its ``transform``.
-
-    With ``stop_early``, no more trees are added once the validation error stops falling. That is
-    the only use made of validation labels.
-    """
+    recipes: Sequence[TreeRecipe], examples: Examples, boosting: Boosting
+) -> list[BoostedTrees]:
+    """Train one member per recipe, side by side on one cached copy of the examples."""
     enable_checkpoints(examples.rows.sparkSession)
+    rows = _in_fixed_layout(examples).persist()
+    try:
+        return map_concurrently(lambda recipe: _fit(recipe, examples, rows, boosting), recipes)
+    finally:
+        rows.unpersist()
+
+
+def _fit(recipe: TreeRecipe, examples: Examples, rows: DataFrame, boosting: Boosting) -> BoostedTrees:
     learner = GBTRegressor(
         maxIter=boosting.trees,
         stepSize=boosting.learning_rate,
@@ -110,21 +126,35 @@ def fit_boosted_trees(
         maxBins=boosting.bins,
         minInstancesPerNode=boosting.min_leaf_rows,
         validationTol=0.0,
-        seed=seed,
+        seed=recipe.seed,
     )
-    label, highest = F.col("label"), examples.highest_training_label
-    if highest is None or (transform and highest < 0):
-        rows = _neutral_example(examples)
-    elif stop_early and examples.validation_count:
+    labels, transform = examples.training_labels, recipe.transform
+    if not labels.count or (transform and labels.highest < 0):
+        rows = _neutral_example(rows.sparkSession)
+    elif recipe.stop_early and examples.validation_labels.count:
         learner.setValidationIndicatorCol("is_validation")
-        rows = examples.rows.where((F.col("split") != "future") & label.isNotNull())
     else:
-        rows = examples.training
+        rows = rows.where(~F.col("is_validation"))
     if transform:
-        rows = rows.where(label >= 0).withColumn("label", transform.forward(label))
-    is_validation = (F.col("split") == "validation").alias("is_validation")
-    model = learner.fit(rows.select("label", as_vector(_inputs()), is_validation))
-    return BoostedTrees(name, examples, model, transform)
+        rows = rows.where(F.col("label") >= 0).withColumn("label", transform.forward(F.col("label")))
+    return BoostedTrees(recipe.name, examples, learner.fit(rows), transform)
+
+
+def _in_fixed_layout(examples: Examples) -> DataFrame:
+    """The labelled examples in even partitions and an order that follow from their keys alone.
+
+    MLlib draws its candidate thresholds from a sample of each partition. Without a fixed layout, the
+    same data and seed would give other trees on another cluster or after the files were rewritten.
+    """
+    count = examples.training_labels.count + examples.validation_labels.count
+    partitions = max(min(count // _MIN_PARTITION_ROWS, 8), count // _FULL_PARTITION_ROWS, 1)
+    day = [*examples.keys, "date"]
+    return (
+        examples.rows.where((F.col("split") != "future") & F.isnotnull("label"))
+        .repartition(partitions, *day)
+        .sortWithinPartitions(*day)
+        .select("label", as_vector(_inputs()), (F.col("split") != "train").alias("is_validation"))
+    )
 
 
 def _inputs() -> list[Column]:
@@ -133,8 +163,7 @@ def _inputs() -> list[Column]:
     ]
 
 
-def _neutral_example(examples: Examples) -> DataFrame:
+def _neutral_example(spark: SparkSession) -> DataFrame:
     """What to learn from when there is no history: one average day, which gives a flat model."""
-    values = dict.fromkeys(CORE_FEATURES, 0.0) | {"label": NEUTRAL_LABEL, "split": "train"}
-    one_row = examples.rows.sparkSession.range(1, numPartitions=1)
-    return one_row.select(*(F.lit(value).alias(name) for name, value in values.items()))
+    features = as_vector([F.lit(0.0)] * len(CORE_FEATURES))
+    return spark.range(1, numPartitions=1).select(F.lit(NEUTRAL_LABEL).alias("label"), features)

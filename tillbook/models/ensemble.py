@@ -1,6 +1,6 @@
 """The seven-member ensemble: training it, blending it and turning the blend into money."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.base import Member
-from tillbook.models.boosting import LOG, SQUARE_ROOT, Boosting, fit_boosted_trees
+from tillbook.models.boosting import LOG, SQUARE_ROOT, Boosting, TreeRecipe, fit_boosted_trees
 from tillbook.models.examples import Examples
-from tillbook.models.interactions import InteractionSize, fit_interactions
+from tillbook.models.interactions import InteractionRecipe, fit_interactions
 from tillbook.models.linear import fit_huber, fit_tweedie
 from tillbook.operators.joins import side_by_side, union_all
 from tillbook.operators.ledger import Outlook
@@ -18,32 +18,38 @@ from tillbook.operators.projections import calibrated, forecast_errors, mean_of
 from tillbook.session import map_concurrently
 
 SEED = 42
-MEMBER_NAMES = ("squared", "log", "sqrt", "tweedie", "huber", "small", "large")
-TREE_MEMBER_NAMES = ("squared", "log", "sqrt")
-_INTERACTION_SIZES = (InteractionSize("small", 8, SEED), InteractionSize("large", 16, SEED + 1))
+_TREES = (
+    TreeRecipe("squared", SEED, stop_early=True),
+    TreeRecipe("log", SEED + 1, LOG),
+    TreeRecipe("sqrt", SEED + 2, SQUARE_ROOT),
+)
+_LINEAR = {"tweedie": fit_tweedie, "huber": fit_huber}
+_INTERACTIONS = (
+    InteractionRecipe("small", rank=8, seed=SEED),
+    InteractionRecipe("large", rank=16, seed=SEED + 1),
+)
+TREE_MEMBER_NAMES = tuple(recipe.name for recipe in _TREES)
+MEMBER_NAMES = (*TREE_MEMBER_NAMES, *_LINEAR, *(recipe.name for recipe in _INTERACTIONS))
 
 
 def train(
     examples: Sequence[Examples], names: Sequence[str] = MEMBER_NAMES, boosting: Boosting = Boosting()
 ) -> list[Member]:
-    """Train the named members on each measure's examples, all side by side."""
+    """Train the named members on each measure's examples, all side by side.
+
+    A member that has no labels to learn from predicts an average day throughout.
+    """
     if unknown := set(names) - set(MEMBER_NAMES):
         raise ValueError(f"No member is called {sorted(unknown)}; choose from {MEMBER_NAMES}")
-    trees = partial(fit_boosted_trees, boosting=boosting)
-    learners: dict[str, Callable[[str, Examples], Member]] = {
-        "squared": partial(trees, seed=SEED, stop_early=True),
-        "log": partial(trees, seed=SEED + 1, transform=LOG),
-        "sqrt": partial(trees, seed=SEED + 2, transform=SQUARE_ROOT),
-        "tweedie": fit_tweedie,
-        "huber": fit_huber,
-    }
-
-    def fit_one(name: str, measure: Examples) -> list[Member]:
-        return [learners[name](name, measure)]
-
-    fits = [partial(fit_one, name) for name in names if name in learners]
-    if sizes := [size for size in _INTERACTION_SIZES if size.name in names]:
-        fits.append(partial(fit_interactions, sizes))
+
+    def fit_linear(name: str, measure: Examples) -> list[Member]:
+        return [_LINEAR[name](name, measure)]
+
+    fits = [partial(fit_linear, name) for name in _LINEAR if name in names]
+    if trees := [recipe for recipe in _TREES if recipe.name in names]:
+        fits.append(partial(fit_boosted_trees, trees, boosting=boosting))
+    if interactions := [recipe for recipe in _INTERACTIONS if recipe.name in names]:
+        fits.append(partial(fit_interactions, interactions))
     runs = [partial(fit, measure) for measure in examples for fit in fits]
     return list(chain.from_iterable(map_concurrently(lambda run: run(), runs)))
 

@@ -1,5 +1,7 @@
 """The feature table as training, validation and future examples of one measure."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import as_double, clamp, or_zero
+from tillbook.functions.arithmetic import as_double, or_zero
 from tillbook.functions.statistics import varies
-from tillbook.operators.features import CYCLICAL_FEATURES, LAG_FEATURES, SHARED_FEATURES, lag_columns
+from tillbook.operators.features import CYCLICAL_FEATURES, LAG_FEATURES, SHARED_FEATURES
 from tillbook.operators.ledger import MEASURES, Outlook
 from tillbook.sources.workspace import materialize
 
@@ -21,11 +23,13 @@ _MAX_DEVIATIONS = 10.0
 
 
 @dataclass(frozen=True)
-class Scale:
-    """A feature's mean and population deviation over the training rows; 1 if it is constant."""
+class Summary:
+    """The non-null values of a column. ``deviation`` is the population's, and 1 for a constant."""
 
-    mean: float | None
-    deviation: float
+    count: int = 0
+    mean: float | None = None
+    deviation: float = 1.0
+    highest: float = -math.inf
 
 
 @dataclass(frozen=True)
@@ -40,9 +44,9 @@ class Examples:
     measure: str
     keys: tuple[str, ...]
     rows: DataFrame
-    scales: Mapping[str, Scale]
-    validation_count: int
-    highest_training_label: float | None
+    training_features: Mapping[str, Summary]
+    training_labels: Summary
+    validation_labels: Summary
 
     @property
     def training(self) -> DataFrame:
@@ -61,12 +65,13 @@ class Examples:
 
     def standardised(self, feature: str) -> Column:
         """The feature's z-score, null if it is null or had no training values."""
-        scale = self.scales[feature]
-        return (as_double(feature) - F.lit(scale.mean)) / scale.deviation
+        seen = self.training_features[feature]
+        return (F.col(feature) - F.lit(seen.mean)) * (1 / seen.deviation)
 
     def bounded(self, feature: str) -> Column:
         """The z-score made safe to extrapolate from: 0 if unknown, and limited in size."""
-        return clamp(or_zero(self.standardised(feature)), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        score = or_zero(self.standardised(feature))
+        return F.least(F.greatest(score, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS))
 
 
 def prepare_examples(
@@ -82,38 +87,20 @@ def prepare_examples(
         .when(year == outlook.base_year, "validation")
         .otherwise("future")
     )
-    shared = [*SHARED_FEATURES, *CYCLICAL_FEATURES]
-    labels = [f"{measure}{part}" for measure in measures for part in ("", "_level", "_norm")]
-    inputs = [*shared, *lag_columns(measures)]
-    stored = materialize(
-        features.select(*keys, "date", "observed", split.alias("split"), *labels, *inputs)
-    )
-
-    def within(part: str, column: str) -> Column:
-        return F.when(F.col("split") == part, as_double(column))
-
-    def scale_of(column: str) -> Column:
-        value = within("train", column)
-        deviation = F.when(varies(value), F.stddev_pop(value)).otherwise(1.0)
-        return F.struct(F.avg(value), deviation).alias(column)
-
-    figures = stored.agg(
-        *(F.count(within("validation", f"{m}_norm")).alias(f"{m}_validation") for m in measures),
-        *(F.max(within("train", f"{m}_norm")).alias(f"{m}_highest") for m in measures),
-        *map(scale_of, inputs),
-    ).first()
+    columns = list(dict.fromkeys(name for m in measures for name in _sources(m).values()))
+    stored = materialize(features.select(*keys, "date", "observed", split.alias("split"), *columns))
+    summaries = _summarise(stored, columns)
 
     def examples_of(measure: str) -> Examples:
-        sources = {name: name for name in shared} | {lag: f"{measure}_{lag}" for lag in LAG_FEATURES}
-        targets = {"actual": measure, "level": f"{measure}_level", "label": f"{measure}_norm"}
-        values = [as_double(source).alias(name) for name, source in (targets | sources).items()]
+        sources = _sources(measure)
+        values = [as_double(source).alias(name) for name, source in sources.items()]
         return Examples(
             measure=measure,
             keys=tuple(keys),
             rows=stored.select(*keys, "date", "observed", "split", *values),
-            scales={name: Scale(*figures[source]) for name, source in sources.items()},
-            validation_count=figures[f"{measure}_validation"],
-            highest_training_label=figures[f"{measure}_highest"],
+            training_features={name: summaries["train", sources[name]] for name in ALL_FEATURES},
+            training_labels=summaries["train", sources["label"]],
+            validation_labels=summaries["validation", sources["label"]],
         )
 
     return [examples_of(measure) for measure in measures]
@@ -122,3 +109,23 @@ def prepare_examples(
 def as_vector(inputs: Sequence[Column]) -> Column:
     """The ``features`` column that MLlib learners read."""
     return array_to_vector(F.array(*inputs)).alias("features")
+
+
+def _sources(measure: str) -> dict[str, str]:
+    """For each value in a measure's examples, the column of the feature table that holds it."""
+    return {
+        "actual": measure,
+        "level": f"{measure}_level",
+        "label": f"{measure}_norm",
+        **{name: name for name in SHARED_FEATURES + CYCLICAL_FEATURES},
+        **{lag: f"{measure}_{lag}" for lag in LAG_FEATURES},
+    }
+
+
+def _summarise(rows: DataFrame, columns: Sequence[str]) -> Mapping[tuple[str, str], Summary]:
+    """The summary of each split and column."""
+    cells = rows.select("split", F.posexplode(F.array(*map(as_double, columns))))
+    deviation = F.when(varies("col"), F.stddev_pop("col")).otherwise(1.0)
+    figures = cells.groupBy("split", "pos").agg(F.count("col"), F.avg("col"), deviation, F.max("col"))
+    found = {(split, columns[pos]): Summary(*rest) for split, pos, *rest in figures.collect()}
+    return defaultdict(Summary, found)

@@ -12,7 +12,7 @@ from tillbook.models.factorization import FactorizationMachine, second_moments,
 
 
 @dataclass(frozen=True)
-class InteractionSize:
+class InteractionRecipe:
     """A member's ``name``, its number of factors per feature and the seed of their start."""
 
     name: str
@@ -31,9 +31,15 @@ class InteractionMember(Member):
         return rows.withColumn(column, self.machine.output(self.inputs) + NEUTRAL_LABEL)
 
 
-def fit_interactions(sizes: Sequence[InteractionSize], examples: Examples) -> list[InteractionMember]:
-    """Train one member of each size. Together they read the training rows once."""
+def fit_interactions(
+    recipes: Sequence[InteractionRecipe], examples: Examples
+) -> list[InteractionMember]:
+    """Train one member per recipe. Together they read the training rows once."""
     inputs = tuple(examples.bounded(feature) for feature in ALL_FEATURES)
     moments = second_moments(examples.training, inputs, F.col("label") - NEUTRAL_LABEL)
-    machines = {size.name: solve(moments, len(inputs), size.rank, size.seed) for size in sizes}
-    return [InteractionMember(name, examples, machine, inputs) for name, machine in machines.items()]
+
+    def fit(recipe: InteractionRecipe) -> InteractionMember:
+        machine = solve(moments, len(inputs), recipe.rank, recipe.seed)
+        return InteractionMember(recipe.name, examples, machine, inputs)
+
+    return [fit(recipe) for recipe in recipes]

@@ -54,7 +54,7 @@ def fit_tweedie(name: str, examples: Examples) -> LinearMember:
         for f in CORE_FEATURES
     ]
     training = examples.training.where(F.col("label") >= 0)
-    can_learn = (examples.highest_training_label or 0) > 0
+    can_learn = examples.training_labels.highest > 0
     fitted = _fit(learner, training, inputs) if can_learn else _flat(0.0)
     return LinearMember(name, examples, training, *fitted, log_link=True)
 
@@ -63,7 +63,7 @@ def fit_huber(name: str, examples: Examples) -> LinearMember:
     """Minimise Huber loss, under which a spike pulls no harder than any clear miss."""
     learner = LinearRegression(loss="huber", tol=1e-5)
     inputs = [examples.bounded(feature) for feature in CORE_FEATURES]
-    can_learn = examples.highest_training_label is not None
+    can_learn = examples.training_labels.count > 0
     fitted = _fit(learner, examples.training, inputs) if can_learn else _flat(NEUTRAL_LABEL)
     return LinearMember(name, examples, examples.training, *fitted, log_link=False)
 

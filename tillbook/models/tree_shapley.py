@@ -58,14 +58,7 @@ class Tree:
 
     def shapley_values(self, columns: np.ndarray) -> np.ndarray:
         """Rows by features: each feature's contribution, given the data as features by rows."""
-        # Rows that agree at every split get the same values, and in a batch most rows have a twin.
-        sides = np.zeros((columns.shape[1], len(self.splits) + 1), dtype=bool)
-        for i, (feature, threshold) in enumerate(self.splits):
-            sides[:, i] = columns[feature] <= threshold
-        packed = np.packbits(sides, axis=1)
-        signatures = packed.view(f"V{packed.shape[1]}").ravel()
-        _, distinct, twin = np.unique(signatures, return_index=True, return_inverse=True)
-
+        distinct, twin = self._distinct_rows(columns)
         tested = columns[:, distinct][self.features]
         passes = (tested > self.above[..., None]) & (tested <= self.up_to[..., None])
         outcomes = np.einsum("lsr,s->lr", passes, 1 << np.arange(self.features.shape[1]))
@@ -74,6 +67,16 @@ class Tree:
             contributions += table[outcome]
         return contributions[twin]
 
+    def _distinct_rows(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row for each way of falling at all the splits, and every row's twin among those."""
+        twin = np.zeros(columns.shape[1], dtype=np.int64)
+        # A signature takes in 32 splits at a time, and is renumbered in between to stay in 64 bits.
+        for start in range(0, len(self.splits) + 1, 32):
+            for feature, threshold in self.splits[start : start + 32]:
+                twin = 2 * twin + (columns[feature] <= threshold)
+            _, distinct, twin = np.unique(twin, return_index=True, return_inverse=True)
+        return distinct, twin
+
     def _tables(self, feature_count: int) -> np.ndarray:
         """Leaves by outcomes by features, where bit ``s`` of an outcome says if step ``s`` passed."""
         steps = self.features.shape[1]

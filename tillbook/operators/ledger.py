@@ -67,7 +67,7 @@ def with_forecast_days(
     sales: DataFrame, keys: Sequence[str], measures: Sequence[str], outlook: Outlook
 ) -> DataFrame:
     """Each series extended by the forecast days that it lacks; ``observed`` marks its own rows."""
-    history = sales.select(*keys, "date", *measures, F.lit(True).alias("observed"))
+    history = sales.select(*keys, "date", *map(as_double, measures), F.lit(True).alias("observed"))
     future = sales.select(*keys).distinct().select("*", outlook.each_day())
     days = by_series(union_all([history, future.withColumn("observed", F.lit(False))]), keys)
     return days.groupBy(*keys, "date").agg(
@@ -82,7 +82,7 @@ def with_year_norms(days: DataFrame, keys: Sequence[str], measures: Sequence[str
     """
     year = Window.partitionBy(*keys, "_year")
     return (
-        days.withColumn("_year", F.year("date"))
+        days.withColumns({"_year": F.year("date")} | {name: as_double(name) for name in measures})
         .withColumns({f"{name}_level": money_mean(name, over=year) for name in measures})
         .withColumns({f"{name}_norm": ratio(name, f"{name}_level") for name in measures})
         .drop("_year")
@@ -170,16 +170,8 @@ def category_region_sales(
         "order_id", "region", F.col("order_date").alias("date")
     )
     categories = products.select("product_id", "category").dropna()
-    per_order = (
-        lookup(items, categories, "product_id")
-        .groupBy("order_id", "category")
-        .agg(F.sum(gross_amount()).alias("revenue"))
-    )
-    return (
-        per_order.join(placed, "order_id")
-        .groupBy("category", "region", "date")
-        .agg(total("revenue").alias("revenue"))
-    )
+    lines = lookup(lookup(items, categories, "product_id"), placed, "order_id", keys_like=items)
+    return lines.groupBy("category", "region", "date").agg(total(gross_amount()).alias("revenue"))
 
 
 def _yearly_totals(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from tillbook.functions.retail import (
     is_overstocked,
     is_phantom,
     is_stacked,
+    line_cost,
     list_margin,
     net_amount,
 )
@@ -28,9 +29,9 @@ STOCK_STATES = ("healthy", "overstock", "liquidation")
 _SNAPSHOT_KEY = ["product_id", "year", "month"]
 
 
-def unit_costs(products: DataFrame) -> DataFrame:
-    """The ``unit_cost`` of each product."""
-    return products.select("product_id", F.col("cogs").alias("unit_cost"))
+def unit_costs(products: DataFrame, *more: Column) -> DataFrame:
+    """The ``unit_cost`` of each product, and any ``more`` of its columns."""
+    return products.select("product_id", F.col("cogs").alias("unit_cost"), *more)
 
 
 def delivered_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,27 +40,44 @@ def delivered_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     Lines of unknown products stay, with a null cost, because their revenue is real. If ``products``
     has list prices, the lines also get the product's ``list_margin``.
     """
-    delivered = orders.where(is_delivered()).drop("order_status")
     margin = [list_margin().alias("list_margin")] if "price" in products.columns else []
-    costs = products.select("product_id", F.col("cogs").alias("unit_cost"), *margin)
-    lines = lookup(items, delivered, "order_id")
-    return lookup(lines, costs, "product_id", "left", keys_like=items)
+    costs = unit_costs(products, *margin)
+    return lookup(_delivered_items(items, orders), costs, "product_id", "left", keys_like=items)
+
+
+def product_amounts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product with the ``gross``, ``discount_amount`` and ``cost`` of its delivered lines.
+
+    Cost is linear in quantity, so the lines are summed before they are joined to their product.
+    """
+    sold = (
+        _delivered_items(items, orders)
+        .groupBy("product_id")
+        .agg(
+            F.sum(gross_amount()).alias("gross"),
+            F.sum("discount_amount").alias("discount_amount"),
+            F.sum("quantity").alias("quantity"),
+        )
+    )
+    costed = sold.join(products.withColumnRenamed("cogs", "unit_cost"), "product_id", "left")
+    return costed.withColumn("cost", line_cost())
 
 
 def with_line_amounts(lines: DataFrame) -> DataFrame:
     """Add each line's ``gross`` and ``net`` revenue and its ``cost``."""
-    return lines.withColumns({"gross": gross_amount(), "net": net_amount(), "cost": _line_cost()})
+    return lines.withColumns({"gross": gross_amount(), "net": net_amount(), "cost": line_cost()})
 
 
-def pnl_waterfall(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def pnl_waterfall(amounts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Five bars per key, from gross revenue through discounts and cost of goods to profit.
 
-    A subtotal stands on 0. A deduction stands on what is left after it.
+    ``amounts`` comes from :func:`product_amounts` or :func:`with_line_amounts`. A subtotal stands on
+    0, and a deduction stands on what is left after it.
     """
-    sums = lines.groupBy(*keys).agg(
-        total(gross_amount()).alias("gross"),
+    sums = amounts.groupBy(*keys).agg(
+        total("gross").alias("gross"),
         total("discount_amount").alias("discount"),
-        total(_line_cost()).alias("cogs"),
+        total("cost").alias("cogs"),
     )
     gross, discount, cogs = F.col("gross"), F.col("discount"), F.col("cogs")
     ground, net = F.lit(0), gross - discount
@@ -165,7 +183,7 @@ def product_loss_chain(lines: DataFrame, inventory: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
         F.count_if(is_below_cost()).alias("below_cost_lines"),
         F.count_if(is_stacked()).alias("stacked_lines"),
-        total(_line_cost() - gross_amount(), where=is_below_cost()).alias("price_loss"),
+        total(line_cost() - gross_amount(), where=is_below_cost()).alias("price_loss"),
         total("discount_amount", where=is_stacked()).alias("stacked_discount"),
     )
     return (
@@ -208,8 +226,8 @@ def campaign_leakage(lines: DataFrame, promotions: DataFrame, won: DataFrame) ->
     return use.join(won, "promo_id", "left").fillna({"customers_won": 0})
 
 
-def _line_cost() -> Column:
-    return F.col("unit_cost") * F.col("quantity")
+def _delivered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(items, orders.where(is_delivered()).drop("order_status"), "order_id")
 
 
 def _product_month() -> list[Column | str]:

@@ -7,7 +7,7 @@ from tillbook.functions.arithmetic import total
 from tillbook.operators import quality
 from tillbook.operators.csv_lines import LINE_KEY, parse_csv_lines
 from tillbook.operators.joins import lookup, side_by_side, union_all
-from tillbook.sources.csv_files import read_csv, write_csv
+from tillbook.sources.csv_files import CsvFiles, write_csv
 from tillbook.sources.filesystem import join_path
 from tillbook.sources.schemas import declared_schema
 from tillbook.sources.sinks import append_new, publish
@@ -55,7 +55,7 @@ def returns_csv_round_trip(
     export = lookup(returns, orders, "order_id", "left").select(*returns.columns, "order_date", "zip")
     path = join_path(output_folder(spark, output_dir, "returns_csv_round_trip"), "returns")
     write_csv(export, path)
-    return read_csv(spark, path, dict(export.dtypes))
+    return CsvFiles(spark, path).read(dict(export.dtypes))
 
 
 def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

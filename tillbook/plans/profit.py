@@ -38,8 +38,20 @@ def delivered_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def pnl_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps from gross revenue to profit, over all delivered orders."""
-    lines = read_delivered_lines(Tables(spark, data_dir), "quantity", "discount_amount")
-    return profit.pnl_waterfall(lines)
+    return profit.pnl_waterfall(_product_amounts(Tables(spark, data_dir)))
+
+
+def pnl_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit waterfall of each product category.
+
+    Lines without a known category form a null one, so the categories add up to the whole.
+    """
+    return profit.pnl_waterfall(_product_amounts(Tables(spark, data_dir), "category"), ["category"])
+
+
+def below_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of all delivered lines were priced below cost before any discount."""
+    return profit.below_cost_split(read_delivered_lines(Tables(spark, data_dir)))
 
 
 def below_cost_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +114,12 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's yearly revenue, projected to 2025 along its trend since the break of 2016."""
     sales = Tables(spark, data_dir).read("daily_sales", *STORE, "date", "revenue")
     return ledger.revenue_trend(sales, STORE)
+
+
+def _product_amounts(tables: Tables, *product_columns: str) -> DataFrame:
+    line_columns = ("order_id", "product_id", "quantity", "unit_price", "discount_amount")
+    return profit.product_amounts(
+        tables.read("order_items", *line_columns),
+        tables.read("shop_orders", "order_id", "order_status"),
+        tables.read("products", "product_id", "cogs", *product_columns),
+    )

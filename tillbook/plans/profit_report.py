@@ -40,7 +40,7 @@ def _diagnosis(tables: Tables) -> dict[str, DataFrame]:
     # Four tables start from the join of the two largest inputs, which is therefore run only once.
     lines = materialize(read_delivered_lines(tables, "quantity", "discount_amount").drop("order_id"))
     return {
-        "pnl_waterfall": profit.pnl_waterfall(lines),
+        "pnl_waterfall": profit.pnl_waterfall(profit.with_line_amounts(lines)),
         "below_cost_split": profit.below_cost_split(lines),
         "promo_by_inventory_state": profit.promo_by_inventory_state(lines, snapshots),
         "promo_leakage": profit.promo_leakage(lines, snapshots),

@@ -2,6 +2,7 @@
 
 import csv
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,45 +27,71 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, dateFormat="yyyy-MM-dd", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the columns of ``schema`` by header name from a CSV file or a folder of them.
+class _Layout(NamedTuple):
+    """Files that have the same header, and alike do or do not break lines inside fields."""
 
-    Empty fields and values that do not fit their type become null. Other columns are ignored, and
-    a missing one raises :class:`InputError`. Spark binds a schema by position and trusts one
-    header for a whole folder, so the files are first sorted by the header that they really have.
+    header: list[str]
+    multiline: bool
+    files: list[str]
+
+
+class CsvFiles:
+    """A headed CSV file or a folder of them, to be read by column name.
+
+    Spark binds a schema by position and trusts one header for a whole folder. It also cannot split a
+    file whose fields may hold line breaks. So a first, cheap pass over the text finds each file's
+    real header and whether it has such fields. All other files are read in parallel splits.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
-        return spark.createDataFrame([], ", ".join(f"`{n}` {kind}" for n, kind in schema.items()))
-    parts = []
-    for header, files in layouts.items():
-        names = next(csv.reader([header]))
-        require_columns(files[0], names, schema)
-        parts.append(_read_layout(spark, files if len(layouts) > 1 else [path], names, schema))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path`` by their first line: one name per file, as in any file listing."""
-    first_line = F.min_by("value", "position").alias("header")
-    layouts = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(first_line)
-        .groupBy("header")
-        .agg(F.collect_list("file_path"))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._layouts = _find_layouts(spark, path)
+
+    def read(self, schema: Schema) -> DataFrame:
+        """The columns of ``schema``, with null for empty fields and values that do not fit.
+
+        Other columns are ignored. Raises :class:`InputError` if any file lacks a column.
+        """
+        if not self._layouts:
+            return self._spark.createDataFrame([], _as_ddl(schema))
+        parts = [self._read_layout(layout, schema) for layout in self._layouts]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _read_layout(self, layout: _Layout, schema: Schema) -> DataFrame:
+        require_columns(layout.files[0], layout.header, schema)
+        header = [name.lower() for name in layout.header]
+        # Only the first column of a name is read. The others get names that cannot clash.
+        wanted = {header.index(name.lower()): name for name in schema}
+        fields = {wanted.get(i, f"_unused_{i}"): "string" for i in range(len(header))}
+        paths = layout.files if len(self._layouts) > 1 else [self._path]
+        reader = self._spark.read.options(**_DIALECT)
+        text = reader.csv(paths, schema=_as_ddl(fields), multiLine=layout.multiline)
+        return text.select([parse_as(text[name], kind).alias(name) for name, kind in schema.items()])
+
+
+def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:
+    """What comes back from the cluster is one name per file, as in any file listing."""
+    line = F.col("value")
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & (line != "")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path).select(
+        "_metadata.file_path",
+        line,
+        F.when(may_be_header, F.monotonically_increasing_id()).alias("position"),
+        (quotes % 2 == 1).alias("is_partial"),
     )
-    return {header: sorted(map(unquote, uris)) for header, uris in layouts.collect()}
-
-
-def _read_layout(
-    spark: SparkSession, paths: list[str], header: list[str], schema: Schema
-) -> DataFrame:
-    names = [name.lower() for name in header]
-    # Only the first column of a name is read; the others get names that cannot clash.
-    wanted = {names.index(name.lower()): name for name in schema}
-    layout = ", ".join(f"`{wanted.get(i, f'_unused_{i}')}` string" for i in range(len(names)))
-    text = spark.read.options(**_DIALECT).csv(paths, schema=layout, multiLine=True)
-    return text.select(*(parse_as(text[name], kind).alias(name) for name, kind in schema.items()))
+    # With a set in place of ``bool_or``, Spark hashes the lines where it would have sorted them.
+    files = lines.groupBy("file_path").agg(
+        F.min_by(line, "position").alias("header"),
+        F.array_max(F.collect_set("is_partial")).alias("multiline"),
+    )
+    layouts = files.dropna().groupBy("header", "multiline").agg(F.collect_list("file_path"))
+    return [
+        _Layout(next(csv.reader([header])), multiline, sorted(map(unquote, uris)))
+        for header, multiline, uris in layouts.collect()
+    ]
+
+
+def _as_ddl(schema: Schema) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

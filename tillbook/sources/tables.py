@@ -1,10 +1,12 @@
 """Access to the source tables of one data folder."""
 
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse_as
-from tillbook.sources.csv_files import read_csv
+from tillbook.sources.csv_files import CsvFiles
 from tillbook.sources.filesystem import exists, is_file, join_path, matching_names
 from tillbook.sources.schemas import InputError, Schema, declared_schema, require_columns
 
@@ -21,7 +23,9 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = str(data_dir)
-        self._opened: dict[str, DataFrame] = {}
+        # Opening a table starts a Spark job, so each is opened only once.
+        self._open_parquet = cache(spark.read.parquet)
+        self._open_csv = cache(partial(CsvFiles, spark))
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """The given columns of a table, or all that are declared for it.
@@ -31,15 +35,15 @@ class Tables:
         schema = declared_schema(table, columns)
         path = self._locate(table)
         if self._holds_csv(path):
-            return read_csv(self._spark, path, schema)
-        return _conform(self._open(path), schema, path)
+            return self._open_csv(path).read(schema)
+        return _conform(self._open_parquet(path), schema, path)
 
     def stream(self, table: str, *columns: str) -> DataFrame:
         """Like :meth:`read`, as a stream of the Parquet files that land in the table."""
         path = self._locate(table)
         if self._holds_csv(path):
             raise InputError(f"{path} holds CSV, but only Parquet tables can be read as a stream")
-        reader = self._spark.readStream.schema(self._open(path).schema)
+        reader = self._spark.readStream.schema(self._open_parquet(path).schema)
         reader = reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
         # The file source takes a lone file only as the match of a pattern.
         pattern = f"{path[:-1]}[{path[-1]}]" if is_file(self._spark, path) else path
@@ -57,11 +61,6 @@ class Tables:
             return path.endswith(".csv")
         return bool(matching_names(self._spark, join_path(path, "*.csv*")))
 
-    def _open(self, path: str) -> DataFrame:
-        if path not in self._opened:
-            self._opened[path] = self._spark.read.parquet(path)
-        return self._opened[path]
-
 
 def _conform(stored: DataFrame, schema: Schema, source: str) -> DataFrame:
     require_columns(source, stored.columns, schema)

@@ -17,7 +17,7 @@ class CustomerValueTable:
     """A stored table that always equals ``customer_values`` of all the orders merged so far.
 
     Batches may come in any order: one with an earlier first order changes the customer's cohort.
-    Each order belongs to one batch and comes together with its lines.
+    Each order belongs to one batch and brings all its lines; lines of other orders are ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str):

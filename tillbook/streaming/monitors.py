@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import as_double, holds, percent, total
 from tillbook.functions.dates import year_and_month
-from tillbook.functions.retail import gross_amount, is_discounted, is_stacked, needs_stock_count
+from tillbook.functions.retail import (
+    gross_amount,
+    is_discounted,
+    is_stacked,
+    line_cost,
+    needs_stock_count,
+)
 from tillbook.operators.channels import ORGANIC
 from tillbook.operators.joins import lookup
 from tillbook.operators.profit import unit_costs
@@ -33,7 +39,7 @@ def store_days(
         .agg(
             F.count("*").alias("lines"),
             as_double(total(gross_amount())).alias("revenue"),
-            as_double(total(F.col("unit_cost") * F.col("quantity"))).alias("cogs"),
+            as_double(total(line_cost())).alias("cogs"),
         )
     )
 
