@@ -10,8 +10,11 @@ from tests import datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task may fail once, so that the tests can see jobs survive a retry.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
+        # The inputs are too small for the optimising JIT compiler to pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -39,10 +42,12 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
-@pytest.fixture
-def no_broadcast(settings):
-    """Plan joins as if every table were too large to broadcast."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that plans joins as if every table were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +62,17 @@ def sample_data():
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
-    return datasets.write_tables(tmp_path_factory.mktemp("awkward"), datasets.awkward_tables(seed=1))
+    return datasets.write_tables(tmp_path_factory.mktemp("awkward"), datasets.awkward_tables(1))
+
+
+@pytest.fixture(scope="session")
+def sparse_data(tmp_path_factory):
+    return datasets.write_tables(tmp_path_factory.mktemp("sparse"), datasets.sparse_tables(2))
+
+
+@pytest.fixture(scope="session")
+def seasonal_data(tmp_path_factory):
+    return datasets.write_tables(tmp_path_factory.mktemp("seasonal"), datasets.seasonal_tables(3))
 
 
 @pytest.fixture(scope="session")

@@ -127,6 +127,45 @@ def awkward_tables(seed):
     }
 
 
+def sparse_tables(seed):
+    """The awkward tables thinned out until most groups have no, one or two rows."""
+    rng = random.Random(seed)
+    kept = {"web_traffic": 22, "inventory": 9, "order_items": 40, "payments": 4, "daily_sales": 40}
+    return {
+        name: rng.sample(rows, kept.get(name, len(rows)))
+        for name, rows in awkward_tables(seed).items()
+    }
+
+
+def seasonal_tables(seed):
+    """Three stores of very different size whose sales follow planted seasons, with some dirt."""
+    rng = random.Random(seed)
+    new_years = {day.year: day for day in map(dt.date.fromisoformat, LUNAR_NEW_YEAR)}
+
+    def revenue(size, date):
+        offset = (date - new_years[date.year]).days
+        holiday = 0 if offset == 0 else 0.4 if 0 < offset < 6 else 1.7 if -12 < offset < 0 else 1
+        seasons = holiday * (1.3 if date.weekday() > 4 else 0.9) * (1.4 if 3 < date.month < 7 else 1)
+        dirt = rng.choices([1, 3, -0.3], [400, 1, 1])[0]
+        return round(size * 1.05 ** (date.year - 2017) * seasons * dirt * rng.gauss(1, 0.08), 2)
+
+    def ledger_row(store, size, date):
+        amount = revenue(size, date)
+        cogs = None if rng.random() < 0.01 else round(amount * rng.uniform(0.7, 0.8), 2)
+        return {"store_id": store, "date": date, "revenue": amount, "cogs": cogs}
+
+    stores = {1: (100, "2022-12-31"), 2: (50_000, "2022-12-31"), 3: (900, "2020-12-31")}
+    return {
+        "daily_sales": [
+            ledger_row(store, size, date)
+            for store, (size, last_day) in stores.items()
+            for date in days_between("2017-01-01", last_day)
+            if rng.random() < 0.97
+        ],
+        "promotions": [{"promo_id": "P", "start_date": "2019-11-18", "end_date": "2019-11-30"}],
+    }
+
+
 def _awkward_ledger(rng):
     def noisy(_):
         return rng.choice([None, 0, -7, 1000] + [rng.randint(50, 150)] * 30)

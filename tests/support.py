@@ -23,9 +23,20 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def written(spark, folder, name):
+    """The Parquet table that a job has written."""
+    return spark.read.parquet(str(Path(folder) / name))
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB finds for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave out NaN, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path

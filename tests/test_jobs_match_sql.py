@@ -1,20 +1,36 @@
 """Every exactly defined job against its restatement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import SQL_FILES, assert_matches_sql
 from tillbook.catalog import jobs
 
-pytestmark = pytest.mark.parametrize("name", SQL_FILES)
+SESSION_FOR_DATA = {
+    "sample_data": "spark",
+    "awkward_data": "shuffling_spark",
+    "sparse_data": "spark",
+    "empty_data": "spark",
+}
 
 
-def test_on_sample_data(spark, sample_data, name):
-    assert_matches_sql(jobs()[name](spark, sample_data), SQL_FILES[name], sample_data)
+@pytest.fixture(scope="module", params=SESSION_FOR_DATA)
+def comparisons(request):
+    """The selected comparisons on one data set, by job. They are small, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    spark = request.getfixturevalue(SESSION_FOR_DATA[request.param])
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
+    def compare(name):
+        assert_matches_sql(jobs()[name](spark, data_dir), SQL_FILES[name], data_dir)
 
-def test_on_awkward_data_with_shuffled_joins(spark, awkward_data, no_broadcast, name):
-    assert_matches_sql(jobs()[name](spark, awkward_data), SQL_FILES[name], awkward_data)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(jobs()[name](spark, empty_data), SQL_FILES[name], empty_data)
+@pytest.mark.parametrize("name", SQL_FILES)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

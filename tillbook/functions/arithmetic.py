@@ -12,7 +12,7 @@ ColumnOrName = Column | str
 # Money has four decimal places.
 _MONEY_UNITS = 10_000
 # Doubles closer than this, relative to their size, differ only by rounding.
-_ROUNDING_NOISE = 1e-12
+ROUNDING_NOISE = 1e-12
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -65,7 +65,7 @@ def exceeds(value: Column, bound: Column) -> Column:
 
     The mean of equal values can miss them in the last bit, which must not raise an alert.
     """
-    return holds(value - bound > F.abs(bound) * _ROUNDING_NOISE)
+    return holds(value - bound > F.abs(bound) * ROUNDING_NOISE)
 
 
 def total(value: ColumnOrName, where: Column | None = None) -> Column:

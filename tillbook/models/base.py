@@ -1,20 +1,30 @@
 """What every trained member of the ensemble can do."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tillbook.models.examples import Examples
+from tillbook.models.examples import CORE_FEATURES, Examples
 
 
 @dataclass(frozen=True)
 class Member(ABC):
-    """A model called ``name`` that was trained on ``examples`` and can score any of their rows."""
+    """A model called ``name`` that was trained on ``examples`` and can score any of their rows.
+
+    ``inputs`` holds each feature as the model sees it, for instance rounded or standardised.
+    """
 
     name: str
     examples: Examples
+    inputs: Mapping[str, Column]
+
+    @property
+    def tags(self) -> dict[str, str]:
+        """The ``measure`` and ``member`` that tell this member's results from those of others."""
+        return {"measure": self.examples.measure, "member": self.name}
 
     @abstractmethod
     def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
@@ -24,14 +34,26 @@ class Member(ABC):
         """The prediction that a raw output stands for."""
         return raw_output
 
-    def tags(self) -> list[Column]:
-        """The columns ``measure`` and ``member``, which tell members' results apart."""
-        return [F.lit(self.examples.measure).alias("measure"), F.lit(self.name).alias("member")]
-
 
 class AttributableMember(Member):
     """A member whose raw output can be split exactly among its core features."""
 
+    @property
+    @abstractmethod
+    def base_value(self) -> float:
+        """The mean raw output over the days that the member was trained on."""
+
     @abstractmethod
-    def shapley_values(self) -> tuple[float, Column]:
-        """The mean raw output in training, and an array of what each core feature adds to it."""
+    def contributions(self, features: Sequence[str] = CORE_FEATURES) -> Column:
+        """An array of what each of ``features`` adds to the base value: its Shapley value."""
+
+
+AnyMember = TypeVar("AnyMember", bound=Member)
+
+
+def by_measure(members: Iterable[AnyMember]) -> list[list[AnyMember]]:
+    """The members grouped into one ensemble per measure. An ensemble shares its examples."""
+    ensembles: dict[str, list[AnyMember]] = {}
+    for member in members:
+        ensembles.setdefault(member.examples.measure, []).append(member)
+    return list(ensembles.values())

@@ -8,28 +8,27 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.arithmetic import total
 from tillbook.models.base import AttributableMember
-from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
+from tillbook.models.cells import Cells
+from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, as_vector
 from tillbook.models.tree_shapley import Tree, shapley_udf
-from tillbook.session import map_concurrently
 from tillbook.sources.filesystem import join_path
-from tillbook.sources.workspace import enable_checkpoints, scratch_folder
+from tillbook.sources.workspace import scratch_folder
 
-# Stands in for an unknown distance from New Year. No real one is as large, so trees can isolate it.
-_UNKNOWN = 400.0
-_MIN_PARTITION_ROWS = 32_000
-_FULL_PARTITION_ROWS = 500_000
+# MLlib wants a leaf's least share of the weight to be under one half.
+_LARGEST_LEAF_SHARE = 0.49
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How much boosting to do. MLlib passes over the data once per level of every tree."""
+    """How much boosting to do. MLlib passes over the cells once per level of every tree."""
 
     trees: int = 1000
     learning_rate: float = 0.03
     depth: int = 5
     bins: int = 64
-    min_leaf_rows: int = 20
+    min_leaf_days: int = 20
 
 
 # The seasonal factors already hold most of the signal, so a few bold steps get nearly as far.
@@ -61,6 +60,10 @@ class TreeRecipe:
     transform: LabelTransform | None = None
     stop_early: bool = False
 
+    def target(self, label: Column) -> Column:
+        """What the trees learn for a day with that label."""
+        return self.transform.forward(label) if self.transform else label
+
 
 @dataclass(frozen=True)
 class BoostedTrees(AttributableMember):
@@ -70,100 +73,82 @@ class BoostedTrees(AttributableMember):
     transform: LabelTransform | None
 
     def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
-        scored = self.model.transform(rows.select("*", as_vector(_inputs())))
+        scored = self.model.transform(rows.select("*", as_vector(self.inputs.values())))
         return scored.withColumnRenamed("prediction", column).drop("features")
 
     def in_label_units(self, raw_output: Column) -> Column:
         return self.transform.inverse(raw_output) if self.transform else raw_output
 
-    def shapley_values(self) -> tuple[float, Column]:
-        weights = self.model.treeWeights
-        nodes_by_tree: list[dict] = [{} for _ in weights]
-        for node in self.nodes.collect():
-            nodes_by_tree[node.tree][node.id] = node
-        trees = [Tree.from_nodes(nodes, weight) for nodes, weight in zip(nodes_by_tree, weights)]
-        return sum(tree.expected_value for tree in trees), shapley_udf(trees)(*_inputs())
+    @property
+    def base_value(self) -> float:
+        return sum(tree.expected_value for tree in self._trees)
+
+    def contributions(self, features: Sequence[str] = CORE_FEATURES) -> Column:
+        wanted = [CORE_FEATURES.index(name) for name in features]
+        return shapley_udf(self._trees, wanted)(*self.inputs.values())
 
     @cached_property
     def nodes(self) -> DataFrame:
         """One row per node of every tree, read from the model's saved form.
 
-        Its size follows from :class:`Boosting` alone. In a leaf, ``left`` and ``right`` are -1.
+        Its size follows from :class:`Boosting` alone. ``rows`` counts the training days that reach
+        the node. In a leaf, ``left`` and ``right`` are -1.
         """
         spark = self.examples.rows.sparkSession
         path = join_path(scratch_folder(spark), "model")
         self.model.save(path)
-        return spark.read.parquet(join_path(path, "data")).select(
-            F.col("treeID").alias("tree"),
+        return spark.read.parquet(join_path(path, "data")).selectExpr(
+            "treeID AS tree",
             "nodeData.id",
-            F.col("nodeData.prediction").alias("value"),
-            F.col("nodeData.rawCount").alias("rows"),
+            "nodeData.prediction AS value",
+            "nodeData.impurityStats[0] AS `rows`",
             "nodeData.gain",
-            F.col("nodeData.leftChild").alias("left"),
-            F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
-            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            "nodeData.leftChild AS `left`",
+            "nodeData.rightChild AS `right`",
+            "nodeData.split.featureIndex AS feature",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
         )
 
-
-def fit_boosted_trees(
-    recipes: Sequence[TreeRecipe], examples: Examples, boosting: Boosting
-) -> list[BoostedTrees]:
-    """Train one member per recipe, side by side on one cached copy of the examples."""
-    enable_checkpoints(examples.rows.sparkSession)
-    rows = _in_fixed_layout(examples).persist()
-    try:
-        return map_concurrently(lambda recipe: _fit(recipe, examples, rows, boosting), recipes)
-    finally:
-        rows.unpersist()
-
-
-def _fit(recipe: TreeRecipe, examples: Examples, rows: DataFrame, boosting: Boosting) -> BoostedTrees:
+    @cached_property
+    def _trees(self) -> list[Tree]:
+        weights = self.model.treeWeights
+        nodes_by_tree: list[dict] = [{} for _ in weights]
+        for node in self.nodes.collect():
+            nodes_by_tree[node.tree][node.id] = node
+        return [Tree.from_nodes(nodes, weight) for nodes, weight in zip(nodes_by_tree, weights)]
+
+
+def fit_boosted_trees(recipe: TreeRecipe, cells: Cells, boosting: Boosting) -> BoostedTrees:
+    """Train a member on ``cells`` that hold the mean of its target under its name."""
+    is_validation = F.col("is_validation")
+    rows = cells.rows if recipe.stop_early else cells.training
+    if recipe.transform:
+        rows = rows.where(F.col("label") >= 0)
+    training_days, validation_days = rows.agg(
+        total("days", where=~is_validation), total("days", where=is_validation)
+    ).first()
+    leaf_share = boosting.min_leaf_days / max(training_days, 1)
     learner = GBTRegressor(
+        labelCol=recipe.name,
+        weightCol="days",
         maxIter=boosting.trees,
         stepSize=boosting.learning_rate,
         maxDepth=boosting.depth,
         maxBins=boosting.bins,
-        minInstancesPerNode=boosting.min_leaf_rows,
+        minWeightFractionPerNode=min(leaf_share, _LARGEST_LEAF_SHARE),
         validationTol=0.0,
         seed=recipe.seed,
     )
-    labels, transform = examples.training_labels, recipe.transform
-    if not labels.count or (transform and labels.highest < 0):
-        rows = _neutral_example(rows.sparkSession)
-    elif recipe.stop_early and examples.validation_labels.count:
+    if not training_days:
+        rows = _one_average_day(rows.sparkSession, recipe)
+    elif validation_days:
         learner.setValidationIndicatorCol("is_validation")
-    else:
-        rows = rows.where(~F.col("is_validation"))
-    if transform:
-        rows = rows.where(F.col("label") >= 0).withColumn("label", transform.forward(F.col("label")))
-    return BoostedTrees(recipe.name, examples, learner.fit(rows), transform)
-
-
-def _in_fixed_layout(examples: Examples) -> DataFrame:
-    """The labelled examples in even partitions and an order that follow from their keys alone.
-
-    MLlib draws its candidate thresholds from a sample of each partition. Without a fixed layout, the
-    same data and seed would give other trees on another cluster or after the files were rewritten.
-    """
-    count = examples.training_labels.count + examples.validation_labels.count
-    partitions = max(min(count // _MIN_PARTITION_ROWS, 8), count // _FULL_PARTITION_ROWS, 1)
-    day = [*examples.keys, "date"]
-    return (
-        examples.rows.where((F.col("split") != "future") & F.isnotnull("label"))
-        .repartition(partitions, *day)
-        .sortWithinPartitions(*day)
-        .select("label", as_vector(_inputs()), (F.col("split") != "train").alias("is_validation"))
-    )
-
-
-def _inputs() -> list[Column]:
-    return [
-        F.coalesce(name, F.lit(_UNKNOWN)) if name == "tet" else F.col(name) for name in CORE_FEATURES
-    ]
+    model = learner.fit(rows.select("*", as_vector(CORE_FEATURES)))
+    return BoostedTrees(recipe.name, cells.examples, cells.inputs, model, recipe.transform)
 
 
-def _neutral_example(spark: SparkSession) -> DataFrame:
-    """What to learn from when there is no history: one average day, which gives a flat model."""
-    features = as_vector([F.lit(0.0)] * len(CORE_FEATURES))
-    return spark.range(1, numPartitions=1).select(F.lit(NEUTRAL_LABEL).alias("label"), features)
+def _one_average_day(spark: SparkSession, recipe: TreeRecipe) -> DataFrame:
+    """What to learn from when there is no history. It gives a flat model."""
+    cell = dict.fromkeys([*CORE_FEATURES, "days"], F.lit(1.0))
+    cell[recipe.name] = recipe.target(F.lit(NEUTRAL_LABEL))
+    return spark.range(1, numPartitions=1).withColumns(cell)

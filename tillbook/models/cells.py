@@ -1,0 +1,82 @@
+"""Days that look alike to a model, merged into weighted cells before it is trained.
+
+Boosting reads its training set once for every level of every tree. But half the core features
+follow from the date, and the others are multiples of a normal day that can be rounded to a grid.
+The number of distinct rows is then limited by the calendar and the grid, however many series there
+are. Squared loss and Tweedie deviance depend on a cell's labels only through their number and mean,
+so a model fitted to the cells is the model that all the rounded days would have given.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.arithmetic import as_double, clamp
+from tillbook.models.examples import CORE_FEATURES, Examples
+from tillbook.operators.features import FACTOR_FEATURES, LAG_FEATURES
+from tillbook.sources.workspace import checkpoint
+
+_LARGEST_MULTIPLE = 20.0
+# Stands in for an unknown distance from New Year. No real one is as large, so trees can isolate it.
+_UNKNOWN_DISTANCE = 400.0
+_DAYS_IN_ONE_PARTITION = 50_000
+_MAX_PARTITIONS = 128
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The steps to which seasonal factors and lags are rounded.
+
+    A factor is a mean over many days, whereas a lag is one noisy day and can bear a coarser step.
+    """
+
+    factor_step: float = 0.05
+    lag_step: float = 0.5
+
+    def inputs(self) -> dict[str, Column]:
+        """The core features as rounded doubles without nulls. Rounding again changes nothing."""
+        steps = dict.fromkeys(FACTOR_FEATURES, self.factor_step)
+        steps |= dict.fromkeys(LAG_FEATURES, self.lag_step)
+        inputs = {name: as_double(name) for name in CORE_FEATURES}
+        inputs["tet"] = F.coalesce(inputs["tet"], F.lit(_UNKNOWN_DISTANCE))
+        for name, step in steps.items():
+            inputs[name] = F.rint(clamp(inputs[name], 0.0, _LARGEST_MULTIPLE) / step) * step
+        return inputs
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The labelled ``examples`` up to the base year, grouped by their rounded ``inputs``.
+
+    ``rows`` has the core features, ``is_validation``, the number of ``days`` and their mean
+    ``label``. Negative labels have cells of their own, so a learner can leave them out.
+    """
+
+    examples: Examples
+    inputs: Mapping[str, Column]
+    rows: DataFrame
+
+    @property
+    def training(self) -> DataFrame:
+        """The cells of the years before the base year."""
+        return self.rows.where(~F.col("is_validation"))
+
+
+def merge_into_cells(examples: Examples, grid: Grid, targets: Mapping[str, Column]) -> Cells:
+    """The cells of ``examples``, which also hold the mean of each of the named ``targets``."""
+    inputs = grid.inputs()
+    days = examples.rows.where((F.col("split") != "future") & F.isnotnull("label"))
+    kinds = {"is_validation": F.col("split") == "validation", "is_negative": F.col("label") < 0}
+    key = [*inputs, *kinds]
+    means = [F.avg(value).alias(name) for name, value in {"label": "label", **targets}.items()]
+    cells = days.withColumns(inputs | kinds).groupBy(key).agg(F.count("*").alias("days"), *means)
+
+    # Until the grid is full, the cells grow about as the square root of the days.
+    partitions = min(math.isqrt(days.count() // _DAYS_IN_ONE_PARTITION) + 1, _MAX_PARTITIONS)
+    # MLlib draws its thresholds from a sample of each partition. Unless the layout follows from the
+    # data alone, one seed gives other trees on another cluster or from rewritten files.
+    laid_out = cells.repartition(partitions, *key).sortWithinPartitions(key)
+    return Cells(examples, inputs, checkpoint(laid_out))

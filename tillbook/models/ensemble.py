@@ -1,21 +1,19 @@
-"""The seven-member ensemble: training it, blending it and turning the blend into money."""
+"""The seven members of the ensemble, and training them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.base import Member
 from tillbook.models.boosting import LOG, SQUARE_ROOT, Boosting, TreeRecipe, fit_boosted_trees
-from tillbook.models.examples import Examples
+from tillbook.models.cells import Grid, merge_into_cells
+from tillbook.models.examples import ALL_FEATURES, Examples
 from tillbook.models.interactions import InteractionRecipe, fit_interactions
 from tillbook.models.linear import fit_huber, fit_tweedie
-from tillbook.operators.joins import side_by_side, union_all
-from tillbook.operators.ledger import Outlook
-from tillbook.operators.projections import calibrated, forecast_errors, mean_of
-from tillbook.session import map_concurrently
+from tillbook.models.scaling import Scaler
+from tillbook.session import concurrently
 
 SEED = 42
 _TREES = (
@@ -23,17 +21,19 @@ _TREES = (
     TreeRecipe("log", SEED + 1, LOG),
     TreeRecipe("sqrt", SEED + 2, SQUARE_ROOT),
 )
-_LINEAR = {"tweedie": fit_tweedie, "huber": fit_huber}
 _INTERACTIONS = (
     InteractionRecipe("small", rank=8, seed=SEED),
     InteractionRecipe("large", rank=16, seed=SEED + 1),
 )
 TREE_MEMBER_NAMES = tuple(recipe.name for recipe in _TREES)
-MEMBER_NAMES = (*TREE_MEMBER_NAMES, *_LINEAR, *(recipe.name for recipe in _INTERACTIONS))
+MEMBER_NAMES = (*TREE_MEMBER_NAMES, "tweedie", "huber", *(recipe.name for recipe in _INTERACTIONS))
 
 
 def train(
-    examples: Sequence[Examples], names: Sequence[str] = MEMBER_NAMES, boosting: Boosting = Boosting()
+    examples: Sequence[Examples],
+    names: Collection[str] = MEMBER_NAMES,
+    boosting: Boosting = Boosting(),
+    grid: Grid = Grid(),
 ) -> list[Member]:
     """Train the named members on each measure's examples, all side by side.
 
@@ -41,82 +41,32 @@ def train(
     """
     if unknown := set(names) - set(MEMBER_NAMES):
         raise ValueError(f"No member is called {sorted(unknown)}; choose from {MEMBER_NAMES}")
+    fits = [partial(_fit_on_cells, each, names, boosting, grid) for each in examples]
+    fits += [partial(_fit_on_standardised_days, each, names) for each in examples]
+    return list(chain.from_iterable(concurrently(fits)))
 
-    def fit_linear(name: str, measure: Examples) -> list[Member]:
-        return [_LINEAR[name](name, measure)]
 
-    fits = [partial(fit_linear, name) for name in _LINEAR if name in names]
-    if trees := [recipe for recipe in _TREES if recipe.name in names]:
-        fits.append(partial(fit_boosted_trees, trees, boosting=boosting))
-    if interactions := [recipe for recipe in _INTERACTIONS if recipe.name in names]:
-        fits.append(partial(fit_interactions, interactions))
-    runs = [partial(fit, measure) for measure in examples for fit in fits]
-    return list(chain.from_iterable(map_concurrently(lambda run: run(), runs)))
-
-
-def by_measure(members: Sequence[Member]) -> list[list[Member]]:
-    """The members grouped into one ensemble per measure."""
-    ensembles: dict[str, list[Member]] = {}
-    for member in members:
-        ensembles.setdefault(member.examples.measure, []).append(member)
-    return list(ensembles.values())
-
-
-def validation_predictions(members: Sequence[Member]) -> DataFrame:
-    """Each member's ``raw_prediction`` and ``prediction`` next to the base year's labels."""
-
-    def predictions(member: Member) -> DataFrame:
-        examples = member.examples
-        prediction = member.in_label_units(F.col("raw_prediction")).alias("prediction")
-        return member.with_raw_output(examples.validation, "raw_prediction").select(
-            *examples.keys, "date", *member.tags(), "label", "raw_prediction", prediction
-        )
-
-    return union_all([predictions(member) for member in members])
-
-
-def with_blend(rows: DataFrame, ensemble: Sequence[Member]) -> DataFrame:
-    """Add ``blend``: the plain mean of what one measure's members predict, in label units."""
-    scored = rows
-    for member in ensemble:
-        scored = member.with_raw_output(scored, f"_{member.name}")
-    blend = mean_of([member.in_label_units(F.col(f"_{member.name}")) for member in ensemble])
-    return scored.select(*rows.columns, blend.alias("blend"))
-
-
-def validation_metrics(members: Sequence[Member]) -> DataFrame:
-    """Per series and measure, the errors in money of the uncalibrated blend over the base year.
-
-    That year also feeds the seasonal factors and the level, so these errors are optimistic.
-    """
-
-    def metrics(ensemble: Sequence[Member]) -> DataFrame:
-        examples = ensemble[0].examples
-        days = with_blend(examples.rows.where(F.col("split") == "validation"), ensemble)
-        days = days.withColumn("measure", F.lit(examples.measure))
-        predicted = F.col("blend") * F.col("level")
-        return forecast_errors(days, [*examples.keys, "measure"], "actual", predicted)
-
-    return union_all([metrics(ensemble) for ensemble in by_measure(members)])
-
-
-def calibrated_forecast(
-    members: Sequence[Member], targets: DataFrame, outlook: Outlook = Outlook()
-) -> DataFrame:
-    """The forecast in money of each series in ``targets``, averaging its ``target_MEASURE``.
-
-    The members and the planned growth give a series its shape, and the target gives it its level.
-    Multiplying by the base year's level first would change nothing, as calibration cancels it. A
-    shape that averages 0 cannot be scaled, and is replaced by a flat one.
-    """
-    keys = list(members[0].examples.keys)
-    shapes = {}
-    for ensemble in by_measure(members):
-        examples = ensemble[0].examples
-        days = with_blend(examples.rows.where(outlook.is_forecast_day()), ensemble)
-        shape = (F.col("blend") * outlook.growth_to_date()).alias(examples.measure)
-        shapes[examples.measure] = days.select(*keys, "date", shape)
-    days = side_by_side([*keys, "date"], *shapes.values()).join(targets, keys)
-    return days.withColumns(
-        {name: F.coalesce(calibrated(name, f"target_{name}", keys), f"target_{name}") for name in shapes}
-    )
+def _fit_on_cells(
+    examples: Examples, names: Collection[str], boosting: Boosting, grid: Grid
+) -> list[Member]:
+    trees = [recipe for recipe in _TREES if recipe.name in names]
+    fits = [partial(fit_boosted_trees, recipe, boosting=boosting) for recipe in trees]
+    if "tweedie" in names:
+        fits.append(partial(fit_tweedie, "tweedie"))
+    if not fits:
+        return []
+    targets = {recipe.name: recipe.target(F.col("label")) for recipe in trees}
+    cells = merge_into_cells(examples, grid, targets)
+    return concurrently(partial(fit, cells) for fit in fits)
+
+
+def _fit_on_standardised_days(examples: Examples, names: Collection[str]) -> list[Member]:
+    fits = []
+    if "huber" in names:
+        fits.append(lambda scaler: [fit_huber("huber", examples, scaler)])
+    if recipes := [recipe for recipe in _INTERACTIONS if recipe.name in names]:
+        fits.append(partial(fit_interactions, recipes, examples))
+    if not fits:
+        return []
+    scaler = Scaler.fit(examples.split("train"), ALL_FEATURES)
+    return list(chain.from_iterable(concurrently(partial(fit, scaler) for fit in fits)))

@@ -1,17 +1,19 @@
 """The feature table as training, validation and future examples of one measure."""
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import as_double, or_zero
-from tillbook.functions.statistics import varies
-from tillbook.operators.features import CYCLICAL_FEATURES, LAG_FEATURES, SHARED_FEATURES
+from tillbook.functions.arithmetic import ratio
+from tillbook.operators.features import (
+    CYCLICAL_FEATURES,
+    LAG_FEATURES,
+    SHARED_FEATURES,
+    lag_columns,
+)
 from tillbook.operators.ledger import MEASURES, Outlook
 from tillbook.sources.workspace import materialize
 
@@ -19,17 +21,6 @@ CORE_FEATURES = SHARED_FEATURES + LAG_FEATURES
 ALL_FEATURES = SHARED_FEATURES + CYCLICAL_FEATURES + LAG_FEATURES
 # Labels are multiples of their year's mean, so this is the best guess when nothing is known.
 NEUTRAL_LABEL = 1.0
-_MAX_DEVIATIONS = 10.0
-
-
-@dataclass(frozen=True)
-class Summary:
-    """The non-null values of a column. ``deviation`` is the population's, and 1 for a constant."""
-
-    count: int = 0
-    mean: float | None = None
-    deviation: float = 1.0
-    highest: float = -math.inf
 
 
 @dataclass(frozen=True)
@@ -44,88 +35,56 @@ class Examples:
     measure: str
     keys: tuple[str, ...]
     rows: DataFrame
-    training_features: Mapping[str, Summary]
-    training_labels: Summary
-    validation_labels: Summary
+
+    def split(self, name: str) -> DataFrame:
+        """The rows of one split, with or without a label."""
+        return self.rows.where(F.col("split") == name)
 
     @property
     def training(self) -> DataFrame:
         """The labelled rows before the base year."""
-        return self.rows.where((F.col("split") == "train") & F.isnotnull("label"))
+        return self.split("train").where(F.isnotnull("label"))
 
     @property
     def validation(self) -> DataFrame:
         """The labelled rows of the base year."""
-        return self.rows.where((F.col("split") == "validation") & F.isnotnull("label"))
+        return self.split("validation").where(F.isnotnull("label"))
 
     @property
     def observed(self) -> DataFrame:
         """Every row of the ledger, with or without a label."""
         return self.rows.where("observed")
 
-    def standardised(self, feature: str) -> Column:
-        """The feature's z-score, null if it is null or had no training values."""
-        seen = self.training_features[feature]
-        return (F.col(feature) - F.lit(seen.mean)) * (1 / seen.deviation)
-
-    def bounded(self, feature: str) -> Column:
-        """The z-score made safe to extrapolate from: 0 if unknown, and limited in size."""
-        score = or_zero(self.standardised(feature))
-        return F.least(F.greatest(score, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS))
-
 
 def prepare_examples(
     features: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str] = MEASURES,
-    outlook: Outlook = Outlook(),
+    base_year: int = Outlook.base_year,
 ) -> list[Examples]:
-    """Store the feature table, which training reads many times, and measure it in one pass."""
+    """Store the feature table, which training reads many times, and view it by measure."""
     year = F.year("date")
     split = (
-        F.when(year < outlook.base_year, "train")
-        .when(year == outlook.base_year, "validation")
-        .otherwise("future")
+        F.when(year < base_year, "train").when(year == base_year, "validation").otherwise("future")
+    )
+    shared = [*keys, "date", "observed", "split", *SHARED_FEATURES, *CYCLICAL_FEATURES]
+    levels = [f"{measure}_level" for measure in measures]
+    stored = materialize(
+        features.withColumn("split", split).select(*shared, *measures, *levels, *lag_columns(measures))
     )
-    columns = list(dict.fromkeys(name for m in measures for name in _sources(m).values()))
-    stored = materialize(features.select(*keys, "date", "observed", split.alias("split"), *columns))
-    summaries = _summarise(stored, columns)
-
-    def examples_of(measure: str) -> Examples:
-        sources = _sources(measure)
-        values = [as_double(source).alias(name) for name, source in sources.items()]
-        return Examples(
-            measure=measure,
-            keys=tuple(keys),
-            rows=stored.select(*keys, "date", "observed", "split", *values),
-            training_features={name: summaries["train", sources[name]] for name in ALL_FEATURES},
-            training_labels=summaries["train", sources["label"]],
-            validation_labels=summaries["validation", sources["label"]],
+
+    def rows_of(measure: str) -> DataFrame:
+        return stored.select(
+            *shared,
+            *(F.col(f"{measure}_{lag}").alias(lag) for lag in LAG_FEATURES),
+            F.col(measure).alias("actual"),
+            F.col(f"{measure}_level").alias("level"),
+            ratio(measure, f"{measure}_level").alias("label"),
         )
 
-    return [examples_of(measure) for measure in measures]
+    return [Examples(measure, tuple(keys), rows_of(measure)) for measure in measures]
 
 
-def as_vector(inputs: Sequence[Column]) -> Column:
+def as_vector(inputs: Iterable[Column | str]) -> Column:
     """The ``features`` column that MLlib learners read."""
     return array_to_vector(F.array(*inputs)).alias("features")
-
-
-def _sources(measure: str) -> dict[str, str]:
-    """For each value in a measure's examples, the column of the feature table that holds it."""
-    return {
-        "actual": measure,
-        "level": f"{measure}_level",
-        "label": f"{measure}_norm",
-        **{name: name for name in SHARED_FEATURES + CYCLICAL_FEATURES},
-        **{lag: f"{measure}_{lag}" for lag in LAG_FEATURES},
-    }
-
-
-def _summarise(rows: DataFrame, columns: Sequence[str]) -> Mapping[tuple[str, str], Summary]:
-    """The summary of each split and column."""
-    cells = rows.select("split", F.posexplode(F.array(*map(as_double, columns))))
-    deviation = F.when(varies("col"), F.stddev_pop("col")).otherwise(1.0)
-    figures = cells.groupBy("split", "pos").agg(F.count("col"), F.avg("col"), deviation, F.max("col"))
-    found = {(split, columns[pos]): Summary(*rest) for split, pos, *rest in figures.collect()}
-    return defaultdict(Summary, found)

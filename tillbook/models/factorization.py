@@ -32,12 +32,18 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def slopes(self, rows: np.ndarray) -> np.ndarray:
+        """For a matrix of rows by features, how the output responds to each single value."""
+        pair_weights = self.factors @ self.factors.T
+        np.fill_diagonal(pair_weights, 0.0)
+        return rows @ pair_weights + self.weights
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The output for a matrix of rows by features."""
-        pair_weights = np.triu(self.factors @ self.factors.T, k=1)
-        return self.intercept + np.einsum("ij,ij->i", rows, rows @ pair_weights + self.weights)
+        # A pair appears in the slopes of both its features, so everything is counted twice.
+        return self.intercept + np.einsum("ij,ij->i", rows, self.slopes(rows) + self.weights) / 2
 
-    def output(self, inputs: Sequence[Column]) -> Column:
+    def output(self, *inputs: Column) -> Column:
         """The output for feature columns."""
 
         @F.arrow_udf("double")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.base import Member
 from tillbook.models.examples import ALL_FEATURES, NEUTRAL_LABEL, Examples
 from tillbook.models.factorization import FactorizationMachine, second_moments, solve
+from tillbook.models.scaling import Scaler
 
 
 @dataclass(frozen=True)
@@ -25,21 +26,21 @@ class InteractionMember(Member):
     """A trained factorization machine, which predicts how far a day is from an average one."""
 
     machine: FactorizationMachine
-    inputs: tuple[Column, ...]
 
     def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn(column, self.machine.output(self.inputs) + NEUTRAL_LABEL)
+        return rows.withColumn(column, self.machine.output(*self.inputs.values()) + NEUTRAL_LABEL)
 
 
 def fit_interactions(
-    recipes: Sequence[InteractionRecipe], examples: Examples
+    recipes: Sequence[InteractionRecipe], examples: Examples, scaler: Scaler
 ) -> list[InteractionMember]:
     """Train one member per recipe. Together they read the training rows once."""
-    inputs = tuple(examples.bounded(feature) for feature in ALL_FEATURES)
-    moments = second_moments(examples.training, inputs, F.col("label") - NEUTRAL_LABEL)
+    inputs = {feature: scaler.bounded(feature) for feature in ALL_FEATURES}
+    deviation = F.col("label") - NEUTRAL_LABEL
+    moments = second_moments(examples.training, list(inputs.values()), deviation)
 
     def fit(recipe: InteractionRecipe) -> InteractionMember:
         machine = solve(moments, len(inputs), recipe.rank, recipe.seed)
-        return InteractionMember(recipe.name, examples, machine, inputs)
+        return InteractionMember(recipe.name, examples, inputs, machine)
 
     return [fit(recipe) for recipe in recipes]

@@ -1,80 +1,97 @@
 """The members with Tweedie and Huber loss, which MLlib offers for linear models."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import clamp, or_zero
 from tillbook.models.base import AttributableMember
+from tillbook.models.cells import Cells
 from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
-from tillbook.operators.features import FACTOR_FEATURES, LAG_FEATURES
+from tillbook.models.scaling import Scaler
+from tillbook.operators.features import FACTOR_FEATURES
 
 TWEEDIE_POWER = 1.5
-# The features that are multiples of a normal day, and the range in which their logarithm is taken.
-_MULTIPLES = (*FACTOR_FEATURES, *LAG_FEATURES)
-_MULTIPLE_RANGE = (0.05, 20.0)
+# A factor of 0 has no logarithm, and is taken to be this instead.
+_SMALLEST_FACTOR = 0.02
+_NO_WEIGHTS = dict.fromkeys(CORE_FEATURES, 0.0)
 
 
 @dataclass(frozen=True)
 class LinearMember(AttributableMember):
-    """A trained member whose raw output is an intercept plus one term per core feature."""
+    """A member whose raw output is an ``intercept`` plus its inputs times their ``weights``."""
 
     training: DataFrame
     intercept: float
-    terms: tuple[Column, ...]
+    weights: Mapping[str, float]
     log_link: bool
 
     def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn(column, sum(self.terms, F.lit(self.intercept)))
+        terms = (self.inputs[name] * weight for name, weight in self.weights.items())
+        return rows.withColumn(column, sum(terms, F.lit(self.intercept)))
 
     def in_label_units(self, raw_output: Column) -> Column:
         return F.exp(raw_output) if self.log_link else raw_output
 
-    def shapley_values(self) -> tuple[float, Column]:
+    @property
+    def base_value(self) -> float:
+        return self.intercept + sum(self._means[name] * self.weights[name] for name in self.weights)
+
+    def contributions(self, features: Sequence[str] = CORE_FEATURES) -> Column:
         # In a sum, a feature's Shapley value is how far its term lies from that term's mean.
-        means = self.training.agg(*(or_zero(F.avg(term)) for term in self.terms)).first()
-        deviations = [term - mean for term, mean in zip(self.terms, means)]
-        return self.intercept + sum(means), F.array(*deviations)
+        return F.array(
+            *((self.inputs[name] - self._means[name]) * self.weights[name] for name in features)
+        )
+
+    @cached_property
+    def _means(self) -> dict[str, float]:
+        means = self.training.agg(*map(F.avg, self.inputs.values())).first()
+        return {name: mean or 0.0 for name, mean in zip(self.inputs, means)}
 
 
-def fit_tweedie(name: str, examples: Examples) -> LinearMember:
+def fit_tweedie(name: str, cells: Cells) -> LinearMember:
     """Minimise Tweedie deviance, which suits skewed sales and days without any.
 
     The link is logarithmic, so predictions are positive, and factors that enter as logarithms
     multiply just as seasons do. Negative labels have no deviance and are left out.
     """
     learner = GeneralizedLinearRegression(
-        family="tweedie", variancePower=TWEEDIE_POWER, linkPower=0.0, regParam=1e-6, tol=1e-3
+        family="tweedie",
+        variancePower=TWEEDIE_POWER,
+        linkPower=0.0,
+        weightCol="days",
+        regParam=1e-6,
+        tol=1e-3,
     )
-    inputs = [
-        F.log(clamp(F.col(f), *_MULTIPLE_RANGE)) if f in _MULTIPLES else examples.bounded(f)
-        for f in CORE_FEATURES
-    ]
-    training = examples.training.where(F.col("label") >= 0)
-    can_learn = examples.training_labels.highest > 0
-    fitted = _fit(learner, training, inputs) if can_learn else _flat(0.0)
-    return LinearMember(name, examples, training, *fitted, log_link=True)
-
-
-def fit_huber(name: str, examples: Examples) -> LinearMember:
+    inputs = dict(cells.inputs)
+    for factor in FACTOR_FEATURES:
+        inputs[factor] = F.log(F.greatest(inputs[factor], F.lit(_SMALLEST_FACTOR)))
+    label, examples = F.col("label"), cells.examples
+    if cells.training.where(label > 0).isEmpty():
+        fitted = 0.0, _NO_WEIGHTS
+    else:
+        fitted = _fit(learner, cells.training.where(label >= 0), inputs)
+    training = examples.training.where(label >= 0)
+    return LinearMember(name, examples, inputs, training, *fitted, log_link=True)
+
+
+def fit_huber(name: str, examples: Examples, scaler: Scaler) -> LinearMember:
     """Minimise Huber loss, under which a spike pulls no harder than any clear miss."""
-    learner = LinearRegression(loss="huber", tol=1e-5)
-    inputs = [examples.bounded(feature) for feature in CORE_FEATURES]
-    can_learn = examples.training_labels.count > 0
-    fitted = _fit(learner, examples.training, inputs) if can_learn else _flat(NEUTRAL_LABEL)
-    return LinearMember(name, examples, examples.training, *fitted, log_link=False)
+    inputs = {feature: scaler.bounded(feature) for feature in CORE_FEATURES}
+    training = examples.training
+    if training.isEmpty():
+        fitted = NEUTRAL_LABEL, _NO_WEIGHTS
+    else:
+        fitted = _fit(LinearRegression(loss="huber", tol=1e-5), training, inputs)
+    return LinearMember(name, examples, inputs, training, *fitted, log_link=False)
 
 
 def _fit(
-    learner: Estimator, rows: DataFrame, inputs: list[Column]
-) -> tuple[float, tuple[Column, ...]]:
-    model = learner.fit(rows.select("label", as_vector(inputs)))
-    weights = model.coefficients.toArray().tolist()
-    return model.intercept, tuple(value * weight for value, weight in zip(inputs, weights))
-
-
-def _flat(intercept: float) -> tuple[float, tuple[Column, ...]]:
-    return intercept, (F.lit(0.0),) * len(CORE_FEATURES)
+    learner: Estimator, rows: DataFrame, inputs: Mapping[str, Column]
+) -> tuple[float, dict[str, float]]:
+    model = learner.fit(rows.select("*", as_vector(inputs.values())))
+    return model.intercept, dict(zip(inputs, model.coefficients.toArray().tolist()))

@@ -94,7 +94,8 @@ def channel_screen(traffic: DataFrame, orders_by_month: DataFrame) -> DataFrame:
     """Test each source's monthly share against conversion over the whole business.
 
     ``orders_by_month`` is :func:`monthly_orders` without keys. Sources are ranked by p-value, which
-    is not corrected for the number of tests.
+    is not corrected for the number of tests. A source that cannot be tested gets no ``r`` either,
+    since any two points correlate perfectly.
     """
     month, has_source = Window.partitionBy("month"), F.col("traffic_source").isNotNull()
     attributed = F.sum(F.when(has_source, F.col("sessions"))).over(month)
@@ -112,7 +113,7 @@ def channel_screen(traffic: DataFrame, orders_by_month: DataFrame) -> DataFrame:
     tests = correlation_test(points, ["traffic_source"], "share", "cvr").select(
         "traffic_source",
         "n",
-        F.round("r", 4).alias("r"),
+        F.when(F.isnotnull("p_value"), F.round("r", 4)).alias("r"),
         F.round("p_value", 4).alias("p_value"),
         "significant",
     )

@@ -119,7 +119,9 @@ def category_reach(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     lines = lookup(lookup(items, dated, "order_id"), categories, "product_id", keys_like=items)
 
     def distinct(ids: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(ids, _SKETCH_BITS))
+        # Until a sketch has been through a union, its estimate depends on the order of its rows.
+        sketch = F.hll_sketch_agg(ids, _SKETCH_BITS)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return lines.groupBy("category", "year").agg(
         F.count("*").alias("lines"),

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import or_one
 from tillbook.functions.dates import calendar_columns
 from tillbook.operators.campaigns import with_recurring_promo_flag
-from tillbook.operators.ledger import MEASURES, Outlook, with_forecast_days, with_year_norms
+from tillbook.operators.ledger import (
+    MEASURES,
+    Outlook,
+    by_series,
+    with_forecast_days,
+    with_year_norms,
+)
 from tillbook.operators.seasonality import with_factors
 
 # 52, 53 and 104 weeks: the same weekday about one and two years earlier.
@@ -49,8 +55,8 @@ def with_lags(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
 
 def lagged_days(sales: DataFrame, keys: Sequence[str], outlook: Outlook = Outlook()) -> DataFrame:
     """Each series' observed and forecast days, with the norms and lags of both measures."""
-    days = with_year_norms(with_forecast_days(sales, keys, MEASURES, outlook), keys, MEASURES)
-    return with_lags(days, keys, MEASURES)
+    days = by_series(with_forecast_days(sales, keys, outlook), keys)
+    return with_lags(with_year_norms(days, keys, MEASURES), keys, MEASURES)
 
 
 def feature_table(

@@ -63,16 +63,15 @@ def by_series(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.repartition(*keys) if keys else days.repartition(1)
 
 
-def with_forecast_days(
-    sales: DataFrame, keys: Sequence[str], measures: Sequence[str], outlook: Outlook
-) -> DataFrame:
+def with_forecast_days(sales: DataFrame, keys: Sequence[str], outlook: Outlook) -> DataFrame:
     """Each series extended by the forecast days that it lacks; ``observed`` marks its own rows."""
-    history = sales.select(*keys, "date", *map(as_double, measures), F.lit(True).alias("observed"))
-    future = sales.select(*keys).distinct().select("*", outlook.each_day())
-    days = by_series(union_all([history, future.withColumn("observed", F.lit(False))]), keys)
-    return days.groupBy(*keys, "date").agg(
-        *(F.max(name).alias(name) for name in (*measures, "observed"))
-    )
+    history = sales.withColumn("observed", F.lit(True))
+    if not outlook.days:
+        return history
+    future = sales.select(*keys, F.lit(False).alias("observed")).distinct()
+    booked = sales.where(outlook.is_forecast_day())
+    lacking = future.select("*", outlook.each_day()).join(booked, [*keys, "date"], "left_anti")
+    return union_all([history, lacking])
 
 
 def with_year_norms(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -161,6 +160,11 @@ def daily_revenue_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def company_sales(sales: DataFrame) -> DataFrame:
+    """The ledger of the whole business as one series. A day without any value stays null."""
+    return sales.groupBy("date").agg(*(F.sum(name).alias(name) for name in MEASURES))
+
+
 def category_region_sales(
     items: DataFrame, orders: DataFrame, products: DataFrame, zip_regions: DataFrame
 ) -> DataFrame:

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.arithmetic import as_double
 from tillbook.models.ensemble import SEED
-from tillbook.models.examples import Examples, prepare_examples
+from tillbook.models.examples import ALL_FEATURES, Examples, prepare_examples
+from tillbook.models.scaling import Scaler
 from tillbook.operators import campaigns, features
-from tillbook.operators.features import CYCLICAL_FEATURES, LAG_FEATURES, SHARED_FEATURES, lag_columns
-from tillbook.operators.ledger import MEASURES
+from tillbook.operators.features import (
+    CYCLICAL_FEATURES,
+    LAG_FEATURES,
+    SHARED_FEATURES,
+    lag_columns,
+)
+from tillbook.operators.ledger import MEASURES, Outlook
 from tillbook.operators.ranking import repeatable_sample
 from tillbook.plans.inputs import STORE, read_campaign_dates
 from tillbook.sources.sinks import publish
@@ -40,10 +46,10 @@ def seasonal_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, outlook: Outlook = Outlook()
 ) -> DataFrame:
     """Publish ``features``: all model inputs of each store, for its history and 548 days ahead."""
-    table = _feature_table(Tables(spark, data_dir)).select(
+    table = _feature_table(Tables(spark, data_dir), outlook).select(
         *STORE, "date", *SHARED_FEATURES, *CYCLICAL_FEATURES, *lag_columns()
     )
     return publish(table, output_folder(spark, output_dir, "forecast_feature_table"), "features")
@@ -51,10 +57,12 @@ def forecast_feature_table(
 
 def scaled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue examples split by time, labelled, and standardised by the training rows alone."""
-    (examples,) = read_examples(Tables(spark, data_dir), ["revenue"])
+    table = _feature_table(Tables(spark, data_dir), Outlook())
+    (examples,) = prepare_examples(table, STORE, ["revenue"])
+    scaler = Scaler.fit(examples.split("train"), ALL_FEATURES)
     names = {feature: f"z_{feature}" for feature in SHARED_FEATURES + CYCLICAL_FEATURES}
     names |= {lag: f"z_revenue_{lag}" for lag in LAG_FEATURES}
-    scores = [examples.standardised(feature).alias(name) for feature, name in names.items()]
+    scores = [scaler.standardised(feature).alias(name) for feature, name in names.items()]
     return examples.rows.select(*STORE, "date", "split", "label", *scores)
 
 
@@ -65,10 +73,11 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select(*STORE, "date", "draw", *map(as_double, MEASURES))
 
 
-def read_examples(tables: Tables, measures: Sequence[str] = MEASURES) -> list[Examples]:
-    """The examples of all stores, for each of ``measures``."""
-    return prepare_examples(_feature_table(tables), STORE, measures)
+def read_past_examples(tables: Tables, measures: Sequence[str] = MEASURES) -> list[Examples]:
+    """The examples of all stores for each of ``measures``, without any days to forecast."""
+    return prepare_examples(_feature_table(tables, Outlook(days=0)), STORE, measures)
 
 
-def _feature_table(tables: Tables) -> DataFrame:
-    return features.feature_table(tables.read("daily_sales"), read_campaign_dates(tables), STORE)
+def _feature_table(tables: Tables, outlook: Outlook) -> DataFrame:
+    sales = tables.read("daily_sales")
+    return features.feature_table(sales, read_campaign_dates(tables), STORE, outlook)

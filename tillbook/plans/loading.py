@@ -8,9 +8,9 @@ from tillbook.operators import quality
 from tillbook.operators.csv_lines import LINE_KEY, parse_csv_lines
 from tillbook.operators.joins import lookup, side_by_side, union_all
 from tillbook.sources.csv_files import CsvFiles, write_csv
-from tillbook.sources.filesystem import join_path
-from tillbook.sources.schemas import declared_schema
-from tillbook.sources.sinks import append_new, publish
+from tillbook.sources.filesystem import exists, join_path
+from tillbook.sources.schemas import InputError, declared_schema
+from tillbook.sources.sinks import append_new, publish, publish_all
 from tillbook.sources.tables import Tables
 from tillbook.sources.workspace import output_folder
 
@@ -24,6 +24,43 @@ _FOREIGN_KEYS = (
     ("shop_orders", "customer_id", "shop_customers"),
     ("shop_orders", "zip", "zip_regions"),
 )
+# The file of a single shop's export from which each source table is loaded.
+_EXPORT_FILES = {
+    "shop_orders": "orders.csv",
+    "order_items": "order_items.csv",
+    "products": "products.csv",
+    "shop_customers": "customers.csv",
+    "payments": "payments.csv",
+    "order_returns": "returns.csv",
+    "inventory": "inventory.csv",
+    "web_traffic": "web_traffic.csv",
+    "daily_sales": "sales.csv",
+    "promotions": "promotions.csv",
+    "zip_regions": "geography.csv",
+}
+
+
+def import_shop_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_id: int = 1
+) -> DataFrame:
+    """Turn one shop's CSV export into typed Parquet source tables, and return their profile.
+
+    The files name no store, so their rows get ``store_id``. Files that the export lacks are
+    skipped. The output folder can then serve as the ``data_dir`` of every other job.
+    """
+    paths = {table: join_path(data_dir, file) for table, file in _EXPORT_FILES.items()}
+    present = [table for table, path in paths.items() if exists(spark, path)]
+    if not present:
+        raise InputError(f"{data_dir} has none of the files {', '.join(_EXPORT_FILES.values())}")
+
+    def typed(table: str) -> DataFrame:
+        schema = declared_schema(table)
+        exported = {name: kind for name, kind in schema.items() if name != "store_id"}
+        rows = CsvFiles(spark, paths[table]).read(exported)
+        return rows.withColumn("store_id", F.lit(store_id).cast("bigint")).select(*schema)
+
+    folder = output_folder(spark, output_dir, "import_shop_export")
+    return quality.table_profiles(publish_all({table: typed(table) for table in present}, folder))
 
 
 def order_item_csv_load(

@@ -31,9 +31,7 @@ def delivered_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.year("order_date").alias("order_year"),
     )
     folder = output_folder(spark, output_dir, "delivered_lines")
-    # Rebalancing gives each year a few full files, and still splits a large year over many tasks.
-    by_year = table.hint("rebalance", "order_year")
-    return publish(by_year, folder, "delivered_lines", ["order_year"]).drop("order_year")
+    return publish(table, folder, "delivered_lines", ["order_year"]).drop("order_year")
 
 
 def pnl_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ WITH lines AS (
     JOIN shop_orders o ON o.order_id = i.order_id AND o.order_status = 'delivered'
     LEFT JOIN products p ON p.product_id = i.product_id
 ), supply AS (
-    SELECT year, avg(days_of_supply) AS amount
-    FROM inventory WHERE NOT isnan(days_of_supply) GROUP BY year
+    SELECT year, avg(nullif(days_of_supply, 'NaN'::DOUBLE)) AS amount
+    FROM inventory GROUP BY year HAVING amount IS NOT NULL
 ), takings AS (
     SELECT year(date) AS year, coalesce(sum(revenue), 0)::DOUBLE AS amount
     FROM daily_sales WHERE year(date) >= 2016 GROUP BY ALL

@@ -1,47 +1,56 @@
 """Setting up a Spark session and making good use of it."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even where that costs a following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the facts their sort wherever every partition of the dimension proves to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams accept data however late it is, so their state is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# These cannot be changed once Spark has started.
+_START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column expression was written costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _MAX_CONCURRENT_ACTIONS = 16
 
 
-def build_session(app_name: str = "tillbook") -> SparkSession:
-    """A session with the recommended settings wherever the cluster has not chosen its own."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    chosen = SparkConf()
+def build_session(name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``settings``, and the recommended ones where the cluster has chosen none."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
 
 
-def map_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run a Spark action for each item side by side, and return the results in order.
+def concurrently(actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run functions that start Spark jobs side by side, and return their results in order.
 
-    The cluster then stays busy while any one action is between stages. Every action inherits the
-    caller's job group, tags and scheduler pool, so cancelling the caller cancels them all.
+    The cluster then stays busy while any one of them is between stages. Each inherits the caller's
+    job group, tags and scheduler pool, so cancelling the caller cancels them all.
     """
     spark = SparkSession.active()
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

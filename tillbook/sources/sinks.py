@@ -1,10 +1,11 @@
 """Writing result tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillbook.session import map_concurrently
+from tillbook.session import concurrently
 from tillbook.sources.filesystem import exists, join_path
 
 
@@ -24,8 +25,8 @@ def publish_all(
     tables: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Publish independent tables side by side, and return them by name as they were written."""
-    written = map_concurrently(lambda name: publish(tables[name], folder, name, partition_by), tables)
-    return dict(zip(tables, written))
+    writes = (partial(publish, rows, folder, name, partition_by) for name, rows in tables.items())
+    return dict(zip(tables, concurrently(writes)))
 
 
 def append_new(

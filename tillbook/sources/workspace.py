@@ -40,10 +40,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return create_temporary_folder(spark, join_path(shared_folder(spark), "tillbook-scratch"))
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative learners cut their lineage, which they skip if the context has no folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order.
+
+    This also gives the context the folder that MLlib needs to cut the lineage of long iterations.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
