@@ -67,7 +67,7 @@ def traffic_conversion_report(
         "inputs": table_profiles(inputs),
         "monthly_sheet": _with_correlations(sheet),
         "peak_low_months": conversion.peak_low_months(sheet),
-        "channel_tests": conversion.channel_screen(traffic, sheet),
+        "channel_correlation_screen": conversion.channel_screen(traffic, sheet),
         "hypothesis_tests": _hypothesis_tests(sheet),
         "intent_mix": channels.intent_mix(traffic),
         "channel_mix": channels.channel_mix(traffic),

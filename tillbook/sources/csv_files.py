@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse_as
+from tillbook.sources.filesystem import as_pattern
 from tillbook.sources.schemas import Schema, require_columns
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and spaces are part of the value.
@@ -16,6 +17,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -64,7 +66,7 @@ class CsvFiles:
         # Only the first column of a name is read. The others get names that cannot clash.
         wanted = {header.index(name.lower()): name for name in schema}
         fields = {wanted.get(i, f"_unused_{i}"): "string" for i in range(len(header))}
-        paths = layout.files if len(self._layouts) > 1 else [self._path]
+        paths = list(map(as_pattern, layout.files)) if len(self._layouts) > 1 else [self._path]
         reader = self._spark.read.options(**_DIALECT)
         text = reader.csv(paths, schema=_as_ddl(fields), multiLine=layout.multiline)
         return text.select([parse_as(text[name], kind).alias(name) for name, kind in schema.items()])

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _resolve(spark, path)

@@ -32,10 +32,10 @@ class KeyedTable:
     """A table with one row per non-null ``key``, updated by one writer in named batches.
 
     A batch writes only its changed rows, into a folder of its own, and then a marker file. Readers
-    see marked folders only. So a stop at any moment leaves the last complete table, and a batch that
-    is delivered again is recognised and skipped. Every ``compact_every`` batches the whole table is
-    written afresh, which bounds the work of a reader. Nothing is deleted: folders older than the
-    newest ``full`` one are never read again, and can be left to the storage's retention rules.
+    see marked folders only. So a stop at any moment leaves the last complete table, and a batch
+    that is delivered again is recognised and skipped. Every ``compact_every`` batches the whole
+    table is written afresh, which bounds the work of a reader. Nothing is deleted: folders older
+    than the newest ``full`` one are never read again, and can be left to retention rules.
     """
 
     def __init__(
@@ -54,42 +54,46 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self._resolve(_in_use(self._versions()))
+        in_use = self._in_use()
+        rows = self._load(in_use[:1])
+        if len(in_use) > 1:
+            changes = self._load(in_use[1:])
+            age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_version")))
+            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = newest.unionByName(rows.join(changes, self._key, "left_anti"))
+        return rows.drop("_version")
+
+    def has_batch(self, batch: int | str) -> bool:
+        """Whether that batch has been applied."""
+        return any(version.batch == _as_file_name(batch) for version in self._versions())
 
     def upsert(self, rows: DataFrame, batch: int | str) -> None:
-        """Insert ``rows``, or let them replace the stored rows of their keys, once per ``batch``."""
-        self._apply(batch, lambda _: rows)
+        """Insert ``rows``, or let them replace the stored rows of their keys, once per batch."""
+        if self.has_batch(batch):
+            return
+        earlier = len(self._in_use())
+        self._write(rows, "changed" if earlier else "full", batch)
+        if earlier >= self._compact_every:
+            self._write(self.read(), "full", batch)
 
     def merge(
         self, rows: DataFrame, batch: int | str, fold: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Combine ``rows`` with the stored rows of their keys, once per ``batch``.
+        """Combine ``rows`` with the stored rows of their keys, once per batch.
 
-        ``rows`` has one row per key. ``fold`` gets the new and the stored row together and must
+        ``rows`` has one row per key. ``fold`` gets the new and the stored rows together and must
         return one row per key again.
         """
-
-        def combined(in_use: list[_Version]) -> DataFrame:
-            if not in_use:
-                return rows
-            rows.persist()
-            return fold(rows.unionByName(self._resolve(in_use).join(rows, self._key, "left_semi")))
-
-        try:
-            self._apply(batch, combined)
-        finally:
-            rows.unpersist()
-
-    def _apply(self, batch: int | str, changes: Callable[[list[_Version]], DataFrame]) -> None:
-        batch = quote(str(batch), safe="")
-        versions = self._versions()
-        if any(version.batch == batch for version in versions):
-            return
-        in_use = _in_use(versions)
-        rows, kind = changes(in_use), "changed" if in_use else "full"
-        if len(in_use) >= self._compact_every:
-            rows, kind = self._overlay(self._resolve(in_use), rows), "full"
-        version = _Version(len(versions), kind, batch)
+        if self._in_use():
+            values = [name for name in rows.columns if name not in self._key]
+            stored = self.read().select(*self._key, F.struct(*values).alias("_stored"))
+            both = F.array_compact(F.array(F.struct(*values), F.col("_stored")))
+            # The join leaves the rows partitioned by key, so folding them needs no new shuffle.
+            rows = fold(rows.join(stored, self._key, "left").select(*self._key, F.inline(both)))
+        self.upsert(rows, batch)
+
+    def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
+        version = _Version(len(self._versions()), kind, _as_file_name(batch))
         stamped = rows.withColumn("_version", F.lit(version.number)).select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema)
         )
@@ -100,23 +104,16 @@ class KeyedTable:
         names = matching_names(self._spark, join_path(self._path, "_complete", "*"))
         return sorted(map(_Version.parse, names))
 
-    def _resolve(self, in_use: list[_Version]) -> DataFrame:
-        rows = self._load(in_use[:1])
-        if len(in_use) > 1:
-            newest_first = Window.partitionBy(self._key).orderBy(F.desc("_version"))
-            changes = self._load(in_use[1:]).withColumn("_age", F.row_number().over(newest_first))
-            rows = self._overlay(rows, changes.where(F.col("_age") == 1).drop("_age"))
-        return rows.select(self._schema.names).drop("_version")
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new, self._key, "left_anti").unionByName(new)
+    def _in_use(self) -> list[_Version]:
+        """The newest full copy and the changes that came after it."""
+        versions = self._versions()
+        full = [index for index, version in enumerate(versions) if version.kind == "full"]
+        return versions[full[-1] :] if full else []
 
     def _load(self, versions: list[_Version]) -> DataFrame:
         paths = [join_path(self._path, version.name) for version in versions]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-def _in_use(versions: list[_Version]) -> list[_Version]:
-    """The newest full copy and the changes that came after it."""
-    full = [index for index, version in enumerate(versions) if version.kind == "full"]
-    return versions[full[-1] :] if full else []
+def _as_file_name(batch: int | str) -> str:
+    return quote(str(batch), safe="")

@@ -14,9 +14,17 @@ from tillbook.streaming.keyed_table import KeyedTable
 
 
 def upsert_stream(summary: DataFrame, key: Sequence[str], folder: str, name: str) -> DataFrame:
-    """Upsert the rows of a streaming aggregate into the table ``name`` as they change; return it."""
+    """Upsert the rows of a streaming aggregate into the table ``name``, and return that table."""
     table = KeyedTable(summary.sparkSession, join_path(folder, name), summary.schema, key)
-    _run(summary.writeStream.outputMode("update").foreachBatch(table.upsert), folder, name)
+
+    def upsert(changes: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            # A replayed batch must be computed all the same, or its state would not be saved.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, batch)
+
+    _run(summary.writeStream.outputMode("update").foreachBatch(upsert), folder, name)
     return table.read()
 
 
