@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows_of
-from tillbook.operators.joins import lookup, side_by_side
+from tillbook.operators.joins import Dimension, lookup, side_by_side
 from tillbook.operators.ranking import (
     histogram_quantiles,
     repeatable_sample,
@@ -34,7 +34,7 @@ def dimension(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     facts, products = skewed_facts(shuffling_spark), dimension(shuffling_spark)
-    joined = lookup(facts, products, "key", how)
+    joined = lookup(facts, Dimension(products, "key", how))
     assert "_salt" in physical_plan(joined)
     assert rows_of(joined) == rows_of(facts.join(products, "key", how))
 
@@ -47,16 +47,16 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, settings):
             "spark.sql.shuffle.partitions": "16",
         }
     )
-    joined = lookup(skewed_facts(spark), dimension(spark), "key", "left")
+    joined = lookup(skewed_facts(spark), Dimension(dimension(spark), "key", "left"))
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("twice"))
     assert max(rows for _, rows, _ in sizes.collect()) < FACTS / 6
 
 
 def test_only_a_dimension_within_the_threshold_is_broadcast(spark, settings):
-    facts, products = skewed_facts(spark), dimension(spark)
-    assert "BroadcastHashJoin" in physical_plan(lookup(facts, products, "key"))
+    facts, products = skewed_facts(spark), Dimension(dimension(spark), "key")
+    assert "BroadcastHashJoin" in physical_plan(lookup(facts, products))
     settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    assert "Broadcast" not in physical_plan(lookup(facts, products, "key"))
+    assert "Broadcast" not in physical_plan(lookup(facts, products))
 
 
 def test_salted_lookup_survives_retried_tasks(shuffling_spark):
@@ -68,7 +68,7 @@ def test_salted_lookup_survives_retried_tasks(shuffling_spark):
 
     facts, products = skewed_facts(shuffling_spark), dimension(shuffling_spark)
     flaky = facts.mapInArrow(fail_at_first, facts.schema)
-    joined = lookup(flaky, products, "key", keys_like=facts)
+    joined = lookup(flaky, Dimension(products, "key"))
     assert rows_of(joined) == rows_of(facts.join(products, "key"))
 
 

@@ -53,6 +53,13 @@ def test_a_whole_decomposition_shuffles_the_ledger_once(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
+def test_lines_are_filtered_before_the_first_of_two_salted_joins(shuffling_spark, awkward_data):
+    plan = physical_plan(jobs()["promo_leakage"](shuffling_spark, awkward_data))
+    (lines,) = (path for path in paths_from_scans(plan) if "discount_amount" in path[0])
+    before_shuffle, *_ = "\n".join(lines).split("Exchange")
+    assert "_salt" in before_shuffle and re.search("^Filter .*discount_amount", before_shuffle, re.M)
+
+
 def test_filters_and_column_choices_reach_the_scans(plan_of):
     waterfall = plan_of("pnl_waterfall")
     assert "EqualTo(order_status,delivered)" in waterfall

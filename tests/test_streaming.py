@@ -67,6 +67,7 @@ def test_stream_resumes_and_repeats_nothing_when_a_batch_is_replayed(spark, tmp_
     "name, failing_table",
     [
         ("stream_daily_sales", "store_days"),
+        ("stream_audit_locks", "product_locks"),
         ("stream_returns_by_purchase_month", "return_rates"),
         ("stream_returns_by_purchase_month", "counted_returns"),
     ],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import as_double, money_mean, percent, ratio, total, without_nan
 from tillbook.functions.retail import gross_amount, list_margin
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import Dimension, lookup
 
 STANDARD_SIZES = ("S", "M", "L", "XL")
 
@@ -27,7 +27,7 @@ def margin_by_segment(products: DataFrame) -> DataFrame:
 def return_reasons(returns: DataFrame, products: DataFrame, category: str) -> DataFrame:
     """Return records per reason, for the products of one category."""
     in_category = products.where(F.col("category") == category).select("product_id")
-    returned = lookup(returns, in_category, "product_id")
+    returned = lookup(returns, Dimension(in_category, "product_id"))
     return _per(returned, "return_reason").agg(F.count("*").alias("reason_count"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import csv_fields, is_csv_line, parse_as, unquote
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import Dimension, lookup
 from tillbook.sources.schemas import Schema
 
 LINE_KEY = ["file_name", "line_no"]
@@ -18,7 +18,7 @@ def parse_csv_lines(raw: DataFrame, schema: Schema) -> DataFrame:
     has the columns of ``schema``, found by their exact header name. A value that is absent, empty
     or unreadable is null, which is no reason to reject the line.
 
-    Lines are parsed wherever they lie. Only the headers travel, so a huge file is no hot spot.
+    A file's lines are never gathered: its header is copied to them, so a huge file is no hot spot.
     """
     line, is_header = F.col("line"), F.col("line_no") == 1
     names = F.transform(csv_fields(line), unquote)
@@ -33,7 +33,7 @@ def parse_csv_lines(raw: DataFrame, schema: Schema) -> DataFrame:
             *(_position(name).alias(f"_{name}_at") for name in schema),
         )
     )
-    data = raw.where(~is_header & (line != "")).select(*LINE_KEY, "line").distinct()
+    data = raw.where(~is_header & (line != ""))
     reason = (
         F.when(F.isnull("_width"), "no_header")
         .when(F.isnull("_fields"), "bad_quoting")
@@ -44,7 +44,7 @@ def parse_csv_lines(raw: DataFrame, schema: Schema) -> DataFrame:
         name: F.when(accepted, unquote(F.get("_fields", F.col(f"_{name}_at")))) for name in schema
     }
     return (
-        lookup(data, headers, "file_name", "left", keys_like=raw)
+        lookup(data, Dimension(headers, "file_name", "left"))
         .withColumn("_fields", F.when(is_csv_line(line), csv_fields(line)))
         .withColumn("reason", reason)
         .withColumns(texts)
@@ -55,6 +55,7 @@ def parse_csv_lines(raw: DataFrame, schema: Schema) -> DataFrame:
             F.when(~accepted, line).alias("line"),
             "reason",
         )
+        .distinct()
     )
 
 

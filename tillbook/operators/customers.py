@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import money_mean, or_zero, total
 from tillbook.functions.retail import is_delivered, net_amount
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import Dimension, lookup
 from tillbook.operators.reshape import in_label_order, one_row_each
 
 COHORTS = ("organic", "promo")
@@ -102,9 +102,9 @@ def value_by_cohort(values: DataFrame) -> DataFrame:
 
 def customers_won_by_code(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per promotion code, the customers whose first delivered order used it."""
-    codes = items.select("order_id", "promo_id").dropna().distinct()
-    used_first = lookup(codes, first_orders(orders).select("order_id"), "order_id", keys_like=items)
-    return used_first.groupBy("promo_id").agg(F.count("*").alias("customers_won"))
+    coded = items.where(F.isnotnull("promo_id"))
+    used_first = lookup(coded, Dimension(first_orders(orders).select("order_id"), "order_id"))
+    return used_first.groupBy("promo_id").agg(F.count_distinct("order_id").alias("customers_won"))
 
 
 def category_reach(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def category_reach(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         "order_id", "customer_id", F.year("order_date").alias("year")
     )
     categories = products.select("product_id", "category").dropna()
-    lines = lookup(lookup(items, dated, "order_id"), categories, "product_id", keys_like=items)
+    lines = lookup(items, Dimension(dated, "order_id"), Dimension(categories, "product_id"))
 
     def distinct(ids: str) -> Column:
         # Until a sketch has been through a union, its estimate depends on the order of its rows.

@@ -1,52 +1,49 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import concurrently
+
 # Hot keys are looked for in a sample of about this many stored bytes.
 _SAMPLE_BYTES = 1 << 20
 _HOT_SAMPLE_ROWS = 200
 _MAX_SALTED_KEYS = 256
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Inner- or left-join facts to a dimension that has one row per ``key``.
+class Dimension(NamedTuple):
+    """A table with one row per ``key``, and ``how`` facts are joined to it."""
+
+    rows: DataFrame
+    key: str
+    how: Literal["inner", "left"] = "inner"
+
+
+def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """Join stored facts to each of their dimensions in turn.
 
     A dimension within the session's broadcast threshold is broadcast. Beyond it both sides are
     shuffled, and a best-selling product or a huge order would fill one task. So facts with a hot or
     null key are spread over all tasks, and just the hot keys' dimension rows are copied to each.
-
-    Hot keys are found in a sample of ``keys_like``, which defaults to ``facts``. Pass the stored
-    table if ``facts`` is a stream or costly to compute. The sample affects only the balance of the
-    join, never its result.
+    Hot keys are found in a sample, which affects only the balance of a join and never its result.
     """
-    if _fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-
-    hot = _hot_keys(facts if keys_like is None else keys_like, key)
-    if not hot:
-        return facts.join(dimension, key, how)
-
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # The input partition tells even identical rows apart, and a retried task repeats it.
-    fact_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    dimension_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", fact_salt)
-        .join(dimension.withColumn("_salt", F.explode(dimension_salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    shuffled = [each.key for each in dimensions if not _fits_broadcast(each.rows)]
+    hot = dict(zip(shuffled, concurrently(partial(_hot_keys, facts, key) for key in shuffled)))
+    if any(hot.values()):
+        # The input partition tells even identical rows apart, and a retried task repeats it. It is
+        # noted once, ahead of all the joins, because no filter can be pushed below it.
+        facts = facts.withColumn("_origin", F.spark_partition_id())
+    for dimension in dimensions:
+        rows, key, how = dimension
+        if hot.get(key):
+            facts = _salted_join(facts, dimension, hot[key])
+        else:
+            facts = facts.join(rows if key in shuffled else F.broadcast(rows), key, how)
+    return facts.drop("_origin")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -64,6 +61,16 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values)
 
 
+def _salted_join(facts: DataFrame, dimension: Dimension, hot_keys: list) -> DataFrame:
+    rows, key, how = dimension
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
+    own_salt = F.when(is_hot | F.isnull(key), F.col("_origin") % salts).otherwise(0)
+    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copies = rows.withColumn("_salt", each_salt)
+    return facts.withColumn("_salt", own_salt).join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys of a sample. Adaptive execution evens out what skew is left."""
     keys = rows.select(key)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import as_double, money_mean, ratio, total
 from tillbook.functions.retail import gross_amount
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import Dimension, lookup, union_all
 from tillbook.operators.trends import PROJECTED_YEARS, yearly_trend
 
 MEASURES = ("revenue", "cogs")
@@ -170,11 +170,11 @@ def category_region_sales(
 ) -> DataFrame:
     """A ledger of revenue before discounts, with one series per ``category`` and ``region``."""
     dated = orders.where(F.col("order_date").isNotNull())
-    placed = lookup(dated, zip_regions.dropna(subset="region"), "zip").select(
+    placed = lookup(dated, Dimension(zip_regions.dropna(subset="region"), "zip")).select(
         "order_id", "region", F.col("order_date").alias("date")
     )
     categories = products.select("product_id", "category").dropna()
-    lines = lookup(lookup(items, categories, "product_id"), placed, "order_id", keys_like=items)
+    lines = lookup(items, Dimension(categories, "product_id"), Dimension(placed, "order_id"))
     return lines.groupBy("category", "region", "date").agg(total(gross_amount()).alias("revenue"))
 
 

@@ -22,16 +22,17 @@ from tillbook.functions.retail import (
     list_margin,
     net_amount,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import Dimension, lookup
 from tillbook.operators.reshape import in_label_order, one_row_each
 
 STOCK_STATES = ("healthy", "overstock", "liquidation")
 _SNAPSHOT_KEY = ["product_id", "year", "month"]
 
 
-def unit_costs(products: DataFrame, *more: Column) -> DataFrame:
-    """The ``unit_cost`` of each product, and any ``more`` of its columns."""
-    return products.select("product_id", F.col("cogs").alias("unit_cost"), *more)
+def unit_costs(products: DataFrame, *more: Column) -> Dimension:
+    """The ``unit_cost`` of each product and any ``more`` of its columns, null if it is unknown."""
+    costs = products.select("product_id", F.col("cogs").alias("unit_cost"), *more)
+    return Dimension(costs, "product_id", "left")
 
 
 def delivered_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def delivered_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     has list prices, the lines also get the product's ``list_margin``.
     """
     margin = [list_margin().alias("list_margin")] if "price" in products.columns else []
-    costs = unit_costs(products, *margin)
-    return lookup(_delivered_items(items, orders), costs, "product_id", "left", keys_like=items)
+    return lookup(items, _delivered(orders), unit_costs(products, *margin))
 
 
 def product_amounts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def product_amounts(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     Cost is linear in quantity, so the lines are summed before they are joined to their product.
     """
     sold = (
-        _delivered_items(items, orders)
+        lookup(items, _delivered(orders))
         .groupBy("product_id")
         .agg(
             F.sum(gross_amount()).alias("gross"),
@@ -226,8 +226,8 @@ def campaign_leakage(lines: DataFrame, promotions: DataFrame, won: DataFrame) ->
     return use.join(won, "promo_id", "left").fillna({"customers_won": 0})
 
 
-def _delivered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup(items, orders.where(is_delivered()).drop("order_status"), "order_id")
+def _delivered(orders: DataFrame) -> Dimension:
+    return Dimension(orders.where(is_delivered()).drop("order_status"), "order_id")
 
 
 def _product_month() -> list[Column | str]:

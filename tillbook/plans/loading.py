@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import total
 from tillbook.operators import quality
 from tillbook.operators.csv_lines import LINE_KEY, parse_csv_lines
-from tillbook.operators.joins import lookup, side_by_side, union_all
+from tillbook.operators.joins import Dimension, lookup, union_all
 from tillbook.sources.csv_files import CsvFiles, write_csv
 from tillbook.sources.filesystem import exists, join_path
 from tillbook.sources.schemas import InputError, declared_schema
 from tillbook.sources.sinks import append_new, publish, publish_all
 from tillbook.sources.tables import Tables
-from tillbook.sources.workspace import output_folder
+from tillbook.sources.workspace import materialize, output_folder
 
 # Each foreign key as its table, its column, and the table whose column of that name it points to.
 _FOREIGN_KEYS = (
@@ -89,7 +89,8 @@ def returns_csv_round_trip(
     tables = Tables(spark, data_dir)
     returns = tables.read("order_returns")
     orders = tables.read("shop_orders", "order_id", "order_date", "zip")
-    export = lookup(returns, orders, "order_id", "left").select(*returns.columns, "order_date", "zip")
+    joined = lookup(returns, Dimension(orders, "order_id", "left"))
+    export = joined.select(*returns.columns, "order_date", "zip")
     path = join_path(output_folder(spark, output_dir, "returns_csv_round_trip"), "returns")
     write_csv(export, path)
     return CsvFiles(spark, path).read(dict(export.dtypes))
@@ -119,19 +120,23 @@ def source_reference_audit(
     The unknown values are published for review, with their row counts, as ``orphan_keys``.
     """
     tables = Tables(spark, data_dir)
-    counts, unmatched = [], []
-    for table, column, parent in _FOREIGN_KEYS:
-        rows, label = tables.read(table, column), {"table_name": table, "column_name": column}
-        labels = [F.lit(text).alias(name) for name, text in label.items()]
-        orphans = quality.orphan_keys(rows, tables.read(parent, column), column)
-        counts.append(quality.null_profile(rows, column).select(*labels, "*"))
-        unmatched.append(orphans.select(*labels, "*"))
-
-    folder = output_folder(spark, output_dir, "source_reference_audit")
-    foreign_key = ["table_name", "column_name"]
-    orphan_counts = (
-        publish(union_all(unmatched), folder, "orphan_keys")
-        .groupBy(foreign_key)
-        .agg(total("n_rows").alias("orphan_rows"), F.count("*").alias("orphan_keys"))
+
+    def usage_of(table: str, column: str, parent: str) -> DataFrame:
+        usage = quality.key_usage(tables.read(table, column), tables.read(parent, column), column)
+        return usage.withColumns({"table_name": F.lit(table), "column_name": F.lit(column)})
+
+    # All the matched values of a key fall into one group, so what is stored is mostly orphans.
+    foreign_key, is_orphan = ["table_name", "column_name"], F.isnotnull("orphan")
+    findings = materialize(
+        union_all([usage_of(*each) for each in _FOREIGN_KEYS])
+        .groupBy(*foreign_key, "is_null", "orphan")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    orphans = findings.where(is_orphan).drop("is_null").withColumnRenamed("orphan", "value")
+    publish(orphans, output_folder(spark, output_dir, "source_reference_audit"), "orphan_keys")
+    return findings.groupBy(foreign_key).agg(
+        total("n_rows").alias("n_rows"),
+        total("n_rows", where=F.col("is_null")).alias("null_rows"),
+        total("n_rows", where=is_orphan).alias("orphan_rows"),
+        F.count("orphan").alias("orphan_keys"),
     )
-    return side_by_side(foreign_key, union_all(counts), orphan_counts).fillna(0)

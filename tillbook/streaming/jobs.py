@@ -4,45 +4,50 @@ The checkpoint lies in ``output_dir``, so a job that is given the same one again
 stopped. ``sql/`` states what each table must hold once all data is in.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.filesystem import join_path
 from tillbook.sources.tables import Tables
 from tillbook.sources.workspace import output_folder
 from tillbook.streaming import monitors
 from tillbook.streaming.return_rates import ReturnRates
 from tillbook.streaming.runner import append_stream, process_batches, upsert_stream
+from tillbook.streaming.store_days import StoreDays
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each store's daily revenue and cost in ``store_days`` current as order lines arrive."""
     tables = Tables(spark, data_dir)
-    columns = ("order_id", "product_id", "quantity", "unit_price")
-    days = monitors.store_days(
-        tables.stream("order_items", *columns),
+    folder = output_folder(spark, output_dir, "stream_daily_sales")
+    days = StoreDays(
         tables.read("shop_orders", "order_id", "store_id", "order_date"),
         tables.read("products", "product_id", "cogs"),
-        items_so_far=tables.read("order_items", *columns),
+        join_path(folder, "store_days"),
     )
-    folder = output_folder(spark, output_dir, "stream_daily_sales")
-    return upsert_stream(days, ["store_id", "date"], folder, "store_days")
+    items = tables.stream("order_items", "order_id", "product_id", "quantity", "unit_price")
+    process_batches(items, days.add, folder, "store_days")
+    return days.read()
 
 
 def stream_no_stacking_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append to ``stacking_alerts`` each arriving line that discounts a price already below cost."""
+    """Append to ``stacking_alerts`` each arriving line that discounts a price below cost."""
     tables = Tables(spark, data_dir)
     columns = ("order_id", "product_id", "promo_id", "unit_price", "discount_amount")
-    alerts = monitors.stacking_alerts(
-        tables.stream("order_items", *columns),
-        tables.read("products", "product_id", "cogs"),
-        items_so_far=tables.read("order_items", *columns),
-    )
+    products = tables.read("products", "product_id", "cogs")
+    alerts = partial(monitors.stacking_alerts, products=products)
     folder = output_folder(spark, output_dir, "stream_no_stacking_alerts")
-    return append_stream(alerts, folder, "stacking_alerts")
+    return append_stream(tables.stream("order_items", *columns), alerts, folder, "stacking_alerts")
 
 
-def stream_audit_locks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_audit_locks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each product's markdown lock in ``product_locks`` current as snapshots arrive."""
     columns = ("product_id", "year", "month", "stock_on_hand", "stockout_days")
     locks = monitors.product_locks(Tables(spark, data_dir).stream("inventory", *columns))

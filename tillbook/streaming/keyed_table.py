@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.sources.filesystem import create_marker, join_path, matching_names
+from tillbook.sources.workspace import cached
 
 
 class _Version(NamedTuple):
@@ -63,6 +64,10 @@ class KeyedTable:
             rows = newest.unionByName(rows.join(changes, self._key, "left_anti"))
         return rows.drop("_version")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``. A small batch spares them a shuffle."""
+        return self.read().join(rows, self._key, "left_semi")
+
     def has_batch(self, batch: int | str) -> bool:
         """Whether that batch has been applied."""
         return any(version.batch == _as_file_name(batch) for version in self._versions())
@@ -84,13 +89,13 @@ class KeyedTable:
         ``rows`` has one row per key. ``fold`` gets the new and the stored rows together and must
         return one row per key again.
         """
-        if self._in_use():
-            values = [name for name in rows.columns if name not in self._key]
-            stored = self.read().select(*self._key, F.struct(*values).alias("_stored"))
-            both = F.array_compact(F.array(F.struct(*values), F.col("_stored")))
-            # The join leaves the rows partitioned by key, so folding them needs no new shuffle.
-            rows = fold(rows.join(stored, self._key, "left").select(*self._key, F.inline(both)))
-        self.upsert(rows, batch)
+        if self.has_batch(batch):
+            return
+        if not self._in_use():
+            self.upsert(rows, batch)
+            return
+        with cached(rows):
+            self.upsert(fold(rows.unionByName(self.matching(rows))), batch)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
         version = _Version(len(self._versions()), kind, _as_file_name(batch))

@@ -1,7 +1,7 @@
-"""What the streams compute. Each function works on a stream and on a static DataFrame alike.
+"""The rules that are watched as data arrives.
 
-None of them sets a watermark, because rows arrive up to many months late and must still count.
-State therefore has one small entry per output row, and never one per input row.
+The aggregates set no watermark, because rows arrive up to many months late and must still count.
+Their state has one small entry per output row, and never one per input row.
 """
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import as_double, holds, percent, total
 from tillbook.functions.dates import year_and_month
-from tillbook.functions.retail import (
-    gross_amount,
-    is_discounted,
-    is_stacked,
-    line_cost,
-    needs_stock_count,
-)
+from tillbook.functions.retail import is_below_cost, is_discounted, needs_stock_count
 from tillbook.operators.channels import ORGANIC
 from tillbook.operators.joins import lookup
 from tillbook.operators.profit import unit_costs
@@ -24,33 +18,12 @@ from tillbook.operators.profit import unit_costs
 ORGANIC_FLOOR = 30
 
 
-def store_days(
-    items: DataFrame, orders: DataFrame, products: DataFrame, items_so_far: DataFrame
-) -> DataFrame:
-    """Lines, revenue before discounts and cost of goods, per store and date of the order.
-
-    ``items_so_far`` is a static view of the lines, in which the joins look for hot keys.
-    """
-    dated = orders.select("order_id", "store_id", F.col("order_date").alias("date")).dropna()
-    lines = lookup(items, dated, "order_id", keys_like=items_so_far)
-    return (
-        lookup(lines, unit_costs(products), "product_id", "left", keys_like=items_so_far)
-        .groupBy("store_id", "date")
-        .agg(
-            F.count("*").alias("lines"),
-            as_double(total(gross_amount())).alias("revenue"),
-            as_double(total(line_cost())).alias("cogs"),
-        )
-    )
-
-
-def stacking_alerts(items: DataFrame, products: DataFrame, items_so_far: DataFrame) -> DataFrame:
-    """The lines that got a discount on a price below cost, with the ``unit_loss`` before it."""
-    discounted = items.where(is_discounted())
+def stacking_alerts(items: DataFrame, products: DataFrame) -> DataFrame:
+    """A batch's lines that got a discount on a price below cost, with the ``unit_loss`` before it."""
     unit_loss = as_double(F.col("unit_cost") - F.col("unit_price")).alias("unit_loss")
     return (
-        lookup(discounted, unit_costs(products), "product_id", keys_like=items_so_far)
-        .where(is_stacked())
+        lookup(items.where(is_discounted()), unit_costs(products))
+        .where(is_below_cost())
         .select("order_id", "product_id", "promo_id", unit_loss, as_double("discount_amount"))
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from tillbook.functions.arithmetic import or_zero, percent
 from tillbook.functions.dates import year_and_month
 from tillbook.functions.retail import is_delivered
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import Dimension, lookup
 from tillbook.sources.filesystem import join_path
+from tillbook.sources.workspace import cached
 from tillbook.streaming.keyed_table import KeyedTable
 
 _MONTH = ["year", "month"]
@@ -41,26 +42,25 @@ class ReturnRates:
 
     def add(self, returns: DataFrame, batch: int | str) -> None:
         """Count the returns that are new, and restate the months in which they were bought."""
-        new = returns.distinct().join(self._counted.read(), "return_id", "left_anti").persist()
-        try:
+        resent = self._counted.matching(returns.select("return_id").distinct())
+        with cached(returns.distinct().join(resent, "return_id", "left_anti")) as new:
             # The ids are recorded last, so a batch that stopped halfway finds the same ones new.
             self._rates.merge(self._monthly(new), batch, _add_up)
             self._counted.upsert(new, batch)
-        finally:
-            new.unpersist()
 
     def _monthly(self, returns: DataFrame) -> DataFrame:
         bought = year_and_month("order_date")
-        delivered = self._orders.where(is_delivered()).groupBy(bought).agg(F.count("*").alias("orders"))
+        delivered = self._orders.where(is_delivered()).groupBy(bought).count()
         return (
-            lookup(returns, self._orders.select("order_id", "order_date"), "order_id")
+            lookup(returns, Dimension(self._orders.select("order_id", "order_date"), "order_id"))
             .groupBy(bought)
             .agg(
                 F.count("*").alias("n_returns"),
                 F.count_if(F.col("return_date") > F.last_day("order_date")).alias("later_returns"),
             )
             .join(delivered, _MONTH, "left")
-            .withColumns({"orders": or_zero("orders"), "return_rate": percent("n_returns", "orders")})
+            .select(*_MONTH, "n_returns", "later_returns", or_zero("count").alias("orders"))
+            .withColumn("return_rate", percent("n_returns", "orders"))
         )
 
 

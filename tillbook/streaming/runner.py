@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.sources.filesystem import join_path
+from tillbook.sources.filesystem import exists, join_path
+from tillbook.sources.sinks import publish
 from tillbook.streaming.keyed_table import KeyedTable
 
 
@@ -28,11 +29,22 @@ def upsert_stream(summary: DataFrame, key: Sequence[str], folder: str, name: str
     return table.read()
 
 
-def append_stream(events: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append a stream's rows to the Parquet table ``name`` exactly once, and return that table."""
-    path = join_path(folder, name)
-    _run(events.writeStream.format("parquet").option("path", path), folder, name)
-    return events.sparkSession.read.schema(events.schema).parquet(path)
+def append_stream(
+    events: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, name: str
+) -> DataFrame:
+    """Append what ``transform`` makes of each micro-batch to the table ``name``, and return it.
+
+    Every batch is a partition of the Parquet table, so one that is replayed replaces itself.
+    """
+    spark, path = events.sparkSession, join_path(folder, name)
+
+    def append(rows: DataFrame, batch: int) -> None:
+        publish(transform(rows), path, f"batch={batch}")
+
+    process_batches(events, append, folder, name)
+    if not exists(spark, path):
+        return transform(spark.createDataFrame([], events.schema))
+    return spark.read.parquet(path).drop("batch")
 
 
 def process_batches(
