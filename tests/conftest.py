@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests import datasets
 
+# The inputs are too small for the optimising JIT compiler to pay off.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,8 +16,7 @@ def spark(tmp_path_factory):
         # A task may fail once, so that the tests can see jobs survive a retry.
         SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
-        # The inputs are too small for the optimising JIT compiler to pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER_ONLY)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,6 +1,7 @@
 """Made-up source tables for the tests."""
 
 import datetime as dt
+import itertools
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -78,7 +79,8 @@ def awkward_tables(seed):
         status = pick("delivered", "delivered", "delivered", "cancelled", "Delivered", "delivered ")
         date = None if rng.random() < 0.08 else day()
         store = rng.choice([1] * 20 + [2] * 8 + [3, 4, 9])
-        return i, hot(70), date, status, pick("card", "Card", ""), pick("01", "1", "02", "03", ""), store
+        customer, method = hot(70), pick("card", "Card", "")
+        return i, customer, date, status, method, pick("01", "1", "02", "03", ""), store
 
     def item(_):
         price, discount = pick(0, 5, 10, "10.0001", 30), pick(0, 0, 1, "2.5", -1)
@@ -86,7 +88,14 @@ def awkward_tables(seed):
         return hot(320), hot(28), pick(-1, 0, 1, 1, 2, 3), price, discount, code
 
     def product(i):
-        return i, category(), segment(), pick("S", "M", "L", "XL", "m"), pick(0, 10, 20), pick(5, 10, 25)
+        described = category(), segment(), pick("S", "M", "L", "XL", "m")
+        return i, *described, pick(0, 10, 20), pick(5, 10, 25)
+
+    def account(i):
+        return i, pick("18", "30", ""), pick(day())
+
+    def payment(_):
+        return hot(320), pick(0, 2, 10, 12), pick(-5, 10, 10)
 
     def returned(i):
         reason = pick("size", "Size", " size ", "", 'a "b", c\\', "two\nlines", "#", "é", "é")
@@ -98,7 +107,7 @@ def awkward_tables(seed):
         return *snapshot_keys[i - 1], category(), segment(), *flows, *rates, pick(0, 1, 1, 2)
 
     def visit(_):
-        source = pick("organic_search", "organic_search", "direct", "referral", "paid_search", "bot")
+        source = pick(*["organic_search"] * 2, "direct", "referral", "paid_search", "bot")
         store = rng.choice([1] * 30 + [2] * 10 + [3, 3, 5])
         return store, day(), source, pick(0, 10, 30, 30, 70), pick(0.25, 0.5, NAN)
 
@@ -108,7 +117,7 @@ def awkward_tables(seed):
         return f"P{i}", None, None, None, pick(start), pick(end)
 
     years = (2010, 2019, 2021, 2022, 2023)
-    all_months = [(p, year, month) for p in range(1, 29) for year in years for month in range(1, 13)]
+    all_months = list(itertools.product(range(1, 29), years, range(1, 13)))
     snapshot_keys = rng.sample(all_months, 700)
     items, returns = rows("order_items", 700, item), rows("order_returns", 120, returned)
     regions = {"01": "North", "1": "north", "02": None, "": "Đảo"}
@@ -116,8 +125,8 @@ def awkward_tables(seed):
         "shop_orders": rows("shop_orders", 300, order),
         "order_items": items + items[:40] + items[:1] * 300,
         "products": rows("products", 25, product),
-        "shop_customers": rows("shop_customers", 60, lambda i: (i, pick("18", "30", ""), pick(day()))),
-        "payments": rows("payments", 40, lambda _: (hot(320), pick(0, 2, 10, 12), pick(-5, 10, 10))),
+        "shop_customers": rows("shop_customers", 60, account),
+        "payments": rows("payments", 40, payment),
         "order_returns": returns + returns[:20] + returns[:1] * 60,
         "inventory": rows("inventory", 700, snapshot),
         "web_traffic": rows("web_traffic", 400, visit) + [{"store_id": 6, "date": day()}],
@@ -145,7 +154,8 @@ def seasonal_tables(seed):
     def revenue(size, date):
         offset = (date - new_years[date.year]).days
         holiday = 0 if offset == 0 else 0.4 if 0 < offset < 6 else 1.7 if -12 < offset < 0 else 1
-        seasons = holiday * (1.3 if date.weekday() > 4 else 0.9) * (1.4 if 3 < date.month < 7 else 1)
+        weekend, spring = date.weekday() > 4, 3 < date.month < 7
+        seasons = holiday * (1.3 if weekend else 0.9) * (1.4 if spring else 1)
         dirt = rng.choices([1, 3, -0.3], [400, 1, 1])[0]
         return round(size * 1.05 ** (date.year - 2017) * seasons * dirt * rng.gauss(1, 0.08), 2)
 
@@ -171,7 +181,8 @@ def _awkward_ledger(rng):
         return rng.choice([None, 0, -7, 1000] + [rng.randint(50, 150)] * 30)
 
     def shut_on_holidays(date):
-        return 0 if date.weekday() == 6 or date.isoformat() in LUNAR_NEW_YEAR else rng.randint(1, 99)
+        is_shut = date.weekday() == 6 or date.isoformat() in LUNAR_NEW_YEAR
+        return 0 if is_shut else rng.randint(1, 99)
 
     def constant(_):
         return "0.1"

@@ -14,7 +14,8 @@ SQL_FILES = {path.stem: path for path in sorted(Path(tillbook.__file__).parent.g
 
 def table(spark, name, columns, *rows):
     """A source table with all its columns, of which the space-separated ``columns`` are filled."""
-    return spark.createDataFrame(arrow_table(name, [dict(zip(columns.split(), row)) for row in rows]))
+    records = [dict(zip(columns.split(), row)) for row in rows]
+    return spark.createDataFrame(arrow_table(name, records))
 
 
 def rows_of(frame, *columns):

@@ -13,13 +13,16 @@ from tillbook.functions.parsing import parse_as
 from tillbook.plans.loading import order_item_csv_load
 from tillbook.sources.schemas import MONEY, SCHEMAS
 
-HEADER = "order_id,product_id,quantity,unit_price,discount_amount,promo_id"
+COLUMNS = SCHEMAS["order_items"]
+HEADER = ",".join(COLUMNS)
 NUMERALS = [
     *("7", "-7", "+7", " 7 ", "007", "2.0", "2.", ".5", "2.5", "-0", "1e2", "1E-2", "15e-1"),
-    *("10e-1", "0e99", "1e99", "1e-99", "0.00005", "-0.00005", "0.00004999", "1.00000000000000000001"),
+    *("10e-1", "0e99", "1e99", "1e-99"),
+    *("0.00005", "-0.00005", "0.00004999", "1.00000000000000000001"),
     *("2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "9" * 50),
     *("0" * 50 + "3", "3." + "0" * 50, "99999999999999.99994", "99999999999999.99995"),
-    *("", " ", ".", "-", "e5", "1e", "1 2", "NaN", "inf", "n/a", "0x1", "1_0", "1d", "\t1", "１２", "٣"),
+    *("", " ", ".", "-", "e5", "1e", "1 2", "NaN", "inf", "n/a"),
+    *("0x1", "1_0", "1d", "\t1", "１２", "٣"),
 ]
 
 
@@ -64,7 +67,7 @@ def load_by_hand(data_dir):
         header, fields = headers.get(file), split_by_hand(line)
         accepted = bool(header and fields) and len(header) == len(fields)
         texts = dict(reversed(list(zip(header, fields)))) if accepted else {}
-        values = [value_by_hand(texts.get(c, ""), kind) for c, kind in SCHEMAS["order_items"].items()]
+        values = [value_by_hand(texts.get(name, ""), kind) for name, kind in COLUMNS.items()]
         if number != 1:
             yield file, number, accepted, *values
 
@@ -91,7 +94,8 @@ def test_load_matches_a_plain_parser_on_sample_data(spark, sample_data):
 
 def test_load_matches_a_plain_parser_on_broken_files(shuffling_spark, tmp_path):
     rng = random.Random(0)
-    pieces = [*NUMERALS, '"4"', '""', '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"open', ' "4"', "\\"]
+    quoted, misquoted = ['"4"', '""', '"a,b"', '"a""b"', '""""'], ['a"b', '"a"b', '"open', ' "4"']
+    pieces = [*NUMERALS, *quoted, *misquoted, "\\"]
 
     def lines(width):
         widths = rng.choices([width - 1, width, width + 1], [1, 12, 1], k=400)

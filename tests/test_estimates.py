@@ -18,7 +18,8 @@ THRESHOLD = 90.0
 
 def huber_loss(residuals):
     misses = np.abs(residuals)
-    return np.where(misses <= THRESHOLD, misses**2 / 2, THRESHOLD * (misses - THRESHOLD / 2)).sum(-1)
+    costs = np.where(misses <= THRESHOLD, misses**2 / 2, THRESHOLD * (misses - THRESHOLD / 2))
+    return costs.sum(axis=-1)
 
 
 def lowest_loss(x, y):
@@ -52,7 +53,8 @@ def test_robust_trend_reaches_the_lowest_loss(spark, request, data):
     ]
     for line in lines:
         rows = series[line.product_id]
-        x, y = (rows.year - 2022 + (rows.month - 12) / 12).to_numpy(), rows.days_of_supply.to_numpy()
+        x = (rows.year - 2022 + (rows.month - 12) / 12).to_numpy()
+        y = rows.days_of_supply.to_numpy()
         assert line.loss == pytest.approx(huber_loss(y - line.level - line.slope * x))
         assert line.loss <= lowest_loss(x, y) * 1.0001 + 0.0001
 

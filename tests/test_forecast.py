@@ -70,11 +70,12 @@ def test_forecast_of_an_awkward_ledger_is_still_calibrated(spark, awkward_data):
 
 def test_a_day_booked_twice_is_refused(spark, tmp_path):
     day = {"store_id": 7, "date": "2022-05-01", "revenue": 1}
+    data_dir = write_tables(tmp_path, {"daily_sales": [day, day]})
     with pytest.raises(InputError, match="7, 2022-05-01"):
-        forecast.sales_forecast_submission(spark, write_tables(tmp_path, {"daily_sales": [day] * 2}))
+        forecast.sales_forecast_submission(spark, data_dir)
 
 
-def test_company_forecast_is_one_series_at_the_level_of_all_stores(spark, seasonal_data, submission):
+def test_company_forecast_is_one_series_as_large_as_all_stores(spark, seasonal_data, submission):
     days = forecast.company_sales_forecast(spark, seasonal_data, boosting=ONE_SMALL_TREE).toPandas()
     assert sorted(days.date) == days_between("2023-01-01", "2024-07-01")
     assert days.revenue.sum() == pytest.approx(submission[1].revenue.sum(), rel=0.05)

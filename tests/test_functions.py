@@ -42,7 +42,7 @@ def test_p_values_match_numerical_integration_even_when_tiny(spark):
         assert p == pytest.approx(p_value_by_integration(r, n), rel=1e-9, abs=0)
 
 
-@pytest.mark.parametrize("r, n, p", [(1.0, 5, 0.0), (-1.0, 4, 0.0), (1.0, 2, None), (None, 9, None)])
+@pytest.mark.parametrize("r, n, p", [(1, 5, 0), (-1, 4, 0), (1, 2, None), (None, 9, None)])
 def test_p_value_at_the_edges(spark, r, n, p):
     value = pearson_p_value(F.lit(r).cast("double"), F.lit(n))
     assert spark.range(1).select(value).first()[0] == p
@@ -83,7 +83,8 @@ def test_payday_and_cyclical_features(spark):
 
 
 @pytest.mark.parametrize(
-    "date, days", [("2022-12-31", 333), ("2023-01-01", -21), ("2024-02-10", 0), ("2025-02-01", None)]
+    "date, days",
+    [("2022-12-31", 333), ("2023-01-01", -21), ("2024-02-10", 0), ("2025-02-01", None)],
 )
 def test_new_year_is_that_of_the_same_calendar_year(spark, date, days):
     assert calendar_of(spark, date).tet == days

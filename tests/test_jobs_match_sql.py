@@ -17,7 +17,7 @@ SESSION_FOR_DATA = {
 
 @pytest.fixture(scope="module", params=SESSION_FOR_DATA)
 def comparisons(request):
-    """The selected comparisons on one data set, by job. They are small, so they run side by side."""
+    """The selected comparisons on one data set, by job. Being small, they run side by side."""
     data_dir = request.getfixturevalue(request.param)
     spark = request.getfixturevalue(SESSION_FOR_DATA[request.param])
     selected = (item for item in request.session.items if item.module is request.module)

@@ -75,7 +75,8 @@ def test_salted_lookup_survives_retried_tasks(shuffling_spark):
 def test_side_by_side_is_a_full_outer_join(spark):
     left = spark.createDataFrame([(1, 10), (2, 20)], "month int, sessions int")
     right = spark.createDataFrame([(2, 3), (3, 4)], "month int, orders int")
-    assert rows_of(side_by_side(["month"], left, right)) == [(1, 10, None), (2, 20, 3), (3, None, 4)]
+    aligned = side_by_side(["month"], left, right)
+    assert rows_of(aligned) == [(1, 10, None), (2, 20, 3), (3, None, 4)]
 
 
 def test_label_order_adds_absent_labels_and_drops_others(spark):

@@ -18,7 +18,7 @@ from tillbook.models.examples import ALL_FEATURES, CORE_FEATURES
 from tillbook.models.factorization import second_moments, solve
 from tillbook.models.permutation import permutation_importance
 from tillbook.models.scaling import Scaler
-from tillbook.plans import explanations
+from tillbook.plans.explanations import forecast_explanation_report
 from tillbook.plans.features import read_past_examples
 from tillbook.sources.tables import Tables
 
@@ -81,7 +81,9 @@ def test_member_clearly_beats_predicting_an_average_day(predictions, name):
     assert abs((days.prediction - days.label).median()) < 0.05
 
 
-@pytest.mark.parametrize("name, inverse", [("log", np.expm1), ("sqrt", np.square), ("tweedie", np.exp)])
+@pytest.mark.parametrize(
+    "name, inverse", [("log", np.expm1), ("sqrt", np.square), ("tweedie", np.exp)]
+)
 def test_raw_outputs_are_turned_back_into_label_units(predictions, name, inverse):
     days = predictions[predictions.member == name]
     np.testing.assert_allclose(days.prediction, inverse(days.raw_prediction))
@@ -169,7 +171,8 @@ def test_contributions_add_up_and_agree_with_their_summary(examples, members, na
     days = parts.groupby(DAY).agg({"contribution": "sum", "base_value": "max", "prediction": "max"})
     np.testing.assert_allclose(days.base_value + days.contribution, days.prediction, atol=1e-9)
 
-    learned_from = examples.training.where((F.col("label") >= 0) | F.lit(name in ("squared", "huber")))
+    takes_any_label = name in ("squared", "huber")
+    learned_from = examples.training if takes_any_label else examples.training.where("label >= 0")
     mean_output = member.with_raw_output(learned_from, "raw").agg(F.avg("raw")).first()[0]
     assert member.base_value == pytest.approx(mean_output)
 
@@ -206,7 +209,7 @@ def test_shuffling_in_blocks_agrees_with_shuffling_everything(examples, members,
 
 def test_explanation_report_covers_every_member_of_an_awkward_ledger(spark, awkward_data, tmp_path):
     stump = Boosting(trees=1, depth=1)
-    ranks = explanations.forecast_explanation_report(spark, awkward_data, tmp_path, stump).toPandas()
+    ranks = forecast_explanation_report(spark, awkward_data, tmp_path, stump).toPandas()
     assert len(ranks) == 2 * (5 * len(CORE_FEATURES) + 2 * len(ALL_FEATURES))
     assert np.isfinite(ranks.importance).all() and (ranks.importance >= 0).all()
 

@@ -55,7 +55,7 @@ def run(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("report", REPORT_TABLES)
-def test_report_rerun_from_csv_replaces_every_table(spark, awkward_data, tiny_data, tmp_path, report):
+def test_rerun_from_csv_replaces_every_table(spark, awkward_data, tiny_data, tmp_path, report):
     for name, schema in SCHEMAS.items():
         export_csv(tiny_data, name, tmp_path / f"{name}.csv", ", ".join(reversed(schema)))
     output = tmp_path / "out"
@@ -95,7 +95,8 @@ def test_delivered_lines_can_be_read_by_year(spark, awkward_data, tmp_path):
 def test_calibration_targets_are_the_means_of_the_anchor(spark, awkward_data, tmp_path):
     jobs()["anchor_forecast"](spark, awkward_data, tmp_path)
     anchor = SQL_FILES["anchor_forecast"].read_text()
-    _, means = run_sql(f"SELECT store_id, avg(revenue), avg(cogs) FROM ({anchor}) GROUP BY 1", awkward_data)
+    per_store = f"SELECT store_id, avg(revenue), avg(cogs) FROM ({anchor}) GROUP BY store_id"
+    _, means = run_sql(per_store, awkward_data)
     assert_same_rows(written(spark, tmp_path, "calibration_targets").collect(), means)
 
 

@@ -1,7 +1,7 @@
 """The shapes of the physical plans that the jobs rely on at scale."""
 
-import inspect
 import re
+from inspect import signature
 
 import pytest
 
@@ -9,7 +9,7 @@ from tests.support import SQL_FILES, physical_plan
 from tillbook.catalog import jobs
 
 # These jobs return their whole plan, where the others return a table that they have written.
-LAZY_JOBS = [name for name in SQL_FILES if "output_dir" not in inspect.signature(jobs()[name]).parameters]
+LAZY_JOBS = [name for name in SQL_FILES if "output_dir" not in signature(jobs()[name]).parameters]
 SERIES_JOBS = [
     "anchor_seasonal_factors",
     "feature_seasonal_factors",
@@ -57,7 +57,8 @@ def test_lines_are_filtered_before_the_first_of_two_salted_joins(shuffling_spark
     plan = physical_plan(jobs()["promo_leakage"](shuffling_spark, awkward_data))
     (lines,) = (path for path in paths_from_scans(plan) if "discount_amount" in path[0])
     before_shuffle, *_ = "\n".join(lines).split("Exchange")
-    assert "_salt" in before_shuffle and re.search("^Filter .*discount_amount", before_shuffle, re.M)
+    assert "_salt" in before_shuffle
+    assert re.search("^Filter .*discount_amount", before_shuffle, re.MULTILINE)
 
 
 def test_filters_and_column_choices_reach_the_scans(plan_of):

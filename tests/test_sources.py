@@ -15,8 +15,10 @@ from tillbook.sources.sinks import publish
 from tillbook.sources.tables import Tables
 from tillbook.sources.workspace import materialize, output_folder
 
-ONE_LINE = ["a", " ", "\t", ",", '"', '""', "\\", "#", "'", "null", "é", "é", "😀", "﻿", "\0"]
-LINE_BREAKS = ["\n", "\r", "\r\n", " "]
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+UNUSUAL = ["é", "e\N{COMBINING ACUTE ACCENT}", "😀", BYTE_ORDER_MARK, "\0"]
+ONE_LINE = ["a", " ", "\t", ",", '"', '""', "\\", "#", "'", "null", *UNUSUAL]
+LINE_BREAKS = ["\n", "\r", "\r\n", "\N{LINE SEPARATOR}"]
 
 
 @pytest.mark.parametrize(
@@ -28,7 +30,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path, pieces):
     def text():
         return "".join(rng.choices(pieces, k=rng.randint(0, 4))) or None
 
-    rows = [(text(), i, text()) for i in range(2000)] + [(None, None, None), ("x" * 100_000, 0, "007")]
+    rows = [(text(), i, text()) for i in range(2000)]
+    rows += [(None, None, None), ("x" * 100_000, 0, "007")]
     frame = spark.createDataFrame(rows, "first string, id bigint, last string")
     write_csv(frame, str(tmp_path))
     assert rows_of(CsvFiles(spark, str(tmp_path)).read(dict(frame.dtypes))) == rows_of(frame)
@@ -39,7 +42,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     folder.mkdir()
     (folder / "a.csv").write_bytes(b"store_id,Date,Revenue,COGS\r\n1,2022-01-01,1.5,n/a\r\n")
     (folder / "b [1].csv").write_bytes(b'cogs,note,revenue,date,store_id\n2,"x\ny",,2022-01-02,2\n')
-    (folder / "c.csv").write_bytes("﻿date,store_id,revenue,cogs\nsoon,3,3,3\n".encode())
+    (folder / "c.csv").write_text("date,store_id,revenue,cogs\nsoon,3,3,3\n", encoding="utf-8-sig")
     (folder / "d.csv.gz").write_bytes(gzip.compress(b"store_id,date,revenue,cogs\n4,,4,4\n"))
     assert rows_of(Tables(spark, tmp_path).read("daily_sales")) == [
         (1, dt.date(2022, 1, 1), Decimal("1.5"), None),
@@ -50,7 +53,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_stored_columns_are_cast_to_their_declared_types(spark, tmp_path):
-    stored = spark.createDataFrame([("x", 2.5, "3")], "extra string, Payment_Value double, installments string")
+    stored = spark.createDataFrame([("x", 2.5, "3")], ["extra", "Payment_Value", "installments"])
     stored.write.parquet(str(tmp_path / "payments"))
     payments = Tables(spark, tmp_path).read("payments", "installments", "payment_value")
     assert payments.dtypes == [("installments", "int"), ("payment_value", "decimal(18,4)")]

@@ -41,7 +41,8 @@ def test_median_gap_pools_customers_and_counts_same_day_orders(spark):
 def test_customers_who_never_ordered_lower_the_average(spark):
     accounts = table(spark, "shop_customers", "customer_id age_group", (1, "18"), (2, "18"))
     orders = table(spark, "shop_orders", "customer_id", (1,), (1,), (1,), (9,), (None,))
-    assert rows_of(commerce.orders_per_customer(accounts, orders, "age_group")) == [("18", 3, 2, 1.5)]
+    by_age = commerce.orders_per_customer(accounts, orders, "age_group")
+    assert rows_of(by_age) == [("18", 3, 2, 1.5)]
 
 
 def test_waterfall_counts_delivered_lines_only(spark):
@@ -84,7 +85,8 @@ def test_a_first_order_without_lines_leaves_the_cohort_open(spark):
     placed = [(1, 1, None), (2, 1, "2020-01-01"), (3, 1, "2020-01-01")]
     orders = table(spark, "shop_orders", ORDER, *((*order, "delivered") for order in placed))
     items = table(spark, "order_items", "order_id promo_id", (1, "P"), (3, "P"))
-    assert rows_of(customers.acquisition_cohorts(orders, items), "order_id", "cohort") == [(2, None)]
+    won = customers.acquisition_cohorts(orders, items)
+    assert rows_of(won, "order_id", "cohort") == [(2, None)]
     cohorts = customers.value_by_cohort(customers.customer_values(orders, items))
     assert rows_of(cohorts, "cohort", "customers") == [("organic", 0), ("promo", 0)]
 
@@ -165,7 +167,8 @@ def test_growth_is_the_root_of_last_over_first_year(spark):
 
 @pytest.mark.parametrize("method", [seasonality.PLAIN, seasonality.ANCHOR, seasonality.REFINED])
 def test_a_series_that_is_flat_within_each_year_has_no_seasons(spark, method):
-    sales = ledger_of(spark, {day: day.year - 2000 for day in days_between("2021-01-01", "2022-12-31")})
+    days = days_between("2021-01-01", "2022-12-31")
+    sales = ledger_of(spark, {day: day.year - 2000 for day in days})
     factors = seasonality.factor_table(sales, [], ["revenue"], method).toPandas().factor
     assert len(factors) > 400 and list(factors) == pytest.approx([1] * len(factors))
 

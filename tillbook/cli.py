@@ -46,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
             fields = asdict(default) if is_dataclass(default) else {setting: default}
             for field, value in fields.items():
                 flag = "--" + field.replace("_", "-")
-                command.add_argument(flag, type=type(value), default=value, help=f"default: {value}")
+                hint = f"default: {value}"
+                command.add_argument(flag, type=type(value), default=value, help=hint)
     return parser
 
 

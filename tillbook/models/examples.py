@@ -68,10 +68,8 @@ def prepare_examples(
         F.when(year < base_year, "train").when(year == base_year, "validation").otherwise("future")
     )
     shared = [*keys, "date", "observed", "split", *SHARED_FEATURES, *CYCLICAL_FEATURES]
-    levels = [f"{measure}_level" for measure in measures]
-    stored = materialize(
-        features.withColumn("split", split).select(*shared, *measures, *levels, *lag_columns(measures))
-    )
+    own = [*measures, *(f"{measure}_level" for measure in measures), *lag_columns(measures)]
+    stored = materialize(features.withColumn("split", split).select(*shared, *own))
 
     def rows_of(measure: str) -> DataFrame:
         return stored.select(

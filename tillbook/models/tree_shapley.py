@@ -28,7 +28,7 @@ _NO_TEST: Test = (-np.inf, np.inf, 1.0)
 
 @dataclass(frozen=True)
 class Tree:
-    """A tree as its leaves. The test arrays are leaves by steps, padded with tests that all pass."""
+    """A tree as its leaves. The tests are leaves by steps, padded with ones that all pass."""
 
     values: np.ndarray
     features: np.ndarray
@@ -78,7 +78,7 @@ class Tree:
         return distinct, twin
 
     def _tables(self, feature_count: int) -> np.ndarray:
-        """Leaves by outcomes by features, where bit ``s`` of an outcome says if step ``s`` passed."""
+        """Leaves by outcomes by features. Bit ``s`` of an outcome says if step ``s`` passed."""
         steps = self.features.shape[1]
         passed = (np.arange(1 << steps)[:, None] >> np.arange(steps)) & 1
         shares = self.shares[:, None, :]

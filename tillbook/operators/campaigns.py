@@ -47,6 +47,7 @@ def with_recurring_promo_flag(rows: DataFrame, promotions: DataFrame, date: str)
     """
     first = month_day("start_date")
     last = F.month("start_date") * 100 + F.dayofmonth("end_date")
-    marked = promotions.where(first <= last).select(F.explode(F.sequence(first, last)).alias("_day"))
+    each_day = F.explode(F.sequence(first, last)).alias("_day")
+    marked = promotions.where(first <= last).select(each_day)
     flagged = rows.join(F.broadcast(marked.distinct()), month_day(date) == F.col("_day"), "left")
     return flagged.withColumn("is_p", F.isnotnull("_day").cast("int")).drop("_day")

@@ -61,12 +61,13 @@ def channel_mix(traffic: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         {"period_kind": "year", "period": F.year("date")},
     ]
     period = [*keys, "period_kind", "period"]
+    of_all_sources = F.sum("sessions").over(Window.partitionBy(period))
     return (
         _attributed(traffic)
         .select("*", one_row_each(periods))
         .groupBy(*period, "traffic_source")
         .agg(total("sessions").alias("sessions"))
-        .withColumn("share", percent("sessions", F.sum("sessions").over(Window.partitionBy(period))))
+        .withColumn("share", percent("sessions", of_all_sources))
     )
 
 
@@ -78,7 +79,8 @@ def share_year_over_year(
 ) -> DataFrame:
     """A source's share per month, with one column ``share_YEAR`` for each of ``years``."""
     by_year = [
-        F.max(F.when(F.col("year") == year, F.col("share"))).alias(f"share_{year}") for year in years
+        F.max(F.when(F.col("year") == year, F.col("share"))).alias(f"share_{year}")
+        for year in years
     ]
     return _monthly_shares(traffic, keys, source, years).groupBy(*keys, "month").agg(*by_year)
 

@@ -49,10 +49,6 @@ class Outlook:
         """Whether ``date`` is one of the days to forecast."""
         return F.col("date").between(self.first_day, self.last_day)
 
-    def is_base_year(self) -> Column:
-        """Whether ``date`` lies in the base year, as a range that a scan can use to skip data."""
-        return F.col("date").between(dt.date(self.base_year, 1, 1), dt.date(self.base_year, 12, 31))
-
     def growth_to_date(self, past_growth: Column | float = 1.0) -> Column:
         """The factor from the base year's level to that of the year of ``date``."""
         return F.pow(F.lit(past_growth) * self.uplift, F.year("date") - self.base_year)

@@ -71,8 +71,8 @@ def with_line_amounts(lines: DataFrame) -> DataFrame:
 def pnl_waterfall(amounts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Five bars per key, from gross revenue through discounts and cost of goods to profit.
 
-    ``amounts`` comes from :func:`product_amounts` or :func:`with_line_amounts`. A subtotal stands on
-    0, and a deduction stands on what is left after it.
+    ``amounts`` comes from :func:`product_amounts` or :func:`with_line_amounts`. A subtotal stands
+    on 0, and a deduction stands on what is left after it.
     """
     sums = amounts.groupBy(*keys).agg(
         total("gross").alias("gross"),

@@ -39,7 +39,7 @@ def audit_lock(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def segment_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product segments placed by sell-through and days of supply, to show where capital is stuck."""
+    """Segments placed by sell-through and days of supply, to show where capital is stuck."""
     tables = Tables(spark, data_dir)
     columns = ("segment", "units_sold", "sell_through_rate", "days_of_supply")
     return inventory.segment_risk_matrix(
@@ -77,7 +77,7 @@ def dead_capital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markdown_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, the cash after three years of holding its stock or clearing it at a markdown."""
+    """Per category, the cash after three years of holding its stock or marking it down."""
     tables = Tables(spark, data_dir)
     snapshots = _categorised(tables, "product_id", "year", "month", "stock_on_hand", "units_sold")
     position = markdowns.stock_position(snapshots, _CATEGORY, CLEARANCE_YEAR, _unit_costs(tables))
@@ -86,7 +86,8 @@ def markdown_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depletion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's remaining stock over 36 months, under each markdown scenario."""
-    snapshots = _categorised(Tables(spark, data_dir), "year", "month", "stock_on_hand", "units_sold")
+    columns = ("year", "month", "stock_on_hand", "units_sold")
+    snapshots = _categorised(Tables(spark, data_dir), *columns)
     position = markdowns.stock_position(snapshots, _CATEGORY, CLEARANCE_YEAR)
     return markdowns.depletion_curve(position, _CATEGORY)
 
@@ -95,7 +96,8 @@ def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying budgets per segment after half of the slow segments' moves to the fast one."""
     tables = Tables(spark, data_dir)
     snapshots = tables.read("inventory", "product_id", "segment", "units_received")
-    return inventory.budget_reallocation(snapshots, _unit_costs(tables), SLOW_SEGMENTS, FAST_SEGMENT)
+    costs = _unit_costs(tables)
+    return inventory.budget_reallocation(snapshots, costs, SLOW_SEGMENTS, FAST_SEGMENT)
 
 
 def seasonal_replenishment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,8 @@ def order_item_csv_load(
 ) -> DataFrame:
     """Load raw CSV lines of order items into a typed table, and set malformed lines aside.
 
-    One pass writes both halves of ``order_item_lines``. Its partition ``accepted=true`` is the typed
-    table, and ``accepted=false`` is the quarantine, where each ``line`` waits with a ``reason``.
+    One pass writes both halves of ``order_item_lines``. Its partition ``accepted=true`` is the
+    typed table, and ``accepted=false`` the quarantine, where each ``line`` waits with a ``reason``.
     Lines that an earlier run loaded are skipped. Returns the outcome of all lines loaded so far.
     """
     raw = Tables(spark, data_dir).read("order_item_csv")

@@ -19,7 +19,8 @@ def delivered_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     products = tables.read("products", "product_id", "price", "cogs")
-    lines = profit.delivered_lines(tables.read("order_items"), read_customer_orders(tables), products)
+    items, orders = tables.read("order_items"), read_customer_orders(tables)
+    lines = profit.delivered_lines(items, orders, products)
     table = profit.with_line_amounts(lines).select(
         "order_id",
         "product_id",
@@ -67,7 +68,7 @@ def promo_by_inventory_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of all discount goes to lines that already lose money, and to overstock among them."""
+    """How much discount goes to lines that already lose money, and to overstock among them."""
     tables = Tables(spark, data_dir)
     return profit.promo_leakage(
         read_delivered_lines(tables, "discount_amount"), read_snapshots(tables, "overstock_flag")
@@ -75,7 +76,7 @@ def promo_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def no_stacking_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivered line would have saved if prices below cost allowed no further discount."""
+    """What each delivered line would have saved if prices below cost allowed no discount."""
     lines = read_delivered_lines(Tables(spark, data_dir), "promo_id", "discount_amount")
     return profit.apply_no_stacking(lines).select(
         "order_id",
@@ -98,7 +99,7 @@ def product_loss_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign, the discount it gave, the part lost on lines below cost, and the customers won."""
+    """Per campaign, the discount it gave, the part lost below cost, and the customers won."""
     tables = Tables(spark, data_dir)
     codes = tables.read("order_items", "order_id", "promo_id")
     return profit.campaign_leakage(

@@ -38,7 +38,8 @@ def _diagnosis(tables: Tables) -> dict[str, DataFrame]:
     categorised = snapshots.where(F.isnotnull("category"))
     position = markdowns.stock_position(categorised, category, CLEARANCE_YEAR, products)
     # Four tables start from the join of the two largest inputs, which is therefore run only once.
-    lines = materialize(read_delivered_lines(tables, "quantity", "discount_amount").drop("order_id"))
+    delivered = read_delivered_lines(tables, "quantity", "discount_amount")
+    lines = materialize(delivered.drop("order_id"))
     return {
         "pnl_waterfall": profit.pnl_waterfall(profit.with_line_amounts(lines)),
         "below_cost_split": profit.below_cost_split(lines),

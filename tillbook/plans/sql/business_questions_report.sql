@@ -22,7 +22,7 @@ WITH gaps AS (
     FROM shop_customers c LEFT JOIN shop_orders o ON o.customer_id = c.customer_id
     GROUP BY age_group
     UNION ALL
-    SELECT 7, z.region, coalesce(sum(unit_price * quantity), 0)::DOUBLE
+    SELECT 7, z.region, coalesce(sum(unit_price::DECIMAL(28, 4) * quantity), 0)::DOUBLE
     FROM order_items JOIN shop_orders USING (order_id) JOIN zip_regions z USING (zip)
     GROUP BY z.region
     UNION ALL

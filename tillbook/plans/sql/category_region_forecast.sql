@@ -4,7 +4,7 @@ WITH new_years AS (
                    '2022-02-01', '2023-01-22', '2024-02-10'])::DATE AS new_year
 ), ledger AS (
     SELECT category, z.region, order_date AS date,
-           coalesce(sum(unit_price * quantity), 0) AS revenue
+           coalesce(sum(unit_price::DECIMAL(28, 4) * quantity), 0) AS revenue
     FROM order_items JOIN shop_orders USING (order_id)
     JOIN products USING (product_id) JOIN zip_regions z USING (zip)
     WHERE category IS NOT NULL AND z.region IS NOT NULL AND order_date IS NOT NULL

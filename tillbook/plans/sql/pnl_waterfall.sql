@@ -4,7 +4,7 @@ WITH lines AS (
     JOIN shop_orders o ON o.order_id = i.order_id AND o.order_status = 'delivered'
     LEFT JOIN products p ON p.product_id = i.product_id
 ), sums AS (
-    SELECT coalesce(sum(unit_price * quantity), 0) AS g, coalesce(sum(discount_amount), 0) AS d,
+    SELECT coalesce(sum(unit_price::DECIMAL(28, 4) * quantity), 0) AS g, coalesce(sum(discount_amount), 0) AS d,
            coalesce(sum(cogs * quantity), 0) AS c
     FROM lines
 ), bars(step_no, step, bottom, height, running_total) AS (

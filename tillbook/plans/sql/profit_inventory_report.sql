@@ -12,7 +12,7 @@ WITH lines AS (
 ), phantoms AS (
     SELECT * FROM inventory WHERE overstock_flag = 1 AND stockout_days > 0
 ), sums(metric, value) AS (
-    SELECT 'gross', coalesce(sum(unit_price * quantity), 0) FROM lines
+    SELECT 'gross', coalesce(sum(unit_price::DECIMAL(28, 4) * quantity), 0) FROM lines
     UNION ALL SELECT 'discount', coalesce(sum(discount_amount), 0) FROM lines
     UNION ALL SELECT 'cogs', coalesce(sum(cogs * quantity), 0) FROM lines
 )

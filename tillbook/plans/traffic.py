@@ -65,7 +65,7 @@ def channel_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_rate_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's returns per 100 delivered orders, by the month in which the goods were bought."""
+    """Each store's returns per 100 delivered orders, by the month of purchase."""
     sheet = conversion.monthly_sheet(STORE, _monthly_returns(Tables(spark, data_dir)))
     active = sheet.where(F.isnotnull("n_returns") | F.isnotnull("orders"))
     return active.select(*STORE, "month", "n_returns", "orders", "return_rate")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import total
 from tillbook.functions.statistics import line_fit
 from tillbook.operators import channels, conversion
-from tillbook.operators.joins import union_all
 from tillbook.operators.quality import table_profiles
 from tillbook.operators.reshape import one_row_each
 from tillbook.operators.trends import correlation_test

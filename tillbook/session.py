@@ -31,7 +31,9 @@ _START_UP_SETTINGS = {
 _MAX_CONCURRENT_ACTIONS = 16
 
 
-def build_session(name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with ``settings``, and the recommended ones where the cluster has chosen none."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
@@ -48,6 +50,9 @@ def concurrently(actions: Iterable[Callable[[], Result]]) -> list[Result]:
     The cluster then stays busy while any one of them is between stages. Each inherits the caller's
     job group, tags and scheduler pool, so cancelling the caller cancels them all.
     """
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
     spark = SparkSession.active()
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -40,8 +40,8 @@ class _Layout(NamedTuple):
 class CsvFiles:
     """A headed CSV file or a folder of them, to be read by column name.
 
-    Spark binds a schema by position and trusts one header for a whole folder. It also cannot split a
-    file whose fields may hold line breaks. So a first, cheap pass over the text finds each file's
+    Spark binds a schema by position and trusts one header for a whole folder. It also cannot split
+    a file whose fields may hold line breaks. So a first, cheap pass over the text finds each file's
     real header and whether it has such fields. All other files are read in parallel splits.
     """
 
@@ -69,7 +69,7 @@ class CsvFiles:
         paths = list(map(as_pattern, layout.files)) if len(self._layouts) > 1 else [self._path]
         reader = self._spark.read.options(**_DIALECT)
         text = reader.csv(paths, schema=_as_ddl(fields), multiLine=layout.multiline)
-        return text.select([parse_as(text[name], kind).alias(name) for name, kind in schema.items()])
+        return text.select([parse_as(text[name], schema[name]).alias(name) for name in schema])
 
 
 def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:

@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. What they lose is computed again."""
+    """Keep ``rows`` on the executors during a block. What they lose is computed again."""
     try:
         yield rows.persist()
     finally:

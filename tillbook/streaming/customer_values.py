@@ -24,11 +24,10 @@ class CustomerValueTable:
         self._table = KeyedTable(spark, path, StructType.fromDDL(_COLUMNS), ["customer_id"])
 
     def merge(self, batch: int | str, orders: DataFrame, items: DataFrame) -> None:
-        """Insert the batch's new customers and update its known ones, unless it was merged before."""
+        """Insert the batch's new customers and update its known ones, once per batch."""
         self._table.merge(customer_values(orders, items), batch, merge_histories)
 
     def read(self) -> DataFrame:
         """Per customer: delivered orders, net spend, the first order and the cohort."""
-        return self._table.read().select(
-            "customer_id", "lifetime_orders", as_double("lifetime_spend"), "first_order_id", "cohort"
-        )
+        stored = self._table.read().drop("first_order_date")
+        return stored.withColumn("lifetime_spend", as_double("lifetime_spend"))

@@ -58,7 +58,7 @@ def stream_audit_locks(
 def stream_organic_share_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``organic_shares`` current as traffic arrives, flagging store-months under 30 percent."""
+    """Keep ``organic_shares`` current as traffic arrives, flagging months under 30 percent."""
     columns = ("store_id", "date", "traffic_source", "sessions")
     shares = monitors.organic_share_watch(Tables(spark, data_dir).stream("web_traffic", *columns))
     folder = output_folder(spark, output_dir, "stream_organic_share_alerts")
@@ -71,7 +71,8 @@ def stream_returns_by_purchase_month(
     """Restate each purchase month in ``return_rates`` as late and re-sent returns arrive."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "stream_returns_by_purchase_month")
-    rates = ReturnRates(tables.read("shop_orders", "order_id", "order_date", "order_status"), folder)
+    orders = tables.read("shop_orders", "order_id", "order_date", "order_status")
+    rates = ReturnRates(orders, folder)
     returns = tables.stream("order_returns", "return_id", "order_id", "return_date")
     process_batches(returns, rates.add, folder, "return_rates")
     return rates.read()

@@ -19,7 +19,7 @@ ORGANIC_FLOOR = 30
 
 
 def stacking_alerts(items: DataFrame, products: DataFrame) -> DataFrame:
-    """A batch's lines that got a discount on a price below cost, with the ``unit_loss`` before it."""
+    """A batch's lines with a discount on a price below cost, and the ``unit_loss`` before it."""
     unit_loss = as_double(F.col("unit_cost") - F.col("unit_price")).alias("unit_loss")
     return (
         lookup(items.where(is_discounted()), unit_costs(products))
@@ -29,7 +29,7 @@ def stacking_alerts(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_locks(inventory: DataFrame) -> DataFrame:
-    """Each product's latest snapshot, whether it is ``locked`` for a count, and how many have been."""
+    """Each product's latest snapshot, whether it is ``locked`` for a count, and how many were."""
     locked = holds(needs_stock_count()).alias("locked")
     latest = F.max(F.struct("year", "month", "stock_on_hand", "stockout_days", locked))
     return (
