@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, rows_of, run_sql, written
 from tillbook.functions.parsing import parse_as
 from tillbook.plans.loading import order_item_csv_load
 from tillbook.sources.schemas import MONEY, SCHEMAS
+from tillbook.sources.tables import Tables
 
 COLUMNS = SCHEMAS["order_items"]
 HEADER = ",".join(COLUMNS)
@@ -118,8 +119,8 @@ def test_load_matches_a_plain_parser_on_broken_files(shuffling_spark, tmp_path):
 def test_rejected_lines_wait_with_their_text_and_a_reason(spark, tmp_path):
     files = {"a": ["order_id,quantity", "1,x", "1", '1,"2'], "b": [None, "1,2"]}
     order_item_csv_load(spark, delivery(tmp_path / "in", files), tmp_path / "out")
-    typed = written(spark, tmp_path / "out", "order_item_lines/accepted=true")
-    quarantine = written(spark, tmp_path / "out", "order_item_lines/accepted=false")
+    typed = Tables(spark, tmp_path / "out").read("order_items")
+    quarantine = written(spark, tmp_path / "out", "quarantine")
     assert rows_of(typed, "order_id", "quantity") == [(1, None)]
     assert rows_of(quarantine, "line", "reason") == [
         ("1", "wrong_field_count"),
@@ -134,3 +135,14 @@ def test_loading_again_adds_only_what_is_missing(spark, tmp_path):
     for data_dir in (part, whole, whole):
         loaded = order_item_csv_load(spark, data_dir, tmp_path / "out")
     assert_same_rows(loaded.collect(), load_by_hand(whole))
+
+
+def test_what_a_killed_load_left_uncommitted_never_surfaces(spark, tmp_path):
+    data_dir, output = delivery(tmp_path / "in", {"a": ["order_id", "1", "2"]}), tmp_path / "out"
+    order_item_csv_load(spark, data_dir, output)
+    # As if the application had died after its tasks had finished but before the job was committed.
+    (loaded,) = (output / "order_items").rglob("part-*")
+    pending = loaded.parent / "_temporary" / "0" / "task_0_0000_m_000000"
+    pending.mkdir(parents=True)
+    loaded.rename(pending / loaded.name)
+    assert_same_rows(order_item_csv_load(spark, data_dir, output).collect(), load_by_hand(data_dir))

@@ -34,7 +34,7 @@ def assert_calibrated(days, anchor):
 def submission(spark, seasonal_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("submission")
     (folder / "submission").mkdir()
-    (folder / "submission" / "from-a-stopped-run.csv").write_text("store_id\n9\n")
+    (folder / "submission" / "part-of-a-stopped-run.csv").write_text("store_id\n9\n")
     return folder, forecast.sales_forecast_submission(spark, seasonal_data, folder).toPandas()
 
 

@@ -80,6 +80,17 @@ def test_publishing_leaves_no_partition_of_the_last_run(spark, settings, tmp_pat
     assert rows_of(publish(rows.where("id = 1"), tmp_path, "table", ["part"])) == [(1, 1)]
 
 
+def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    notes = tmp_path / "table" / "notes.txt"
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), tmp_path, "table")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(notes))
+    assert notes.read_text() == "keep"
+
+
 def test_scratch_tables_and_default_output_lie_in_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

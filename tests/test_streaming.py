@@ -1,5 +1,6 @@
 """Streams must end in the batch result however their rows arrive, and wherever they stop."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -84,6 +85,15 @@ def test_stream_recovers_from_a_stop_during_a_write(spark, tmp_path, name, faili
     assert_matches_sql(job(spark, tmp_path, output), SQL_FILES[name], tmp_path)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    name = "stream_organic_share_alerts"
+    for part in arrivals(tmp_path, "web_traffic", parts=2):
+        file = tmp_path / "web_traffic.parquet" / f"{part}.parquet"
+        os.utime(file, (0, file.stat().st_mtime - part * 400 * 24 * 3600))
+        shares = jobs()[name](spark, tmp_path, tmp_path / "out")
+        assert_matches_sql(shares, SQL_FILES[name], tmp_path)
+
+
 def test_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
     rng, expected = random.Random(0), {}
     schema = spark.createDataFrame([], "key int, value int").schema
@@ -94,6 +104,7 @@ def test_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
         stored.upsert(spark.createDataFrame(list(changes.items()), schema), batch)
         expected |= changes
         assert rows_of(stored.read()) == sorted(expected.items())
+    assert rows_of(KeyedTable.open(spark, tmp_path, ["key"]).read()) == sorted(expected.items())
 
 
 def test_merged_batches_equal_all_orders_at_once(spark, awkward_data, tmp_path):

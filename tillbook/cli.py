@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = job(spark, options.data_dir, output_dir=folder, **settings)
         else:
             result = publish(job(spark, options.data_dir, **settings), folder, options.job)
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     result.show(options.show, truncate=40)

@@ -43,7 +43,9 @@ class Outlook:
 
     def each_day(self) -> Column:
         """A generator for ``select`` that emits every ``date`` to forecast."""
-        return F.explode(F.sequence(F.lit(self.first_day), F.lit(self.last_day))).alias("date")
+        dates = F.sequence(F.lit(self.first_day), F.lit(self.last_day))
+        # Without any days, the sequence would run backwards.
+        return F.explode(F.slice(dates, 1, self.days)).alias("date")
 
     def is_forecast_day(self) -> Column:
         """Whether ``date`` is one of the days to forecast."""

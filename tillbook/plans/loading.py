@@ -12,7 +12,7 @@ from tillbook.sources.filesystem import exists, join_path
 from tillbook.sources.schemas import InputError, declared_schema
 from tillbook.sources.sinks import append_new, publish, publish_all
 from tillbook.sources.tables import Tables
-from tillbook.sources.workspace import materialize, output_folder
+from tillbook.sources.workspace import cached, materialize, output_folder
 
 # Each foreign key as its table, its column, and the table whose column of that name it points to.
 _FOREIGN_KEYS = (
@@ -68,15 +68,20 @@ def order_item_csv_load(
 ) -> DataFrame:
     """Load raw CSV lines of order items into a typed table, and set malformed lines aside.
 
-    One pass writes both halves of ``order_item_lines``. Its partition ``accepted=true`` is the
-    typed table, and ``accepted=false`` the quarantine, where each ``line`` waits with a ``reason``.
-    Lines that an earlier run loaded are skipped. Returns the outcome of all lines loaded so far.
+    Accepted lines go to ``order_items``, which other jobs can read as a source table. Rejected ones
+    wait in ``quarantine`` with their ``line`` and a ``reason``. Lines that an earlier run loaded
+    are skipped. Returns the outcome of all lines loaded so far.
     """
-    raw = Tables(spark, data_dir).read("order_item_csv")
-    lines = parse_csv_lines(raw, declared_schema("order_items"))
+    raw, schema = Tables(spark, data_dir).read("order_item_csv"), declared_schema("order_items")
     folder = output_folder(spark, output_dir, "order_item_csv_load")
-    loaded = append_new(lines, folder, "order_item_lines", LINE_KEY, partition_by=["accepted"])
-    return loaded.drop("line", "reason")
+    with cached(parse_csv_lines(raw, schema)) as lines:
+
+        def load(table: str, accepted: bool, *columns: str) -> DataFrame:
+            rows = lines.where(F.col("accepted") == accepted).select(*LINE_KEY, *columns)
+            return append_new(rows, folder, table, LINE_KEY).withColumn("accepted", F.lit(accepted))
+
+        outcomes = [load("order_items", True, *schema), load("quarantine", False, "line", "reason")]
+    return union_all(outcomes).select(*LINE_KEY, "accepted", *schema)
 
 
 def returns_csv_round_trip(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import parse_as
 from tillbook.sources.filesystem import as_pattern
 from tillbook.sources.schemas import Schema, require_columns
+from tillbook.sources.sinks import replacing_writer
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and spaces are part of the value.
 _DIALECT = {
@@ -25,8 +26,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by CSV files with headers and ISO dates, one per partition."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT)
-    writer.csv(path, dateFormat="yyyy-MM-dd", lineSep="\n")
+    writer = replacing_writer(rows, path).options(**_DIALECT)
+    writer.save(format="csv", dateFormat="yyyy-MM-dd", lineSep="\n")
 
 
 class _Layout(NamedTuple):

@@ -30,8 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path segment of everything that matches a glob pattern."""
-    filesystem, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
+    return [status.getPath().getName() for status in _glob(spark, pattern)]
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    return len(_glob(spark, pattern))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -49,6 +53,11 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def _glob(spark: SparkSession, pattern: str):
+    filesystem, location = _resolve(spark, pattern)
+    return filesystem.globStatus(location) or ()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

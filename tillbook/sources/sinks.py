@@ -1,23 +1,37 @@
 """Writing result tables."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillbook.session import concurrently
-from tillbook.sources.filesystem import exists, join_path
+from tillbook.sources.filesystem import as_pattern, count_matches, exists, is_file, join_path
 
+# What Spark leaves in an output folder: data files, partitions and hidden bookkeeping.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
 
-def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table ``name`` in ``folder`` and return it as it was written.
 
-    The whole table is replaced, partitions that have no new rows included, so running a job again
-    after a failure never leaves old and new rows side by side.
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces all of the table at ``path``, so a rerun leaves no old rows behind.
+
+    Raises ``FileExistsError`` if ``path`` holds anything but the output of an earlier Spark job.
     """
+    spark = rows.sparkSession
+
+    def entries(pattern: str) -> int:
+        return count_matches(spark, join_path(as_pattern(path), pattern))
+
+    if exists(spark, path) and (is_file(spark, path) or entries("*") > entries(_SPARK_OUTPUT)):
+        raise FileExistsError(f"{path} holds files that Spark did not write, so it is not replaced")
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
+def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table ``name`` in ``folder`` and return it as it was written."""
     path = join_path(folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).save(format="parquet")
     return _read_like(rows, path)
 
 
@@ -29,9 +43,7 @@ def publish_all(
     return dict(zip(tables, concurrently(writes)))
 
 
-def append_new(
-    rows: DataFrame, folder: str, name: str, key: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
+def append_new(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
     """Add the rows whose ``key`` the Parquet table ``name`` lacks, and return the whole table.
 
     The table itself is the record of what has been loaded, so a load that is repeated, or resumed
@@ -41,9 +53,12 @@ def append_new(
     new = rows
     if exists(rows.sparkSession, path):
         new = rows.join(_read_like(rows, path), list(key), "left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
+    # Each load is a partition of its own. Appending to a shared folder would also commit whatever
+    # the finished tasks of a killed load had left pending there.
+    publish(new, path, f"load={uuid.uuid4()}")
     return _read_like(rows, path)
 
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
+    return stored if stored.columns == rows.columns else stored.select(*rows.columns)

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse_as
 from tillbook.sources.csv_files import CsvFiles
-from tillbook.sources.filesystem import exists, is_file, join_path, matching_names
+from tillbook.sources.filesystem import count_matches, exists, is_file, join_path
 from tillbook.sources.schemas import InputError, Schema, declared_schema, require_columns
 
-_BYTES_PER_MICRO_BATCH = 256 << 30
+_STREAM_OPTIONS = {
+    "maxBytesPerTrigger": 256 << 30,
+    # By default, a file whose timestamp is a week behind the newest one is silently skipped.
+    "maxFileAge": "36500d",
+}
 
 
 class Tables:
@@ -43,8 +47,8 @@ class Tables:
         path = self._locate(table)
         if self._holds_csv(path):
             raise InputError(f"{path} holds CSV, but only Parquet tables can be read as a stream")
-        reader = self._spark.readStream.schema(self._open_parquet(path).schema)
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
+        stored = self._open_parquet(path).schema
+        reader = self._spark.readStream.schema(stored).options(**_STREAM_OPTIONS)
         # The file source takes a lone file only as the match of a pattern.
         pattern = f"{path[:-1]}[{path[-1]}]" if is_file(self._spark, path) else path
         return _conform(reader.parquet(pattern), declared_schema(table, columns), path)
@@ -59,7 +63,7 @@ class Tables:
     def _holds_csv(self, path: str) -> bool:
         if path.endswith((".parquet", ".csv")):
             return path.endswith(".csv")
-        return bool(matching_names(self._spark, join_path(path, "*.csv*")))
+        return count_matches(self._spark, join_path(path, "*.csv*")) > 0
 
 
 def _conform(stored: DataFrame, schema: Schema, source: str) -> DataFrame:

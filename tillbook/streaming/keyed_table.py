@@ -53,6 +53,15 @@ class KeyedTable:
         self._key = list(key)
         self._compact_every = compact_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
+        """The table that a job keeps at ``path``, with the columns that it has written."""
+        complete = matching_names(spark, join_path(path, "_complete", "*"))
+        if not complete:
+            raise FileNotFoundError(f"{path} holds no complete batch")
+        newest = spark.read.parquet(join_path(path, max(complete)))
+        return cls(spark, path, newest.drop("_version").schema, key)
+
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
         in_use = self._in_use()
