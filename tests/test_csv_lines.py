@@ -141,8 +141,8 @@ def test_what_a_killed_load_left_uncommitted_never_surfaces(spark, tmp_path):
     data_dir, output = delivery(tmp_path / "in", {"a": ["order_id", "1", "2"]}), tmp_path / "out"
     order_item_csv_load(spark, data_dir, output)
     # As if the application had died after its tasks had finished but before the job was committed.
-    (loaded,) = (output / "order_items").rglob("part-*")
-    pending = loaded.parent / "_temporary" / "0" / "task_0_0000_m_000000"
-    pending.mkdir(parents=True)
-    loaded.rename(pending / loaded.name)
+    for file in list((output / "order_items").rglob("part-*")):
+        pending = file.parent / "_temporary" / "0" / "task_0_0000_m_000000"
+        pending.mkdir(parents=True, exist_ok=True)
+        file.rename(pending / file.name)
     assert_same_rows(order_item_csv_load(spark, data_dir, output).collect(), load_by_hand(data_dir))

@@ -51,6 +51,7 @@ def test_csv_replaces_what_was_there_and_holds_the_forecast(submission):
     folder, days = submission
     files = pd.concat(map(pd.read_csv, (folder / "submission").glob("*.csv")))
     assert list(files.columns) == ["store_id", "Date", "Revenue", "COGS"]
+    assert files.groupby("store_id").Date.is_monotonic_increasing.all()
     files, days = files.sort_values(["store_id", "Date"]), days.sort_values(["store_id", "date"])
     assert list(files["Date"]) == [date.isoformat() for date in days["date"]]
     np.testing.assert_allclose(files[["Revenue", "COGS"]], days[list(MEASURES)])

@@ -12,7 +12,7 @@ from tillbook.sources.filesystem import exists, join_path
 from tillbook.sources.schemas import InputError, declared_schema
 from tillbook.sources.sinks import append_new, publish, publish_all
 from tillbook.sources.tables import Tables
-from tillbook.sources.workspace import cached, materialize, output_folder
+from tillbook.sources.workspace import materialize, output_folder
 
 # Each foreign key as its table, its column, and the table whose column of that name it points to.
 _FOREIGN_KEYS = (
@@ -74,13 +74,13 @@ def order_item_csv_load(
     """
     raw, schema = Tables(spark, data_dir).read("order_item_csv"), declared_schema("order_items")
     folder = output_folder(spark, output_dir, "order_item_csv_load")
-    with cached(parse_csv_lines(raw, schema)) as lines:
+    lines = materialize(parse_csv_lines(raw, schema))
 
-        def load(table: str, accepted: bool, *columns: str) -> DataFrame:
-            rows = lines.where(F.col("accepted") == accepted).select(*LINE_KEY, *columns)
-            return append_new(rows, folder, table, LINE_KEY).withColumn("accepted", F.lit(accepted))
+    def load(table: str, accepted: bool, *columns: str) -> DataFrame:
+        rows = lines.where(F.col("accepted") == accepted).select(*LINE_KEY, *columns)
+        return append_new(rows, folder, table, LINE_KEY).withColumn("accepted", F.lit(accepted))
 
-        outcomes = [load("order_items", True, *schema), load("quarantine", False, "line", "reason")]
+    outcomes = [load("order_items", True, *schema), load("quarantine", False, "line", "reason")]
     return union_all(outcomes).select(*LINE_KEY, "accepted", *schema)
 
 

@@ -6,8 +6,6 @@ Both live in the shared folder named by ``spark.checkpoint.dir``, so they outlas
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,15 +40,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return create_temporary_folder(spark, join_path(shared_folder(spark), "tillbook-scratch"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a block. What they lose is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and their order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.sources.filesystem import create_marker, join_path, matching_names
-from tillbook.sources.workspace import cached
+from tillbook.sources.workspace import materialize
 
 
 class _Version(NamedTuple):
@@ -79,7 +79,11 @@ class KeyedTable:
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether that batch has been applied."""
-        return any(version.batch == _as_file_name(batch) for version in self._versions())
+        return bool(self._versions_of(batch))
+
+    def written_by(self, batch: int | str) -> DataFrame:
+        """The rows that a batch inserted or replaced."""
+        return self._load(self._versions_of(batch)[:1]).drop("_version")
 
     def upsert(self, rows: DataFrame, batch: int | str) -> None:
         """Insert ``rows``, or let them replace the stored rows of their keys, once per batch."""
@@ -100,11 +104,10 @@ class KeyedTable:
         """
         if self.has_batch(batch):
             return
-        if not self._in_use():
-            self.upsert(rows, batch)
-            return
-        with cached(rows):
-            self.upsert(fold(rows.unionByName(self.matching(rows))), batch)
+        if self._in_use():
+            new = materialize(rows)
+            rows = fold(new.unionByName(self.matching(new)))
+        self.upsert(rows, batch)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
         version = _Version(len(self._versions()), kind, _as_file_name(batch))
@@ -118,6 +121,9 @@ class KeyedTable:
         names = matching_names(self._spark, join_path(self._path, "_complete", "*"))
         return sorted(map(_Version.parse, names))
 
+    def _versions_of(self, batch: int | str) -> list[_Version]:
+        return [version for version in self._versions() if version.batch == _as_file_name(batch)]
+
     def _in_use(self) -> list[_Version]:
         """The newest full copy and the changes that came after it."""
         versions = self._versions()

@@ -9,7 +9,6 @@ from tillbook.functions.dates import year_and_month
 from tillbook.functions.retail import is_delivered
 from tillbook.operators.joins import Dimension, lookup
 from tillbook.sources.filesystem import join_path
-from tillbook.sources.workspace import cached
 from tillbook.streaming.keyed_table import KeyedTable
 
 _MONTH = ["year", "month"]
@@ -43,10 +42,9 @@ class ReturnRates:
     def add(self, returns: DataFrame, batch: int | str) -> None:
         """Count the returns that are new, and restate the months in which they were bought."""
         resent = self._counted.matching(returns.select("return_id").distinct())
-        with cached(returns.distinct().join(resent, "return_id", "left_anti")) as new:
-            # The ids are recorded last, so a batch that stopped halfway finds the same ones new.
-            self._rates.merge(self._monthly(new), batch, _add_up)
-            self._counted.upsert(new, batch)
+        self._counted.upsert(returns.distinct().join(resent, "return_id", "left_anti"), batch)
+        # Each table takes a batch once, so one that stopped between the two is completed on replay.
+        self._rates.merge(self._monthly(self._counted.written_by(batch)), batch, _add_up)
 
     def _monthly(self, returns: DataFrame) -> DataFrame:
         bought = year_and_month("order_date")
