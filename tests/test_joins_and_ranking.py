@@ -20,11 +20,11 @@ from tillbook.operators.reshape import in_label_order
 FACTS = 24_000
 
 
-def skewed_facts(spark):
+def skewed_facts(spark, partitions=16):
     """A third of the rows are equal, a sixth have no key, and some keys point nowhere."""
     row = F.col("id")
     key = F.when(row % 3 == 0, 7).when(row % 6 != 1, row % 1100)
-    return spark.range(FACTS, numPartitions=16).select(key.alias("key"))
+    return spark.range(FACTS, numPartitions=partitions).select(key.alias("key"))
 
 
 def dimension(spark):
@@ -39,7 +39,8 @@ def test_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     assert rows_of(joined) == rows_of(facts.join(products, "key", how))
 
 
-def test_salted_lookup_spreads_hot_and_null_keys(spark, settings):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_salted_lookup_spreads_hot_and_null_keys(spark, settings, partitions):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,11 +48,17 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, settings):
             "spark.sql.shuffle.partitions": "16",
         }
     )
-    joined = lookup(skewed_facts(spark), Dimension(dimension(spark), "key", "left"))
+    joined = lookup(skewed_facts(spark, partitions), Dimension(dimension(spark), "key", "left"))
     sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("twice"))
     assert max(rows for _, rows, _ in sizes.collect()) < FACTS / 6
 
 
+def test_shuffled_facts_are_not_salted_by_their_uncertain_order(shuffling_spark):
+    facts = skewed_facts(shuffling_spark).repartition(4)
+    plan = physical_plan(lookup(facts, Dimension(dimension(shuffling_spark), "key")))
+    assert "_salt" in plan and "monotonically_increasing_id" not in plan
+
+
 def test_only_a_dimension_within_the_threshold_is_broadcast(spark, settings):
     facts, products = skewed_facts(spark), Dimension(dimension(spark), "key")
     assert "BroadcastHashJoin" in physical_plan(lookup(facts, products))

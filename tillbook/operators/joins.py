@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import concurrently
@@ -12,7 +12,9 @@ from tillbook.session import concurrently
 # Hot keys are looked for in a sample of about this many stored bytes.
 _SAMPLE_BYTES = 1 << 20
 _HOT_SAMPLE_ROWS = 200
-_MAX_SALTED_KEYS = 256
+_MAX_SALTED_KEYS = 64
+# Salts reach their tasks by a hash, so it takes several per task to load all tasks alike.
+_SALTS_PER_TASK = 4
 
 
 class Dimension(NamedTuple):
@@ -34,16 +36,15 @@ def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     shuffled = [each.key for each in dimensions if not _fits_broadcast(each.rows)]
     hot = dict(zip(shuffled, concurrently(partial(_hot_keys, facts, key) for key in shuffled)))
     if any(hot.values()):
-        # The input partition tells even identical rows apart, and a retried task repeats it. It is
-        # noted once, ahead of all the joins, because no filter can be pushed below it.
-        facts = facts.withColumn("_origin", F.spark_partition_id())
+        # Rows are dealt once, ahead of all the joins, because no filter can be pushed below that.
+        facts = facts.withColumn("_dealt", _repeatable_position(facts) % _salts(facts))
     for dimension in dimensions:
         rows, key, how = dimension
         if hot.get(key):
             facts = _salted_join(facts, dimension, hot[key])
         else:
             facts = facts.join(rows if key in shuffled else F.broadcast(rows), key, how)
-    return facts.drop("_origin")
+    return facts.drop("_dealt")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -63,14 +64,26 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
 
 def _salted_join(facts: DataFrame, dimension: Dimension, hot_keys: list) -> DataFrame:
     rows, key, how = dimension
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    own_salt = F.when(is_hot | F.isnull(key), F.col("_origin") % salts).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    own_salt = F.when(is_hot | F.isnull(key), F.col("_dealt")).otherwise(0)
+    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _salts(facts) - 1).otherwise(0)))
     copies = rows.withColumn("_salt", each_salt)
     return facts.withColumn("_salt", own_salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def _salts(facts: DataFrame) -> int:
+    return int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_TASK
+
+
+def _repeatable_position(rows: DataFrame) -> Column:
+    """A number that tells even identical rows apart, and that a retried task gives them again.
+
+    A scan repeats its rows in the same order. After a shuffle, only their partition is certain.
+    """
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return F.spark_partition_id() if is_shuffled else F.monotonically_increasing_id()
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys of a sample. Adaptive execution evens out what skew is left."""
     keys = rows.select(key)
