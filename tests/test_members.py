@@ -16,6 +16,7 @@ from tillbook.models.cells import Grid, merge_into_cells
 from tillbook.models.ensemble import MEMBER_NAMES, TREE_MEMBER_NAMES, train
 from tillbook.models.examples import ALL_FEATURES, CORE_FEATURES
 from tillbook.models.factorization import second_moments, solve
+from tillbook.models.linear import HUBER_THRESHOLD
 from tillbook.models.permutation import permutation_importance
 from tillbook.models.scaling import Scaler
 from tillbook.plans.explanations import forecast_explanation_report
@@ -127,6 +128,14 @@ def test_tweedie_fit_on_cells_zeroes_the_gradient_over_all_days(members):
     np.testing.assert_allclose(gradient / len(days), 0, atol=1e-3)
 
 
+def test_huber_fit_zeroes_the_gradient(members):
+    member = members["huber"]
+    days = member.with_raw_output(member.training, "raw").orderBy(DAY).toPandas()
+    pulls = np.clip((days.label - days.raw).to_numpy(), -HUBER_THRESHOLD, HUBER_THRESHOLD)
+    gradient = np.append(pulls @ inputs_of(member, member.training), pulls.sum())
+    np.testing.assert_allclose(gradient / len(days), 0, atol=1e-4)
+
+
 def test_huber_member_resists_spikes(examples, predictions):
     spikes = F.when(F.unix_date("date") % 50 == 0, 100.0).otherwise(F.col("label"))
     spiked = validation_predictions(train([with_labels(examples, "train", spikes)], ["huber"]))

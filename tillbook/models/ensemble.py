@@ -63,10 +63,11 @@ def _fit_on_cells(
 def _fit_on_standardised_days(examples: Examples, names: Collection[str]) -> list[Member]:
     fits = []
     if "huber" in names:
-        fits.append(lambda scaler: [fit_huber("huber", examples, scaler)])
+        fits.append(lambda z_scores: [fit_huber("huber", examples, z_scores)])
     if recipes := [recipe for recipe in _INTERACTIONS if recipe.name in names]:
         fits.append(partial(fit_interactions, recipes, examples))
     if not fits:
         return []
     scaler = Scaler.fit(examples.split("train"), ALL_FEATURES)
-    return list(chain.from_iterable(concurrently(partial(fit, scaler) for fit in fits)))
+    z_scores = {feature: scaler.bounded(feature) for feature in ALL_FEATURES}
+    return list(chain.from_iterable(concurrently(partial(fit, z_scores) for fit in fits)))

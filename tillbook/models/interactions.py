@@ -1,15 +1,14 @@
 """The members that learn how standardised features act together."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.base import Member
-from tillbook.models.examples import ALL_FEATURES, NEUTRAL_LABEL, Examples
+from tillbook.models.examples import NEUTRAL_LABEL, Examples
 from tillbook.models.factorization import FactorizationMachine, second_moments, solve
-from tillbook.models.scaling import Scaler
 
 
 @dataclass(frozen=True)
@@ -32,15 +31,14 @@ class InteractionMember(Member):
 
 
 def fit_interactions(
-    recipes: Sequence[InteractionRecipe], examples: Examples, scaler: Scaler
+    recipes: Sequence[InteractionRecipe], examples: Examples, z_scores: Mapping[str, Column]
 ) -> list[InteractionMember]:
     """Train one member per recipe. Together they read the training rows once."""
-    inputs = {feature: scaler.bounded(feature) for feature in ALL_FEATURES}
     deviation = F.col("label") - NEUTRAL_LABEL
-    moments = second_moments(examples.training, list(inputs.values()), deviation)
+    moments = second_moments(examples.training, list(z_scores.values()), deviation)
 
     def fit(recipe: InteractionRecipe) -> InteractionMember:
-        machine = solve(moments, len(inputs), recipe.rank, recipe.seed)
-        return InteractionMember(recipe.name, examples, inputs, machine)
+        machine = solve(moments, len(z_scores), recipe.rank, recipe.seed)
+        return InteractionMember(recipe.name, examples, z_scores, machine)
 
     return [fit(recipe) for recipe in recipes]

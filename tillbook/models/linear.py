@@ -1,24 +1,24 @@
-"""The members with Tweedie and Huber loss, which MLlib offers for linear models."""
+"""The members with Tweedie and Huber loss. They are linear, as MLlib cannot boost those losses."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.base import AttributableMember
 from tillbook.models.cells import Cells
 from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
-from tillbook.models.scaling import Scaler
+from tillbook.models.huber import huber_regression
 from tillbook.operators.features import FACTOR_FEATURES
 
 TWEEDIE_POWER = 1.5
+# A miss by more than half an average day counts as a spike.
+HUBER_THRESHOLD = 0.5
 # A factor of 0 has no logarithm, and is taken to be this instead.
 _SMALLEST_FACTOR = 0.02
-_NO_WEIGHTS = dict.fromkeys(CORE_FEATURES, 0.0)
 
 
 @dataclass(frozen=True)
@@ -70,28 +70,19 @@ def fit_tweedie(name: str, cells: Cells) -> LinearMember:
     inputs = dict(cells.inputs)
     for factor in FACTOR_FEATURES:
         inputs[factor] = F.log(F.greatest(inputs[factor], F.lit(_SMALLEST_FACTOR)))
-    label, examples = F.col("label"), cells.examples
-    if cells.training.where(label > 0).isEmpty():
-        fitted = 0.0, _NO_WEIGHTS
-    else:
-        fitted = _fit(learner, cells.training.where(label >= 0), inputs)
-    training = examples.training.where(label >= 0)
-    return LinearMember(name, examples, inputs, training, *fitted, log_link=True)
+    usable, examples = F.col("label") >= 0, cells.examples
+    intercept, weights = 0.0, dict.fromkeys(inputs, 0.0)
+    if not cells.training.where(F.col("label") > 0).isEmpty():
+        model = learner.fit(cells.training.where(usable).select("*", as_vector(inputs.values())))
+        intercept, weights = model.intercept, dict(zip(inputs, model.coefficients.tolist()))
+    training = examples.training.where(usable)
+    return LinearMember(name, examples, inputs, training, intercept, weights, log_link=True)
 
 
-def fit_huber(name: str, examples: Examples, scaler: Scaler) -> LinearMember:
+def fit_huber(name: str, examples: Examples, z_scores: Mapping[str, Column]) -> LinearMember:
     """Minimise Huber loss, under which a spike pulls no harder than any clear miss."""
-    inputs = {feature: scaler.bounded(feature) for feature in CORE_FEATURES}
-    training = examples.training
-    if training.isEmpty():
-        fitted = NEUTRAL_LABEL, _NO_WEIGHTS
-    else:
-        fitted = _fit(LinearRegression(loss="huber", tol=1e-5), training, inputs)
-    return LinearMember(name, examples, inputs, training, *fitted, log_link=False)
-
-
-def _fit(
-    learner: Estimator, rows: DataFrame, inputs: Mapping[str, Column]
-) -> tuple[float, dict[str, float]]:
-    model = learner.fit(rows.select("*", as_vector(inputs.values())))
-    return model.intercept, dict(zip(inputs, model.coefficients.toArray().tolist()))
+    inputs = {feature: z_scores[feature] for feature in CORE_FEATURES}
+    training, deviation = examples.training, F.col("label") - NEUTRAL_LABEL
+    offset, *slopes = huber_regression(training, list(inputs.values()), deviation, HUBER_THRESHOLD)
+    intercept, weights = NEUTRAL_LABEL + offset, dict(zip(inputs, slopes))
+    return LinearMember(name, examples, inputs, training, intercept, weights, log_link=False)
