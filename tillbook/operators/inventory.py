@@ -15,7 +15,6 @@ from tillbook.functions.arithmetic import (
     without_nan,
 )
 from tillbook.functions.retail import is_overstocked, is_phantom
-from tillbook.operators.joins import Dimension, lookup
 from tillbook.operators.ledger import daily_revenue_by_month
 from tillbook.operators.trends import PROJECTED_YEARS, yearly_trend
 
@@ -26,9 +25,11 @@ _BAND_WIDTH = 1.96
 
 
 def with_product_columns(inventory: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    """Snapshots with those columns of their product, null where the product is unknown."""
-    described = products.select("product_id", *columns)
-    return lookup(inventory, Dimension(described, "product_id", "left"))
+    """Snapshots with those columns of their product, null where the product is unknown.
+
+    A product has one snapshot per month, so the join has no hot key.
+    """
+    return inventory.join(products.select("product_id", *columns), "product_id", "left")
 
 
 def phantom_inventory(inventory: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
