@@ -59,6 +59,11 @@ def test_shuffled_facts_are_not_salted_by_their_uncertain_order(shuffling_spark)
     assert "_salt" in plan and "monotonically_increasing_id" not in plan
 
 
+def test_evenly_spread_facts_are_not_salted(shuffling_spark):
+    facts = shuffling_spark.range(FACTS).select((F.col("id") % 50).alias("key"))
+    assert "_salt" not in physical_plan(lookup(facts, Dimension(dimension(shuffling_spark), "key")))
+
+
 def test_only_a_dimension_within_the_threshold_is_broadcast(spark, settings):
     facts, products = skewed_facts(spark), Dimension(dimension(spark), "key")
     assert "BroadcastHashJoin" in physical_plan(lookup(facts, products))

@@ -15,6 +15,8 @@ _HOT_SAMPLE_ROWS = 200
 _MAX_SALTED_KEYS = 64
 # Salts reach their tasks by a hash, so it takes several per task to load all tasks alike.
 _SALTS_PER_TASK = 4
+# Rows are dealt in runs of 2^10, whose equal salts compress well.
+_RUN_BITS = 10
 
 
 class Dimension(NamedTuple):
@@ -37,7 +39,7 @@ def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     hot = dict(zip(shuffled, concurrently(partial(_hot_keys, facts, key) for key in shuffled)))
     if any(hot.values()):
         # Rows are dealt once, ahead of all the joins, because no filter can be pushed below that.
-        facts = facts.withColumn("_dealt", _repeatable_position(facts) % _salts(facts))
+        facts = facts.withColumn("_dealt", F.pmod(F.hash(_repeatable_run(facts)), _salts(facts)))
     for dimension in dimensions:
         rows, key, how = dimension
         if hot.get(key):
@@ -71,25 +73,36 @@ def _salted_join(facts: DataFrame, dimension: Dimension, hot_keys: list) -> Data
     return facts.withColumn("_salt", own_salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _salts(facts: DataFrame) -> int:
-    return int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_TASK
-
-
-def _repeatable_position(rows: DataFrame) -> Column:
-    """A number that tells even identical rows apart, and that a retried task gives them again.
+def _repeatable_run(rows: DataFrame) -> Column:
+    """A number that divides even identical rows into runs, and that a retried task gives again.
 
     A scan repeats its rows in the same order. After a shuffle, only their partition is certain.
     """
-    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
-    return F.spark_partition_id() if is_shuffled else F.monotonically_increasing_id()
+    if "Exchange" in rows._jdf.queryExecution().executedPlan().toString():
+        return F.spark_partition_id()
+    return F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys of a sample. Adaptive execution evens out what skew is left."""
+    """The keys that alone exceed a task's fair share. Adaptive execution evens out the rest."""
     keys = rows.select(key)
     sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(_estimated_bytes(keys), 1)), seed=0)
-    frequent = sample.groupBy(key).count().where(F.col("count") >= _HOT_SAMPLE_ROWS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+    counts = sample.rollup(key).agg(F.grouping(key).alias("_is_all"), F.count("*").alias("_rows"))
+    # The first row counts the whole sample.
+    top = counts.orderBy(F.desc("_is_all"), F.desc("_rows")).take(1 + _MAX_SALTED_KEYS)
+    return [
+        row[key]
+        for row in top[1:]
+        if row["_rows"] >= max(top[0]["_rows"] / _tasks(rows), _HOT_SAMPLE_ROWS)
+    ]
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(rows: DataFrame) -> int:
+    return _tasks(rows) * _SALTS_PER_TASK
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

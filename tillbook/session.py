@@ -13,8 +13,6 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even where that costs a following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spare the facts their sort wherever every partition of the dimension proves to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams accept data however late it is, so their state is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
