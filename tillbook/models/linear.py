@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.arithmetic import clamp
 from tillbook.models.base import AttributableMember
 from tillbook.models.cells import Cells
 from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
@@ -19,6 +20,8 @@ TWEEDIE_POWER = 1.5
 HUBER_THRESHOLD = 0.5
 # A factor of 0 has no logarithm, and is taken to be this instead.
 _SMALLEST_FACTOR = 0.02
+# An exponential runs wild outside its training data, but no day outsells its whole year.
+_PLAUSIBLE_LABELS = (1e-6, 366.0)
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class LinearMember(AttributableMember):
         return rows.withColumn(column, sum(terms, F.lit(self.intercept)))
 
     def in_label_units(self, raw_output: Column) -> Column:
-        return F.exp(raw_output) if self.log_link else raw_output
+        return clamp(F.exp(raw_output), *_PLAUSIBLE_LABELS) if self.log_link else raw_output
 
     @property
     def base_value(self) -> float:
