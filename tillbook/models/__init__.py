@@ -1 +1 @@
-"""Training, scoring and explaining the forecast ensemble with MLlib."""
+"""Training, scoring and explaining the forecast ensemble."""

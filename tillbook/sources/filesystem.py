@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,9 +29,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isFile()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path segment of everything that matches a glob pattern."""
-    return [status.getPath().getName() for status in _glob(spark, pattern)]
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of what matches a glob pattern, last first. Each is fetched when it is needed."""
+    return (status.getPath().getName() for status in reversed(_glob(spark, pattern)))
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -1,6 +1,6 @@
 """Upserts into plain Parquet, for clusters without a transactional table format."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillbook.sources.filesystem import create_marker, join_path, matching_names
+from tillbook.sources.filesystem import create_marker, join_path, names_descending
 from tillbook.sources.workspace import materialize
 
 
@@ -56,11 +56,11 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
         """The table that a job keeps at ``path``, with the columns that it has written."""
-        complete = matching_names(spark, join_path(path, "_complete", "*"))
-        if not complete:
+        newest = next(names_descending(spark, join_path(path, "_complete", "*")), None)
+        if newest is None:
             raise FileNotFoundError(f"{path} holds no complete batch")
-        newest = spark.read.parquet(join_path(path, max(complete)))
-        return cls(spark, path, newest.drop("_version").schema, key)
+        stored = spark.read.parquet(join_path(path, newest))
+        return cls(spark, path, stored.drop("_version").schema, key)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -110,25 +110,30 @@ class KeyedTable:
         self.upsert(rows, batch)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
-        version = _Version(len(self._versions()), kind, _as_file_name(batch))
+        newest = next(self._newest_first(), None)
+        version = _Version(newest.number + 1 if newest else 0, kind, _as_file_name(batch))
         stamped = rows.withColumn("_version", F.lit(version.number)).select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema)
         )
         stamped.write.mode("overwrite").parquet(join_path(self._path, version.name))
         create_marker(self._spark, join_path(self._path, "_complete", version.name))
 
-    def _versions(self) -> list[_Version]:
-        names = matching_names(self._spark, join_path(self._path, "_complete", "*"))
-        return sorted(map(_Version.parse, names))
+    def _newest_first(self, pattern: str = "*") -> Iterator[_Version]:
+        markers = join_path(self._path, "_complete", pattern)
+        return map(_Version.parse, names_descending(self._spark, markers))
 
     def _versions_of(self, batch: int | str) -> list[_Version]:
-        return [version for version in self._versions() if version.batch == _as_file_name(batch)]
+        name = _as_file_name(batch)
+        return sorted(each for each in self._newest_first(f"*-{name}") if each.batch == name)
 
     def _in_use(self) -> list[_Version]:
         """The newest full copy and the changes that came after it."""
-        versions = self._versions()
-        full = [index for index, version in enumerate(versions) if version.kind == "full"]
-        return versions[full[-1] :] if full else []
+        in_use = []
+        for version in self._newest_first():
+            in_use.insert(0, version)
+            if version.kind == "full":
+                break
+        return in_use
 
     def _load(self, versions: list[_Version]) -> DataFrame:
         paths = [join_path(self._path, version.name) for version in versions]
