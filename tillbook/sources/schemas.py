@@ -3,7 +3,7 @@
 Apart from the keys noted here, any value may be null and any id may point nowhere.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 Schema = dict[str, str]
 
@@ -99,9 +99,11 @@ class InputError(ValueError):
     """An input cannot be used as it is. The message says which one and why."""
 
 
-def declared_schema(table: str, columns: Iterable[str] = ()) -> Schema:
+def declared_schema(
+    table: str, columns: Iterable[str] = (), schemas: Mapping[str, Schema] = SCHEMAS
+) -> Schema:
     """The types of the given columns of a source table, or of all its columns."""
-    schema = SCHEMAS[table]
+    schema = schemas[table]
     return {name: schema[name] for name in columns or schema}
 
 

@@ -1,5 +1,6 @@
 """Access to the source tables of one data folder."""
 
+from collections.abc import Mapping
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import parse_as
 from tillbook.sources.csv_files import CsvFiles
 from tillbook.sources.filesystem import count_matches, exists, is_file, join_path
-from tillbook.sources.schemas import InputError, Schema, declared_schema, require_columns
+from tillbook.sources.schemas import SCHEMAS, InputError, Schema, declared_schema, require_columns
 
 _STREAM_OPTIONS = {
     "maxBytesPerTrigger": 256 << 30,
@@ -21,11 +22,12 @@ class Tables:
     """The source tables under ``data_dir``, read by column name with their declared types.
 
     A table is ``NAME.parquet`` or ``NAME.csv``, each a file or a folder of files, or a folder
-    ``NAME`` that holds files of either kind.
+    ``NAME`` that holds files of either kind. ``schemas`` declares the tables that there are.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, schemas: Mapping[str, Schema] = SCHEMAS):
         self._spark = spark
+        self._schemas = schemas
         self._data_dir = str(data_dir)
         # Opening a table starts a Spark job, so each is opened only once.
         self._open_parquet = cache(spark.read.parquet)
@@ -36,7 +38,7 @@ class Tables:
 
         Raises :class:`InputError` if the table or one of those columns is missing.
         """
-        schema = declared_schema(table, columns)
+        schema = declared_schema(table, columns, self._schemas)
         path = self._locate(table)
         if self._holds_csv(path):
             return self._open_csv(path).read(schema)
@@ -51,7 +53,8 @@ class Tables:
         reader = self._spark.readStream.schema(stored).options(**_STREAM_OPTIONS)
         # The file source takes a lone file only as the match of a pattern.
         pattern = f"{path[:-1]}[{path[-1]}]" if is_file(self._spark, path) else path
-        return _conform(reader.parquet(pattern), declared_schema(table, columns), path)
+        schema = declared_schema(table, columns, self._schemas)
+        return _conform(reader.parquet(pattern), schema, path)
 
     def _locate(self, table: str) -> str:
         names = (f"{table}.parquet", f"{table}.csv", table)

@@ -9,8 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.filesystem import create_temporary_folder, join_path
-from tillbook.sources.sinks import publish
+from tillbook.sources.filesystem import as_pattern, create_temporary_folder, join_path
 
 _log = logging.getLogger(__name__)
 
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
@@ -57,4 +56,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, but later readers can still skip columns and the
     optimizer learns the real size.
     """
-    return publish(rows, scratch_folder(rows.sparkSession), "rows")
+    path = join_path(scratch_folder(rows.sparkSession), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
