@@ -18,14 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = materialize(edges.where("node != parent"))
-    while True:
+    moving = edges
+    while not moving.isEmpty():
         edges = materialize(_shorten(edges))
-        if edges.where("moved").isEmpty():
-            return edges.select("node", F.col("parent").alias("root"))
+        moving = edges.where("moved")
+    return edges.select("node", F.col("parent").alias("root"))
 
 
 def _shorten(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+    # Stored, so that the join on a root with very many children can be split.
+    smallest = materialize(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
     is_smallest = F.col("parent") == F.col("smallest")
     near = F.when(is_smallest, F.col("node")).otherwise(F.col("smallest"))
     far = F.coalesce("grandparent", "parent")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import over_texts
-from tillbook.llm.rows import row_key
+from tillbook.llm.rows import join_summary, row_key
 from tillbook.llm.string_tiling import greedy_tiles
 from tillbook.llm.words import Characters, is_alphanumeric, window_hashes
 from tillbook.sources.workspace import materialize
@@ -56,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     excerpts, leaks = _leaks(docs, benchmark, tiling)
     worst = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
     verdicts = leaks.groupBy("key").agg(F.count("*").alias("n_items"), worst.alias("worst"))
-    return excerpts.join(verdicts, "key", "left").select(
+    return join_summary(excerpts, verdicts, "key", "left").select(
         F.col("key.id").alias("doc_id"),
         F.col("worst").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -68,9 +68,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`find_leaks` finds clean."""
-    leaking = materialize(_leaks(docs, benchmark, tiling)[1].select("key").distinct())
+    leaking = _leaks(docs, benchmark, tiling)[1].select("key").distinct()
     rows = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    return rows.join(leaking, "key", "left_anti").select("row.*")
+    return join_summary(rows, leaking, "key", "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +131,7 @@ def _telling_seeds(item_seeds: DataFrame, tiling: Tiling) -> DataFrame:
     ``unseeded`` is the number of the item's words that they cover.
     """
     uses = item_seeds.groupBy("seed").agg((F.count("*") > _COMMON_SEED_ITEMS).alias("common"))
-    seeds = item_seeds.join(uses, "seed")
+    seeds = join_summary(item_seeds, uses, "seed")
     spanned = F.explode(F.sequence("place", F.col("place") + tiling.min_match - 1)).alias("word")
     templated = seeds.where("common").select("item", spanned).distinct().groupBy("item").count()
     negligible = F.col("count") / F.col("words") < tiling.min_coverage

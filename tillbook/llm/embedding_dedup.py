@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import broadcast_with_code
 from tillbook.llm.components import connected_components, local_roots
-from tillbook.llm.rows import first_by_hash
+from tillbook.llm.rows import first_by_hash, join_summary
 from tillbook.llm.vector_clusters import Clusters, fit_clusters
 from tillbook.llm.vector_graph import build_graph, range_search
 from tillbook.sources.workspace import materialize
@@ -89,11 +89,11 @@ def find_near_duplicates(
     roots = connected_components(found.select("node", "root"))
     linked = nodes.drop("embedding").join(roots, "node", "left")
     linked = linked.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "node"))
+    linked = materialize(linked.withColumn("root", F.coalesce("root", "node")))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest"))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component_id = F.coalesce("smallest", "vec_id").cast("long")
-    vectors = rows.drop("embedding").join(linked.join(smallest, "root"), "content", "left")
+    vectors = rows.drop("embedding").join(join_summary(linked, smallest, "root"), "content", "left")
     kept = component_id.eqNullSafe(F.col("vec_id")).alias("kept")
     columns = "vec_id", n_links.alias("n_links"), component_id.alias("component_id"), kept
     return NearDuplicates(vectors.select(*columns), min([1.0, *(r for _, r in searches)]))
@@ -185,7 +185,8 @@ def _search(nodes: DataFrame, clusters: Clusters, search: GraphSearch) -> DataFr
     )
     crowded = members.where("crowd >= 0 AND cluster = clusters[0]")
     crowds = crowded.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
-    return by_search.union(crowded.join(crowds, "crowd").selectExpr("node", "n - copies", "root"))
+    within_crowds = join_summary(crowded, crowds, "crowd").selectExpr("node", "n - copies", "root")
+    return by_search.union(within_crowds)
 
 
 def _shard(crowd: Column, number: Column) -> Column:
@@ -208,7 +209,8 @@ def _shard_members(nodes: DataFrame, clusters: Clusters, search: GraphSearch) ->
         )
     ).withColumn("cluster", F.explode("clusters"))
     needed = F.ceil(F.count("*") / search.shard_nodes).alias("shards")
-    sized = members.join(members.groupBy("cluster", "crowd").agg(needed), ["cluster", "crowd"])
+    group = ["cluster", "crowd"]
+    sized = join_summary(members, members.groupBy(group).agg(needed), group)
     return sized.withColumn("shard", _shard(F.col("crowd"), F.pmod("draw", "shards")))
 
 

@@ -1,6 +1,7 @@
 """Files of gzip members, each of which a task can read by its byte range."""
 
 import hashlib
+import re
 import uuid
 import zlib
 from urllib.parse import quote
@@ -13,7 +14,7 @@ _FASTEST = 1
 
 def locate(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a fully qualified folder, and the folder's path in it."""
-    return fs.FileSystem.from_uri(quote(folder, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
 
 
 def read_member(file, offset: int, length: int) -> bytes:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.rows import row_key
+from tillbook.llm.rows import join_summary, row_key
 from tillbook.sources.workspace import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -60,9 +60,9 @@ class Mix:
         """
         copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
         repeats = self._with_taken().groupBy("key").agg(copies.alias("copies"))
+        rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
         return (
-            docs.select(_key().alias("key"), F.struct("*").alias("row"))
-            .join(repeats.where("copies > 0"), "key")
+            join_summary(rows, repeats.where("copies > 0"), "key")
             .select("row", F.explode(F.sequence(F.lit(1), "copies")))
             .select("row.*")
         )

@@ -1,14 +1,28 @@
-"""Identifying and sampling the rows of a corpus."""
+"""Identifying, joining and sampling the rows of a corpus."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.workspace import materialize
+
 
 def row_key(id_column: str, *content: str) -> Column:
     """A join key that still tells different rows apart where ids are null or repeated."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate of their groups, of which one may hold most of the rows.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, and an aggregate on the same key does not. So the summary is stored first. That also
+    tells Spark its size, and a small one is broadcast.
+    """
+    return rows.join(materialize(summary), on, how)
+
+
 def first_by_hash(rows: DataFrame, id_column: str, count: int) -> DataFrame:
     """At most ``count`` rows, as good as random but the same in every run and partitioning."""
     return rows.orderBy(F.xxhash64(id_column), id_column).limit(count)

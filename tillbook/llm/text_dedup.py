@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import over_texts, slices
 from tillbook.llm.components import connected_components, local_roots
 from tillbook.llm.dart_minhash import band_keys, similarities, unit_strips
+from tillbook.llm.rows import join_summary
 from tillbook.llm.words import Characters, is_visible, window_hashes
 from tillbook.sources.workspace import materialize
 
@@ -64,7 +65,7 @@ def duplicate_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Da
     labels = _near_classes(docs, originals, shingling).toDF("original", "label")
     classes = by_text.agg(F.min("doc_id").alias("original")).join(labels, "original", "left")
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "original"))
-    return sketches.join(classes, "fingerprint", "left").select(
+    return join_summary(sketches, classes, "fingerprint", "left").select(
         "doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -90,7 +91,7 @@ def _near_classes(docs: DataFrame, originals: DataFrame, shingling: Shingling) -
     load = F.greatest(F.col("words") / shingling.block_words, F.lit(1 / _BLOCK_TEXTS))
     entries = originals.select("doc_id", load.alias("load"), F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    members = materialize(entries.join(hubs.where("size > 1").drop("size"), "bucket"))
+    members = materialize(join_summary(entries, hubs.where("size > 1").drop("size"), "bucket"))
     candidates = members.groupBy("doc_id").agg(
         F.min("hub").alias("hub"), F.max("load").alias("load")
     )
@@ -115,7 +116,7 @@ def _in_blocks(texts: DataFrame, group: Column) -> DataFrame:
     """Add each text's ``group``, the ``blocks`` that the group needs, and its own ``block``."""
     grouped = texts.withColumn("group", group)
     needed = F.least(F.ceil(F.sum("load")), F.count("*"))
-    sized = grouped.join(grouped.groupBy("group").agg(needed.alias("blocks")), "group")
+    sized = join_summary(grouped, grouped.groupBy("group").agg(needed.alias("blocks")), "group")
     return sized.withColumn("block", _block(F.col("group"), _draw(0)))
 
 
@@ -138,7 +139,8 @@ def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
     placed = members.join(labelled, "doc_id")
     mixed = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
     buckets = placed.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
-    return placed.join(buckets, "bucket").select("bucket", "doc_id", "label", "hub", "load")
+    columns = "bucket", "doc_id", "label", "hub", "load"
+    return join_summary(placed, buckets, "bucket").select(*columns)
 
 
 def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
     texts = unsettled.drop("bucket").distinct()
     classes = texts.groupBy("label").agg((F.sum("load") > 1).alias("large"))
     group = F.xxhash64("large", F.when(F.col("large"), F.col("label")).otherwise(F.col("hub")))
-    texts = materialize(_in_blocks(texts.join(classes, "label"), group))
+    texts = materialize(_in_blocks(join_summary(texts, classes, "label"), group))
     members = unsettled.select("bucket", "doc_id").join(texts, "doc_id")
     partners = members.groupBy("bucket", F.struct("group", "blocks").alias("partner")).agg(
         F.min("label").alias("lowest"), F.max("label").alias("highest")

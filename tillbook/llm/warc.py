@@ -2,7 +2,8 @@
 
 A collection is a folder with ``archives``, standard ``.warc.gz`` files in which each record is a
 gzip member of its own, and ``index``. Tasks reach it through PyArrow, so it may lie on a shared
-disk, HDFS or an object store.
+disk, HDFS or an object store. The index says what belongs to a collection: a task that is lost at
+the wrong moment can leave a spare archive, but never a second entry.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import map_rows
 from tillbook.llm.capture_index import CAPTURES, CaptureIndex, target_uri, url_key, write_index
 from tillbook.llm.member_files import MemberWriter, locate, read_member
+from tillbook.llm.rows import join_summary
 from tillbook.llm.warc_records import info_record, page_record, parse_record
 from tillbook.sources.filesystem import exists, join_path, qualified
 from tillbook.sources.workspace import materialize
@@ -122,11 +124,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     url = target_uri(F.col("url")).alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, payload.alias("payload"), digest)
     large = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
-    originals = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    originals = large.groupBy("digest").agg(original, F.count("*").alias("n")).where("n > 1")
     # Payloads are joined by page and not by digest, which one payload may dominate.
     page = F.struct("page_id", "digest").alias("page")
     revisits = materialize(
-        large.join(originals, "digest")
+        join_summary(large, originals, "digest")
         .where("NOT page_id <=> original.page_id")
         .select(page, "original")
         .distinct()
