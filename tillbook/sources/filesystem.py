@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,26 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, hidden from Spark's readers, that is removed after use."""
+    path = join_path(parent, f"_staging-{uuid.uuid4().hex}")
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def _glob(spark: SparkSession, pattern: str):
     filesystem, location = _resolve(spark, pattern)
     return filesystem.globStatus(location) or ()

@@ -77,6 +77,12 @@ SCHEMAS: dict[str, Schema] = {
     },
     # The ledger, one row per store_id and date.
     "daily_sales": {"store_id": "bigint", "date": "date", "revenue": MONEY, "cogs": MONEY},
+    # The ledger's continuation after the history, in the same form.
+    "later_sales": {"store_id": "bigint", "date": "date", "revenue": MONEY, "cogs": MONEY},
+    # The days for which a company forecast is asked.
+    "forecast_horizon": {"date": "date"},
+    # One row per year, with its Lunar New Year's Day.
+    "new_year_calendar": {"year": "int", "new_year": "date"},
     # One row per promo_id. Both dates are inclusive.
     "promotions": {
         "promo_id": "string",

@@ -1,40 +1,64 @@
 """Writing result tables."""
 
+import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import concurrently
-from tillbook.sources.filesystem import as_pattern, count_matches, exists, is_file, join_path
-
-# What Spark leaves in an output folder: data files, partitions and hidden bookkeeping.
-_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
-
-
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces all of the table at ``path``, so a rerun leaves no old rows behind.
+from tillbook.sources.filesystem import (
+    as_pattern,
+    count_matches,
+    exists,
+    is_file,
+    join_path,
+    move,
+    qualified,
+    staging_folder,
+)
+
+# What Spark leaves in an output folder: numbered data files, their checksums and its bookkeeping.
+_PART = "part-[0-9][0-9][0-9][0-9][0-9]*-*c[0-9][0-9][0-9]*"
+_SPARK_FILES = f"{_PART},.{_PART}.crc,_SUCCESS,._SUCCESS.crc,_temporary"
+
+
+def replace_folder(
+    spark: SparkSession, path: str, write: Callable[[str], None], partition_by: Sequence[str] = ()
+) -> None:
+    """Have ``write`` fill a staging folder, and put that at ``path`` only once it has succeeded.
+
+    A run that fails thus leaves the last good output as it was. One that succeeds moves it to
+    ``_replaced`` beside ``path``, where it stays until its owner removes it.
 
     Raises ``FileExistsError`` if ``path`` holds anything but the output of an earlier Spark job.
     """
-    spark = rows.sparkSession
-
-    def entries(pattern: str) -> int:
-        return count_matches(spark, join_path(as_pattern(path), pattern))
-
-    if exists(spark, path) and (is_file(spark, path) or entries("*") > entries(_SPARK_OUTPUT)):
+    path = qualified(spark, path)
+    parent, _, name = path.rpartition("/")
+    if exists(spark, path) and not _holds_only_spark_output(spark, path, partition_by):
         raise FileExistsError(f"{path} holds files that Spark did not write, so it is not replaced")
-    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+    with staging_folder(spark, parent) as staging:
+        write(staged := join_path(staging, "output"))
+        if exists(spark, path):
+            move(spark, path, join_path(parent, "_replaced", f"{name}-{time.time_ns()}"))
+        move(spark, staged, path)
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table ``name`` in ``folder`` and return it as it was written."""
-    path = join_path(folder, name)
-    replacing_writer(rows, path).partitionBy(*partition_by).save(format="parquet")
+    path, writer = join_path(folder, name), rows.write.partitionBy(*partition_by)
+    replace_folder(rows.sparkSession, path, writer.parquet, partition_by)
     return _read_like(rows, path)
 
 
+def publish_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in ``folder``, which gets ``rows`` only if it is not there yet."""
+    path = join_path(folder, name)
+    is_there = exists(rows.sparkSession, path)
+    return _read_like(rows, path) if is_there else publish(rows, folder, name)
+
+
 def publish_all(
     tables: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
@@ -59,6 +83,17 @@ def append_new(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> D
     return _read_like(rows, path)
 
 
+def _holds_only_spark_output(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    level = as_pattern(path)
+    for column in [*partition_by, None]:
+        known = f"{{{_SPARK_FILES},{column}=*}}" if column else f"{{{_SPARK_FILES}}}"
+        entries, own = (count_matches(spark, join_path(level, each)) for each in ("*", known))
+        if entries > own:
+            return False
+        level = join_path(level, f"{column}=*")
+    return not is_file(spark, path)
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     stored = rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
     return stored if stored.columns == rows.columns else stored.select(*rows.columns)
