@@ -133,6 +133,11 @@ def awkward_tables(seed):
         "daily_sales": _awkward_ledger(rng),
         "promotions": rows("promotions", 12, campaign),
         "zip_regions": [{"zip": code, "region": region} for code, region in regions.items()],
+        "later_sales": [
+            {"store_id": store, "date": date, "revenue": pick(-7, 0, 90), "cogs": pick("0.1", 60)}
+            for store in range(1, 10)
+            for date in rng.sample(days_between("2022-12-01", "2024-08-01"), 40)
+        ],
     }
 
 
@@ -165,6 +170,7 @@ def seasonal_tables(seed):
         return {"store_id": store, "date": date, "revenue": amount, "cogs": cogs}
 
     stores = {1: (100, "2022-12-31"), 2: (50_000, "2022-12-31"), 3: (900, "2020-12-31")}
+    later = {1: (100, "2023-01-01"), 4: (7000, "2023-01-10")}
     return {
         "daily_sales": [
             ledger_row(store, size, date)
@@ -173,6 +179,11 @@ def seasonal_tables(seed):
             if rng.random() < 0.97
         ],
         "promotions": [{"promo_id": "P", "start_date": "2019-11-18", "end_date": "2019-11-30"}],
+        "later_sales": [
+            ledger_row(store, size, date)
+            for store, (size, first_day) in later.items()
+            for date in days_between(first_day, "2024-07-01")
+        ],
     }
 
 

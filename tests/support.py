@@ -9,7 +9,11 @@ import tillbook
 from tests.datasets import arrow_table
 from tillbook.sources.schemas import SCHEMAS
 
-SQL_FILES = {path.stem: path for path in sorted(Path(tillbook.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = {
+    path.stem: path
+    for package in ("plans", "streaming")
+    for path in sorted(Path(tillbook.__file__).parent.glob(f"{package}/sql/*.sql"))
+}
 
 
 def table(spark, name, columns, *rows):
@@ -33,6 +37,17 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def paths_from_scans(plan):
+    """For each file scan, the operators that its rows pass on their way up to the result."""
+    above = []
+    for line in plan.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = (len(line) - len(operator)) // 3
+        above[depth:] = [operator]
+        if operator.startswith("FileScan"):
+            yield above[::-1]
+
+
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB finds for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -4,11 +4,12 @@ import datetime as dt
 import gzip
 import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, written
 from tillbook.sources.csv_files import CsvFiles, write_csv
 from tillbook.sources.schemas import InputError
 from tillbook.sources.sinks import publish
@@ -80,9 +81,10 @@ def test_publishing_leaves_no_partition_of_the_last_run(spark, settings, tmp_pat
     assert rows_of(publish(rows.where("id = 1"), tmp_path, "table", ["part"])) == [(1, 1)]
 
 
-def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path):
+@pytest.mark.parametrize("name", ["notes.txt", "_my_notes.txt", ".env", "part-list.txt", "a=b"])
+def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, name):
     (tmp_path / "table").mkdir()
-    notes = tmp_path / "table" / "notes.txt"
+    notes = tmp_path / "table" / name
     notes.write_text("keep")
     with pytest.raises(FileExistsError):
         publish(spark.range(1), tmp_path, "table")
@@ -91,6 +93,51 @@ def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+def test_a_write_that_fails_halfway_leaves_the_last_good_output(spark, tmp_path):
+    good, csv_path = spark.range(3), str(tmp_path / "csv")
+    failing = spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('stop')) id")
+    for write in (lambda rows: publish(rows, tmp_path, "table"), partial(write_csv, path=csv_path)):
+        write(good)
+        with pytest.raises(Exception, match="stop"):
+            write(failing)
+    assert rows_of(written(spark, tmp_path, "table")) == rows_of(good)
+    assert rows_of(CsvFiles(spark, csv_path).read({"id": "bigint"})) == rows_of(good)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["csv", "table"]
+
+
+def order_lines(folder, replaced):
+    """A file of 2,000 order lines, of which some are deliberately corrupted."""
+    lines = [replaced.get(n, f"{n},1,1,10,0,P1") for n in range(2000)]
+    header = "order_id,product_id,quantity,unit_price,discount_amount,promo_id"
+    (folder / "order_items.csv").write_text("\n".join([header, *lines, ""]))
+
+
+@pytest.mark.parametrize(
+    "replaced, fault",
+    [
+        ({9: '9,1,1,10,0,"P1'}, "never closed"),
+        ({9: '9,1,1,10,0,"P1', 1500: '1500,1,1,10,0,"P1'}, "stray quote"),
+        ({9: '9,1,1,10,0,"P1', 1500: '1500,1,1,10,0,P1"'}, "between stray quotes"),
+        ({9: '9,1,1,10,0,P"1"'}, "stray quote"),
+        ({9: "9,1,2,1,250.00,0,P1"}, "exactly 6 fields"),
+        ({9: "9,1,2"}, "exactly 6 fields"),
+    ],
+)
+def test_a_malformed_record_stops_the_read(spark, settings, tmp_path, replaced, fault):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    order_lines(tmp_path, replaced)
+    with pytest.raises(InputError, match=f"order_items.csv has .*{fault}.* at '9,1,"):
+        Tables(spark, tmp_path).read("order_items", "quantity")
+
+
+def test_quoted_line_breaks_load_wherever_a_file_is_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    rows = [(n, 'a "b",\r\n\n' * (n % 200) or None) for n in range(0, 900, 37)]
+    write_csv(spark.createDataFrame(rows, "n bigint, note string").coalesce(1), tmp_path / "notes")
+    notes = CsvFiles(spark, str(tmp_path / "notes")).read({"n": "bigint", "note": "string"})
+    assert rows_of(notes) == rows
+
+
 def test_scratch_tables_and_default_output_lie_in_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -1,6 +1,7 @@
 """Headed CSV files, written and read so that no text is altered on the way."""
 
 import csv
+from collections import defaultdict
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -8,10 +9,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import parse_as
+from tillbook.functions import parsing
+from tillbook.sources.csv_records import describe_files, read_lines, refuse_faults, whole_records
 from tillbook.sources.filesystem import as_pattern
 from tillbook.sources.schemas import Schema, require_columns
-from tillbook.sources.sinks import replacing_writer
+from tillbook.sources.sinks import replace_folder
+from tillbook.sources.workspace import materialize
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and spaces are part of the value.
 _DIALECT = {
@@ -26,75 +29,87 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by CSV files with headers and ISO dates, one per partition."""
-    writer = replacing_writer(rows, path).options(**_DIALECT)
-    writer.save(format="csv", dateFormat="yyyy-MM-dd", lineSep="\n")
+    writer = rows.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", lineSep="\n")
+    replace_folder(rows.sparkSession, path, writer.csv)
 
 
 class _Layout(NamedTuple):
-    """Files that have the same header, and alike do or do not break lines inside fields."""
+    """The ``paths`` of files that have the same header, and alike are or are not ``plain``."""
 
     header: list[str]
-    multiline: bool
-    files: list[str]
+    plain: bool
+    first_file: str
+    paths: list[str]
 
 
 class CsvFiles:
-    """A headed CSV file or a folder of them, to be read by column name.
+    """A headed CSV file or a folder of them, to be read by column name and without losing a row.
 
-    Spark binds a schema by position and trusts one header for a whole folder. It also cannot split
-    a file whose fields may hold line breaks. So a first, cheap pass over the text finds each file's
-    real header and whether it has such fields. All other files are read in parallel splits.
+    Spark binds a schema by position, trusts one header for a whole folder, and repairs malformed
+    records in silence. So a first pass finds each file's header and checks its lines. Files of one
+    good record a line then go to Spark's reader. The others are put together record by record.
+    Both kinds are read in parallel splits.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
         self._layouts = _find_layouts(spark, path)
+        self._records: dict[str, DataFrame] = {}
 
     def read(self, schema: Schema) -> DataFrame:
         """The columns of ``schema``, with null for empty fields and values that do not fit.
 
-        Other columns are ignored. Raises :class:`InputError` if any file lacks a column.
+        Other columns are ignored. Raises :class:`InputError`, naming the file, if one lacks a
+        column, has a stray quote, or has a record with too many or too few fields.
         """
         if not self._layouts:
             return self._spark.createDataFrame([], _as_ddl(schema))
-        parts = [self._read_layout(layout, schema) for layout in self._layouts]
-        return reduce(DataFrame.unionByName, parts)
+        text = reduce(DataFrame.union, (self._texts(layout, schema) for layout in self._layouts))
+        return text.select([parsing.parse_as(text[n], kind).alias(n) for n, kind in schema.items()])
 
-    def _read_layout(self, layout: _Layout, schema: Schema) -> DataFrame:
-        require_columns(layout.files[0], layout.header, schema)
+    def _texts(self, layout: _Layout, schema: Schema) -> DataFrame:
+        require_columns(layout.first_file, layout.header, schema)
         header = [name.lower() for name in layout.header]
         # Only the first column of a name is read. The others get names that cannot clash.
         wanted = {header.index(name.lower()): name for name in schema}
-        fields = {wanted.get(i, f"_unused_{i}"): "string" for i in range(len(header))}
-        paths = list(map(as_pattern, layout.files)) if len(self._layouts) > 1 else [self._path]
-        reader = self._spark.read.options(**_DIALECT)
-        text = reader.csv(paths, schema=_as_ddl(fields), multiLine=layout.multiline)
-        return text.select([parse_as(text[name], schema[name]).alias(name) for name in schema])
+        if layout.plain:
+            names = {wanted.get(i, f"_unused_{i}"): "string" for i in range(len(header))}
+            reader = self._spark.read.options(**_DIALECT)
+            return reader.csv(layout.paths, schema=_as_ddl(names)).select(*schema)
+        records, fields = self._records_of(layout), F.col("fields")
+        # Two stray quotes can enclose whole records and still be valid CSV. Only free text can
+        # really span lines, so in an id, a number or a date they give themselves away.
+        strict = [n for n, name in enumerate(header) if name.endswith("_id")]
+        strict += [n for n, name in wanted.items() if schema[name] != "string"]
+        swallows = F.concat_ws("", *(fields[n] for n in strict)).contains("\n")
+        refuse_faults(records.withColumn("fault", F.when(swallows, "lines between stray quotes")))
+        return records.select([parsing.unquote(fields[n]).alias(wanted[n]) for n in wanted])
+
+    def _records_of(self, layout: _Layout) -> DataFrame:
+        if layout.first_file not in self._records:
+            records = whole_records(read_lines(self._spark, layout.paths), len(layout.header))
+            fields = parsing.csv_fields(F.col("record"))
+            self._records[layout.first_file] = records.withColumn("fields", fields)
+        return self._records[layout.first_file]
 
 
 def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:
-    """What comes back from the cluster is one name per file, as in any file listing."""
-    line = F.col("value")
-    may_be_header = (F.col("_metadata.file_block_start") == 0) & (line != "")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        line,
-        F.when(may_be_header, F.monotonically_increasing_id()).alias("position"),
-        (quotes % 2 == 1).alias("is_partial"),
-    )
-    # With a set in place of ``bool_or``, Spark hashes the lines where it would have sorted them.
-    files = lines.groupBy("file_path").agg(
-        F.min_by(line, "position").alias("header"),
-        F.array_max(F.collect_set("is_partial")).alias("multiline"),
-    )
-    layouts = files.dropna().groupBy("header", "multiline").agg(F.collect_list("file_path"))
+    """File names come back from the cluster only if the files differ in their layout."""
+    files = materialize(describe_files(read_lines(spark, [path])))
+    kinds = files.groupBy("header", "plain").agg(F.min("file")).collect()
+    paths = defaultdict(list)
+    if len(kinds) > 1:
+        for file, *kind in files.toLocalIterator():
+            paths[*kind].append(as_pattern(unquote(file)))
     return [
-        _Layout(next(csv.reader([header])), multiline, sorted(map(unquote, uris)))
-        for header, multiline, uris in layouts.collect()
+        _Layout(_names(header), plain, unquote(first), paths[header, plain] or [path])
+        for header, plain, first in kinds
     ]
 
 
+def _names(header: str) -> list[str]:
+    return next(csv.reader(header.splitlines()))
+
+
 def _as_ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
