@@ -55,10 +55,25 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, settings, partitions):
 
 def test_shuffled_facts_are_not_salted_by_their_uncertain_order(shuffling_spark):
     facts = skewed_facts(shuffling_spark).repartition(4)
-    plan = physical_plan(lookup(facts, Dimension(dimension(shuffling_spark), "key")))
+    products = Dimension(dimension(shuffling_spark), "key")
+    plan = physical_plan(lookup(facts, products, in_fixed_order=False))
     assert "_salt" in plan and "monotonically_increasing_id" not in plan
 
 
+def test_each_of_a_hundred_hot_keys_is_spread(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "250",
+        }
+    )
+    facts = spark.range(100_000, numPartitions=2).select((F.col("id") % 100).alias("key"))
+    joined = lookup(facts, Dimension(dimension(spark), "key"))
+    placed = joined.select("key", F.spark_partition_id()).toPandas()
+    assert len(placed) == 100_000 and placed.value_counts().max() <= 100_000 / 250
+
+
 def test_evenly_spread_facts_are_not_salted(shuffling_spark):
     facts = shuffling_spark.range(FACTS).select((F.col("id") % 50).alias("key"))
     assert "_salt" not in physical_plan(lookup(facts, Dimension(dimension(shuffling_spark), "key")))

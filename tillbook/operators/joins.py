@@ -1,6 +1,8 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Literal, NamedTuple
 
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillbook.session import concurrently
 
-# Hot keys are looked for in a sample of about this many stored bytes.
-_SAMPLE_BYTES = 1 << 20
-_HOT_SAMPLE_ROWS = 200
-_MAX_SALTED_KEYS = 64
+# Hot keys are looked for in a sample that holds about this many stored bytes for each task, so a
+# task's fair share of it is hundreds of rows or more, however many tasks there are.
+_SAMPLE_BYTES_PER_TASK = 1 << 15
+# A key with fewer rows is not worth splitting, even in a table so small that it stands out.
+_FEW_ROWS = 200
 # Salts reach their tasks by a hash, so it takes several per task to load all tasks alike.
 _SALTS_PER_TASK = 4
 # Rows are dealt in runs of 2^10, whose equal salts compress well.
@@ -27,19 +30,25 @@ class Dimension(NamedTuple):
     how: Literal["inner", "left"] = "inner"
 
 
-def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+def lookup(facts: DataFrame, *dimensions: Dimension, in_fixed_order: bool = True) -> DataFrame:
     """Join stored facts to each of their dimensions in turn.
 
     A dimension within the session's broadcast threshold is broadcast. Beyond it both sides are
     shuffled, and a best-selling product or a huge order would fill one task. So facts with a hot or
-    null key are spread over all tasks, and just the hot keys' dimension rows are copied to each.
-    Hot keys are found in a sample, which affects only the balance of a join and never its result.
+    null key are spread over as many tasks as they would fill, and just the hot keys' dimension rows
+    are copied to each. Hot keys are found in a sample, which affects only the balance of a join and
+    never its result.
+
+    A scan repeats its rows ``in_fixed_order`` when a task is retried, so they can be dealt by their
+    place. Pass ``False`` for facts that have been shuffled: only their partition is certain.
     """
     shuffled = [each.key for each in dimensions if not _fits_broadcast(each.rows)]
     hot = dict(zip(shuffled, concurrently(partial(_hot_keys, facts, key) for key in shuffled)))
     if any(hot.values()):
         # Rows are dealt once, ahead of all the joins, because no filter can be pushed below that.
-        facts = facts.withColumn("_dealt", F.pmod(F.hash(_repeatable_run(facts)), _salts(facts)))
+        place = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+        run = F.hash(F.spark_partition_id()) + (place if in_fixed_order else 0)
+        facts = facts.withColumn("_dealt", run)
     for dimension in dimensions:
         rows, key, how = dimension
         if hot.get(key):
@@ -64,45 +73,35 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values)
 
 
-def _salted_join(facts: DataFrame, dimension: Dimension, hot_keys: list) -> DataFrame:
+def _salted_join(facts: DataFrame, dimension: Dimension, hot_keys: Mapping[int, list]) -> DataFrame:
     rows, key, how = dimension
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    own_salt = F.when(is_hot | F.isnull(key), F.col("_dealt")).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _salts(facts) - 1).otherwise(0)))
-    copies = rows.withColumn("_salt", each_salt)
-    return facts.withColumn("_salt", own_salt).join(copies, [key, "_salt"], how).drop("_salt")
+    salts = F.lit(1)
+    for count, values in hot_keys.items():
+        is_hot = F.col(key).isin([value for value in values if value is not None])
+        salts = F.when(is_hot | (F.isnull(key) & (None in values)), count).otherwise(salts)
+    copies = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = facts.withColumn("_salt", F.pmod("_dealt", salts).cast("int"))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _repeatable_run(rows: DataFrame) -> Column:
-    """A number that divides even identical rows into runs, and that a retried task gives again.
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, list]:
+    """All keys that alone exceed a task's fair share, by the number of salts that they need.
 
-    A scan repeats its rows in the same order. After a shuffle, only their partition is certain.
+    There are at most as many as tasks, and their salts add up to a small multiple of that. Adaptive
+    execution evens out the other keys.
     """
-    if "Exchange" in rows._jdf.queryExecution().executedPlan().toString():
-        return F.spark_partition_id()
-    return F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that alone exceed a task's fair share. Adaptive execution evens out the rest."""
-    keys = rows.select(key)
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(_estimated_bytes(keys), 1)), seed=0)
+    keys, tasks = rows.select(key), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = tasks * _SAMPLE_BYTES_PER_TASK / max(_estimated_bytes(keys), 1)
+    sample = keys.sample(min(1.0, fraction), seed=0)
     counts = sample.rollup(key).agg(F.grouping(key).alias("_is_all"), F.count("*").alias("_rows"))
     # The first row counts the whole sample.
-    top = counts.orderBy(F.desc("_is_all"), F.desc("_rows")).take(1 + _MAX_SALTED_KEYS)
-    return [
-        row[key]
-        for row in top[1:]
-        if row["_rows"] >= max(top[0]["_rows"] / _tasks(rows), _HOT_SAMPLE_ROWS)
-    ]
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salts(rows: DataFrame) -> int:
-    return _tasks(rows) * _SALTS_PER_TASK
+    top = counts.orderBy(F.desc("_is_all"), F.desc("_rows")).take(1 + tasks)
+    hot = defaultdict(list)
+    for row in top[1:]:
+        filled = row["_rows"] / top[0]["_rows"] * tasks
+        if filled >= 1 and row["_rows"] >= _FEW_ROWS:
+            hot[_SALTS_PER_TASK << math.ceil(math.log2(filled))].append(row[key])
+    return hot
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
