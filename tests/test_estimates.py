@@ -70,6 +70,12 @@ def test_huber_lines_cope_with_wild_series(series):
         assert loss <= lowest_loss(x, y) * 1.0001 + 0.0001
 
 
+def test_an_unfinished_huber_line_raises(monkeypatch):
+    monkeypatch.setattr("tillbook.operators.robust_trend._MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        huber_lines(np.arange(12.0), np.array([0.0] * 11 + [1e6]), np.array([12]), THRESHOLD)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_distinct_counts_are_close(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -51,13 +51,14 @@ def huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: floa
 
     Iteratively reweighted least squares can crawl, so small steps prove nothing. But each step's
     weighted residuals, scaled to within the threshold, are a feasible point of the dual problem and
-    give a lower bound on the loss. A series is done when its loss meets that bound.
+    give a lower bound on the loss. A series is done when its loss meets that bound, and one that
+    never does raises ``RuntimeError``.
     """
     lines = np.zeros((3, len(sizes)))
     unsolved, weights = np.arange(len(sizes)), np.ones_like(y)
     for _ in range(_MAX_STEPS):
         if not len(unsolved):
-            break
+            return lines
         starts = np.cumsum(sizes) - sizes
         level, slope = _weighted_lines(x, y, weights, starts, sizes)
         residuals = y - np.repeat(level, sizes) - np.repeat(slope, sizes) * x
@@ -75,7 +76,7 @@ def huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: floa
         kept = np.repeat(goes_on, sizes)
         x, y, weights = x[kept], y[kept], threshold / np.maximum(misses[kept], threshold)
         unsolved, sizes = unsolved[goes_on], sizes[goes_on]
-    return lines
+    raise RuntimeError(f"{len(unsolved)} Huber lines were unfinished after {_MAX_STEPS} steps")
 
 
 def _weighted_lines(
