@@ -1,7 +1,8 @@
 """The runnable jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +41,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of the job modules that is called as ``job(spark, data_dir, ...)``."""
+def jobs(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Job]:
+    """Every public function of ``modules`` that is called as ``job(spark, data_dir, ...)``."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if not name.startswith("_")
         and inspect.isfunction(member)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from typing import Any
 
@@ -14,10 +14,11 @@ from tillbook.sources.sinks import publish
 from tillbook.sources.workspace import output_folder
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, keep its result in the output folder and show the first rows."""
-    options = _parser().parse_args(arguments)
-    job, spark = jobs()[options.job], build_session(f"tillbook {options.job}")
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the ``offered`` jobs, keep its result in the output folder and show some rows."""
+    offered = offered or jobs()
+    options = _parser(offered).parse_args(arguments)
+    job, spark = offered[options.job], build_session(f"tillbook {options.job}")
     settings = {name: _chosen(name, value, options) for name, value in _settings(job).items()}
     folder = output_folder(spark, options.output, options.job)
     try:
@@ -33,17 +34,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the source tables")
         command.add_argument("--output", help="default: a new folder under spark.checkpoint.dir")
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
         for setting, default in _settings(job).items():
-            fields = asdict(default) if is_dataclass(default) else {setting: default}
+            fields = _options_of(default) if is_dataclass(default) else {setting: default}
             for field, value in fields.items():
                 flag = "--" + field.replace("_", "-")
                 hint = f"default: {value}"
@@ -57,7 +58,13 @@ def _settings(job: Job) -> dict[str, Any]:
     return {p.name: p.default for p in parameters if p.default not in (p.empty, None)}
 
 
+def _options_of(settings: Any) -> dict[str, Any]:
+    """The fields of a dataclass that hold one number or text, and so can be options."""
+    fields = asdict(settings).items()
+    return {name: value for name, value in fields if isinstance(value, int | float | str)}
+
+
 def _chosen(setting: str, default: Any, options: argparse.Namespace) -> Any:
     if is_dataclass(default):
-        return replace(default, **{field: getattr(options, field) for field in asdict(default)})
+        return replace(default, **{name: getattr(options, name) for name in _options_of(default)})
     return getattr(options, setting)

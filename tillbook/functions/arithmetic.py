@@ -73,6 +73,12 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
+def money_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact sum of money that is held as a double, per group or over a window."""
+    summed = F.sum(F.rint(as_double(amount) * _MONEY_UNITS))
+    return (summed if over is None else summed.over(over)) / _MONEY_UNITS
+
+
 def money_mean(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate: the mean of a money column as a double, per group or over a window.
 

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import ColumnOrName
 
-# Lunar New Year's Day (Tet) of each year that has one on record. Append to cover later years.
+# Lunar New Year's Day (Tet) of each year that has one on record.
 LUNAR_NEW_YEAR = (
     "2012-01-23",
     "2013-02-10",
@@ -27,13 +28,14 @@ LUNAR_NEW_YEAR = (
 FIRST_TRADING_YEAR = 2012
 
 
-def days_from_new_year(date: ColumnOrName) -> Column:
+def days_from_new_year(date: ColumnOrName, new_years: Sequence[str] = LUNAR_NEW_YEAR) -> Column:
     """Signed days from the Lunar New Year of the date's own calendar year, null if not on record.
 
     The end of December is therefore long after one New Year, not shortly before the next.
     """
-    entries = ", ".join(f"{dt.date.fromisoformat(day).year}, DATE'{day}'" for day in LUNAR_NEW_YEAR)
-    return F.datediff(date, F.try_element_at(F.expr(f"map({entries})"), F.year(date)))
+    entries = ", ".join(f"{dt.date.fromisoformat(day).year}, DATE'{day}'" for day in new_years)
+    by_year = F.expr(f"map({entries})").cast("map<int,date>")
+    return F.datediff(date, F.try_element_at(by_year, F.year(date)))
 
 
 def month_day(date: ColumnOrName) -> Column:
@@ -46,7 +48,9 @@ def year_and_month(date: ColumnOrName) -> list[Column]:
     return [F.year(date).alias("year"), F.month(date).alias("month")]
 
 
-def calendar_columns(date: ColumnOrName) -> dict[str, Column]:
+def calendar_columns(
+    date: ColumnOrName, new_years: Sequence[str] = LUNAR_NEW_YEAR
+) -> dict[str, Column]:
     """The model features that follow from the date alone, by name.
 
     ``dow`` is the weekday from Monday as 0, ``yr`` the years since trading began and ``tet`` the
@@ -59,7 +63,7 @@ def calendar_columns(date: ColumnOrName) -> dict[str, Column]:
     return {
         "dow": weekday,
         "yr": F.year(date) - FIRST_TRADING_YEAR,
-        "tet": days_from_new_year(date),
+        "tet": days_from_new_year(date, new_years),
         "d1": to_first,
         "d15": F.abs(day - 15),
         "payday_dow": to_first * (weekday + 1) / 7,

@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.dates import month_day
+from tillbook.operators.joins import Dimension, lookup
 from tillbook.operators.reshape import one_row_each
+from tillbook.sources.workspace import materialize
 
 
-def with_running_campaigns(rows: DataFrame, promotions: DataFrame, date: str) -> DataFrame:
-    """Add the number of ``campaigns`` that run on ``date``, and the 0/1 flag ``in_campaign``."""
-    opens = {"day": F.col("start_date"), "change": 1}
-    closes = {"day": F.date_add("end_date", 1), "change": -1}
-    changes = (
-        promotions.where(F.col("start_date") <= F.col("end_date"))
-        .select(one_row_each([opens, closes]))
-        .groupBy("day")
+def campaign_calendar(rows: DataFrame, promotions: DataFrame, date: str) -> Dimension:
+    """The number of ``campaigns`` that run on each ``date`` of ``rows``, null where none does.
+
+    It holds only the dates that occur, so a campaign costs the same however long it runs.
+    """
+    opens = {date: F.col("start_date"), "change": 1}
+    closes = {date: F.date_add("end_date", 1), "change": -1}
+    dated = promotions.where(F.col("start_date") <= F.col("end_date"))
+    running = F.sum("change").over(Window.orderBy(date)).cast("int").alias("campaigns")
+    calendar = (
+        rows.select(date, F.lit(0).alias("change"))
+        .union(dated.select(one_row_each([opens, closes])))
+        .groupBy(date)
         .agg(F.sum("change").alias("change"))
+        .select(date, running)
+        .where(F.col("campaigns") > 0)
     )
-    timeline = Window.orderBy("day")
-    stretches = changes.select(
-        "day",
-        F.date_sub(F.lead("day").over(timeline), 1).alias("last_day"),
-        F.sum("change").over(timeline).cast("int").alias("campaigns"),
-    )
-    calendar = stretches.where(F.col("campaigns") > 0).select(
-        F.explode(F.sequence("day", "last_day")).alias(date), "campaigns"
-    )
-    return rows.join(F.broadcast(calendar), date, "left").select(
+    return Dimension(materialize(calendar), date, "left")
+
+
+def with_running_campaigns(rows: DataFrame, promotions: DataFrame, date: str) -> DataFrame:
+    """Add the number of ``campaigns`` that run on a stored row's ``date``, and ``in_campaign``."""
+    return lookup(rows, campaign_calendar(rows, promotions, date)).select(
         *rows.columns,
         or_zero("campaigns").alias("campaigns"),
         F.isnotnull("campaigns").cast("int").alias("in_campaign"),

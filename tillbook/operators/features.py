@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import or_one
 from tillbook.functions.dates import calendar_columns
-from tillbook.operators.campaigns import with_recurring_promo_flag
-from tillbook.operators.ledger import (
-    MEASURES,
-    Outlook,
-    by_series,
-    with_forecast_days,
-    with_year_norms,
-)
+from tillbook.operators.campaigns import campaign_calendar, with_recurring_promo_flag
+from tillbook.operators.joins import lookup
+from tillbook.operators.ledger import MEASURES, Outlook, series_days
 from tillbook.operators.seasonality import with_factors
 
 # 52, 53 and 104 weeks: the same weekday about one and two years earlier.
@@ -34,8 +29,9 @@ def lag_columns(measures: Sequence[str] = MEASURES) -> list[str]:
 
 def date_dimension(sales: DataFrame, outlook: Outlook = Outlook()) -> DataFrame:
     """The calendar features of every date that is in the ledger or is to be forecast."""
-    future = sales.sparkSession.range(1, numPartitions=1).select(outlook.each_day())
-    return sales.select("date").union(future).distinct().withColumns(calendar_columns("date"))
+    future = sales.sparkSession.range(1, numPartitions=1).select(F.explode(outlook.as_array()))
+    dates = sales.select("date").union(future).distinct()
+    return dates.withColumns(calendar_columns("date", outlook.new_years))
 
 
 def with_lags(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -55,18 +51,27 @@ def with_lags(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
 
 def lagged_days(sales: DataFrame, keys: Sequence[str], outlook: Outlook = Outlook()) -> DataFrame:
     """Each series' observed and forecast days, with the norms and lags of both measures."""
-    days = by_series(with_forecast_days(sales, keys, outlook), keys)
-    return with_lags(with_year_norms(days, keys, MEASURES), keys, MEASURES)
+    return with_lags(series_days(sales, keys, MEASURES, outlook), keys, MEASURES)
 
 
 def feature_table(
-    sales: DataFrame, promotions: DataFrame, keys: Sequence[str], outlook: Outlook = Outlook()
+    sales: DataFrame,
+    promotions: DataFrame,
+    keys: Sequence[str],
+    outlook: Outlook = Outlook(),
+    true_campaign_dates: bool = False,
 ) -> DataFrame:
     """:func:`lagged_days` with all other features. The ledger is shuffled once, by series.
 
-    The seasonal factors come from revenue and serve the cost models too.
+    The seasonal factors come from revenue and serve the cost models too. ``is_p`` repeats campaigns
+    in every year, or with ``true_campaign_dates`` marks just the days on which one really runs.
     """
-    days = with_factors(lagged_days(sales, keys, outlook), keys, ["revenue"])
+    days = lagged_days(sales, keys, outlook)
+    days = with_factors(days, keys, ["revenue"], new_years=outlook.new_years)
     factors = {name: or_one(f"revenue_{season}") for name, season in FACTOR_FEATURES.items()}
-    days = days.withColumns(factors | calendar_columns("date"))
-    return with_recurring_promo_flag(days, promotions, "date")
+    days = days.withColumns(factors | calendar_columns("date", outlook.new_years))
+    if not true_campaign_dates:
+        return with_recurring_promo_flag(days, promotions, "date")
+    calendar = campaign_calendar(date_dimension(sales, outlook), promotions, "date")
+    flagged = lookup(days, calendar, in_fixed_order=False)
+    return flagged.withColumn("is_p", F.isnotnull("campaigns").cast("int"))

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import as_double, money_mean, ratio, total
+from tillbook.functions.arithmetic import as_double, money_mean, money_sum, ratio, total
+from tillbook.functions.dates import LUNAR_NEW_YEAR
 from tillbook.functions.retail import gross_amount
-from tillbook.operators.joins import Dimension, lookup, union_all
+from tillbook.operators.joins import Dimension, lookup
 from tillbook.operators.trends import PROJECTED_YEARS, yearly_trend
+from tillbook.sources.schemas import InputError
 
 MEASURES = ("revenue", "cogs")
 
@@ -24,32 +26,42 @@ MEASURES = ("revenue", "cogs")
 class Outlook:
     """What to forecast: the ``days`` that follow ``base_year``, whose level they start from.
 
-    ``uplift`` is the planned growth per year. Past growth is taken to have built up over
-    ``growth_years``, however long a series has really traded.
+    ``dates`` may name other days after that year in their place. ``uplift`` is the planned growth
+    per year. Past growth is taken to have built up over ``growth_years``, however long a series has
+    really traded. ``new_years`` holds the Lunar New Year of each year that has one on record. A
+    forecast for any other year would miss its largest season, and raises :class:`InputError`.
     """
 
     base_year: int = 2022
     days: int = 548
     uplift: float = 1.12
     growth_years: int = 10
+    dates: Sequence[dt.date] | None = None
+    new_years: Sequence[str] = LUNAR_NEW_YEAR
+
+    def __post_init__(self):
+        years = {date.year for date in self.forecast_days}
+        if any(year <= self.base_year for year in years):
+            raise InputError(f"Only days after {self.base_year} can be forecast")
+        if unknown := years - {dt.date.fromisoformat(day).year for day in self.new_years}:
+            raise InputError(f"The calendar has no Lunar New Year for {min(unknown)}")
 
     @property
     def first_day(self) -> dt.date:
+        """The day after the base year."""
         return dt.date(self.base_year + 1, 1, 1)
 
     @property
-    def last_day(self) -> dt.date:
-        return self.first_day + dt.timedelta(days=self.days - 1)
-
-    def each_day(self) -> Column:
-        """A generator for ``select`` that emits every ``date`` to forecast."""
-        dates = F.sequence(F.lit(self.first_day), F.lit(self.last_day))
-        # Without any days, the sequence would run backwards.
-        return F.explode(F.slice(dates, 1, self.days)).alias("date")
+    def forecast_days(self) -> list[dt.date]:
+        """The days to forecast, in order."""
+        if self.dates is not None:
+            return sorted(set(self.dates))
+        return [self.first_day + dt.timedelta(days=day) for day in range(self.days)]
 
-    def is_forecast_day(self) -> Column:
-        """Whether ``date`` is one of the days to forecast."""
-        return F.col("date").between(self.first_day, self.last_day)
+    def as_array(self) -> Column:
+        """The days to forecast as a constant array."""
+        listed = F.lit(",".join(map(str, self.forecast_days)))
+        return F.array_remove(F.split(listed, ","), "").cast("array<date>")
 
     def growth_to_date(self, past_growth: Column | float = 1.0) -> Column:
         """The factor from the base year's level to that of the year of ``date``."""
@@ -61,26 +73,57 @@ def by_series(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.repartition(*keys) if keys else days.repartition(1)
 
 
-def with_forecast_days(sales: DataFrame, keys: Sequence[str], outlook: Outlook) -> DataFrame:
-    """Each series extended by the forecast days that it lacks; ``observed`` marks its own rows."""
-    history = sales.withColumn("observed", F.lit(True))
-    if not outlook.days:
-        return history
-    future = sales.select(*keys, F.lit(False).alias("observed")).distinct()
-    booked = sales.where(outlook.is_forecast_day())
-    lacking = future.select("*", outlook.each_day()).join(booked, [*keys, "date"], "left_anti")
-    return union_all([history, lacking])
+def series_days(
+    sales: DataFrame, keys: Sequence[str], measures: Sequence[str], outlook: Outlook
+) -> DataFrame:
+    """Each series with its norms and the forecast days that it lacks, from one scan and shuffle.
+
+    ``observed`` marks the ledger's own rows, and ``repeated`` those that share their date.
+    ``ahead`` marks the days to forecast, in every series that has a row in the base year.
+    """
+    timeline, date = Window.partitionBy(*keys).orderBy("date"), F.col("date")
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = by_series(sales.select(*keys, "date", *measures), keys).withColumns(
+        {
+            "_before": F.lag(date).over(timeline),
+            "_after": F.lead(date).over(timeline),
+            "_trading": F.bool_or(F.year(date) == outlook.base_year).over(whole),
+        }
+    )
+    is_first, until = F.isnull("_before"), F.coalesce("_after", F.lit(dt.date.max))
+
+    def is_lacking(day: Column) -> Column:
+        return ((day > date) & (day < until)) | (is_first & (day < date))
+
+    # Each row brings the days of the gap that follows it, and the first also those before it.
+    horizon = outlook.as_array()
+    lacking = F.when(is_first | (until > outlook.first_day), F.filter(horizon, is_lacking))
+    own_and_lacking = F.concat(F.array(date), F.coalesce(lacking, F.array()))
+    observed, day = F.col("_place") == 0, F.col("_day")
+    wanted = ~observed | ((day >= outlook.first_day) & F.array_contains(horizon, day))
+    repeats = date.eqNullSafe(F.col("_before")) | date.eqNullSafe(F.col("_after"))
+    days = rows.select("*", F.posexplode(own_and_lacking).alias("_place", "_day")).select(
+        *keys,
+        day.alias("date"),
+        *(F.when(observed, F.col(name)).alias(name) for name in measures),
+        observed.alias("observed"),
+        (observed & repeats).alias("repeated"),
+        (F.col("_trading") & wanted).alias("ahead"),
+    )
+    return with_year_norms(days, keys, measures)
 
 
 def with_year_norms(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add ``MEASURE_level``, the mean of the day's year, and ``MEASURE_norm``, the day's multiple.
+    """Add the year's ``MEASURE_total`` and mean, ``MEASURE_level``, and the day's ``MEASURE_norm``.
 
-    Norms are free of scale and growth, so days of different years and series can be compared.
+    A norm is a multiple of the level. It is free of scale and growth, so days of different years
+    and series can be compared.
     """
     year = Window.partitionBy(*keys, "_year")
+    totals = {f"{name}_total": money_sum(name, over=year) for name in measures}
     return (
         days.withColumns({"_year": F.year("date")} | {name: as_double(name) for name in measures})
-        .withColumns({f"{name}_level": money_mean(name, over=year) for name in measures})
+        .withColumns({f"{name}_level": money_mean(name, over=year) for name in measures} | totals)
         .withColumns({f"{name}_norm": ratio(name, f"{name}_level") for name in measures})
         .drop("_year")
     )
@@ -104,37 +147,27 @@ def growth_baseline(
         "total",
         (ratio("total", F.lag("total").over(series)) - 1).alias("pct_change"),
         _growth(F.first("total").over(whole), F.last("total").over(whole), outlook).alias("growth"),
-        F.max(_base_daily("total", outlook)).over(whole).alias("base_daily"),
+        F.max(_base_daily("total", F.col("year"), outlook)).over(whole).alias("base_daily"),
     )
 
 
-def base_levels(
-    sales: DataFrame, keys: Sequence[str], measures: Sequence[str], outlook: Outlook
-) -> DataFrame:
-    """``MEASURE_base_daily`` and ``MEASURE_growth`` of each series with a base-year row."""
-    figures = []
-    for name in measures:
-        year = F.when(F.col(name).isNotNull(), F.col("year"))
-        figures.append(F.max(_base_daily(name, outlook)).alias(f"{name}_base_daily"))
-        growth = _growth(F.min_by(name, year), F.max_by(name, year), outlook)
-        figures.append(growth.alias(f"{name}_growth"))
-    is_trading = F.bool_or(F.col("year") == outlook.base_year).alias("_trading")
-    levels = _yearly_totals(sales, keys, measures).groupBy(*keys).agg(is_trading, *figures)
-    return levels.where("_trading").drop("_trading")
-
-
-def trend_levels(
-    sales: DataFrame, keys: Sequence[str], measures: Sequence[str], outlook: Outlook
+def with_trends(
+    days: DataFrame, keys: Sequence[str], measures: Sequence[str], outlook: Outlook
 ) -> DataFrame:
-    """For each forecast day, ``MEASURE_trend``: the base level after past and planned growth."""
-    trends = [
-        (F.col(f"{name}_base_daily") * outlook.growth_to_date(F.col(f"{name}_growth"))).alias(
-            f"{name}_trend"
-        )
-        for name in measures
-    ]
-    days = base_levels(sales, keys, measures, outlook).select("*", outlook.each_day())
-    return days.select(*keys, "date", *trends)
+    """Add ``MEASURE_trend``: the base year's daily level after past and planned growth.
+
+    ``days`` come from :func:`series_days`.
+    """
+    series, year = Window.partitionBy(*keys), F.year("date")
+
+    def trend(name: str) -> Column:
+        yearly = f"{name}_total"
+        known_in = F.when(F.isnotnull(yearly), year)
+        first, last = (end(yearly, known_in).over(series) for end in (F.min_by, F.max_by))
+        base = F.max(_base_daily(yearly, year, outlook)).over(series)
+        return base * outlook.growth_to_date(_growth(first, last, outlook))
+
+    return days.withColumns({f"{name}_trend": trend(name) for name in measures})
 
 
 def revenue_trend(
@@ -185,5 +218,5 @@ def _growth(first: Column, last: Column, outlook: Outlook) -> Column:
     return F.when((first > 0) & (last > 0), F.pow(ratio(last, first), 1 / outlook.growth_years))
 
 
-def _base_daily(yearly_total: str, outlook: Outlook) -> Column:
-    return F.when(F.col("year") == outlook.base_year, F.col(yearly_total) / 365)
+def _base_daily(yearly_total: str, year: Column, outlook: Outlook) -> Column:
+    return F.when(year == outlook.base_year, F.col(yearly_total) / 365)

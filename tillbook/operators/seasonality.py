@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import or_one, ratio
-from tillbook.functions.dates import days_from_new_year, month_day
+from tillbook.functions.dates import LUNAR_NEW_YEAR, days_from_new_year, month_day
 from tillbook.operators.ledger import by_series, with_year_norms
 from tillbook.operators.reshape import one_row_each
 
@@ -35,9 +35,9 @@ class Decomposition:
     weekdays_average_one: bool = False
     sweeps: int = 1
 
-    def slots(self) -> dict[str, Column]:
+    def slots(self, new_years: Sequence[str]) -> dict[str, Column]:
         """The slot of ``date`` in each season, null where the season does not apply."""
-        offset = days_from_new_year("date")
+        offset = days_from_new_year("date", new_years)
         return {
             "new_year": F.when(offset.between(*self.new_year_days), offset),
             "weekday": F.weekday("date"),
@@ -58,13 +58,18 @@ REFINED = Decomposition(sweeps=5)
 
 
 def with_factors(
-    days: DataFrame, keys: Sequence[str], measures: Sequence[str], method: Decomposition = PLAIN
+    days: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    method: Decomposition = PLAIN,
+    new_years: Sequence[str] = LUNAR_NEW_YEAR,
 ) -> DataFrame:
     """Add ``MEASURE_SEASON`` for every season, from ``MEASURE_norm``; null where it has no days.
 
     ``days`` should be partitioned by series. Each ``SEASON_slot`` is added as well.
     """
-    days = days.withColumns({f"{season}_slot": slot for season, slot in method.slots().items()})
+    slots = method.slots(new_years)
+    days = days.withColumns({f"{season}_slot": slot for season, slot in slots.items()})
     weighted = method.decay != 1
     if weighted:
         latest_year = F.year(F.max("date").over(Window.partitionBy(*keys)))
