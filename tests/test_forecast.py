@@ -1,15 +1,21 @@
 """The ensemble and the forecast jobs, on ledgers with planted seasons and on awkward ones."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import days_between, write_tables
-from tests.support import SQL_FILES, rows_of, run_sql, written
+from tests.datasets import days_between, seasonal_tables, write_tables
+from tests.support import SQL_FILES, assert_same_rows, rows_of, run_sql, written
+from tillbook.functions.dates import LUNAR_NEW_YEAR
 from tillbook.models.boosting import Boosting
+from tillbook.operators.features import feature_table
+from tillbook.operators.ledger import Outlook
 from tillbook.plans import forecast
 from tillbook.sources.schemas import InputError
+from tillbook.sources.tables import Tables
 
 MEASURES = ("revenue", "cogs")
 ONE_SMALL_TREE = Boosting(trees=1, depth=2)
@@ -34,7 +40,7 @@ def assert_calibrated(days, anchor):
 def submission(spark, seasonal_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("submission")
     (folder / "submission").mkdir()
-    (folder / "submission" / "part-of-a-stopped-run.csv").write_text("store_id\n9\n")
+    (folder / "submission" / "part-00007-of-a-stopped-run-c000.csv").write_text("store_id\n9\n")
     return folder, forecast.sales_forecast_submission(spark, seasonal_data, folder).toPandas()
 
 
@@ -76,10 +82,74 @@ def test_a_day_booked_twice_is_refused(spark, tmp_path):
         forecast.sales_forecast_submission(spark, data_dir)
 
 
-def test_company_forecast_is_one_series_as_large_as_all_stores(spark, seasonal_data, submission):
-    days = forecast.company_sales_forecast(spark, seasonal_data, boosting=ONE_SMALL_TREE).toPandas()
-    assert sorted(days.date) == days_between("2023-01-01", "2024-07-01")
+def test_company_forecast_is_as_large_as_all_stores(spark, seasonal_data, submission, tmp_path):
+    days = forecast.company_sales_forecast(spark, seasonal_data, tmp_path, boosting=ONE_SMALL_TREE)
+    days = days.orderBy("date").toPandas()
+    assert list(days.date) == days_between("2023-01-01", "2024-07-01")
     assert days.revenue.sum() == pytest.approx(submission[1].revenue.sum(), rel=0.05)
+    (file,) = map(pd.read_csv, (tmp_path / "submission").glob("*.csv"))
+    assert list(file.columns) == ["Date", "Revenue", "COGS"]
+    assert list(file.Date) == [date.isoformat() for date in days.date]
+    np.testing.assert_allclose(file[["Revenue", "COGS"]], days[list(MEASURES)])
+
+
+def test_a_year_is_forecast_only_with_its_new_year(spark, seasonal_data):
+    with pytest.raises(InputError, match="no Lunar New Year for 2025"):
+        Outlook(days=1096)
+    outlook = Outlook(days=1096, new_years=(*LUNAR_NEW_YEAR, "2025-01-29"))
+    tables = map(Tables(spark, seasonal_data).read, ["daily_sales", "promotions"])
+    holiday = feature_table(*tables, ["store_id"], outlook).where("date = '2025-01-29'")
+    assert rows_of(holiday, "tet", "tf") == [(0, 0)] * 3
+
+
+def test_horizon_and_calendar_come_from_tables(spark, tmp_path):
+    asked = ["2025-01-29", "2025-01-22", "2025-01-22", "2022-05-01", "2030-01-01", None]
+    tables = seasonal_tables(3) | {
+        "forecast_horizon": [{"date": date} for date in asked],
+        "new_year_calendar": [{"new_year": day} for day in (*LUNAR_NEW_YEAR, "2025-01-29")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    days = forecast.company_horizon_forecast(spark, data_dir, boosting=ONE_SMALL_TREE)
+    past, rush, holiday, unknown = rows_of(days, "date", "status", "revenue")
+    assert past[1:] == ("past", None) and unknown[1:] == ("no_new_year", None)
+    assert rush[:2] == (dt.date(2025, 1, 22), "forecast") and rush[2] > 2 * holiday[2]
+
+
+def test_saved_members_forecast_old_and_new_stores(spark, seasonal_data, tmp_path, monkeypatch):
+    days = forecast.saved_model_reforecast(spark, seasonal_data, tmp_path, Boosting(trees=3))
+    later = Tables(spark, seasonal_data).read("later_sales").toDF("store_id", "date", "sold", "_")
+    stores = days.join(later, ["store_id", "date"]).groupBy("store_id")
+    calibration = F.avg("cogs") / F.avg("anchor_cogs")
+    assert rows_of(stores.agg(F.count("*"), F.corr("revenue", "sold") > 0.7, calibration)) == [
+        (store, 183, True, pytest.approx(1)) for store in (1, 4)
+    ]
+
+    monkeypatch.delattr("tillbook.models.forecasting.train")
+    tables = seasonal_tables(3)
+    tables["later_sales"] = [day for day in tables["later_sales"] if day["date"].year == 2023]
+    without_2024 = write_tables(tmp_path / "data", tables)
+    again = forecast.reforecast(spark.newSession(), without_2024, tmp_path / "models")
+    assert_same_rows(again.collect(), days.collect())
+
+
+def test_lift_recovers_a_planted_campaign_effect(spark, tmp_path):
+    # Each year's campaign adds half to the sales of 20 days in another month.
+    starts = [dt.date(year, year - 2011, 5) for year in range(2015, 2023)]
+    promotions = [
+        {"promo_id": str(start), "start_date": start, "end_date": start.replace(day=24)}
+        for start in starts
+    ]
+    boosted = {start + dt.timedelta(days) for start in starts for days in range(20)}
+    ledger = [
+        {"store_id": 1, "date": date, "revenue": 150 if date in boosted else 100}
+        for date in days_between("2015-01-01", "2022-12-31")
+    ]
+    promotions += [promotions[0] | {"promo_id": "same days"}, {"promo_id": "undated"}]
+    data_dir = write_tables(tmp_path, {"daily_sales": ledger, "promotions": promotions})
+    *campaigns, undated = rows_of(forecast.campaign_sales_lift(spark, data_dir, Boosting(trees=3)))
+    assert undated == ("undated", 0, 0, 0, 0, 0) and len(campaigns) == 9
+    for _, *figures in campaigns:
+        assert figures == pytest.approx([20, 3000, 3000, 2000, 1000], rel=0.01)
 
 
 def test_held_out_days_are_forecast_better_than_by_their_own_mean(spark, seasonal_data):

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, written
 from tillbook.models import explain
 from tillbook.models.blending import validation_predictions, with_blend
-from tillbook.models.boosting import BRIEF_BOOSTING, Boosting
-from tillbook.models.cells import Grid, merge_into_cells
+from tillbook.models.boosting import Boosting
 from tillbook.models.ensemble import MEMBER_NAMES, TREE_MEMBER_NAMES, train
-from tillbook.models.examples import ALL_FEATURES, CORE_FEATURES
+from tillbook.models.examples import ALL_FEATURES, CORE_FEATURES, labelled_days
 from tillbook.models.factorization import second_moments, solve
+from tillbook.models.huber import huber_regression
 from tillbook.models.linear import HUBER_THRESHOLD
+from tillbook.models.network import RandomNetwork
 from tillbook.models.permutation import permutation_importance
 from tillbook.models.scaling import Scaler
+from tillbook.models.storage import load_members, save_members
 from tillbook.plans.explanations import forecast_explanation_report
 from tillbook.plans.features import read_past_examples
 from tillbook.sources.tables import Tables
@@ -34,7 +36,7 @@ def examples(spark, seasonal_data):
 
 @pytest.fixture(scope="module")
 def members(examples):
-    return {member.name: member for member in train([examples], boosting=BRIEF_BOOSTING)}
+    return {member.name: member for member in train([examples])}
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +101,7 @@ def test_training_ignores_layout_and_validation_labels(examples, predictions):
     altered = with_labels(examples, "validation", F.lit(9.0))
     altered = replace(altered, rows=altered.rows.repartition(5))
     names = set(MEMBER_NAMES) - {"squared"}
-    again = validation_predictions(train([altered], names, BRIEF_BOOSTING)).toPandas()
+    again = validation_predictions(train([altered], names)).toPandas()
     both = again.merge(predictions, on=[*DAY, "member"])
     assert len(both) == len(again)
     np.testing.assert_allclose(both.prediction_x, both.prediction_y, atol=1e-3)
@@ -112,30 +114,76 @@ def test_boosting_goes_on_only_while_the_validation_error_falls(examples):
     assert [member.model.getNumTrees for member in trained] == [4, 4, 1, 4]
 
 
-def test_more_stores_of_a_kind_add_weight_but_no_cells(examples):
-    tripled = replace(examples, rows=examples.rows.union(examples.rows).union(examples.rows))
-    few, many = (merge_into_cells(each, Grid(), {}).rows for each in (examples, tripled))
-    assert_same_rows(many.collect(), few.withColumn("days", F.col("days") * 3).collect())
-    assert few.agg(F.sum("days")).first()[0] == examples.rows.dropna(subset="label").count()
+def test_by_default_validation_stops_one_member_and_a_schedule_the_others(members):
+    trees = {name: members[name].model.getNumTrees for name in TREE_MEMBER_NAMES}
+    assert members["squared"].model.getMaxIter() == 1000 and 1 < trees["squared"] < 1000
+    assert trees["log"] == trees["sqrt"] == Boosting().fixed_schedule == 22
 
 
-def test_tweedie_fit_on_cells_zeroes_the_gradient_over_all_days(members):
-    member = members["tweedie"]
-    days = member.with_raw_output(member.training, "raw").orderBy(DAY).toPandas()
+def test_members_see_the_features_unrounded_and_unclipped(examples, members):
+    extreme = {"lag_364": -3.21, "lag_371": 47.123, "lag_728": 1.017, "tf": 0.0, "mf": 25.013}
+    day = examples.training.limit(1).withColumns({k: F.lit(value) for k, value in extreme.items()})
+    values = day.select(*ALL_FEATURES).toPandas().iloc[0]
+    history = examples.split("train").select(*ALL_FEATURES).toPandas()
+    z_scores = (values - history.mean()) / history.std(ddof=0)
+    tamed = values.copy()
+    tamed[["tf", "df", "mf"]] = np.arcsinh(values[["tf", "df", "mf"]] / 0.04)
+    tamed[values.filter(like="lag").index] = np.arcsinh(values.filter(like="lag"))
+    expected = dict.fromkeys(TREE_MEMBER_NAMES, values) | {"tweedie": tamed}
+    for name, member in members.items():
+        wanted = expected.get(name, z_scores)[list(member.inputs)]
+        np.testing.assert_allclose(inputs_of(member, day)[0], wanted, atol=1e-9)
+
+
+def test_every_labelled_day_is_trained_on_in_as_many_partitions_as_it_takes(examples, monkeypatch):
+    monkeypatch.setattr("tillbook.models.examples._PARTITION_BYTES", 4096)
+    days = labelled_days(examples)
+    assert days.count() == examples.rows.dropna(subset="label").count()
+    assert days.select(F.spark_partition_id()).distinct().count() > 128
+
+
+def test_saving_and_loading_changes_no_prediction(spark, examples, members, tmp_path):
+    save_members(list(members.values()), tmp_path)
+    elsewhere = replace(examples, rows=spark.newSession().createDataFrame(examples.rows.toArrow()))
+    loaded = validation_predictions(load_members(tmp_path, [elsewhere]))
+    assert_same_rows(loaded.collect(), validation_predictions(list(members.values())).collect())
+
+
+def test_tweedie_fit_zeroes_the_gradient(examples, members):
+    member, training = members["tweedie"], examples.training.where("label >= 0")
+    days = member.with_raw_output(training, "raw").orderBy(DAY).toPandas()
     mean = np.exp(days.raw.to_numpy())
-    inputs = inputs_of(member, member.training)
+    inputs = inputs_of(member, training)
     gradient = (days.label.to_numpy() - mean) / np.sqrt(mean) @ (inputs / inputs.std(axis=0))
     np.testing.assert_allclose(gradient / len(days), 0, atol=1e-3)
 
 
-def test_huber_fit_zeroes_the_gradient(members):
+def test_huber_fit_zeroes_the_gradient(examples, members):
     member = members["huber"]
-    days = member.with_raw_output(member.training, "raw").orderBy(DAY).toPandas()
+    days = member.with_raw_output(examples.training, "raw").orderBy(DAY).toPandas()
     pulls = np.clip((days.label - days.raw).to_numpy(), -HUBER_THRESHOLD, HUBER_THRESHOLD)
-    gradient = np.append(pulls @ inputs_of(member, member.training), pulls.sum())
+    gradient = np.append(pulls @ inputs_of(member, examples.training), pulls.sum())
     np.testing.assert_allclose(gradient / len(days), 0, atol=1e-4)
 
 
+def test_an_unfinished_huber_fit_raises(spark, monkeypatch):
+    rows = spark.range(50).selectExpr("id / 50 AS x", "1000 * id AS y")
+    assert huber_regression(rows, [rows.x], rows.y, 0.5) == pytest.approx([0, 50_000], abs=1e-3)
+    monkeypatch.setattr("tillbook.models.huber._MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="still improving"):
+        huber_regression(rows, [rows.x], rows.y, 0.5)
+
+
+def test_only_the_network_finds_an_interaction_of_three_features(spark):
+    x = np.random.default_rng(0).normal(size=(3000, 3))
+    y = x.prod(axis=1)
+    rows = spark.createDataFrame(np.column_stack([x, y]).tolist(), ["a", "b", "c", "y"])
+    inputs, network = [rows.a, rows.b, rows.c], RandomNetwork.untrained(3, 256, seed=0)
+    network = network.fitted(second_moments(rows, inputs, rows.y, network.terms))
+    pairwise = solve(second_moments(rows, inputs, rows.y), features=3, rank=3, seed=0)
+    assert np.std(network.predict(x) - y) < 0.3 and np.std(pairwise.predict(x) - y) > 0.9
+
+
 def test_huber_member_resists_spikes(examples, predictions):
     spikes = F.when(F.unix_date("date") % 50 == 0, 100.0).otherwise(F.col("label"))
     spiked = validation_predictions(train([with_labels(examples, "train", spikes)], ["huber"]))
@@ -189,7 +237,8 @@ def test_contributions_add_up_and_agree_with_their_summary(examples, members, na
         ("revenue", name, feature, examples.rows.count(), values.abs().mean(), values.mean())
         for feature, values in parts.groupby("feature").contribution
     ]
-    assert_same_rows(explain.attribution_summary([member]).collect(), expected)
+    explained = explain.explained_days([member])
+    assert_same_rows(explain.attribution_summary(explained).collect(), expected)
 
 
 def test_split_counts_match_the_printed_trees(members):
@@ -200,12 +249,13 @@ def test_split_counts_match_the_printed_trees(members):
     assert ranking.agg(F.sum("gain_share")).first()[0] == pytest.approx(1)
 
 
-def test_shuffling_in_blocks_agrees_with_shuffling_everything(examples, members, monkeypatch):
+@pytest.mark.parametrize("name", ["small", "large"])
+def test_shuffling_in_blocks_agrees_with_shuffling_everything(examples, members, monkeypatch, name):
     monkeypatch.setattr("tillbook.models.permutation._ROWS_PER_BLOCK", 500)
-    member, rng = members["small"], np.random.default_rng(0)
+    member, rng = members[name], np.random.default_rng(0)
     values = inputs_of(member, examples.observed)
     original = member.machine.predict(values)
-    machines, repeats = {"small": member.machine}, 60
+    machines, repeats = {name: member.machine}, 60
     in_blocks = permutation_importance(examples.observed, DAY, member.inputs, machines, repeats)
     found = {row.feature: row for row in in_blocks.collect()}
     for index, feature in enumerate(ALL_FEATURES):
@@ -228,7 +278,8 @@ def test_explanation_report_covers_every_member_of_an_awkward_ledger(spark, awkw
     assert split_on == sorted(map(tuple, relied_on[key].to_numpy()))
     days = Tables(spark, awkward_data).read("daily_sales").count()
     dependence = written(spark, tmp_path, "dependence").groupBy(key).count()
-    assert rows_of(dependence) == [(*top, days) for top in split_on]
+    tops = ranks[(ranks.method == "attribution") & (ranks["rank"] == 1)][key].to_numpy()
+    assert rows_of(dependence) == sorted((*top, days) for top in tops) and len(tops) == 10
 
 
 def test_an_unknown_member_is_refused(examples):

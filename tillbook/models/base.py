@@ -1,25 +1,29 @@
 """What every trained member of the ensemble can do."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 
-from tillbook.models.examples import CORE_FEATURES, Examples
+from tillbook.models.encoding import Encoding
+from tillbook.models.examples import Examples
 
 
 @dataclass(frozen=True)
 class Member(ABC):
-    """A model called ``name`` that was trained on ``examples`` and can score any of their rows.
-
-    ``inputs`` holds each feature as the model sees it, for instance rounded or standardised.
-    """
+    """A model called ``name`` that can score any row of ``examples``, by its ``encoding``."""
 
     name: str
     examples: Examples
-    inputs: Mapping[str, Column]
+    encoding: Encoding
+
+    @cached_property
+    def inputs(self) -> dict[str, Column]:
+        """Each feature as the model sees it."""
+        return self.encoding.inputs()
 
     @property
     def tags(self) -> dict[str, str]:
@@ -44,8 +48,8 @@ class AttributableMember(Member):
         """The mean raw output over the days that the member was trained on."""
 
     @abstractmethod
-    def contributions(self, features: Sequence[str] = CORE_FEATURES) -> Column:
-        """An array of what each of ``features`` adds to the base value: its Shapley value."""
+    def contributions(self) -> Column:
+        """An array of what each core feature adds to the base value: its Shapley value."""
 
 
 AnyMember = TypeVar("AnyMember", bound=Member)

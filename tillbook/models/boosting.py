@@ -1,50 +1,62 @@
 """The members made of gradient-boosted trees."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import total
 from tillbook.models.base import AttributableMember
-from tillbook.models.cells import Cells
-from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, as_vector
+from tillbook.models.encoding import Encoding
+from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
 from tillbook.models.tree_shapley import Tree, shapley_udf
 from tillbook.sources.filesystem import join_path
 from tillbook.sources.workspace import scratch_folder
 
-# MLlib wants a leaf's least share of the weight to be under one half.
-_LARGEST_LEAF_SHARE = 0.49
+# A tree must lower the validation error by more than this share of it for boosting to go on.
+_NO_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How much boosting to do. MLlib passes over the cells once per level of every tree."""
+    """How to boost. MLlib passes over the training days once per level of every tree.
+
+    A member that stops early adds up to ``trees``, for as long as the validation error falls. The
+    others may not look at that error, and follow :attr:`fixed_schedule`.
+    """
 
     trees: int = 1000
-    learning_rate: float = 0.03
+    learning_rate: float = 0.2
     depth: int = 5
     bins: int = 64
     min_leaf_days: int = 20
+    residual_share: float = 0.01
 
+    @property
+    def fixed_schedule(self) -> int:
+        """The trees after which only ``residual_share`` of a pattern that they can fit is left.
 
-# The seasonal factors already hold most of the signal, so a few bold steps get nearly as far.
-BRIEF_BOOSTING = Boosting(trees=6, learning_rate=0.4)
-
+        The first tree counts in full, and each later one takes ``learning_rate`` of the rest.
+        """
+        left_by_step = max(1 - self.learning_rate, self.residual_share)
+        return min(1 + math.ceil(math.log(self.residual_share, left_by_step)), self.trees)
 
-@dataclass(frozen=True)
-class LabelTransform:
-    """A function of non-negative labels that evens out spikes, and its inverse."""
 
+class _Transform(NamedTuple):
     forward: Callable[[Column], Column]
     inverse: Callable[[Column], Column]
 
 
-LOG = LabelTransform(F.log1p, F.expm1)
-SQUARE_ROOT = LabelTransform(F.sqrt, lambda raw: raw * raw)
+# The functions of a label that trees can learn. Two of them even out spikes.
+_TRANSFORMS = {
+    None: _Transform(F.lit, F.lit),
+    "log": _Transform(F.log1p, F.expm1),
+    "sqrt": _Transform(F.sqrt, lambda raw: raw * raw),
+}
 
 
 @dataclass(frozen=True)
@@ -57,35 +69,30 @@ class TreeRecipe:
 
     name: str
     seed: int
-    transform: LabelTransform | None = None
+    transform: str | None = None
     stop_early: bool = False
 
-    def target(self, label: Column) -> Column:
-        """What the trees learn for a day with that label."""
-        return self.transform.forward(label) if self.transform else label
-
 
 @dataclass(frozen=True)
 class BoostedTrees(AttributableMember):
     """A trained tree member."""
 
     model: GBTRegressionModel
-    transform: LabelTransform | None
+    transform: str | None
 
     def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
         scored = self.model.transform(rows.select("*", as_vector(self.inputs.values())))
         return scored.withColumnRenamed("prediction", column).drop("features")
 
     def in_label_units(self, raw_output: Column) -> Column:
-        return self.transform.inverse(raw_output) if self.transform else raw_output
+        return _TRANSFORMS[self.transform].inverse(raw_output)
 
     @property
     def base_value(self) -> float:
         return sum(tree.expected_value for tree in self._trees)
 
-    def contributions(self, features: Sequence[str] = CORE_FEATURES) -> Column:
-        wanted = [CORE_FEATURES.index(name) for name in features]
-        return shapley_udf(self._trees, wanted)(*self.inputs.values())
+    def contributions(self) -> Column:
+        return shapley_udf(self._trees)(*self.inputs.values())
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -118,37 +125,35 @@ class BoostedTrees(AttributableMember):
         return [Tree.from_nodes(nodes, weight) for nodes, weight in zip(nodes_by_tree, weights)]
 
 
-def fit_boosted_trees(recipe: TreeRecipe, cells: Cells, boosting: Boosting) -> BoostedTrees:
-    """Train a member on ``cells`` that hold the mean of its target under its name."""
-    is_validation = F.col("is_validation")
-    rows = cells.rows if recipe.stop_early else cells.training
+def fit_boosted_trees(
+    recipe: TreeRecipe, examples: Examples, days: DataFrame, boosting: Boosting
+) -> BoostedTrees:
+    """Train a member on the ``labelled_days`` of ``examples``. Transforms skip negative labels."""
+    is_validation, encoding = F.col("is_validation"), Encoding()
+    rows = days if recipe.stop_early else days.where(~is_validation)
     if recipe.transform:
         rows = rows.where(F.col("label") >= 0)
-    training_days, validation_days = rows.agg(
-        total("days", where=~is_validation), total("days", where=is_validation)
-    ).first()
-    leaf_share = boosting.min_leaf_days / max(training_days, 1)
+    learns, validates = rows.agg(F.bool_or(~is_validation), F.bool_or(is_validation)).first()
     learner = GBTRegressor(
-        labelCol=recipe.name,
-        weightCol="days",
-        maxIter=boosting.trees,
+        maxIter=boosting.fixed_schedule,
         stepSize=boosting.learning_rate,
         maxDepth=boosting.depth,
         maxBins=boosting.bins,
-        minWeightFractionPerNode=min(leaf_share, _LARGEST_LEAF_SHARE),
-        validationTol=0.0,
+        minInstancesPerNode=boosting.min_leaf_days,
+        validationTol=_NO_GAIN,
         seed=recipe.seed,
     )
-    if not training_days:
-        rows = _one_average_day(rows.sparkSession, recipe)
-    elif validation_days:
-        learner.setValidationIndicatorCol("is_validation")
-    model = learner.fit(rows.select("*", as_vector(CORE_FEATURES)))
-    return BoostedTrees(recipe.name, cells.examples, cells.inputs, model, recipe.transform)
+    if not learns:
+        rows = _one_average_day(rows.sparkSession)
+        learner.setMaxIter(1)
+    elif validates:
+        learner.setValidationIndicatorCol("is_validation").setMaxIter(boosting.trees)
+    rows = rows.withColumn("label", _TRANSFORMS[recipe.transform].forward(F.col("label")))
+    model = learner.fit(rows.select("*", as_vector(encoding.inputs().values())))
+    return BoostedTrees(recipe.name, examples, encoding, model, recipe.transform)
 
 
-def _one_average_day(spark: SparkSession, recipe: TreeRecipe) -> DataFrame:
+def _one_average_day(spark: SparkSession) -> DataFrame:
     """What to learn from when there is no history. It gives a flat model."""
-    cell = dict.fromkeys([*CORE_FEATURES, "days"], F.lit(1.0))
-    cell[recipe.name] = recipe.target(F.lit(NEUTRAL_LABEL))
-    return spark.range(1, numPartitions=1).withColumns(cell)
+    day = dict.fromkeys([*CORE_FEATURES, "label"], F.lit(NEUTRAL_LABEL))
+    return spark.range(1, numPartitions=1).withColumns(day)

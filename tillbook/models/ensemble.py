@@ -4,13 +4,11 @@ from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import functions as F
-
 from tillbook.models.base import Member
-from tillbook.models.boosting import LOG, SQUARE_ROOT, Boosting, TreeRecipe, fit_boosted_trees
-from tillbook.models.cells import Grid, merge_into_cells
-from tillbook.models.examples import ALL_FEATURES, Examples
-from tillbook.models.interactions import InteractionRecipe, fit_interactions
+from tillbook.models.boosting import Boosting, TreeRecipe, fit_boosted_trees
+from tillbook.models.encoding import Encoding
+from tillbook.models.examples import ALL_FEATURES, CORE_FEATURES, Examples, labelled_days
+from tillbook.models.interactions import fit_network, fit_pairwise
 from tillbook.models.linear import fit_huber, fit_tweedie
 from tillbook.models.scaling import Scaler
 from tillbook.session import concurrently
@@ -18,56 +16,50 @@ from tillbook.session import concurrently
 SEED = 42
 _TREES = (
     TreeRecipe("squared", SEED, stop_early=True),
-    TreeRecipe("log", SEED + 1, LOG),
-    TreeRecipe("sqrt", SEED + 2, SQUARE_ROOT),
-)
-_INTERACTIONS = (
-    InteractionRecipe("small", rank=8, seed=SEED),
-    InteractionRecipe("large", rank=16, seed=SEED + 1),
+    TreeRecipe("log", SEED + 1, "log"),
+    TreeRecipe("sqrt", SEED + 2, "sqrt"),
 )
 TREE_MEMBER_NAMES = tuple(recipe.name for recipe in _TREES)
-MEMBER_NAMES = (*TREE_MEMBER_NAMES, "tweedie", "huber", *(recipe.name for recipe in _INTERACTIONS))
+ATTRIBUTABLE_MEMBER_NAMES = (*TREE_MEMBER_NAMES, "tweedie", "huber")
+MEMBER_NAMES = (*ATTRIBUTABLE_MEMBER_NAMES, "small", "large")
 
 
 def train(
     examples: Sequence[Examples],
     names: Collection[str] = MEMBER_NAMES,
     boosting: Boosting = Boosting(),
-    grid: Grid = Grid(),
 ) -> list[Member]:
-    """Train the named members on each measure's examples, all side by side.
+    """Train the named members on all of each measure's examples, side by side.
 
     A member that has no labels to learn from predicts an average day throughout.
     """
     if unknown := set(names) - set(MEMBER_NAMES):
         raise ValueError(f"No member is called {sorted(unknown)}; choose from {MEMBER_NAMES}")
-    fits = [partial(_fit_on_cells, each, names, boosting, grid) for each in examples]
+    fits = [partial(_fit_with_mllib, each, names, boosting) for each in examples]
     fits += [partial(_fit_on_standardised_days, each, names) for each in examples]
     return list(chain.from_iterable(concurrently(fits)))
 
 
-def _fit_on_cells(
-    examples: Examples, names: Collection[str], boosting: Boosting, grid: Grid
-) -> list[Member]:
-    trees = [recipe for recipe in _TREES if recipe.name in names]
-    fits = [partial(fit_boosted_trees, recipe, boosting=boosting) for recipe in trees]
-    if "tweedie" in names:
-        fits.append(partial(fit_tweedie, "tweedie"))
-    if not fits:
+def _fit_with_mllib(examples: Examples, names: Collection[str], boosting: Boosting) -> list[Member]:
+    fits = {each.name: partial(fit_boosted_trees, each, boosting=boosting) for each in _TREES}
+    fits["tweedie"] = partial(fit_tweedie, "tweedie")
+    if fits.keys().isdisjoint(names):
         return []
-    targets = {recipe.name: recipe.target(F.col("label")) for recipe in trees}
-    cells = merge_into_cells(examples, grid, targets)
-    return concurrently(partial(fit, cells) for fit in fits)
+    days = labelled_days(examples)
+    return concurrently(partial(fit, examples, days) for name, fit in fits.items() if name in names)
 
 
 def _fit_on_standardised_days(examples: Examples, names: Collection[str]) -> list[Member]:
-    fits = []
-    if "huber" in names:
-        fits.append(lambda z_scores: [fit_huber("huber", examples, z_scores)])
-    if recipes := [recipe for recipe in _INTERACTIONS if recipe.name in names]:
-        fits.append(partial(fit_interactions, recipes, examples))
-    if not fits:
+    fits = {
+        "huber": (fit_huber, CORE_FEATURES),
+        "small": (partial(fit_pairwise, rank=8, seed=SEED), ALL_FEATURES),
+        "large": (partial(fit_network, units=256, seed=SEED + 1), ALL_FEATURES),
+    }
+    if fits.keys().isdisjoint(names):
         return []
     scaler = Scaler.fit(examples.split("train"), ALL_FEATURES)
-    z_scores = {feature: scaler.bounded(feature) for feature in ALL_FEATURES}
-    return list(chain.from_iterable(concurrently(partial(fit, z_scores) for fit in fits)))
+    return concurrently(
+        partial(fit, name, examples, Encoding(features, scaler))
+        for name, (fit, features) in fits.items()
+        if name in names
+    )

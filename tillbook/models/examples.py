@@ -1,5 +1,6 @@
 """The feature table as training, validation and future examples of one measure."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,12 +16,15 @@ from tillbook.operators.features import (
     lag_columns,
 )
 from tillbook.operators.ledger import MEASURES, Outlook
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import checkpoint, materialize
 
 CORE_FEATURES = SHARED_FEATURES + LAG_FEATURES
 ALL_FEATURES = SHARED_FEATURES + CYCLICAL_FEATURES + LAG_FEATURES
 # Labels are multiples of their year's mean, so this is the best guess when nothing is known.
 NEUTRAL_LABEL = 1.0
+_BYTES_PER_DAY = 8 * (len(CORE_FEATURES) + 3)
+_PARTITION_BYTES = 32 << 20
+_MIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -61,13 +65,17 @@ def prepare_examples(
     keys: Sequence[str],
     measures: Sequence[str] = MEASURES,
     base_year: int = Outlook.base_year,
+    carried: Sequence[str] = (),
 ) -> list[Examples]:
-    """Store the feature table, which training reads many times, and view it by measure."""
+    """Store the feature table, which training reads many times, and view it by measure.
+
+    The ``carried`` columns of ``features`` are kept beside those of the examples.
+    """
     year = F.year("date")
     split = (
         F.when(year < base_year, "train").when(year == base_year, "validation").otherwise("future")
     )
-    shared = [*keys, "date", "observed", "split", *SHARED_FEATURES, *CYCLICAL_FEATURES]
+    shared = [*keys, "date", "observed", "split", *SHARED_FEATURES, *CYCLICAL_FEATURES, *carried]
     own = [*measures, *(f"{measure}_level" for measure in measures), *lag_columns(measures)]
     stored = materialize(features.withColumn("split", split).select(*shared, *own))
 
@@ -83,6 +91,21 @@ def prepare_examples(
     return [Examples(measure, tuple(keys), rows_of(measure)) for measure in measures]
 
 
+def labelled_days(examples: Examples) -> DataFrame:
+    """The core features, ``label`` and ``is_validation`` of all days that MLlib may learn from.
+
+    MLlib draws its thresholds from a sample of each partition. So that one seed gives the same
+    trees on any cluster and from any files, the layout follows from the data alone: partitions of a
+    fixed size, as many as it takes, hashed and sorted by series and date.
+    """
+    key = [*examples.keys, "date"]
+    days = examples.rows.where((F.col("split") != "future") & F.isnotnull("label"))
+    partitions = max(math.ceil(days.count() * _BYTES_PER_DAY / _PARTITION_BYTES), _MIN_PARTITIONS)
+    laid_out = days.repartition(partitions, *key).sortWithinPartitions(key)
+    is_validation = (F.col("split") == "validation").alias("is_validation")
+    return checkpoint(laid_out.select(*CORE_FEATURES, "label", is_validation))
+
+
 def as_vector(inputs: Iterable[Column | str]) -> Column:
     """The ``features`` column that MLlib learners read."""
     return array_to_vector(F.array(*inputs)).alias("features")

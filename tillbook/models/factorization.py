@@ -6,7 +6,7 @@ the number of features. Spark sums that matrix once, and models of any rank are
 where gradient descent in MLlib's ``FMRegressor`` would pass over the data at every step.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,28 +43,32 @@ class FactorizationMachine:
         # A pair appears in the slopes of both its features, so everything is counted twice.
         return self.intercept + np.einsum("ij,ij->i", rows, self.slopes(rows) + self.weights) / 2
 
-    def output(self, *inputs: Column) -> Column:
-        """The output for feature columns."""
+    def changes(self, rows: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """How the output changes when each single value moves by its entry of ``moves``."""
+        return self.slopes(rows) * moves
 
-        @F.arrow_udf("double")
-        def factorization_machine(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.predict(np.column_stack(columns)))
 
-        return factorization_machine(*inputs)
+def pair_terms(rows: np.ndarray) -> np.ndarray:
+    """For a matrix of rows by features: 1, the features and the products of their pairs."""
+    first, second = np.triu_indices(rows.shape[1], k=1)
+    return np.column_stack([np.ones(len(rows)), rows, rows[:, first] * rows[:, second]])
 
 
-def second_moments(rows: DataFrame, inputs: Sequence[Column], target: Column) -> np.ndarray:
-    """The sums of the products of these terms: 1, the inputs, their pairs, and the target."""
-    first, second = np.triu_indices(len(inputs), k=1)
-    size = len(inputs) + len(first) + 2
+def second_moments(
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    target: Column,
+    terms: Callable[[np.ndarray], np.ndarray] = pair_terms,
+) -> np.ndarray:
+    """The sums of the products of the ``terms`` of the inputs, followed by the target."""
+    size = terms(np.zeros((1, len(inputs)))).size + 1
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size))
         for batch in batches:
             *x, y = (column.to_numpy() for column in batch.columns)
-            x = np.array(x)
-            terms = np.vstack([np.ones_like(y), x, x[first] * x[second], y])
-            sums += terms @ terms.T
+            values = np.column_stack([terms(np.array(x).T), y])
+            sums += values.T @ values
         yield pa.record_batch({"term": np.arange(size), "sums": list(sums)})
 
     totals = (

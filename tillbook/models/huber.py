@@ -2,22 +2,21 @@
 
 This is Huber's method of modified residuals (Robust Statistics, 1981, section 7.8): clip the
 residuals at the threshold, add their least-squares fit to the model, and repeat. Every step lowers
-the loss, and with few outliers it leaves little to do. MLlib's solver needs a cached copy of all
-rows as vectors and ten times as many passes.
+the loss, and with few outliers it leaves little to do. Where that is slow, later steps also weigh
+down the rows that are far off, which costs a second pass but lets them go much further. MLlib's
+solver needs a cached copy of all rows as vectors and ten times as many passes.
 """
 
-import logging
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_log = logging.getLogger(__name__)
-
 # The fit is final once a step moves the predictions by less than this share of the threshold.
 _TOLERANCE = 1e-3
-_MAX_STEPS = 50
+_CHEAP_STEPS = 8
+_MAX_STEPS = 200
 # Combinations of inputs that vary this little, relative to the others, get no weight.
 _COLLINEAR = 1e-9
 
@@ -25,29 +24,37 @@ _COLLINEAR = 1e-9
 def huber_regression(
     rows: DataFrame, inputs: Sequence[Column], target: Column, threshold: float
 ) -> list[float]:
-    """The intercept and the weights of ``inputs`` with the least loss; all 0 without rows."""
+    """The intercept and the weights of ``inputs`` with the least loss; all 0 without rows.
+
+    Raises ``RuntimeError`` if the fit does not settle.
+    """
     names = [f"x{i}" for i in range(len(inputs) + 1)]
     design = rows.select(F.lit(1.0), *inputs, target).toDF(*names, "y")
-    gram, (first, second) = np.zeros((len(names),) * 2), np.triu_indices(len(names))
-    products = _means(design, (f"x{i} * x{j}" for i, j in zip(first, second)))
-    gram[first, second] = gram[second, first] = products
-    inverse = np.linalg.pinv(gram, _COLLINEAR)
+    inverse = _inverse_gram(design.withColumn("trust", F.lit(1.0)), names)
 
     fitted = " + ".join(f"{name} * weights[{i}]" for i, name in enumerate(names))
-    clipped = F.expr(f"greatest(least(y - ({fitted}), {threshold}), {-threshold})")
+    trust = threshold / F.greatest(F.abs("miss"), F.lit(threshold))
     weights, one_row = np.zeros(len(names)), rows.sparkSession.range(1, numPartitions=1)
-    for _ in range(_MAX_STEPS):
+    for steps in range(_MAX_STEPS):
         # As literals, the weights would become part of the code and have every step compiled anew.
         current = one_row.select(F.lit(weights.tolist())).scalar()
-        misses = design.withColumn("weights", current).withColumn("clipped", clipped)
-        pull = _means(misses, (f"clipped * {name}" for name in names))
+        misses = design.withColumn("weights", current).withColumn("miss", F.expr(f"y - ({fitted})"))
+        misses = misses.withColumn("trust", trust)
+        if steps >= _CHEAP_STEPS:
+            inverse = _inverse_gram(misses, names)
+        pull = _means(misses, (f"trust * miss * {name}" for name in names))
         step = inverse @ pull
         weights += step
         if step @ pull < (_TOLERANCE * threshold) ** 2:
-            break
-    else:
-        _log.warning("The Huber regression was still improving after %d steps", _MAX_STEPS)
-    return weights.tolist()
+            return weights.tolist()
+    raise RuntimeError(f"The Huber regression was still improving after {_MAX_STEPS} steps")
+
+
+def _inverse_gram(design: DataFrame, names: Sequence[str]) -> np.ndarray:
+    gram, (first, second) = np.zeros((len(names),) * 2), np.triu_indices(len(names))
+    products = (f"trust * {names[i]} * {names[j]}" for i, j in zip(first, second))
+    gram[first, second] = gram[second, first] = _means(design, products)
+    return np.linalg.pinv(gram, _COLLINEAR)
 
 
 def _means(rows: DataFrame, expressions: Iterable[str]) -> np.ndarray:

@@ -1,44 +1,53 @@
 """The members that learn how standardised features act together."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.base import Member
+from tillbook.models.encoding import Encoding
 from tillbook.models.examples import NEUTRAL_LABEL, Examples
 from tillbook.models.factorization import FactorizationMachine, second_moments, solve
+from tillbook.models.network import RandomNetwork
 
 
 @dataclass(frozen=True)
-class InteractionRecipe:
-    """A member's ``name``, its number of factors per feature and the seed of their start."""
+class InteractionMember(Member):
+    """A member whose ``machine`` predicts how far a day is from an average one."""
 
-    name: str
-    rank: int
-    seed: int
+    machine: FactorizationMachine | RandomNetwork
 
+    def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
+        machine = self.machine
 
-@dataclass(frozen=True)
-class InteractionMember(Member):
-    """A trained factorization machine, which predicts how far a day is from an average one."""
+        @F.arrow_udf("double")
+        def interactions(*columns: pa.Array) -> pa.Array:
+            return pa.array(machine.predict(np.column_stack(columns)))
 
-    machine: FactorizationMachine
+        return rows.withColumn(column, interactions(*self.inputs.values()) + NEUTRAL_LABEL)
 
-    def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn(column, self.machine.output(*self.inputs.values()) + NEUTRAL_LABEL)
+
+def fit_pairwise(
+    name: str, examples: Examples, encoding: Encoding, rank: int, seed: int
+) -> InteractionMember:
+    """A factorization machine with ``rank`` factors for each feature, from one pass."""
+    inputs = list(encoding.inputs().values())
+    moments = second_moments(examples.training, inputs, _deviation())
+    return InteractionMember(name, examples, encoding, solve(moments, len(inputs), rank, seed))
 
 
-def fit_interactions(
-    recipes: Sequence[InteractionRecipe], examples: Examples, z_scores: Mapping[str, Column]
-) -> list[InteractionMember]:
-    """Train one member per recipe. Together they read the training rows once."""
-    deviation = F.col("label") - NEUTRAL_LABEL
-    moments = second_moments(examples.training, list(z_scores.values()), deviation)
+def fit_network(
+    name: str, examples: Examples, encoding: Encoding, units: int, seed: int
+) -> InteractionMember:
+    """A network of ``units`` hidden units, for interactions beyond pairs, from one pass."""
+    inputs = list(encoding.inputs().values())
+    network = RandomNetwork.untrained(len(inputs), units, seed)
+    moments = second_moments(examples.training, inputs, _deviation(), network.terms)
+    return InteractionMember(name, examples, encoding, network.fitted(moments))
 
-    def fit(recipe: InteractionRecipe) -> InteractionMember:
-        machine = solve(moments, len(z_scores), recipe.rank, recipe.seed)
-        return InteractionMember(recipe.name, examples, z_scores, machine)
 
-    return [fit(recipe) for recipe in recipes]
+def _deviation() -> Column:
+    return F.col("label") - NEUTRAL_LABEL

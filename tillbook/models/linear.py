@@ -1,8 +1,7 @@
 """The members with Tweedie and Huber loss. They are linear, as MLlib cannot boost those losses."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,27 +9,31 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import clamp
 from tillbook.models.base import AttributableMember
-from tillbook.models.cells import Cells
-from tillbook.models.examples import CORE_FEATURES, NEUTRAL_LABEL, Examples, as_vector
+from tillbook.models.encoding import Encoding
+from tillbook.models.examples import NEUTRAL_LABEL, Examples, as_vector
 from tillbook.models.huber import huber_regression
-from tillbook.operators.features import FACTOR_FEATURES
+from tillbook.operators.features import FACTOR_FEATURES, LAG_FEATURES
 
 TWEEDIE_POWER = 1.5
 # A miss by more than half an average day counts as a spike.
 HUBER_THRESHOLD = 0.5
-# A factor of 0 has no logarithm, and is taken to be this instead.
-_SMALLEST_FACTOR = 0.02
-# An exponential runs wild outside its training data, but no day outsells its whole year.
-_PLAUSIBLE_LABELS = (1e-6, 366.0)
+# Seasons multiply, so factors enter as logarithms down to nearly 0. A lag is one noisy day, of
+# which only the spikes need taming.
+_TWEEDIE_KNEES = dict.fromkeys(FACTOR_FEATURES, 0.04) | dict.fromkeys(LAG_FEATURES, 1.0)
+# Keeps an exponential finite and above 0, also once it is squared. No real day comes near it.
+_LARGEST_EXPONENT = 300.0
 
 
 @dataclass(frozen=True)
 class LinearMember(AttributableMember):
-    """A member whose raw output is an ``intercept`` plus its inputs times their ``weights``."""
+    """A member whose raw output is an ``intercept`` plus its inputs times their ``weights``.
+
+    ``means`` holds each input's mean over the training days.
+    """
 
-    training: DataFrame
     intercept: float
     weights: Mapping[str, float]
+    means: Mapping[str, float]
     log_link: bool
 
     def with_raw_output(self, rows: DataFrame, column: str) -> DataFrame:
@@ -38,54 +41,49 @@ class LinearMember(AttributableMember):
         return rows.withColumn(column, sum(terms, F.lit(self.intercept)))
 
     def in_label_units(self, raw_output: Column) -> Column:
-        return clamp(F.exp(raw_output), *_PLAUSIBLE_LABELS) if self.log_link else raw_output
+        exponent = clamp(raw_output, -_LARGEST_EXPONENT, _LARGEST_EXPONENT)
+        return F.exp(exponent) if self.log_link else raw_output
 
     @property
     def base_value(self) -> float:
-        return self.intercept + sum(self._means[name] * self.weights[name] for name in self.weights)
+        return self.intercept + sum(self.means[name] * self.weights[name] for name in self.weights)
 
-    def contributions(self, features: Sequence[str] = CORE_FEATURES) -> Column:
+    def contributions(self) -> Column:
         # In a sum, a feature's Shapley value is how far its term lies from that term's mean.
-        return F.array(
-            *((self.inputs[name] - self._means[name]) * self.weights[name] for name in features)
-        )
-
-    @cached_property
-    def _means(self) -> dict[str, float]:
-        means = self.training.agg(*map(F.avg, self.inputs.values())).first()
-        return {name: mean or 0.0 for name, mean in zip(self.inputs, means)}
+        centred = {name: value - self.means[name] for name, value in self.inputs.items()}
+        return F.array(*(value * self.weights[name] for name, value in centred.items()))
 
 
-def fit_tweedie(name: str, cells: Cells) -> LinearMember:
-    """Minimise Tweedie deviance, which suits skewed sales and days without any.
+def fit_tweedie(name: str, examples: Examples, days: DataFrame) -> LinearMember:
+    """Minimise Tweedie deviance on ``labelled_days``. It suits skewed sales and days without any.
 
     The link is logarithmic, so predictions are positive, and factors that enter as logarithms
     multiply just as seasons do. Negative labels have no deviance and are left out.
     """
     learner = GeneralizedLinearRegression(
-        family="tweedie",
-        variancePower=TWEEDIE_POWER,
-        linkPower=0.0,
-        weightCol="days",
-        regParam=1e-6,
-        tol=1e-3,
+        family="tweedie", variancePower=TWEEDIE_POWER, linkPower=0.0, regParam=1e-6, tol=1e-3
     )
-    inputs = dict(cells.inputs)
-    for factor in FACTOR_FEATURES:
-        inputs[factor] = F.log(F.greatest(inputs[factor], F.lit(_SMALLEST_FACTOR)))
-    usable, examples = F.col("label") >= 0, cells.examples
+    encoding = Encoding(logarithmic=_TWEEDIE_KNEES)
+    inputs = encoding.inputs()
+    training = days.where(~F.col("is_validation") & (F.col("label") >= 0))
     intercept, weights = 0.0, dict.fromkeys(inputs, 0.0)
-    if not cells.training.where(F.col("label") > 0).isEmpty():
-        model = learner.fit(cells.training.where(usable).select("*", as_vector(inputs.values())))
+    if not training.where(F.col("label") > 0).isEmpty():
+        model = learner.fit(training.select("label", as_vector(inputs.values())))
         intercept, weights = model.intercept, dict(zip(inputs, model.coefficients.tolist()))
-    training = examples.training.where(usable)
-    return LinearMember(name, examples, inputs, training, intercept, weights, log_link=True)
+    means = _means(training, inputs)
+    return LinearMember(name, examples, encoding, intercept, weights, means, log_link=True)
 
 
-def fit_huber(name: str, examples: Examples, z_scores: Mapping[str, Column]) -> LinearMember:
+def fit_huber(name: str, examples: Examples, encoding: Encoding) -> LinearMember:
     """Minimise Huber loss, under which a spike pulls no harder than any clear miss."""
-    inputs = {feature: z_scores[feature] for feature in CORE_FEATURES}
+    inputs = encoding.inputs()
     training, deviation = examples.training, F.col("label") - NEUTRAL_LABEL
     offset, *slopes = huber_regression(training, list(inputs.values()), deviation, HUBER_THRESHOLD)
     intercept, weights = NEUTRAL_LABEL + offset, dict(zip(inputs, slopes))
-    return LinearMember(name, examples, inputs, training, intercept, weights, log_link=False)
+    means = _means(training, inputs)
+    return LinearMember(name, examples, encoding, intercept, weights, means, log_link=False)
+
+
+def _means(training: DataFrame, inputs: Mapping[str, Column]) -> dict[str, float]:
+    means = training.agg(*map(F.avg, inputs.values())).first()
+    return {name: mean or 0.0 for name, mean in zip(inputs, means)}

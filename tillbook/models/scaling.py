@@ -7,9 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import ROUNDING_NOISE, or_zero
-
-_MAX_DEVIATIONS = 10.0
+from tillbook.functions.arithmetic import ROUNDING_NOISE
 
 
 @dataclass(frozen=True)
@@ -35,11 +33,6 @@ class Scaler:
         """The feature's z-score, null if it is null or had no values."""
         return (F.col(feature) - self.means[feature]) * (1 / self.scales[feature])
 
-    def bounded(self, feature: str) -> Column:
-        """The z-score made safe to extrapolate from: 0 if unknown, and limited in size."""
-        score = or_zero(self.standardised(feature))
-        return F.least(F.greatest(score, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS))
-
 
 def _scale(mean: float | None, variance: float | None) -> float:
     is_constant = variance is None or variance <= (mean * ROUNDING_NOISE) ** 2

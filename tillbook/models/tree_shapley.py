@@ -56,14 +56,14 @@ class Tree:
         """The tree's mean output over its training rows."""
         return float(self.values @ self.shares.prod(axis=1))
 
-    def shapley_values(self, columns: np.ndarray, wanted: list[int]) -> np.ndarray:
-        """Rows by ``wanted`` features: their contributions, given the data as features by rows."""
+    def shapley_values(self, columns: np.ndarray) -> np.ndarray:
+        """Rows by features: their contributions, given the data as features by rows."""
         distinct, twin = self._distinct_rows(columns)
         tested = columns[:, distinct][self.features]
         passes = (tested > self.above[..., None]) & (tested <= self.up_to[..., None])
         outcomes = np.einsum("lsr,s->lr", passes, 1 << np.arange(self.features.shape[1]))
-        contributions = np.zeros((len(distinct), len(wanted)))
-        for table, outcome in zip(self._tables(len(columns))[..., wanted], outcomes):
+        contributions = np.zeros((len(distinct), len(columns)))
+        for table, outcome in zip(self._tables(len(columns)), outcomes):
             contributions += table[outcome]
         return contributions[twin]
 
@@ -93,14 +93,14 @@ class Tree:
         return per_step @ np.eye(feature_count)[self.features]
 
 
-def shapley_udf(trees: Sequence[Tree], wanted: list[int]) -> Callable[..., Column]:
-    """A function from all feature columns to what the ``wanted`` ones add to the trees' sum."""
+def shapley_udf(trees: Sequence[Tree]) -> Callable[..., Column]:
+    """A function from all feature columns to what each of them adds to the trees' sum."""
 
     @F.arrow_udf("array<double>")
     def tree_shapley(*features: pa.Array) -> pa.Array:
         columns = np.array([feature.to_numpy() for feature in features])
-        values = sum(tree.shapley_values(columns, wanted) for tree in trees).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(wanted)), values)
+        values = sum(tree.shapley_values(columns) for tree in trees).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
 
     return tree_shapley
 
