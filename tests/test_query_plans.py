@@ -5,13 +5,18 @@ from inspect import signature
 
 import pytest
 
-from tests.support import SQL_FILES, physical_plan
+from tests.support import SQL_FILES, paths_from_scans, physical_plan
 from tillbook.catalog import jobs
+from tillbook.models.forecasting import anchored_features
+from tillbook.operators.ledger import Outlook
+from tillbook.plans import profit_report
+from tillbook.sources.tables import Tables
 
 # These jobs return their whole plan, where the others return a table that they have written.
 LAZY_JOBS = [name for name in SQL_FILES if "output_dir" not in signature(jobs()[name]).parameters]
 SERIES_JOBS = [
     "anchor_seasonal_factors",
+    "calibrated_lag_blend",
     "feature_seasonal_factors",
     "refined_seasonal_factors",
     "seasonal_baseline_backtest",
@@ -20,17 +25,6 @@ REDUCES_ROWS = re.compile("Aggregate|TakeOrderedAndProject")
 GATHERS_ROWS = re.compile("Exchange SinglePartition|BroadcastExchange")
 
 
-def paths_from_scans(plan):
-    """For each file scan, the operators that its rows pass on their way up to the result."""
-    above = []
-    for line in plan.splitlines():
-        operator = line.lstrip(" :+-")
-        depth = (len(line) - len(operator)) // 3
-        above[depth:] = [operator]
-        if operator.startswith("FileScan"):
-            yield above[::-1]
-
-
 @pytest.fixture
 def plan_of(shuffling_spark, tiny_data):
     shuffling_spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -67,3 +61,27 @@ def test_filters_and_column_choices_reach_the_scans(plan_of):
     assert "ReadSchema: struct<order_id:bigint,order_status:string>" in waterfall
     assert "GreaterThanOrEqual(date,2019-01-01)" in plan_of("peak_share_gap")
     assert "EqualTo(year,2022)" in plan_of("markdown_scenarios")
+
+
+def test_the_forecast_scans_and_shuffles_the_ledger_once(shuffling_spark, tiny_data):
+    tables = map(Tables(shuffling_spark, tiny_data).read, ["daily_sales", "promotions"])
+    plan = physical_plan(anchored_features(*tables, ["store_id"], Outlook()))
+    (ledger,) = (path for path in paths_from_scans(plan) if "store_id" in path[0])
+    assert sum(step.startswith("Exchange") for step in ledger) == 1
+
+
+def test_the_profit_report_stores_sums_and_no_lines(spark, awkward_data, monkeypatch):
+    stored = []
+    monkeypatch.setattr(profit_report, "materialize", lambda rows: stored.append(rows) or rows)
+    jobs()["profit_inventory_report"](spark, awkward_data)
+    (sums,) = stored
+    grain = sums.select("product_id", "year", "month", "below_cost")
+    assert grain.distinct().count() == grain.count()
+
+
+def test_delivered_lines_of_many_tasks_make_one_file_a_year(spark, tiny_data, tmp_path):
+    for name in ("order_items", "shop_orders", "products"):
+        Tables(spark, tiny_data).read(name).repartition(6).write.parquet(str(tmp_path / name))
+    jobs()["delivered_lines"](spark, tmp_path, tmp_path)
+    years = list(tmp_path.glob("delivered_lines/order_year=*"))
+    assert len(list(tmp_path.glob("delivered_lines/*/*.parquet"))) == len(years) > 5

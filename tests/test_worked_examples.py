@@ -74,7 +74,7 @@ def test_stock_state_needs_that_very_month_and_a_known_cost_for_liquidation(spar
     )
     columns = "product_id year month overstock_flag"
     snapshots = table(spark, "inventory", columns, (1, 2020, 3, 1), (2, 2020, 3, 1))
-    assert rows_of(profit.promo_by_inventory_state(lines, snapshots)) == [
+    assert rows_of(profit.promo_by_inventory_state(profit.monthly_sums(lines), snapshots)) == [
         ("healthy", 1, 0, None),
         ("liquidation", 3, 1, 100.0),
         ("overstock", 2, 1, 0.0),
@@ -156,6 +156,14 @@ def test_days_marked_by_a_campaign(spark, start, end, running, recurring):
     assert rows_of(counts) == [(730, 2 * running, running, recurring)]
 
 
+def test_a_campaign_without_end_costs_only_the_dates_that_occur(spark):
+    endless = table(spark, "promotions", "start_date end_date", ("2022-01-01", "9999-12-31"))
+    days = ledger_of(spark, dict.fromkeys(["2021-12-31", "2022-01-01", "2500-01-01"], 1))
+    assert campaigns.campaign_calendar(days, endless, "date").rows.count() == 2
+    flagged = campaigns.with_running_campaigns(days, endless, "date")
+    assert [running for _, running in rows_of(flagged, "date", "campaigns")] == [0, 1, 1]
+
+
 def test_growth_is_the_root_of_last_over_first_year(spark):
     sales = ledger_of(spark, {"2020-01-01": 100, "2021-01-01": 110, "2022-01-01": 121})
     baseline = ledger.growth_baseline(sales, [], ledger.Outlook(growth_years=2))

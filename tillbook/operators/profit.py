@@ -1,6 +1,7 @@
 """Where profit goes: discounts, prices below cost, and the stock situations behind them.
 
-:func:`delivered_lines` builds the table that the other operators take as ``lines``.
+:func:`delivered_lines` builds the table that the other operators take as ``lines``, and
+:func:`line_sums` the far smaller one that is enough for most of them.
 """
 
 from collections.abc import Sequence
@@ -71,7 +72,7 @@ def with_line_amounts(lines: DataFrame) -> DataFrame:
 def pnl_waterfall(amounts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Five bars per key, from gross revenue through discounts and cost of goods to profit.
 
-    ``amounts`` comes from :func:`product_amounts` or :func:`with_line_amounts`. A subtotal stands
+    ``amounts`` has ``gross``, ``discount_amount`` and ``cost`` at any grain. A subtotal stands
     on 0, and a deduction stands on what is left after it.
     """
     sums = amounts.groupBy(*keys).agg(
@@ -104,25 +105,40 @@ def pnl_waterfall(amounts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def below_cost_split(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def line_sums(lines: DataFrame, keys: Sequence[Column | str] = ()) -> DataFrame:
+    """The ``lines`` per key and ``below_cost``, which is null where price or cost is unknown.
+
+    As far as the lines have those columns, their ``discount_amount``, ``gross`` and ``cost`` are
+    summed too, and the ``discounted`` ones counted.
+    """
+    amounts = [name for name in ("discount_amount", "gross", "cost") if name in lines.columns]
+    sums = [F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in amounts)]
+    if "discount_amount" in amounts:
+        sums.append(F.count_if(is_discounted()).alias("discounted"))
+    return lines.groupBy(*keys, is_below_cost().alias("below_cost")).agg(*sums)
+
+
+def monthly_sums(lines: DataFrame) -> DataFrame:
+    """The :func:`line_sums` of each product and month, the grain of the inventory."""
+    return line_sums(lines, _product_month())
+
+
+def below_cost_split(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, the lines priced below and at or above cost. Others count in ``total`` only."""
-    counts = lines.groupBy(*keys).agg(
-        F.count_if(is_below_cost()).alias("below"),
-        F.count_if(~is_below_cost()).alias("at_or_above"),
-        F.count("*").alias("total"),
+    counts = sums.groupBy(*keys).agg(
+        total("lines", where=F.col("below_cost")).alias("below"),
+        total("lines", where=~F.col("below_cost")).alias("at_or_above"),
+        total("lines").alias("total"),
     )
     return counts.withColumn("below_pct", percent("below", F.col("below") + F.col("at_or_above")))
 
 
-def promo_by_inventory_state(lines: DataFrame, inventory: DataFrame) -> DataFrame:
+def promo_by_inventory_state(sold: DataFrame, inventory: DataFrame) -> DataFrame:
     """How often lines are discounted, by the product's stock in the month of the order.
 
-    Overstock that is sold below cost is in ``liquidation``. Lines without a flagged snapshot for
-    that very month are left out.
+    ``sold`` are :func:`monthly_sums`. Overstock that is sold below cost is in ``liquidation``.
+    Lines without a flagged snapshot for that very month are left out.
     """
-    sold = lines.groupBy(*_product_month(), holds(is_below_cost()).alias("below_cost")).agg(
-        F.count("*").alias("lines"), F.count_if(is_discounted()).alias("discounted")
-    )
     state = (
         F.when(F.col("overstock_flag") == 0, "healthy")
         .when(is_overstocked() & F.col("below_cost"), "liquidation")
@@ -141,21 +157,16 @@ def promo_by_inventory_state(lines: DataFrame, inventory: DataFrame) -> DataFram
     )
 
 
-def promo_leakage(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    """One row: all discount, the part given below cost, and the part of that given on overstock."""
-    given = (
-        lines.where(F.col("discount_amount") != 0)
-        .groupBy(*_product_month())
-        .agg(
-            F.sum("discount_amount").alias("discount"),
-            total("discount_amount", where=is_below_cost()).alias("below_cost"),
-        )
-    )
-    overstock = inventory.where(is_overstocked())
-    sums = given.join(overstock, _SNAPSHOT_KEY, "left").agg(
-        as_double(total("discount")).alias("total_discount"),
-        as_double(total("below_cost")).alias("below_cost_discount"),
-        as_double(total("below_cost", where=is_overstocked())).alias("liquidation_discount"),
+def promo_leakage(sold: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Of :func:`monthly_sums`: all discount, that given below cost, and its part on overstock."""
+
+    def discount(where: Column | None = None) -> Column:
+        return as_double(total("discount_amount", where))
+
+    sums = sold.join(inventory.where(is_overstocked()), _SNAPSHOT_KEY, "left").agg(
+        discount().alias("total_discount"),
+        discount(F.col("below_cost")).alias("below_cost_discount"),
+        discount(F.col("below_cost") & is_overstocked()).alias("liquidation_discount"),
     )
     return sums.withColumns(
         {

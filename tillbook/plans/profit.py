@@ -32,6 +32,8 @@ def delivered_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.year("order_date").alias("order_year"),
     )
     folder = output_folder(spark, output_dir, "delivered_lines")
+    # Without this, every task would write a file of its own into every year.
+    table = table.hint("rebalance", "order_year")
     return publish(table, folder, "delivered_lines", ["order_year"]).drop("order_year")
 
 
@@ -50,29 +52,28 @@ def pnl_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def below_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all delivered lines were priced below cost before any discount."""
-    return profit.below_cost_split(read_delivered_lines(Tables(spark, data_dir)))
+    return profit.below_cost_split(profit.line_sums(read_delivered_lines(Tables(spark, data_dir))))
 
 
 def below_cost_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each product's delivered lines were priced below cost before any discount."""
     lines = read_delivered_lines(Tables(spark, data_dir)).where(F.isnotnull("product_id"))
-    return profit.below_cost_split(lines, ["product_id"])
+    return profit.below_cost_split(profit.line_sums(lines, ["product_id"]), ["product_id"])
 
 
 def promo_by_inventory_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discount use on healthy stock, on overstock, and on overstock that is sold below cost."""
     tables = Tables(spark, data_dir)
-    return profit.promo_by_inventory_state(
-        read_delivered_lines(tables, "discount_amount"), read_snapshots(tables, "overstock_flag")
-    )
+    sold = profit.monthly_sums(read_delivered_lines(tables, "discount_amount"))
+    return profit.promo_by_inventory_state(sold, read_snapshots(tables, "overstock_flag"))
 
 
 def promo_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much discount goes to lines that already lose money, and to overstock among them."""
     tables = Tables(spark, data_dir)
-    return profit.promo_leakage(
-        read_delivered_lines(tables, "discount_amount"), read_snapshots(tables, "overstock_flag")
-    )
+    lines = read_delivered_lines(tables, "discount_amount").where(F.col("discount_amount") != 0)
+    snapshots = read_snapshots(tables, "overstock_flag")
+    return profit.promo_leakage(profit.monthly_sums(lines), snapshots)
 
 
 def no_stacking_repricing(spark: SparkSession, data_dir: str) -> DataFrame:

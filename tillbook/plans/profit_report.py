@@ -37,14 +37,14 @@ def _diagnosis(tables: Tables) -> dict[str, DataFrame]:
     category = ["category"]
     categorised = snapshots.where(F.isnotnull("category"))
     position = markdowns.stock_position(categorised, category, CLEARANCE_YEAR, products)
-    # Four tables start from the join of the two largest inputs, which is therefore run only once.
+    # Four tables follow from the same sums, so the lines are joined only once for all of them.
     delivered = read_delivered_lines(tables, "quantity", "discount_amount")
-    lines = materialize(delivered.drop("order_id"))
+    sold = materialize(profit.monthly_sums(profit.with_line_amounts(delivered)))
     return {
-        "pnl_waterfall": profit.pnl_waterfall(profit.with_line_amounts(lines)),
-        "below_cost_split": profit.below_cost_split(lines),
-        "promo_by_inventory_state": profit.promo_by_inventory_state(lines, snapshots),
-        "promo_leakage": profit.promo_leakage(lines, snapshots),
+        "pnl_waterfall": profit.pnl_waterfall(sold),
+        "below_cost_split": profit.below_cost_split(sold),
+        "promo_by_inventory_state": profit.promo_by_inventory_state(sold, snapshots),
+        "promo_leakage": profit.promo_leakage(sold, snapshots),
         "phantom_inventory": inventory.phantom_inventory(snapshots),
         "segment_risk_matrix": inventory.segment_risk_matrix(snapshots, products),
         "seasonal_stockout": inventory.seasonal_stockout(snapshots, sales),
