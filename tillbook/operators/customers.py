@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import money_mean, or_zero, total
+from tillbook.functions.arithmetic import as_double, money_mean, or_zero, percent, ratio, total
 from tillbook.functions.retail import is_delivered, net_amount
 from tillbook.operators.joins import Dimension, lookup
 from tillbook.operators.reshape import in_label_order, one_row_each
@@ -100,6 +100,49 @@ def value_by_cohort(values: DataFrame) -> DataFrame:
     return in_label_order(cohorts, "cohort", COHORTS).withColumn("customers", or_zero("customers"))
 
 
+def retention_curves(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``cohort`` and ``first_year`` at every ``age`` in years, up to the latest order's year.
+
+    Only dated, delivered orders count. They are summed per customer and year first, so even a
+    reseller brings just one row a year into the window that finds the first order.
+    """
+    won = _earliest("first_order_date", "first_order_id", "cohort").alias("won")
+    years = (
+        order_values(orders.where(F.isnotnull("order_date")), items)
+        .groupBy("customer_id", F.year("first_order_date").alias("year"))
+        .agg(F.count("*").alias("orders"), total("lifetime_spend").alias("spend"), won)
+        .withColumn("won", F.min("won").over(Window.partitionBy("customer_id")))
+    )
+    active = years.groupBy("won.cohort", F.year("won.first_order_date").alias("first_year"), "year")
+    active = active.agg(
+        F.count("*").alias("active"), *(F.sum(name).alias(name) for name in ("orders", "spend"))
+    )
+    group = Window.partitionBy("cohort", "first_year").orderBy("year")
+    # A year with orders also stands for the quiet years that follow it.
+    until = F.coalesce(F.lead("year").over(group) - 1, F.max("year").over(Window.partitionBy()))
+    so_far = {"customers": F.first("active").over(group), "value": F.sum("spend").over(group)}
+
+    def at_this_age(name: str) -> Column:
+        return F.when(F.col("later") == 0, F.col(name)).otherwise(0)
+
+    return (
+        active.withColumns(so_far | {"until": until})
+        .where(F.isnotnull("cohort"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("until") - F.col("year"))).alias("later"))
+        .select(
+            "cohort",
+            "first_year",
+            (F.col("year") + F.col("later") - F.col("first_year")).alias("age"),
+            "customers",
+            at_this_age("active").alias("active_customers"),
+            at_this_age("orders").alias("orders"),
+            as_double(at_this_age("spend")).alias("spend"),
+            percent(at_this_age("active"), "customers").alias("retention_pct"),
+            ratio("value", "customers").alias("value_per_customer"),
+        )
+    )
+
+
 def customers_won_by_code(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per promotion code, the customers whose first delivered order used it."""
     coded = items.where(F.isnotnull("promo_id"))

@@ -30,6 +30,12 @@ def ltv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.value_by_cohort(_customer_values(Tables(spark, data_dir)))
 
 
+def cohort_retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the activity and value of each year's organic and promoted customers decay over time."""
+    tables = Tables(spark, data_dir)
+    return customers.retention_curves(read_customer_orders(tables), read_basket_lines(tables))
+
+
 def approx_order_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of the days between a customer's orders per year, without sorting the history.
 
