@@ -1,5 +1,6 @@
 """Streams must end in the batch result however their rows arrive, and wherever they stop."""
 
+import datetime as dt
 import os
 import random
 
@@ -9,7 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.datasets import arrow_table, awkward_tables
-from tests.support import SQL_FILES, assert_matches_sql, rows_of, table
+from tests.support import (
+    SQL_FILES,
+    assert_matches_sql,
+    assert_same_rows,
+    paths_from_scans,
+    physical_plan,
+    rows_of,
+    run_sql,
+    table,
+)
 from tillbook.catalog import jobs
 from tillbook.operators.customers import customer_values
 from tillbook.sources.schemas import SCHEMAS
@@ -24,6 +34,7 @@ STREAMED_TABLE = {
     "stream_audit_locks": "inventory",
     "stream_organic_share_alerts": "web_traffic",
     "stream_returns_by_purchase_month": "order_returns",
+    "stream_forecast_drift": "later_sales",
 }
 
 
@@ -69,6 +80,7 @@ def test_stream_resumes_and_repeats_nothing_when_a_batch_is_replayed(spark, tmp_
     [
         ("stream_daily_sales", "store_days"),
         ("stream_audit_locks", "product_locks"),
+        ("stream_forecast_drift", "store_months"),
         ("stream_returns_by_purchase_month", "return_rates"),
         ("stream_returns_by_purchase_month", "counted_returns"),
     ],
@@ -107,6 +119,39 @@ def test_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
     assert rows_of(KeyedTable.open(spark, tmp_path, ["key"]).read()) == sorted(expected.items())
 
 
+def test_a_batch_reads_only_the_years_of_its_own_dates(spark, tmp_path):
+    def days(*rows):
+        return spark.createDataFrame(list(rows), "key int, date date")
+
+    stored = KeyedTable(spark, tmp_path, days().schema, ["key"], dated_by="date")
+    old, new, undated = (1, dt.date(2015, 1, 1)), (2, dt.date(2022, 1, 1)), (3, None)
+    for batch, rows in enumerate([days(old, new), days(old, undated), days()]):
+        stored.upsert(rows, batch)
+    assert rows_of(KeyedTable.open(spark, tmp_path, ["key"]).read()) == [old, new, undated]
+    for file in tmp_path.glob("*/_year=2015/*.parquet"):
+        file.write_text("Deliberately corrupted: reading this file would fail")
+    assert rows_of(stored.matching(days(new, undated))) == [new, undated]
+
+
+def test_a_small_batch_does_not_shuffle_all_lines(spark, tiny_data, tmp_path, monkeypatch):
+    plans, tables = [], Tables(spark, tiny_data)
+    monkeypatch.setattr(KeyedTable, "merge", lambda *given: plans.append(physical_plan(given[1])))
+    batch = tables.read("shop_orders").where("order_date = '2020-05-05'")
+    CustomerValueTable(spark, tmp_path).merge(0, batch, tables.read("order_items"))
+    (lines,) = (path for path in paths_from_scans(plans[0]) if "unit_price" in path[0])
+    assert "BroadcastHashJoin" in "".join(lines).split("Exchange hash")[0]
+
+
+def test_later_history_does_not_change_the_plan(spark, tmp_path):
+    name, parts = "stream_forecast_drift", arrivals(tmp_path, "later_sales", parts=2)
+    next(parts)
+    jobs()[name](spark, tmp_path, tmp_path / "out")
+    next(parts)
+    _, expected = run_sql(SQL_FILES[name].read_text(), tmp_path)
+    pq.write_table(arrow_table("daily_sales", []), tmp_path / "daily_sales.parquet")
+    assert_same_rows(jobs()[name](spark, tmp_path, tmp_path / "out").collect(), expected)
+
+
 def test_merged_batches_equal_all_orders_at_once(spark, awkward_data, tmp_path):
     tables = Tables(spark, awkward_data)
     orders, items = tables.read("shop_orders"), tables.read("order_items")

@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.arithmetic import as_double
 from tillbook.operators.customers import customer_values, merge_histories
+from tillbook.operators.joins import Dimension, lookup
+from tillbook.sources.workspace import materialize
 from tillbook.streaming.keyed_table import KeyedTable
 
 _COLUMNS = (
@@ -25,7 +27,12 @@ class CustomerValueTable:
 
     def merge(self, batch: int | str, orders: DataFrame, items: DataFrame) -> None:
         """Insert the batch's new customers and update its known ones, once per batch."""
-        self._table.merge(customer_values(orders, items), batch, merge_histories)
+        if self._table.has_batch(batch):
+            return
+        # Stored, the batch has a known size. A small one then picks its lines without a shuffle.
+        orders = materialize(orders)
+        own_lines = lookup(items, Dimension(orders.select("order_id"), "order_id"))
+        self._table.merge(customer_values(orders, own_lines), batch, merge_histories)
 
     def read(self) -> DataFrame:
         """Per customer: delivered orders, net spend, the first order and the cohort."""

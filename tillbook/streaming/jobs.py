@@ -8,10 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import projections
 from tillbook.sources.filesystem import join_path
+from tillbook.sources.sinks import publish_once
 from tillbook.sources.tables import Tables
 from tillbook.sources.workspace import output_folder
 from tillbook.streaming import monitors
+from tillbook.streaming.forecast_drift import ForecastDrift
 from tillbook.streaming.return_rates import ReturnRates
 from tillbook.streaming.runner import append_stream, process_batches, upsert_stream
 from tillbook.streaming.store_days import StoreDays
@@ -76,3 +79,18 @@ def stream_returns_by_purchase_month(
     returns = tables.stream("order_returns", "return_id", "order_id", "return_date")
     process_batches(returns, rates.add, folder, "return_rates")
     return rates.read()
+
+
+def stream_forecast_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Track in ``store_months`` how far arriving ledger days drift from the anchor forecast.
+
+    The first run stores that forecast as ``plan``, and later runs hold every day against it.
+    """
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "stream_forecast_drift")
+    anchor = projections.anchor_forecast(tables.read("daily_sales"), ["store_id"])
+    drift = ForecastDrift(publish_once(anchor, folder, "plan"), join_path(folder, "store_months"))
+    process_batches(tables.stream("later_sales"), drift.add, folder, "store_months")
+    return drift.read()

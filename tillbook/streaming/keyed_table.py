@@ -1,16 +1,27 @@
 """Upserts into plain Parquet, for clusters without a transactional table format."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from tillbook.sources.filesystem import create_marker, join_path, names_descending
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from tillbook.sources.filesystem import (
+    as_pattern,
+    count_matches,
+    create_marker,
+    join_path,
+    names_descending,
+)
+from tillbook.sources.sinks import publish
 from tillbook.sources.workspace import materialize
 
+# The year under which rows without a date are stored.
+_UNDATED = 0
+
 
 class _Version(NamedTuple):
     """One write: a ``full`` copy of the table or the ``changed`` rows of a batch."""
@@ -37,6 +48,9 @@ class KeyedTable:
     that is delivered again is recognised and skipped. Every ``compact_every`` batches the whole
     table is written afresh, which bounds the work of a reader. Nothing is deleted: folders older
     than the newest ``full`` one are never read again, and can be left to retention rules.
+
+    A table may be ``dated_by`` a column that never changes for a key. It is then stored by year and
+    in order of that date, and a batch reads only the years and row groups of its own dates.
     """
 
     def __init__(
@@ -45,37 +59,35 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
+        dated_by: str | None = None,
         compact_every: int = 16,
     ):
         self._spark = spark
         self._path = str(path)
         self._schema = StructType([*schema, StructField("_version", LongType())])
         self._key = list(key)
+        self._dated_by = dated_by
         self._compact_every = compact_every
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
         """The table that a job keeps at ``path``, with the columns that it has written."""
-        newest = next(names_descending(spark, join_path(path, "_complete", "*")), None)
-        if newest is None:
-            raise FileNotFoundError(f"{path} holds no complete batch")
-        stored = spark.read.parquet(join_path(path, newest))
-        return cls(spark, path, stored.drop("_version").schema, key)
+        for name in names_descending(spark, join_path(path, "_complete", "*")):
+            folder = as_pattern(join_path(path, name))
+            # A dated batch without rows leaves no file to learn the columns from.
+            if count_matches(spark, join_path(folder, "{part-*,_year=*}")):
+                stored = spark.read.parquet(folder).drop("_version", "_year")
+                return cls(spark, path, stored.schema, key)
+        raise FileNotFoundError(f"{path} holds no complete batch")
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        in_use = self._in_use()
-        rows = self._load(in_use[:1])
-        if len(in_use) > 1:
-            changes = self._load(in_use[1:])
-            age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_version")))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            rows = newest.unionByName(rows.join(changes, self._key, "left_anti"))
-        return rows.drop("_version")
+        return self._current(lambda stored: stored)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``rows``. A small batch spares them a shuffle."""
-        return self.read().join(rows, self._key, "left_semi")
+        wanted = self._on_dates_of(rows) if self._dated_by else F.lit(True)
+        return self._current(lambda stored: stored.where(wanted).join(rows, self._key, "left_semi"))
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether that batch has been applied."""
@@ -83,7 +95,7 @@ class KeyedTable:
 
     def written_by(self, batch: int | str) -> DataFrame:
         """The rows that a batch inserted or replaced."""
-        return self._load(self._versions_of(batch)[:1]).drop("_version")
+        return self._load(self._versions_of(batch)[:1]).drop("_version", "_year")
 
     def upsert(self, rows: DataFrame, batch: int | str) -> None:
         """Insert ``rows``, or let them replace the stored rows of their keys, once per batch."""
@@ -109,13 +121,35 @@ class KeyedTable:
             rows = fold(new.unionByName(self.matching(new)))
         self.upsert(rows, batch)
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The newest row of each key that ``narrow`` leaves."""
+        in_use = self._in_use()
+        rows = narrow(self._load(in_use[:1]))
+        if len(in_use) > 1:
+            changes = narrow(self._load(in_use[1:]))
+            age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_version")))
+            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = newest.unionByName(rows.join(changes, self._key, "left_anti"))
+        return rows.select(self._schema.names).drop("_version")
+
+    def _on_dates_of(self, rows: DataFrame) -> Column:
+        """A filter for the dates that occur in ``rows``. The calendar bounds their number."""
+        dates = {date for (date,) in rows.select(self._dated_by).distinct().collect()}
+        known, stored = sorted(dates - {None}), F.col(self._dated_by)
+        years = sorted({date.year if date else _UNDATED for date in dates})
+        return F.col("_year").isin(years) & (stored.isin(known) | stored.isNull())
+
     def _write(self, rows: DataFrame, kind: str, batch: int | str) -> None:
         newest = next(self._newest_first(), None)
         version = _Version(newest.number + 1 if newest else 0, kind, _as_file_name(batch))
         stamped = rows.withColumn("_version", F.lit(version.number)).select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema)
         )
-        stamped.write.mode("overwrite").parquet(join_path(self._path, version.name))
+        if self._dated_by:
+            year = F.coalesce(F.year(self._dated_by), F.lit(_UNDATED))
+            by_year = stamped.withColumn("_year", year).hint("rebalance", "_year")
+            stamped = by_year.sortWithinPartitions("_year", self._dated_by)
+        publish(stamped, self._path, version.name, ["_year"] if self._dated_by else [])
         create_marker(self._spark, join_path(self._path, "_complete", version.name))
 
     def _newest_first(self, pattern: str = "*") -> Iterator[_Version]:
@@ -136,8 +170,9 @@ class KeyedTable:
         return in_use
 
     def _load(self, versions: list[_Version]) -> DataFrame:
-        paths = [join_path(self._path, version.name) for version in versions]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        schema = StructType([*self._schema, StructField("_year", IntegerType())])
+        paths = [[as_pattern(join_path(self._path, version.name))] for version in versions] or [[]]
+        return reduce(DataFrame.union, (self._spark.read.schema(schema).parquet(*p) for p in paths))
 
 
 def _as_file_name(batch: int | str) -> str:

@@ -1,5 +1,7 @@
 """Return rates by month of purchase, restated as late and re-sent returns come in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from tillbook.functions.dates import year_and_month
 from tillbook.functions.retail import is_delivered
 from tillbook.operators.joins import Dimension, lookup
 from tillbook.sources.filesystem import join_path
+from tillbook.sources.workspace import materialize
 from tillbook.streaming.keyed_table import KeyedTable
 
 _MONTH = ["year", "month"]
@@ -23,17 +26,18 @@ class ReturnRates:
 
     A copy of a return may come at any time, so no id can ever be forgotten. The ids are therefore
     kept in a table instead of in streaming state, which would grow on the executors without end and
-    would send all copies of one record to one task.
+    would send all copies of one record to one task. Copies are equal throughout, so a batch looks
+    for them only among the ids of its own return dates.
     """
 
     def __init__(self, orders: DataFrame, folder: str):
-        def table(name: str, columns: str, key: list[str]) -> KeyedTable:
+        def table(name: str, columns: str, key: list[str], dated_by: str | None) -> KeyedTable:
             path = join_path(folder, name)
-            return KeyedTable(orders.sparkSession, path, StructType.fromDDL(columns), key)
+            return KeyedTable(orders.sparkSession, path, StructType.fromDDL(columns), key, dated_by)
 
         self._orders = orders.where(F.isnotnull("order_date"))
-        self._counted = table("counted_returns", _RETURNS, ["return_id"])
-        self._rates = table("return_rates", _RATES, _MONTH)
+        self._counted = table("counted_returns", _RETURNS, ["return_id"], "return_date")
+        self._rates = table("return_rates", _RATES, _MONTH, None)
 
     def read(self) -> DataFrame:
         """Per month with returns: their number, how many came in a later month, and the rate."""
@@ -41,22 +45,26 @@ class ReturnRates:
 
     def add(self, returns: DataFrame, batch: int | str) -> None:
         """Count the returns that are new, and restate the months in which they were bought."""
-        resent = self._counted.matching(returns.select("return_id").distinct())
+        resent = self._counted.matching(returns.select("return_id", "return_date").distinct())
         self._counted.upsert(returns.distinct().join(resent, "return_id", "left_anti"), batch)
         # Each table takes a batch once, so one that stopped between the two is completed on replay.
         self._rates.merge(self._monthly(self._counted.written_by(batch)), batch, _add_up)
 
+    @cached_property
+    def _delivered(self) -> DataFrame:
+        """The delivered orders of each month, counted once for all batches of a run."""
+        months = self._orders.where(is_delivered()).groupBy(year_and_month("order_date"))
+        return materialize(months.count())
+
     def _monthly(self, returns: DataFrame) -> DataFrame:
-        bought = year_and_month("order_date")
-        delivered = self._orders.where(is_delivered()).groupBy(bought).count()
         return (
             lookup(returns, Dimension(self._orders.select("order_id", "order_date"), "order_id"))
-            .groupBy(bought)
+            .groupBy(year_and_month("order_date"))
             .agg(
                 F.count("*").alias("n_returns"),
                 F.count_if(F.col("return_date") > F.last_day("order_date")).alias("later_returns"),
             )
-            .join(delivered, _MONTH, "left")
+            .join(self._delivered, _MONTH, "left")
             .select(*_MONTH, "n_returns", "later_returns", or_zero("count").alias("orders"))
             .withColumn("return_rate", percent("n_returns", "orders"))
         )

@@ -25,7 +25,8 @@ class StoreDays:
         dated = orders.where(F.isnotnull("order_date")).withColumnRenamed("order_date", "date")
         self._orders = Dimension(dated.select("order_id", *_DAY), "order_id")
         self._costs = unit_costs(products)
-        self._table = KeyedTable(orders.sparkSession, path, StructType.fromDDL(_COLUMNS), _DAY)
+        schema = StructType.fromDDL(_COLUMNS)
+        self._table = KeyedTable(orders.sparkSession, path, schema, _DAY, dated_by="date")
 
     def add(self, items: DataFrame, batch: int | str) -> None:
         """Update the days to which the lines belong, unless the batch was added before."""
