@@ -24,6 +24,10 @@ LINKS = "<ul>" + '<li><a href="/a>b">Some page</a></li>' * 6 + "</ul>"
 PAGES = {
     "landmarks": f"<title>T</title><nav>{LINKS}</nav><article>{BODY}</article><footer>F</footer>",
     "no hints": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>(c) Us</div>",
+    "unnamed notice and comments": (
+        f"<div><p>{prose(1, 40)}</p></div><div>{BODY}</div><div>"
+        + "".join(f"<div><b>Reader</b><p>{prose(n, 30)}</p></div>" for n in range(8))
+    ),
     "classes": (
         f'<body class="has-sidebar"><div id=cookieNotice><p>{prose(1)}</div><div>{BODY}</div>'
         f'<div class="col sidebar-left"><p>{prose(2)}</p></div>'

@@ -4,6 +4,7 @@ Words score up and tags score down, so the best contiguous run of tokens is the
 in text and poor in markup. The weight of each kind of word and tag is learned from labelled pages.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -15,13 +16,13 @@ from tillbook.llm.batches import over_texts
 from tillbook.llm.html_tokens import Token, tokenize
 from tillbook.llm.rows import first_by_hash
 
-# Before any training: the chance that a token is content, by where it lies. A page without a
-# landmark is all one zone.
-_ZONE_PRIORS = {"inside": 0.99, "outside": 0.01, "unmarked": 0.5}
-_PROSE_PRIOR = 0.95
+# Before any training: the chance that a token is content, by the zone of the page in which it lies.
+_PRIORS = {"inside": 0.99, "outside": 0.01, "core": 0.8, "rim": 0.25}
+# Unless the markup says otherwise, the tags of running text are no sign of a border.
 _PROSE_TAGS = set("b blockquote br code em h1 h2 h3 h4 i p pre strong".split())
+_PROSE_PRIOR = 0.97
 _PRIOR_TOKENS = 20
-# What a tag costs that is never part of the content, in words that always are.
+# What a tag costs, in words that are surely content, for each halving of its chance to be content.
 _TAG_COST = 3.25
 _COUNTS = "array<struct<zone: string, kind: string, is_word: boolean, content: long, total: long>>"
 
@@ -37,14 +38,14 @@ class TokenWeights:
     def extract(self, html: str) -> str:
         """The main text of one page."""
         tokens = tokenize(html)
-        scores = map(self._score, tokens, _features(tokens))
-        return _text_of(tokens[best_run(scores)])
+        return _text_of(tokens[best_run(map(self._score, tokens))])
 
-    def _score(self, token: Token, feature: Feature) -> float:
+    def _score(self, token: Token) -> float:
         if not token.kind:
             return 0.0
+        feature = token.marked or token.layout, token.kind, token.words > 0
         chance = self.chances.get(feature) or _prior(feature)
-        return token.words * chance if token.words else _TAG_COST * (chance - 1)
+        return token.words * chance if token.words else _TAG_COST * math.log2(chance)
 
 
 def main_text(html: Column, weights: TokenWeights = TokenWeights()) -> Column:
@@ -72,7 +73,7 @@ def best_run(scores: Iterable[float]) -> slice:
 def learn_weights(labelled: DataFrame) -> TokenWeights:
     """Learn from pages whose ``html`` comes with its true main text, ``content``.
 
-    Each page counts twice, once as if it had no landmark, so that pages which mark their article
+    Each page counts twice, once by its layout alone, so that pages which mark their article
     also teach how to read those that do not. Rows without content teach nothing.
     """
 
@@ -94,14 +95,14 @@ def learn_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def self_labelled(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
-    """A repeatable sample of at most ``max_pages``, with the text of their landmarks as labels."""
+    """A repeatable sample of at most ``max_pages``, each labelled with its ``article`` text."""
 
-    def landmark_texts(htmls: list[str]) -> list[str]:
-        return [_text_of(token for token in tokenize(html) if token.marked) for html in htmls]
+    def articles(htmls: list[str]) -> list[str]:
+        return [_text_of(t for t in tokenize(html) if t.marked == "inside") for html in htmls]
 
     chosen = F.broadcast(first_by_hash(pages.select("page_id").distinct(), "page_id", max_pages))
     sample = pages.select("page_id", "html").join(chosen, "page_id").groupBy("page_id")
-    content = over_texts(landmark_texts, "string", F.col("html"))
+    content = over_texts(articles, "string", F.col("html"))
     return sample.agg(F.max("html").alias("html")).withColumn("content", content)
 
 
@@ -115,8 +116,9 @@ def _token_counts(html: str, content: str) -> list[tuple]:
     while stop < len(tokens) and _wraps_prose(tokens[stop]):
         stop += 1
     inside, total = Counter(), Counter()
-    for place, (token, (zone, *rest)) in enumerate(zip(tokens, _features(tokens))):
-        for feature in {(zone, *rest), ("unmarked", *rest)}:
+    for place, token in enumerate(tokens):
+        for zone in {token.marked or token.layout, token.layout}:
+            feature = zone, token.kind, token.words > 0
             total[feature] += token.words or 1
             if start <= place < stop:
                 inside[feature] += token.words or 1
@@ -125,17 +127,13 @@ def _token_counts(html: str, content: str) -> list[tuple]:
 
 def _wraps_prose(token: Token) -> bool:
     """Whether a tag at the edge of the content belongs to it, like those around its headline."""
-    return not token.words and (token.marked or not token.kind or token.kind in _PROSE_TAGS)
-
-
-def _features(tokens: list[Token]) -> list[Feature]:
-    elsewhere = "outside" if any(token.marked and token.words for token in tokens) else "unmarked"
-    return [("inside" if t.marked else elsewhere, t.kind, t.words > 0) for t in tokens]
+    return not token.words and (token.marked == "inside" or token.kind in {"", *_PROSE_TAGS})
 
 
 def _prior(feature: Feature) -> float:
-    zone, kind, _ = feature
-    return _PROSE_PRIOR if zone == "unmarked" and kind in _PROSE_TAGS else _ZONE_PRIORS[zone]
+    zone, kind, is_word = feature
+    is_prose = kind in _PROSE_TAGS or (zone == "core" and kind in ("a", "span"))
+    return _PROSE_PRIOR if is_prose and zone in ("core", "rim") and not is_word else _PRIORS[zone]
 
 
 def _text_of(tokens: Iterable[Token]) -> str:

@@ -12,6 +12,7 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+_CONTAINERS = set("article center div main section td".split())
 _ENDED_BY_NEXT = set("p li dt dd td th tr option".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 # The words by which classes, ids and roles name what is no part of an article.
@@ -43,13 +44,16 @@ class Token(NamedTuple):
     """A tag, which has no ``words``, or a run of text.
 
     ``kind`` is the tag's name, or that of the block or link around the text. ``text`` is what the
-    token adds to the extracted text. ``marked`` tells whether it lies in the page's landmark.
+    token adds to the extracted text. ``marked`` is ``inside`` the page's article, ``outside`` its
+    article or main element, or None where the markup does not say. ``layout`` is ``core`` within
+    the container that is richest in prose, and ``rim`` elsewhere.
     """
 
     kind: str
     words: int
     text: str
-    marked: bool
+    marked: str | None
+    layout: str
 
 
 class _Element(NamedTuple):
@@ -57,26 +61,52 @@ class _Element(NamedTuple):
     kind: str = "body"
     hidden_by: str | None = None
     landmarks: frozenset[str] = frozenset()
+    container: int = 0
 
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a page, in linear time.
 
     Scripts, styles and comments are no tokens. A menu, advert or other element that declares itself
-    as furniture stands as a single tag. The landmark is the page's ``article`` elements if they
-    hold a good part of its words, and otherwise its ``main`` element.
+    as furniture stands as its two tags alone.
     """
-    found = list(_visible(html))
-    words = Counter()
-    for _, count, _, landmarks in found:
-        words[landmarks] += count
-    in_articles = sum(count for landmarks, count in words.items() if "article" in landmarks)
-    rivals = words[frozenset({"main"})] or words.total() // 8
-    landmark = "article" if in_articles and 2 * in_articles >= rivals else "main"
-    return [Token(kind, count, text, landmark in marks) for kind, count, text, marks in found]
+    parents = [0]
+    found = list(_visible(html, parents))
+    marks, layouts = _marks(found), _layouts(found, parents)
+    return [Token(*own, marks[at.landmarks], layouts[at.container]) for *own, at in found]
 
 
-def _visible(html: str) -> Iterator[tuple[str, int, str, frozenset[str]]]:
+def _marks(found: list[tuple]) -> dict[frozenset[str], str | None]:
+    """What it means on this page to lie in some landmarks. Mere teasers are not its article."""
+    words = Counter()
+    for _, count, _, element in found:
+        words[element.landmarks] += count
+    in_articles = sum(count for landmarks, count in words.items() if "article" in landmarks)
+    in_main = words[frozenset({"main"})]
+    if in_articles and 2 * in_articles >= (in_main or words.total() // 8):
+        return {marks: "inside" if "article" in marks else "outside" for marks in words}
+    return {marks: "outside" if in_main and "main" not in marks else None for marks in words}
+
+
+def _layouts(found: list[tuple], parents: list[int]) -> list[str]:
+    """A container counts its own prose and half its children's, and double with a headline."""
+    prose, headed = [0.0] * len(parents), set()
+    for kind, count, _, element in found:
+        if count and kind != "a":
+            own, parent = element.container, parents[element.container]
+            prose[own] += count
+            prose[parent] += count / 2 if parent != own else 0
+            if kind == "h1":
+                headed |= {own, parent} - {0}
+    core = {max(range(len(parents)), key=lambda each: prose[each] * (1 + (each in headed)))}
+    for container, parent in enumerate(parents):
+        if parent in core:
+            core.add(container)
+    return ["core" if container in core else "rim" for container in range(len(parents))]
+
+
+def _visible(html: str, parents: list[int]) -> Iterator[tuple[str, int, str, _Element]]:
+    """Each token's kind, words, text and element. ``parents`` gets each container's parent."""
     stack, depths, position = [_Element()], Counter(), 0
 
     def close(name: str) -> _Element:
@@ -89,7 +119,7 @@ def _visible(html: str) -> Iterator[tuple[str, int, str, frozenset[str]]]:
     def text_until(end: int) -> Iterator[tuple]:
         if end > position and not stack[-1].hidden_by:
             text, inside = unescape(html[position:end]), stack[-1]
-            yield inside.kind if text.strip() else "", len(text.split()), text, inside.landmarks
+            yield inside.kind if text.strip() else "", len(text.split()), text, inside
 
     for markup in _MARKUP.finditer(html):
         yield from text_until(markup.start())
@@ -106,12 +136,15 @@ def _visible(html: str) -> Iterator[tuple[str, int, str, frozenset[str]]]:
             if ends_paragraph or (block == name and name in _ENDED_BY_NEXT):
                 close(block)
             parent, element = stack[-1], _opened(name, markup["attributes"], stack[-1])
+            if name in _CONTAINERS:
+                element = element._replace(container=len(parents))
+                parents.append(parent.container)
             if name not in _VOID and not (name == "svg" and markup[0].endswith("/>")):
                 stack.append(element)
                 depths[name] += 1
         if not (parent.hidden_by and element.hidden_by):
             kind = "furniture" if element.hidden_by else name
-            yield kind, 0, "" if name in _INLINE else " ", parent.landmarks
+            yield kind, 0, "" if name in _INLINE else " ", parent
     yield from text_until(len(html))
 
 
@@ -129,7 +162,7 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         hidden_by = name
     elif attributes and name not in ("html", "body", "main") and _declares_furniture(attributes):
         hidden_by = "attribute"
-    return _Element(name, kind, hidden_by, landmarks)
+    return _Element(name, kind, hidden_by, landmarks, parent.container)
 
 
 def _declares_furniture(attributes: str) -> bool:
