@@ -5,6 +5,8 @@ folder, which also holds the labels and the benchmark. All but the last return t
 were given. No documents give no documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import jobs
@@ -35,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, jobs.SOURCE_WEIGHTS)).apply(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to new token files in the shared folder, and return places and checksums."""
-    folder = output_folder(spark, None, "corpus_tokens")
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every row to token files, repeated and empty ones too; return places and checksums."""
+    folder = output_folder(spark, output_dir, "corpus_tokens")
     files = write_token_files(docs, folder, jobs.default_tokenizer(), jobs.END_OF_DOCUMENT)
     return files.checksums()
 
@@ -51,9 +55,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each is written as Parquet and reread by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each is written as Parquet and reread by the next.
+
+    The token files go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
+    stages = dict(STAGES)
+    if output_dir:
+        stages["token_files"] = partial(write_tokens, output_dir=output_dir)
     docs = jobs.corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in stages.values():
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
