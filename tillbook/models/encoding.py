@@ -35,6 +35,7 @@ class Encoding:
         if self.scaler:
             return or_zero(self.scaler.standardised(feature))
         if feature in self.logarithmic:
-            return F.asinh(F.col(feature) / self.logarithmic[feature])
+            # Spark's asinh of a large negative number is minus infinity.
+            return F.signum(feature) * F.asinh(F.abs(feature) / self.logarithmic[feature])
         value = as_double(feature)
         return F.coalesce(value, F.lit(_UNKNOWN_DISTANCE)) if feature == "tet" else value
