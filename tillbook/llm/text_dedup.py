@@ -27,7 +27,8 @@ from tillbook.llm.words import Characters, is_visible, window_hashes
 from tillbook.sources.workspace import materialize
 
 _SKETCH = "struct<fingerprint: binary, words: bigint, buckets: array<bigint>>"
-_BLOCK_TEXTS = 512
+# The most texts in a block of a small group, and of any group.
+_SMALL_BLOCK_TEXTS, _BLOCK_TEXTS = 96, 1024
 
 
 @dataclass(frozen=True)
@@ -113,9 +114,15 @@ def _near_classes(docs: DataFrame, originals: DataFrame, shingling: Shingling) -
 
 
 def _in_blocks(texts: DataFrame, group: Column) -> DataFrame:
-    """Add each text's ``group``, the ``blocks`` that the group needs, and its own ``block``."""
+    """Add each text's ``group``, the ``blocks`` that the group needs, and its own ``block``.
+
+    Small blocks load all tasks alike, and large ones send each text to fewer tiles. So they grow
+    with the root of their group, as far as memory allows.
+    """
     grouped = texts.withColumn("group", group)
-    needed = F.least(F.ceil(F.sum("load")), F.count("*"))
+    count = F.count("*")
+    for_balance = F.least(count / _SMALL_BLOCK_TEXTS, F.sqrt(count) / 2)
+    needed = F.least(F.ceil(F.greatest(F.sum("load"), for_balance)), count)
     sized = join_summary(grouped, grouped.groupBy("group").agg(needed.alias("blocks")), "group")
     return sized.withColumn("block", _block(F.col("group"), _draw(0)))
 
