@@ -78,10 +78,11 @@ class CsvFiles:
             return reader.csv(layout.paths, schema=_as_ddl(names)).select(*schema)
         records, fields = self._records_of(layout), F.col("fields")
         # Two stray quotes can enclose whole records and still be valid CSV. Only free text can
-        # really span lines, so in an id, a number or a date they give themselves away.
+        # really hold a line break and a record's commas, so elsewhere they give themselves away.
         strict = [n for n, name in enumerate(header) if name.endswith("_id")]
         strict += [n for n, name in wanted.items() if schema[name] != "string"]
-        swallows = F.concat_ws("", *(fields[n] for n in strict)).contains("\n")
+        enclosed = F.concat_ws("", *(fields[n] for n in strict))
+        swallows = enclosed.contains("\n") & (F.size(F.split(enclosed, ",")) >= len(header))
         refuse_faults(records.withColumn("fault", F.when(swallows, "lines between stray quotes")))
         return records.select([parsing.unquote(fields[n]).alias(wanted[n]) for n in wanted])
 
