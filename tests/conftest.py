@@ -52,14 +52,20 @@ def shuffling_spark(spark):
     return session
 
 
+def _stored_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _stored_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _stored_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
