@@ -23,6 +23,11 @@ def join_summary(
     return rows.join(materialize(summary), on, how)
 
 
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that stand for much more work than their bytes, which Spark must not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def first_by_hash(rows: DataFrame, id_column: str, count: int) -> DataFrame:
     """At most ``count`` rows, as good as random but the same in every run and partitioning."""
     return rows.orderBy(F.xxhash64(id_column), id_column).limit(count)

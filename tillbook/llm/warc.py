@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import map_rows
 from tillbook.llm.capture_index import CAPTURES, CaptureIndex, target_uri, url_key, write_index
 from tillbook.llm.member_files import MemberWriter, locate, read_member
-from tillbook.llm.rows import join_summary
+from tillbook.llm.rows import join_summary, spread_by
 from tillbook.llm.warc_records import info_record, page_record, parse_record
 from tillbook.sources.filesystem import exists, join_path, qualified
 from tillbook.sources.workspace import materialize
@@ -61,7 +61,7 @@ class Collection:
                         yield parse_record(read_member(file, offset, length))
 
         span = F.shiftright("offset", _READ_SPAN_BITS)
-        ranges = captures.select("archive", "offset", "length").repartition("archive", span)
+        ranges = spread_by(captures.select("archive", "offset", "length"), "archive", span)
         return map_rows(ranges.sortWithinPartitions("archive", "offset"), records, _RECORDS)
 
     def fetch(self, urls: DataFrame) -> DataFrame:
