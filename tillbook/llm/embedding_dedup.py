@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import broadcast_with_code
 from tillbook.llm.components import connected_components, local_roots
-from tillbook.llm.rows import first_by_hash, join_summary
+from tillbook.llm.rows import first_by_hash, join_summary, spread_by
 from tillbook.llm.vector_clusters import Clusters, fit_clusters
 from tillbook.llm.vector_graph import build_graph, range_search
 from tillbook.sources.workspace import materialize
 
 _FOUND = "node long, links long, root long"
+_GROUP = ("cluster", "crowd")
 # The search widens a little beyond the threshold, to get across gaps between true neighbours.
 _SEARCH_SLACK = 0.03
 _AUDIT_ROWS_AT_ONCE = 1024
@@ -147,71 +148,69 @@ def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
 
 def _search(nodes: DataFrame, clusters: Clusters, search: GraphSearch) -> DataFrame:
     """At least one row for each node: some of its ``links``, and a ``root`` that it reaches."""
-    members = _shard_members(nodes, clusters, search)
-    # Graph work is heavy for its bytes, so Spark must not merge these partitions by size.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(_placed(nodes, clusters, search.overlap))
+    # A crowd has shards of its own in each of its clusters.
+    groups = placed.select(F.explode("clusters").alias("cluster"), "crowd").groupBy(*_GROUP)
+    sizes = materialize(groups.agg(F.ceil(F.count("*") / search.shard_nodes).alias("shards")))
+    linked = placed.join(_united_graph(_in_shards(placed, sizes), search), "node")
 
-    def built(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
-        ids, vectors = shard["node"].to_numpy(), _unit_vectors(shard["embedding"])
-        graph = build_graph(vectors.astype(np.float32), search.degree, search.beam)
-        return pa.table({"node": ids, "neighbours": list(ids[graph])})
-
-    def searched(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, search)
-
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
-    adjacency = (
-        members.select("cluster", "shard", "node", "draw", "embedding")
-        .repartition(tasks, "cluster", "shard")
-        .groupBy("cluster", "shard")
-        .applyInArrow(built, "node long, neighbours array<long>")
-        .groupBy("node")
-        .agg(united)
-    )
-    partners = members.select("cluster", F.struct("crowd", "shards").alias("partner")).distinct()
+    partners = sizes.select("cluster", F.struct("crowd", "shards").alias("partner"))
     other = _shard(F.col("partner.crowd"), F.col("number"))
     tile = F.xxhash64("cluster", F.least("shard", other), F.greatest("shard", other))
-    by_search = (
-        members.join(adjacency, "node")
+    tiles = (
+        _in_shards(linked, sizes)
         .join(partners, "cluster")
         .where("crowd != partner.crowd OR crowd < 0")
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("partner.shards") - 1)))
         .withColumn("tile", tile)
         .drop("partner", "number", "shards", "crowd")
-        .repartition(tasks, "tile")
-        .groupBy("tile")
-        .applyInArrow(searched, _FOUND)
     )
-    crowded = members.where("crowd >= 0 AND cluster = clusters[0]")
+    by_tile = spread_by(tiles, "tile").groupBy("tile")
+    by_search = by_tile.applyInArrow(lambda rows: _search_tile(rows, search), _FOUND)
+
+    crowded = placed.where("crowd >= 0")
     crowds = crowded.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
     within_crowds = join_summary(crowded, crowds, "crowd").selectExpr("node", "n - copies", "root")
     return by_search.union(within_crowds)
 
 
+def _placed(nodes: DataFrame, clusters: Clusters, overlap: int) -> DataFrame:
+    """The nodes with their ``clusters``, their ``crowd`` and a ``draw`` that picks their shards."""
+    centres = broadcast_with_code(nodes.sparkSession, clusters)
+
+    def places(embeddings: pa.Array) -> pa.Array:
+        vectors = _unit_vectors(embeddings)
+        parts = list(centres.value.nearest(vectors, overlap)), centres.value.crowd_of(vectors)
+        return pa.StructArray.from_arrays(parts, ["clusters", "crowd"])
+
+    place = F.arrow_udf(places, "clusters array<long>, crowd long").asNondeterministic()
+    columns = "node", "copies", "embedding", "place.*", F.col("content.a").alias("draw")
+    return nodes.withColumn("place", place("embedding")).select(*columns)
+
+
+def _in_shards(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row for each node and ``cluster``, with its ``shard`` there."""
+    members = placed.withColumn("cluster", F.explode("clusters")).join(sizes, list(_GROUP))
+    return members.withColumn("shard", _shard(F.col("crowd"), F.pmod("draw", "shards")))
+
+
 def _shard(crowd: Column, number: Column) -> Column:
     return F.xxhash64(crowd, number.cast("long"))
 
 
-def _shard_members(nodes: DataFrame, clusters: Clusters, search: GraphSearch) -> DataFrame:
-    """One row for each node and cluster. A crowd has shards of its own in each of its clusters."""
-    centres, overlap = broadcast_with_code(nodes.sparkSession, clusters), search.overlap
+def _united_graph(members: DataFrame, search: GraphSearch) -> DataFrame:
+    """Each node's ``neighbours`` in the graphs of all its shards."""
 
-    def placed(embeddings: pa.Array) -> pa.Array:
-        vectors = _unit_vectors(embeddings)
-        parts = list(centres.value.nearest(vectors, overlap)), centres.value.crowd_of(vectors)
-        return pa.StructArray.from_arrays(parts, ["clusters", "crowd"])
+    def built(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("draw")
+        ids, vectors = shard["node"].to_numpy(), _unit_vectors(shard["embedding"])
+        graph = build_graph(vectors.astype(np.float32), search.degree, search.beam)
+        return pa.table({"node": ids, "neighbours": list(ids[graph])})
 
-    place = F.arrow_udf(placed, "clusters array<long>, crowd long").asNondeterministic()
-    members = materialize(
-        nodes.withColumn("place", place("embedding")).select(
-            "node", "copies", "embedding", "place.*", F.col("content.a").alias("draw")
-        )
-    ).withColumn("cluster", F.explode("clusters"))
-    needed = F.ceil(F.count("*") / search.shard_nodes).alias("shards")
-    group = ["cluster", "crowd"]
-    sized = join_summary(members, members.groupBy(group).agg(needed), group)
-    return sized.withColumn("shard", _shard(F.col("crowd"), F.pmod("draw", "shards")))
+    key = "cluster", "shard"
+    shards = spread_by(members.select(*key, "node", "draw", "embedding"), *key).groupBy(*key)
+    lists = shards.applyInArrow(built, "node long, neighbours array<long>").groupBy("node")
+    return lists.agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
 
 def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
