@@ -15,6 +15,17 @@ from pyspark.sql.types import DataType
 # Kernels hold some tens of bytes for each character, and run fastest when that fits a CPU cache.
 _SLICE_BYTES = 1 << 18
 _SLICE_ROWS = 512
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has chosen their size.
+
+    By default a batch of texts takes tens of megabytes, and a task holds several copies of it
+    outside the heap, where Spark neither counts nor spills them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
@@ -43,6 +54,7 @@ def over_texts(
     The kernel gets lists, one entry for each row, and returns one value for each. Null texts reach
     it as empty ones, and no text is ever cut.
     """
+    bound_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -63,6 +75,7 @@ def map_rows(
     rows: DataFrame, process: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``process`` as tuples, for work that goes record by record."""
+    bound_batches(rows.sparkSession)
     result_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,14 +84,12 @@ def train_quality_model(
 
     described = docs.select("doc_id", "text", _hashed(metadata).alias("metadata"))
     row = over_texts(listed, _FEATURES, F.col("text"), F.col("metadata"))
-    sample = labelled_sample(described, labels, training.max_examples).withColumn("row", row)
-    examples = sample.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
+    sample = labelled_sample(described, labels, training.max_examples).orderBy("doc_id")
+    examples = sample.select("label", row.alias("row")).select("label", "row.*").toArrow()
     if not examples.num_rows:
         return QualityModel(None, width, metadata)
-    columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    parts = columns.offsets, columns.values, values.values
     machine = FactorizationMachine(_STRUCTURE_COLUMNS + width, training.rank, training.seed)
-    machine.fit(SparseRows(*(part.to_numpy() for part in parts)), examples["label"].to_numpy())
+    machine.fit(_as_sparse_rows(examples), examples["label"].to_numpy())
     return QualityModel(broadcast_with_code(docs.sparkSession, machine), width, metadata)
 
 
@@ -116,6 +116,16 @@ def features(texts: list[str], metadata: list[list[int]], hashed_columns: int) -
     )
 
 
+def _as_sparse_rows(examples: pa.Table) -> SparseRows:
+    """Joined by NumPy, which unlike Arrow's pool gives the memory back after training."""
+
+    def joined(name: str) -> np.ndarray:
+        return np.concatenate([chunk.flatten().to_numpy() for chunk in examples[name].chunks])
+
+    lengths = pc.list_value_length(examples["columns"]).to_numpy()
+    return SparseRows(np.append(0, np.cumsum(lengths)), joined("columns"), joined("values"))
+
+
 def _structure(characters: Characters, words: Words, distinct_words: np.ndarray) -> np.ndarray:
     """The statistics of each text, all between 0 and 1."""
     count, kinds = len(distinct_words), len(_CHARACTER_KINDS)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import broadcast_with_code, slices
+from tillbook.llm.batches import bound_batches, broadcast_with_code, slices
 from tillbook.llm.token_encoding import Encoder
 from tillbook.sources.filesystem import as_pattern, join_path
 
@@ -96,6 +96,7 @@ class TokenFiles:
                 sums = [zlib.crc32(ids[a:b]) for a, b in pairwise(batch["ids"].offsets.to_pylist())]
                 yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, "int64"))
 
+        bound_batches(self._tokens.sparkSession)
         rows = self._tokens.mapInArrow(summed, _TOKENS.replace("ids array<int>", "ids_crc32 long"))
         return self._placed(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
 
@@ -123,6 +124,7 @@ def write_token_files(
     empty data set.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     # A worker keeps a broadcast value, and so the words that it remembers, from task to task.
     encoder = broadcast_with_code(spark, Encoder(tokenizer_file))
 
@@ -142,6 +144,7 @@ def write_token_files(
                         "ids": ids,
                     }
                 )
+            pa.default_memory_pool().release_unused()
 
     # Sorting comes first: it samples its input, which would otherwise be encoded twice.
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
