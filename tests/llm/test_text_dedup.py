@@ -8,9 +8,13 @@ import pytest
 
 from tests.llm.corpora import components_of, documents, edited, prose
 from tests.support import rows_of
+from tillbook.llm import text_dedup
 from tillbook.llm.dart_minhash import signature, similarities, unit_strips
 from tillbook.llm.text_dedup import Shingling, drop_near_duplicates, duplicate_classes
 
+CROWDED = Shingling(block_words=1500, crowded_classes=2)
+ALL_CROWDED = Shingling(block_words=1500, crowded_classes=1)
+
 
 def weighted_jaccard(a, b):
     return (a & b).total() / (a | b).total()
@@ -34,8 +38,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(size):
     assert similarities([unit_strips(a), unit_strips(b)])[0, 1] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("block_words", [500_000, 1500])
-def test_classes_equal_those_of_all_pairs(shuffling_spark, block_words):
+@pytest.mark.parametrize("shingling", [Shingling(), Shingling(block_words=1500), CROWDED])
+def test_classes_equal_those_of_all_pairs(shuffling_spark, shingling):
     tight, loose, passage = prose(1, 150), prose(2, 150), prose(3, 70)
     chain = [prose(4, 150)]
     for step in range(12):
@@ -53,8 +57,23 @@ def test_classes_equal_those_of_all_pairs(shuffling_spark, block_words):
     ]
     texts = np.random.default_rng(0).permutation(texts).tolist()
     docs = documents(shuffling_spark, enumerate(texts))
-    found = duplicate_classes(docs, Shingling(block_words=block_words))
+    assert rows_of(duplicate_classes(docs, shingling)) == classes_by_brute_force(texts)
+
+
+def test_texts_that_only_share_a_passage_do_not_meet_block_against_block(spark, monkeypatch):
+    compared, bucket_tiles = set(), text_dedup._bucket_tiles
+
+    def watched(unsettled):
+        compared.update(doc_id for (doc_id,) in rows_of(unsettled, "doc_id"))
+        return bucket_tiles(unsettled)
+
+    monkeypatch.setattr(text_dedup, "_bucket_tiles", watched)
+    texts = [f"{prose(0, 84)} {prose(n, 25)}" for n in range(1, 201)]
+    # Each of these shares 80 of its 90 shingles with the others, which is exactly the threshold.
+    texts += [f"{prose(0, 84)} own{n} {prose(n, 9)}" for n in range(300, 306)]
+    found = duplicate_classes(documents(spark, enumerate(texts)), ALL_CROWDED)
     assert rows_of(found) == classes_by_brute_force(texts)
+    assert compared and compared <= set(range(200, 206))
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):

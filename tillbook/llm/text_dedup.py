@@ -3,12 +3,15 @@
 1. Exact copies collapse to one text. Texts that agree in a band of their signatures share a bucket.
 2. Texts whose buckets have the same smallest member form a neighbourhood. It is cut into tiles of
    bounded size, in which exact similarities are computed and only a spanning forest is kept. This
-   settles a group of near copies in linear time, however large it is.
-3. Where a bucket still holds texts of different classes that have not met, its blocks meet in
+   settles a group of near copies in linear time, however large it is. A text also joins the member
+   that is smallest in most of its buckets, lest one bucket of a common passage lead it astray.
+3. Such a passage crowds its buckets with many classes. A text leaves them if all other classes
+   together hold too few of its shingles for any to reach the threshold. This is linear too.
+4. Where a bucket still holds texts of different classes that have not met, its blocks meet in
    further tiles. A large class never meets itself again.
 
-So every pair that shares a bucket is either checked or already connected. No bucket is capped, and
-neither a bucket's pairs nor all its members are ever gathered.
+So every pair that shares a bucket is checked, already connected or proven too different. No bucket
+is capped, and neither a bucket's pairs nor all its members are ever gathered.
 """
 
 from dataclasses import dataclass
@@ -29,6 +32,7 @@ from tillbook.sources.workspace import materialize
 _SKETCH = "struct<fingerprint: binary, words: bigint, buckets: array<bigint>>"
 # The most texts in a block of a small group, and of any group.
 _SMALL_BLOCK_TEXTS, _BLOCK_TEXTS = 96, 1024
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,8 @@ class Shingling:
     band_rows: int = 6
     block_words: int = 500_000
     """A task compares two blocks of about so many words at a time."""
+    crowded_classes: int = 256
+    """A bucket of more classes is thinned out first. This changes the cost, never the result."""
 
 
 def duplicate_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
@@ -90,13 +96,14 @@ def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) ->
 def _near_classes(docs: DataFrame, originals: DataFrame, shingling: Shingling) -> DataFrame:
     """The ``doc_id`` and class ``label`` of each distinct text that shares a bucket."""
     load = F.greatest(F.col("words") / shingling.block_words, F.lit(1 / _BLOCK_TEXTS))
-    entries = originals.select("doc_id", load.alias("load"), F.explode("buckets").alias("bucket"))
+    shingles = (F.col("words") - shingling.shingle_words + 1).alias("shingles")
+    bucket = F.explode("buckets").alias("bucket")
+    entries = originals.select("doc_id", load.alias("load"), shingles, bucket)
     hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
     members = materialize(join_summary(entries, hubs.where("size > 1").drop("size"), "bucket"))
-    candidates = members.groupBy("doc_id").agg(
-        F.min("hub").alias("hub"), F.max("load").alias("load")
-    )
-    candidates = materialize(_in_blocks(candidates, F.xxhash64("hub")))
+    homes = materialize(_in_blocks(materialize(_homes(members)), F.xxhash64("hub")))
+    homes = homes.withColumn("label", F.col("doc_id").cast("long"))
+    candidates = homes.where("hub = first_hub")
     texts = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
     texts = materialize(texts.where("text IS NOT NULL").distinct())
 
@@ -105,14 +112,23 @@ def _near_classes(docs: DataFrame, originals: DataFrame, shingling: Shingling) -
         joined = labelled.join(roots.toDF("label", "root"), "label", "left")
         return joined.withColumn("label", F.coalesce("root", "label")).drop("root")
 
-    labelled = candidates.withColumn("label", F.col("doc_id").cast("long"))
-    labelled = materialize(merged(labelled, _neighbourhood_tiles(labelled)))
+    labelled = materialize(merged(candidates, _neighbourhood_tiles(homes)))
     unsettled = materialize(_unsettled(members.select("bucket", "doc_id"), labelled))
+    unsettled = _thinned_out(unsettled, labelled, texts, shingling)
     if not unsettled.isEmpty():
         labelled = merged(labelled, _bucket_tiles(unsettled))
     return labelled.select("doc_id", "label")
 
 
+def _homes(members: DataFrame) -> DataFrame:
+    """A row for the smallest ``hub`` of each text's buckets, and one for the most frequent."""
+    sizes = F.max("load").alias("load"), F.min("shingles").alias("shingles")
+    votes = members.groupBy("doc_id", "hub").agg(F.count("*").alias("votes"), *sizes)
+    hubs = F.min("hub").alias("first_hub"), F.max_by("hub", "votes").alias("usual_hub")
+    hub = F.explode(F.array_distinct(F.array("first_hub", "usual_hub")))
+    return votes.groupBy("doc_id").agg(*hubs, *sizes).withColumn("hub", hub).drop("usual_hub")
+
+
 def _in_blocks(texts: DataFrame, group: Column) -> DataFrame:
     """Add each text's ``group``, the ``blocks`` that the group needs, and its own ``block``.
 
@@ -143,16 +159,52 @@ def _neighbourhood_tiles(labelled: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
     """The members of buckets that span several classes and were not all in one tile."""
-    placed = members.join(labelled, "doc_id")
+    placed = members.join(labelled.drop("hub"), "doc_id")
     mixed = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
-    buckets = placed.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
-    columns = "bucket", "doc_id", "label", "hub", "load"
-    return join_summary(placed, buckets, "bucket").select(*columns)
+    buckets = placed.groupBy("bucket").agg(mixed.alias("mixed"), F.min("label").alias("hub"))
+    columns = "bucket", "doc_id", "label", "hub", "load", "shingles"
+    return join_summary(placed, buckets.where("mixed"), "bucket").select(*columns)
+
+
+def _thinned_out(
+    unsettled: DataFrame, labelled: DataFrame, texts: DataFrame, shingling: Shingling
+) -> DataFrame:
+    """What is unsettled once crowded buckets have lost the texts that cannot link classes there.
+
+    Texts of ``a`` and ``b`` shingles reach the threshold ``t`` only if they share at least
+    ``t * (a + b) / (1 + t)``, which is never less than ``t * a``.
+    """
+    classes = unsettled.groupBy("bucket", "label").agg(F.min("shingles").alias("shortest"))
+    buckets = classes.groupBy("bucket").agg(F.min("shortest"), F.count("*"))
+    buckets = buckets.toDF("bucket", "shortest", "classes")
+    crowded = materialize(buckets.where(F.col("classes") > shingling.crowded_classes))
+    if crowded.isEmpty():
+        return unsettled
+    crowd = unsettled.join(crowded, "bucket", "left_semi").select("doc_id", "label").distinct()
+    shared = _shared_shingles(texts.join(crowd, "doc_id"), shingling)
+    t, own = shingling.threshold, F.col("shingles")
+    needed = F.greatest(t * own, t * (own + F.col("shortest")) / (1 + t)) - _ROUNDING
+    members = join_summary(unsettled.join(crowded, "bucket", "left"), shared, "doc_id", "left")
+    staying = members.where(F.isnull("shortest") | (F.col("shared") >= needed))
+    return materialize(_unsettled(materialize(staying.select("bucket", "doc_id")), labelled))
+
+
+def _shared_shingles(texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """For each ``doc_id``, how many of its shingles are ``shared`` with a text of another label."""
+
+    def listed(batch: list[str]) -> list[np.ndarray]:
+        return [_strips(words, shingling).view(np.int64) for words in _word_hashes(batch)]
+
+    strip = F.explode(over_texts(listed, "array<bigint>", F.col("text"))).alias("strip")
+    strips = texts.select("doc_id", "label", strip)
+    holders = strips.groupBy("strip").agg((F.min("label") < F.max("label")).alias("several"))
+    shared = join_summary(strips, holders.where("several").select("strip"), "strip")
+    return shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
 
 
 def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
     """Tiles in which every two texts meet that share a bucket but no class."""
-    texts = unsettled.drop("bucket").distinct()
+    texts = unsettled.groupBy("doc_id", "label", "load").agg(F.min("hub").alias("hub"))
     classes = texts.groupBy("label").agg((F.sum("load") > 1).alias("large"))
     group = F.xxhash64("large", F.when(F.col("large"), F.col("label")).otherwise(F.col("hub")))
     texts = materialize(_in_blocks(join_summary(texts, classes, "label"), group))
