@@ -64,7 +64,7 @@ def test_texts_that_only_share_a_passage_do_not_meet_block_against_block(spark,
     compared, bucket_tiles = set(), text_dedup._bucket_tiles
 
     def watched(unsettled):
-        compared.update(doc_id for (doc_id,) in rows_of(unsettled, "doc_id"))
+        compared.update(count for (count,) in rows_of(unsettled, "shingles"))
         return bucket_tiles(unsettled)
 
     monkeypatch.setattr(text_dedup, "_bucket_tiles", watched)
@@ -73,7 +73,7 @@ def test_texts_that_only_share_a_passage_do_not_meet_block_against_block(spark,
     texts += [f"{prose(0, 84)} own{n} {prose(n, 9)}" for n in range(300, 306)]
     found = duplicate_classes(documents(spark, enumerate(texts)), ALL_CROWDED)
     assert rows_of(found) == classes_by_brute_force(texts)
-    assert compared and compared <= set(range(200, 206))
+    assert compared == {90}
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
@@ -94,5 +94,16 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id", "kept") == [(n, "kept") for n in (1, 4, 6, 7, 9, None)]
 
 
+def test_rows_that_share_an_id_are_judged_on_their_own_text(shuffling_spark):
+    a, b, c = (prose(seed, 150) for seed in range(3))
+    rows = [(1, a), (1, b), (2, edited(b, 0, 1)), (2, c), (3, edited(c, 0, 1))]
+    rows += [(5, prose(4), "first source"), (5, prose(4), "second source")]
+    docs = documents(shuffling_spark, rows)
+    classes = [(1, 1, True), (1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False)]
+    assert rows_of(duplicate_classes(docs)) == [*classes, (5, 5, True), (5, 5, True)]
+    kept = rows_of(drop_near_duplicates(docs), "doc_id", "text")
+    assert kept == sorted([(1, a), (1, b), (2, c), (5, prose(4))])
+
+
 def test_no_documents_give_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

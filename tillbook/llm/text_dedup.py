@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import over_texts, slices
 from tillbook.llm.components import connected_components, local_roots
 from tillbook.llm.dart_minhash import band_keys, similarities, unit_strips
-from tillbook.llm.rows import join_summary
+from tillbook.llm.rows import join_summary, row_key
 from tillbook.llm.words import Characters, is_visible, window_hashes
 from tillbook.sources.workspace import materialize
 
@@ -60,73 +60,90 @@ def duplicate_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Da
     that links connect, and is named after its smallest id.
 
     Texts shorter than a shingle are linked only to texts of the same words, so null and empty ones
-    form one class. Long texts are compared whole. Rows that share an id each get their row. A row
-    without an id is compared with nothing: it has no class and is kept. Other columns are ignored.
+    form one class. Long texts are compared whole. Rows that share an id are judged on their own
+    text, and each gets its row. A row without an id is compared with nothing: it has no class and
+    is kept. Other columns are ignored, and no rows give no rows.
     """
-    sketch = over_texts(lambda texts: _sketches(texts, shingling), _SKETCH, F.col("text"))
-    sketches = materialize(docs.select("doc_id", sketch.alias("it")).select("doc_id", "it.*"))
-    by_text = sketches.where("doc_id IS NOT NULL").groupBy("fingerprint")
-    originals = by_text.agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("words", "buckets"))
-    )
-    labels = _near_classes(docs, originals, shingling).toDF("original", "label")
-    classes = by_text.agg(F.min("doc_id").alias("original")).join(labels, "original", "left")
-    class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "original"))
-    return join_summary(sketches, classes, "fingerprint", "left").select(
-        "doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    classes = _classes(docs, shingling)
+    return classes.select(F.col("key.id").alias("doc_id"), "class_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
-    """``docs`` with all its columns, and only the smallest id of each of its duplicate classes.
+    """``docs`` with all its columns, and one row of each duplicate class, with the smallest id.
 
-    Of rows that share that id, one stays. Rows without an id all stay.
+    Rows that share an id but not a class all stay, and so do rows without an id.
     """
-    by_id = duplicate_classes(docs, shingling).where("doc_id IS NOT NULL").groupBy("doc_id")
-    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(verdicts.where("NOT kept OR rows > 1").select("doc_id", "kept"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"), F.xxhash64("text").alias("draw"))
-    kept = rows.join(affected, "doc_id", "left_anti").select("row")
+    by_key = _classes(docs, shingling).where("key.id IS NOT NULL").groupBy("key", "kept")
+    affected = materialize(by_key.count().where("NOT kept OR count > 1").drop("count"))
+    rows = docs.select(_key(), F.struct("*").alias("row"))
+    kept = rows.join(affected, "key", "left_anti").select("row")
     if not (repeated := affected.where("kept")).isEmpty():
-        copies = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-        kept = kept.union(copies.agg(F.min_by("row", "draw").alias("row")).select("row"))
+        copies = rows.join(repeated, "key", "left_semi").groupBy("key")
+        one = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.union(copies.agg(one.alias("row")).select("row"))
     return kept.select("row.*")
 
 
-def _near_classes(docs: DataFrame, originals: DataFrame, shingling: Shingling) -> DataFrame:
-    """The ``doc_id`` and class ``label`` of each distinct text that shares a bucket."""
+def _key() -> Column:
+    return row_key("doc_id", "text").alias("key")
+
+
+def _classes(docs: DataFrame, shingling: Shingling) -> DataFrame:
+    """Each row's ``key``, its ``class_id`` and whether it is ``kept``."""
+    sketch = over_texts(lambda texts: _sketches(texts, shingling), _SKETCH, F.col("text"))
+    sketches = materialize(docs.select(_key(), sketch.alias("it")).select("key", "it.*"))
+    nodes = materialize(
+        sketches.where("key.id IS NOT NULL")
+        .groupBy("fingerprint")
+        .agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("words", "buckets")))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    labelled = nodes.join(_near_classes(docs, nodes, shingling), "node", "left")
+    label = F.coalesce("label", "node").alias("label")
+    labelled = materialize(labelled.select("fingerprint", "key", label))
+    firsts = labelled.groupBy("label").agg(F.min("key").alias("first"))
+    classes = join_summary(labelled, firsts, "label").select("fingerprint", "first")
+    first = F.when(F.isnull("key.id"), F.col("key")).otherwise(F.col("first"))
+    return join_summary(sketches, classes, "fingerprint", "left").select(
+        "key", first["id"].alias("class_id"), (first == F.col("key")).alias("kept")
+    )
+
+
+def _near_classes(docs: DataFrame, nodes: DataFrame, shingling: Shingling) -> DataFrame:
+    """The class ``label`` of each ``node``, a distinct text, that shares a bucket."""
     load = F.greatest(F.col("words") / shingling.block_words, F.lit(1 / _BLOCK_TEXTS))
     shingles = (F.col("words") - shingling.shingle_words + 1).alias("shingles")
     bucket = F.explode("buckets").alias("bucket")
-    entries = originals.select("doc_id", load.alias("load"), shingles, bucket)
-    hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
+    entries = nodes.select("node", load.alias("load"), shingles, bucket)
+    hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     members = materialize(join_summary(entries, hubs.where("size > 1").drop("size"), "bucket"))
     homes = materialize(_in_blocks(materialize(_homes(members)), F.xxhash64("hub")))
-    homes = homes.withColumn("label", F.col("doc_id").cast("long"))
+    homes = homes.withColumn("label", F.col("node"))
     candidates = homes.where("hub = first_hub")
-    texts = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
-    texts = materialize(texts.where("text IS NOT NULL").distinct())
+    wanted = nodes.select("key", "node").join(candidates, "node", "left_semi")
+    texts = join_summary(docs.select(_key(), "text"), wanted, "key")
+    texts = materialize(texts.select("node", "text").distinct())
 
     def merged(labelled: DataFrame, tiles: DataFrame) -> DataFrame:
-        roots = connected_components(_links(tiles.join(texts, "doc_id"), shingling))
+        roots = connected_components(_links(tiles.join(texts, "node"), shingling))
         joined = labelled.join(roots.toDF("label", "root"), "label", "left")
         return joined.withColumn("label", F.coalesce("root", "label")).drop("root")
 
     labelled = materialize(merged(candidates, _neighbourhood_tiles(homes)))
-    unsettled = materialize(_unsettled(members.select("bucket", "doc_id"), labelled))
+    unsettled = materialize(_unsettled(members.select("bucket", "node"), labelled))
     unsettled = _thinned_out(unsettled, labelled, texts, shingling)
     if not unsettled.isEmpty():
         labelled = merged(labelled, _bucket_tiles(unsettled))
-    return labelled.select("doc_id", "label")
+    return labelled.select("node", "label")
 
 
 def _homes(members: DataFrame) -> DataFrame:
     """A row for the smallest ``hub`` of each text's buckets, and one for the most frequent."""
     sizes = F.max("load").alias("load"), F.min("shingles").alias("shingles")
-    votes = members.groupBy("doc_id", "hub").agg(F.count("*").alias("votes"), *sizes)
+    votes = members.groupBy("node", "hub").agg(F.count("*").alias("votes"), *sizes)
     hubs = F.min("hub").alias("first_hub"), F.max_by("hub", "votes").alias("usual_hub")
     hub = F.explode(F.array_distinct(F.array("first_hub", "usual_hub")))
-    return votes.groupBy("doc_id").agg(*hubs, *sizes).withColumn("hub", hub).drop("usual_hub")
+    return votes.groupBy("node").agg(*hubs, *sizes).withColumn("hub", hub).drop("usual_hub")
 
 
 def _in_blocks(texts: DataFrame, group: Column) -> DataFrame:
@@ -144,7 +161,7 @@ def _in_blocks(texts: DataFrame, group: Column) -> DataFrame:
 
 
 def _draw(seed: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.col("blocks"))
 
 
 def _block(group: Column, number: Column) -> Column:
@@ -154,15 +171,15 @@ def _block(group: Column, number: Column) -> Column:
 def _neighbourhood_tiles(labelled: DataFrame) -> DataFrame:
     """Put each text into two blocks of its neighbourhood, so that their classes grow together."""
     tiles = F.array_distinct(F.array("block", _block(F.col("group"), _draw(1))))
-    return labelled.select(F.explode(tiles).alias("tile"), "doc_id", "label")
+    return labelled.select(F.explode(tiles).alias("tile"), "node", "label")
 
 
 def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
     """The members of buckets that span several classes and were not all in one tile."""
-    placed = members.join(labelled.drop("hub"), "doc_id")
+    placed = members.join(labelled.drop("hub"), "node")
     mixed = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
     buckets = placed.groupBy("bucket").agg(mixed.alias("mixed"), F.min("label").alias("hub"))
-    columns = "bucket", "doc_id", "label", "hub", "load", "shingles"
+    columns = "bucket", "node", "label", "hub", "load", "shingles"
     return join_summary(placed, buckets.where("mixed"), "bucket").select(*columns)
 
 
@@ -180,35 +197,35 @@ def _thinned_out(
     crowded = materialize(buckets.where(F.col("classes") > shingling.crowded_classes))
     if crowded.isEmpty():
         return unsettled
-    crowd = unsettled.join(crowded, "bucket", "left_semi").select("doc_id", "label").distinct()
-    shared = _shared_shingles(texts.join(crowd, "doc_id"), shingling)
+    crowd = unsettled.join(crowded, "bucket", "left_semi").select("node", "label").distinct()
+    shared = _shared_shingles(texts.join(crowd, "node"), shingling)
     t, own = shingling.threshold, F.col("shingles")
     needed = F.greatest(t * own, t * (own + F.col("shortest")) / (1 + t)) - _ROUNDING
-    members = join_summary(unsettled.join(crowded, "bucket", "left"), shared, "doc_id", "left")
+    members = join_summary(unsettled.join(crowded, "bucket", "left"), shared, "node", "left")
     staying = members.where(F.isnull("shortest") | (F.col("shared") >= needed))
-    return materialize(_unsettled(materialize(staying.select("bucket", "doc_id")), labelled))
+    return materialize(_unsettled(materialize(staying.select("bucket", "node")), labelled))
 
 
 def _shared_shingles(texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """For each ``doc_id``, how many of its shingles are ``shared`` with a text of another label."""
+    """For each ``node``, how many of its shingles are ``shared`` with a text of another label."""
 
     def listed(batch: list[str]) -> list[np.ndarray]:
         return [_strips(words, shingling).view(np.int64) for words in _word_hashes(batch)]
 
     strip = F.explode(over_texts(listed, "array<bigint>", F.col("text"))).alias("strip")
-    strips = texts.select("doc_id", "label", strip)
+    strips = texts.select("node", "label", strip)
     holders = strips.groupBy("strip").agg((F.min("label") < F.max("label")).alias("several"))
     shared = join_summary(strips, holders.where("several").select("strip"), "strip")
-    return shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
+    return shared.groupBy("node").agg(F.count("*").alias("shared"))
 
 
 def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
     """Tiles in which every two texts meet that share a bucket but no class."""
-    texts = unsettled.groupBy("doc_id", "label", "load").agg(F.min("hub").alias("hub"))
+    texts = unsettled.groupBy("node", "label", "load").agg(F.min("hub").alias("hub"))
     classes = texts.groupBy("label").agg((F.sum("load") > 1).alias("large"))
     group = F.xxhash64("large", F.when(F.col("large"), F.col("label")).otherwise(F.col("hub")))
     texts = materialize(_in_blocks(join_summary(texts, classes, "label"), group))
-    members = unsettled.select("bucket", "doc_id").join(texts, "doc_id")
+    members = unsettled.select("bucket", "node").join(texts, "node")
     partners = members.groupBy("bucket", F.struct("group", "blocks").alias("partner")).agg(
         F.min("label").alias("lowest"), F.max("label").alias("highest")
     )
@@ -217,10 +234,10 @@ def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
     return (
         members.join(partners, "bucket")
         .where("label != lowest OR label != highest")
-        .select("doc_id", "label", "block", "partner")
+        .select("node", "label", "block", "partner")
         .distinct()
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("partner.blocks") - 1)))
-        .select(tile.alias("tile"), "doc_id", "label")
+        .select(tile.alias("tile"), "node", "label")
     )
 
 
