@@ -8,6 +8,9 @@ from tests.support import rows_of
 from tillbook.llm.embedding_dedup import GraphSearch, find_near_duplicates
 from tillbook.llm.vector_graph import build_graph, range_search, robust_prune
 
+# Only the audit can widen this search.
+NARROW = GraphSearch(shard_nodes=60, overlap=1, min_together=0, beam=4)
+
 
 def unit(vectors):
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
@@ -35,10 +38,14 @@ def assert_close_to_brute_force(spark, vectors, search):
     assert (links <= true_links).all() and (true_components[components] == true_components).all()
     assert (kept == (ids == components)).all()
     assert (components == true_components).mean() >= 0.95
-    # The audit asks once for each distinct vector.
-    asked = [row for row in np.unique(vectors, axis=0, return_index=True)[1] if true_links[row]]
-    found, there = links[asked], true_links[asked]
-    assert result.recall == pytest.approx(min((found / there).mean(), found.sum() / there.sum()))
+    # The audit asks once for each distinct vector, and not for its own copies.
+    _, asked, copies = np.unique(vectors, axis=0, return_index=True, return_counts=True)
+    found, there = links[asked] - (copies - 1), true_links[asked] - (copies - 1)
+    found, there = found[there > 0], there[there > 0]
+    sizes = np.log10(there).astype(int)
+    groups = [(found[sizes == size], there[sizes == size]) for size in set(sizes)]
+    recalls = [min((got / true).mean(), got.sum() / true.sum()) for got, true in groups]
+    assert result.recall == pytest.approx(min(recalls))
     assert result.recall >= 0.95
 
 
@@ -54,8 +61,26 @@ def test_pairs_copies_a_loose_group_and_a_crowd_of_a_third_of_all_rows(shuffling
 def test_the_audit_widens_a_search_that_misses_links(spark):
     rng = np.random.default_rng(1)
     lone = unit(rng.normal(size=(400, 32)))
-    narrow = GraphSearch(shard_nodes=60, overlap=1, beam=4)
-    assert_close_to_brute_force(spark, np.vstack([lone, near(rng, lone, 0.42)]), narrow)
+    assert_close_to_brute_force(spark, np.vstack([lone, near(rng, lone, 0.42)]), NARROW)
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    rng = np.random.default_rng(3)
+    lone = unit(rng.normal(size=(500, 32)))
+    vectors = np.vstack([near(rng, lone[:50], 0.42), lone, near(rng, lone[[99] * 1400], 0.1)])
+    found = find_near_duplicates(embeddings_of(spark, enumerate(vectors.tolist())), NARROW)
+    links = [n_links for _, n_links in rows_of(found.vectors, "vec_id", "n_links")]
+    assert sum(links[:50]) >= 0.95 * 50
+
+
+def test_overlap_grows_with_the_clusters_even_if_the_audit_notices_nothing(spark):
+    rng = np.random.default_rng(4)
+    lone = unit(rng.normal(size=(1000, 32)))
+    vectors = np.vstack([near(rng, lone[:200], 0.4), lone])
+    unaudited = GraphSearch(shard_nodes=100, overlap=1, min_recall=0)
+    found = find_near_duplicates(embeddings_of(spark, enumerate(vectors.tolist())), unaudited)
+    links = sum(n_links for (n_links,) in rows_of(found.vectors, "n_links"))
+    assert links >= 0.9 * by_brute_force(vectors)[0].sum() > 300
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -1,12 +1,12 @@
 """Finding near-duplicate embeddings by range search in a robust-pruned neighbour graph.
 
-1. Equal vectors collapse to one node, and every node joins its few nearest clusters. A cluster that
-   is too large for one task is split into several shards.
+1. Equal vectors collapse to one node, and every node joins enough of its nearest clusters to meet
+   its farthest neighbours. A cluster that is too large for one task is split into several shards.
 2. Each shard builds a graph, and each node's adjacency lists from all its shards are united.
 3. Every node searches the united graph in each shard of its clusters, from that shard's medoid.
    What it finds is verified in double precision. Only counts and a spanning forest leave the task.
 4. A sample of nodes is compared with all others by brute force. If the search has missed too many
-   of their links, it is repeated with more overlap and a wider beam.
+   links in groups of any size, it is repeated with more overlap and a wider beam.
 """
 
 import math
@@ -41,7 +41,9 @@ class GraphSearch:
     min_cosine: float = 0.9
     shard_nodes: int = 2048
     overlap: int = 3
-    """The number of clusters that each node joins."""
+    """Each node joins at least so many clusters."""
+    min_together: float = 0.9
+    """It joins more until this share of the pairs right at the threshold would meet in one."""
     degree: int = 16
     beam: int = 16
     fit_sample: int = 16_384
@@ -53,7 +55,7 @@ class GraphSearch:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """One row for each input vector, and the share of true links that the audit saw found."""
+    """One row for each input vector, and the audit's lowest recall for any size of group."""
 
     vectors: DataFrame
     recall: float
@@ -103,21 +105,11 @@ def find_near_duplicates(
 def _audited(nodes: DataFrame, count: int, search: GraphSearch) -> tuple[DataFrame, float]:
     """What the search finds among nodes of one length, and its recall."""
     drawn = first_by_hash(nodes.select("content", "embedding"), "content", search.fit_sample)
-    # Clusters are aimed at two thirds of a shard, as few of them should have to be split.
-    wanted = math.ceil(1.5 * search.overlap * count / search.shard_nodes)
-    clusters = fit_clusters(
-        _unit_vectors(drawn.toArrow()["embedding"]),
-        wanted if count > search.shard_nodes else 1,
-        search.shard_nodes / 4 / count,
-        search.min_cosine,
-    )
+    clusters, search = _clustered(_unit_vectors(drawn.toArrow()["embedding"]), count, search)
     truth = materialize(_true_links(nodes, search))
     while True:
         found = materialize(_search(nodes, clusters, search))
-        got = found.join(F.broadcast(truth), "node").groupBy("node", "true_links").sum("links")
-        links = F.col("sum(links)")
-        recalls = got.agg(F.sum(links) / F.sum("true_links"), F.avg(links / F.col("true_links")))
-        recall = min(1.0 if share is None else share for share in recalls.first())
+        recall = _recall(found, truth)
         if recall >= search.min_recall:
             return found, recall
         if search.overlap >= len(clusters) and search.beam >= search.shard_nodes:
@@ -125,6 +117,36 @@ def _audited(nodes: DataFrame, count: int, search: GraphSearch) -> tuple[DataFra
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
 
 
+def _clustered(sample: np.ndarray, count: int, search: GraphSearch) -> tuple[Clusters, GraphSearch]:
+    """Clusters for ``count`` nodes, and the search with the overlap that they need.
+
+    More clusters part more pairs. The audit would not notice where links are too rare to be in its
+    sample, so the overlap is tried on made-up neighbours first.
+    """
+    probes, crowd_share = sample[: search.audit_sample], search.shard_nodes / 4 / count
+    while True:
+        # Clusters are aimed at two thirds of a shard, as few of them should have to be split.
+        wanted = math.ceil(1.5 * search.overlap * count / search.shard_nodes)
+        wanted = wanted if count > search.shard_nodes else 1
+        clusters = fit_clusters(sample, wanted, crowd_share, search.min_cosine)
+        together = clusters.share_together(probes, search.min_cosine, search.overlap)
+        if together >= search.min_together:
+            return clusters, search
+        search = replace(search, overlap=search.overlap + 1)
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The lowest recall among audited nodes with ones, tens, hundreds and so on of true links.
+
+    In one total, the easy links of a large group would outweigh all the lone pairs that are missed.
+    """
+    got = found.join(F.broadcast(truth), "node").groupBy("node", "true_links").sum("links")
+    links = F.col("sum(links)")
+    recall = F.least(F.sum(links) / F.sum("true_links"), F.avg(links / F.col("true_links")))
+    by_size = got.groupBy(F.floor(F.log10("true_links"))).agg(recall.alias("recall"))
+    return by_size.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
+
+
 def _true_links(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     """The number of ``true_links`` of each audited ``node`` that has any."""
     audited = first_by_hash(nodes, "content", search.audit_sample).toArrow()

@@ -36,6 +36,15 @@ class Clusters:
         near = vectors @ self.crowds.T >= self.crowd_cosine
         return np.column_stack([~near.any(axis=1), near]).argmax(axis=1) - 1
 
+    def share_together(self, vectors: np.ndarray, cosine: float, overlap: int) -> float:
+        """How often a vector shares a cluster with one at ``cosine`` in a random direction."""
+        aside = np.random.default_rng(0).normal(size=vectors.shape)
+        aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+        partners = cosine * vectors + math.sqrt(1 - cosine**2) * aside
+        own, other = self.nearest(vectors, overlap), self.nearest(partners, overlap)
+        return float((own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean())
+
     def _nearest(self, vectors: np.ndarray, overlap: int) -> np.ndarray:
         coarse = np.argsort(_squared_distances(vectors, self.coarse), axis=1)[:, :overlap]
         distances = _squared_distances(vectors[:, None] - self.coarse[coarse], self.fine)
