@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import components_of
 from tests.support import rows_of
-from tillbook.llm.batches import slices
+from tillbook.llm.batches import over_texts, slices
 from tillbook.llm.components import connected_components, local_roots
 from tillbook.llm.words import Characters, is_visible, window_hashes
 
@@ -39,6 +39,13 @@ def test_slices_cover_all_rows_and_keep_a_long_text_whole():
     assert len(list(slices(texts, 10))) > 2 and not list(slices(texts[:0]))
 
 
+def test_bytes_that_are_not_utf8_reach_a_kernel_as_replacement_characters(spark):
+    # The text is corrupted on purpose for this test.
+    broken = spark.createDataFrame([(b"caf\xe9 au lait",)], "raw binary")
+    text = over_texts(lambda texts: texts, "string", broken.raw.cast("string"))
+    assert rows_of(broken.select(text)) == [("caf\N{REPLACEMENT CHARACTER} au lait",)]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(shuffling_spark):
     rng = random.Random(0)
     chain = rng.sample(range(100), 100)

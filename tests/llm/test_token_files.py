@@ -94,6 +94,14 @@ def test_null_and_repeated_ids_are_all_written(spark, tmp_path):
     assert rows_of(files.checksums(), "doc_id", "start") == [(1, 2), (1, 4), (None, 0)]
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, tmp_path):
+    # The text is corrupted on purpose for this test.
+    broken = spark.createDataFrame([(1, b"caf\xe9 au lait")], "doc_id long, raw binary")
+    docs = broken.withColumn("text", broken.raw.cast("string"))
+    files = write_token_files(docs, tmp_path, default_tokenizer(), 2)
+    assert [files.documents().first().ids] == encoded(["caf\N{REPLACEMENT CHARACTER} au lait"])
+
+
 def test_no_documents_give_an_empty_data_set(spark, tmp_path):
     files = write_token_files(documents(spark, []), tmp_path, default_tokenizer(), 2)
     assert files.checksums().isEmpty() and files.token_range(0, 9).isEmpty()

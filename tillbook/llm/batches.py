@@ -39,6 +39,11 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Envelope())
 
 
+def readable(text: Column) -> Column:
+    """A text that Python can decode. Spark lets strings hold any bytes, and crawled ones do."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
 def slices(texts: pa.Array, budget: int = _SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that hold at most ``budget`` bytes besides their first text."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1) // budget
@@ -52,7 +57,7 @@ def over_texts(
     """The column of SQL type ``returns`` that ``kernel(texts, *others)`` computes.
 
     The kernel gets lists, one entry for each row, and returns one value for each. Null texts reach
-    it as empty ones, and no text is ever cut.
+    it as empty ones and bytes that are not UTF-8 as U+FFFD. No text is ever cut.
     """
     bound_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
@@ -65,7 +70,7 @@ def over_texts(
                 values = kernel(*(column[rows].to_pylist() for column in columns))
                 yield pa.array(values, arrow_type)
 
-    inputs = (F.coalesce(text.cast("string"), F.lit("")), *others)
+    inputs = (readable(text), *others)
     arguments = F.struct(*(column.alias(f"_{n}") for n, column in enumerate(inputs)))
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(arguments)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import bound_batches, broadcast_with_code, slices
+from tillbook.llm.batches import bound_batches, broadcast_with_code, readable, slices
 from tillbook.llm.token_encoding import Encoder
 from tillbook.sources.filesystem import as_pattern, join_path
 
@@ -119,9 +119,9 @@ def write_token_files(
 
     ``folder`` must not hold a data set yet. Executors need no copy of the tokenizer file.
 
-    A null or empty text gives just the end id. Null ids come first, and rows that share an id are
-    all written, ordered by a hash of their text. Other columns are ignored, and no rows give an
-    empty data set.
+    A null or empty text gives just the end id, and bytes that are not UTF-8 are read as U+FFFD.
+    Null ids come first, and rows that share an id are all written, ordered by a hash of their text.
+    Other columns are ignored, and no rows give an empty data set.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -148,7 +148,8 @@ def write_token_files(
 
     # Sorting comes first: it samples its input, which would otherwise be encoded twice.
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-    tokens = texts.orderBy("doc_id", "tie").mapInArrow(encoded, _TOKENS)
+    texts = texts.orderBy("doc_id", "tie").withColumn("text", readable(F.col("text")))
+    tokens = texts.mapInArrow(encoded, _TOKENS)
     tokens.write.options(**layout.writer_options()).parquet(join_path(folder, "tokens"))
     totals = F.count("*").alias("documents"), F.sum("n_tokens").alias("shard_tokens")
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
