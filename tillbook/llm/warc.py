@@ -71,7 +71,7 @@ class Collection:
         referred = self.read(self.index.of_urls(revisits.select("refers_to_url").toDF("url")))
         payloads = referred.select("payload_digest", "payload").dropna().distinct()
         responses = records.where("record_type = 'response'")
-        whole = responses.unionByName(revisits.join(payloads, "payload_digest"))
+        whole = responses.unionByName(join_summary(revisits, payloads, "payload_digest"))
         return whole.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
