@@ -5,11 +5,11 @@ from inspect import signature
 
 import pytest
 
-from tests.support import SQL_FILES, paths_from_scans, physical_plan
+from tests.support import SQL_FILES, paths_from_scans, physical_plan, rows_of
 from tillbook.catalog import jobs
 from tillbook.models.forecasting import anchored_features
 from tillbook.operators.ledger import Outlook
-from tillbook.plans import profit_report
+from tillbook.plans import profit_report, traffic_report
 from tillbook.sources.tables import Tables
 
 # These jobs return their whole plan, where the others return a table that they have written.
@@ -79,6 +79,20 @@ def test_the_profit_report_stores_sums_and_no_lines(spark, awkward_data, monkeyp
     assert grain.distinct().count() == grain.count()
 
 
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_the_traffic_report_counts_its_inputs_without_reading_them_again(
+    spark, request, monkeypatch, data
+):
+    data_dir, published = request.getfixturevalue(data), {}
+    monkeypatch.setattr(traffic_report, "publish_all", lambda new, _: published.update(new) or new)
+    jobs()["traffic_conversion_report"](spark, data_dir)
+    files = [file for table in published.values() for file in table.inputFiles()]
+    assert not any(str(data_dir) in file for file in files)
+    sizes = rows_of(published["inputs"], "table_name", "n_rows")
+    assert len(sizes) == 4
+    assert all(n_rows == Tables(spark, data_dir).read(name).count() for name, n_rows in sizes)
+
+
 def test_delivered_lines_of_many_tasks_make_one_file_a_year(spark, tiny_data, tmp_path):
     for name in ("order_items", "shop_orders", "products"):
         Tables(spark, tiny_data).read(name).repartition(6).write.parquet(str(tmp_path / name))

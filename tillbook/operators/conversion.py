@@ -45,14 +45,33 @@ def monthly_orders(
     status. Goods come back up to months later, so counting them by their own date would charge a
     quiet month with the returns of a busy one.
     """
-    counts = [F.sum(F.when(is_delivered(), 1)).alias("orders"), F.count("*").alias("all_orders")]
+    counts = [_delivered_orders(), F.count("*").alias("all_orders")]
     if returns is not None:
-        per_order = returns.groupBy("order_id").agg(F.count_distinct("return_id").alias("returns"))
-        orders = orders.join(per_order, "order_id", "left")
-        counts.append(F.sum("returns").alias("n_returns"))
+        orders = orders.join(_returns_by_order(returns), "order_id", "left")
+        counts += _sums("n_returns")
     return _per_month(orders, keys, "order_date").agg(*counts)
 
 
+def order_history(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """The counts of :func:`monthly_orders` in each year, under the month's first ``date``.
+
+    Undated orders and the returns of unknown orders count under a null date, so ``all_orders`` and
+    ``return_rows`` add up to the sizes of the two tables.
+    """
+    known = orders.withColumn("known", F.lit(True))
+    joined = known.join(_returns_by_order(returns), "order_id", "full")
+    return joined.groupBy(F.trunc("order_date", "month").alias("date")).agg(
+        _delivered_orders(),
+        F.count("known").alias("all_orders"),
+        *_sums("n_returns", "return_rows"),
+    )
+
+
+def pooled_orders(history: DataFrame) -> DataFrame:
+    """What :func:`monthly_orders` gives, from an :func:`order_history`."""
+    return _per_month(history, [], "date").agg(*_sums("orders", "all_orders", "n_returns"))
+
+
 def monthly_revenue(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ledger's ``revenue`` per month."""
     return _per_month(sales, keys, "date").agg(as_double(total("revenue")).alias("revenue"))
@@ -158,5 +177,18 @@ def organic_share_scenarios(
     )
 
 
+def _delivered_orders() -> Column:
+    return F.sum(F.when(is_delivered(), 1)).alias("orders")
+
+
+def _returns_by_order(returns: DataFrame) -> DataFrame:
+    counts = F.count_distinct("return_id").alias("n_returns"), F.count("*").alias("return_rows")
+    return returns.groupBy("order_id").agg(*counts)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _per_month(rows: DataFrame, keys: Sequence[str], date: str) -> GroupedData:
     return rows.where(F.col(date).isNotNull()).groupBy(*keys, F.month(date).alias("month"))

@@ -1,5 +1,7 @@
 """The traffic and conversion diagnosis of the whole business as one job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillbook.operators.quality import table_profiles
 from tillbook.operators.reshape import one_row_each
 from tillbook.operators.trends import correlation_test
 from tillbook.plans.inputs import read_sessions
+from tillbook.session import concurrently
 from tillbook.sources.sinks import publish_all
 from tillbook.sources.tables import Tables
 from tillbook.sources.workspace import materialize, output_folder
@@ -36,34 +39,27 @@ def traffic_conversion_report(
 ) -> DataFrame:
     """Relate traffic to orders, revenue and returns by month of the year, and return that sheet.
 
-    The inputs are reduced to two small tables, from which the whole diagnosis is published: the
+    Each input is read once and reduced to months, from which the whole diagnosis is published: the
     sheet and its extremes, the correlation tests, the course of the organic share and the scenarios
     for raising it. ``inputs`` records how many rows went in. A rerun replaces every table.
     """
-    tables = Tables(spark, data_dir)
-    visits = read_sessions(tables)
-    orders = tables.read("shop_orders", "order_id", "order_date", "order_status")
-    returns = tables.read("order_returns", "return_id", "order_id")
-    sales = tables.read("daily_sales", "date", "revenue")
+    traffic, history, sales = _monthly_summaries(Tables(spark, data_dir))
     inputs = {
-        "web_traffic": visits,
-        "shop_orders": orders,
-        "order_returns": returns,
+        "web_traffic": traffic,
+        "shop_orders": history.select("date", F.col("all_orders").alias("n_rows")),
+        "order_returns": history.select(F.col("return_rows").alias("n_rows")),
         "daily_sales": sales,
     }
-
-    per_month = visits.groupBy(F.trunc("date", "month").alias("date"), "traffic_source")
-    traffic = materialize(per_month.agg(total("sessions").alias("sessions")))
     sheet = materialize(
         conversion.monthly_sheet(
             [],
             conversion.monthly_traffic(traffic),
-            conversion.monthly_orders(orders, returns=returns),
+            conversion.pooled_orders(history),
             conversion.monthly_revenue(sales),
         )
     )
     diagnosis = {
-        "inputs": table_profiles(inputs),
+        "inputs": table_profiles(inputs, "n_rows"),
         "monthly_sheet": _with_correlations(sheet),
         "peak_low_months": conversion.peak_low_months(sheet),
         "channel_correlation_screen": conversion.channel_screen(traffic, sheet),
@@ -79,6 +75,22 @@ def traffic_conversion_report(
     return publish_all(diagnosis, folder)["monthly_sheet"]
 
 
+def _monthly_summaries(tables: Tables) -> list[DataFrame]:
+    """The traffic, the orders with their returns, and the sales, stored by month of each year."""
+
+    def summed(rows: DataFrame, amount: str, *keys: str) -> DataFrame:
+        months = rows.groupBy(F.trunc("date", "month").alias("date"), *keys)
+        return months.agg(total(amount).alias(amount), F.count("*").alias("n_rows"))
+
+    orders = tables.read("shop_orders", "order_id", "order_date", "order_status")
+    summaries = (
+        summed(read_sessions(tables), "sessions", "traffic_source"),
+        conversion.order_history(orders, tables.read("order_returns", "return_id", "order_id")),
+        summed(tables.read("daily_sales", "date", "revenue"), "revenue"),
+    )
+    return concurrently(partial(materialize, summary) for summary in summaries)
+
+
 def _hypothesis_tests(sheet: DataFrame) -> DataFrame:
     points = one_row_each(
         {"hypothesis": name, "x": F.col(x), "y": F.col(y)} for name, (x, y) in _HYPOTHESES.items()
