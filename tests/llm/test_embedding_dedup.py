@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import components_of, frame
 from tests.support import rows_of
-from tillbook.llm.embedding_dedup import GraphSearch, find_near_duplicates
+from tillbook.llm.embedding_dedup import GraphSearch, _clustered, find_near_duplicates
 from tillbook.llm.vector_graph import build_graph, range_search, robust_prune
 
 # Only the audit can widen this search.
@@ -83,6 +83,13 @@ def test_overlap_grows_with_the_clusters_even_if_the_audit_notices_nothing(spark
     assert links >= 0.9 * by_brute_force(vectors)[0].sum() > 300
 
 
+def test_the_chosen_overlap_also_serves_vectors_outside_the_sample():
+    sample, unseen = np.split(unit(np.random.default_rng(5).normal(size=(4000, 32))), 2)
+    small_samples = GraphSearch(fit_sample=1000, audit_sample=1000)
+    clusters, search = _clustered(sample, 5_000_000, small_samples)
+    assert clusters.share_together(unseen, search.min_cosine, search.overlap) >= 0.88
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0]), (21, [0.0, 1.0])]

@@ -32,6 +32,7 @@ _GROUP = ("cluster", "crowd")
 # The search widens a little beyond the threshold, to get across gaps between true neighbours.
 _SEARCH_SLACK = 0.03
 _AUDIT_ROWS_AT_ONCE = 1024
+_OVERLAP_GROWTH = 1.25
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,8 @@ def find_near_duplicates(
 
 def _audited(nodes: DataFrame, count: int, search: GraphSearch) -> tuple[DataFrame, float]:
     """What the search finds among nodes of one length, and its recall."""
-    drawn = first_by_hash(nodes.select("content", "embedding"), "content", search.fit_sample)
+    sample_size = search.fit_sample + search.audit_sample
+    drawn = first_by_hash(nodes.select("content", "embedding"), "content", sample_size)
     clusters, search = _clustered(_unit_vectors(drawn.toArrow()["embedding"]), count, search)
     truth = materialize(_true_links(nodes, search))
     while True:
@@ -121,18 +123,20 @@ def _clustered(sample: np.ndarray, count: int, search: GraphSearch) -> tuple[Clu
     """Clusters for ``count`` nodes, and the search with the overlap that they need.
 
     More clusters part more pairs. The audit would not notice where links are too rare to be in its
-    sample, so the overlap is tried on made-up neighbours first.
+    sample, so the overlap is tried on made-up neighbours first. Vectors that shaped the clusters
+    lie unusually near their centres, so it is tried on others as far as there are any.
     """
-    probes, crowd_share = sample[: search.audit_sample], search.shard_nodes / 4 / count
+    fitted, probes = sample[: search.fit_sample], sample[-search.audit_sample :]
+    crowd_share = search.shard_nodes / 4 / count
     while True:
         # Clusters are aimed at two thirds of a shard, as few of them should have to be split.
         wanted = math.ceil(1.5 * search.overlap * count / search.shard_nodes)
         wanted = wanted if count > search.shard_nodes else 1
-        clusters = fit_clusters(sample, wanted, crowd_share, search.min_cosine)
+        clusters = fit_clusters(fitted, wanted, crowd_share, search.min_cosine)
         together = clusters.share_together(probes, search.min_cosine, search.overlap)
         if together >= search.min_together:
             return clusters, search
-        search = replace(search, overlap=search.overlap + 1)
+        search = replace(search, overlap=math.ceil(_OVERLAP_GROWTH * search.overlap))
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> float:
