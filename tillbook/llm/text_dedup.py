@@ -73,12 +73,15 @@ def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) ->
 
     Rows that share an id but not a class all stay, and so do rows without an id.
     """
-    by_key = _classes(docs, shingling).where("key.id IS NOT NULL").groupBy("key", "kept")
-    affected = materialize(by_key.count().where("NOT kept OR count > 1").drop("count"))
-    rows = docs.select(_key(), F.struct("*").alias("row"))
-    kept = rows.join(affected, "key", "left_anti").select("row")
+    classes = _classes(docs, shingling).where("key.id IS NOT NULL")
+    by_id = classes.groupBy(F.col("key.id").alias("doc_id"))
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(verdicts.where("NOT kept OR rows > 1").select("doc_id", "kept"))
+    rows = docs.select("doc_id", _key(), F.struct("*").alias("row"))
+    kept = rows.join(affected, "doc_id", "left_anti").select("row")
     if not (repeated := affected.where("kept")).isEmpty():
-        copies = rows.join(repeated, "key", "left_semi").groupBy("key")
+        sharing = rows.join(repeated, "doc_id", "left_semi")
+        copies = sharing.join(classes.where("kept"), "key", "left_semi").groupBy("key")
         one = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
         kept = kept.union(copies.agg(one.alias("row")).select("row"))
     return kept.select("row.*")
@@ -121,8 +124,10 @@ def _near_classes(docs: DataFrame, nodes: DataFrame, shingling: Shingling) -> Da
     homes = homes.withColumn("label", F.col("node"))
     candidates = homes.where("hub = first_hub")
     wanted = nodes.select("key", "node").join(candidates, "node", "left_semi")
-    texts = join_summary(docs.select(_key(), "text"), wanted, "key")
-    texts = materialize(texts.select("node", "text").distinct())
+    # Sorted ids are far smaller than keys, so they can more often be broadcast to the texts.
+    ids = wanted.select(F.col("key.id").alias("doc_id")).distinct().sortWithinPartitions("doc_id")
+    texts = join_summary(docs.select("doc_id", _key(), "text"), ids, "doc_id", "left_semi")
+    texts = materialize(texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "text"))
 
     def merged(labelled: DataFrame, tiles: DataFrame) -> DataFrame:
         roots = connected_components(_links(tiles.join(texts, "node"), shingling))
