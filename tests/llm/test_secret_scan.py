@@ -31,7 +31,7 @@ def key(encoding, length, seed):
 
 def plain_scan(text):
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -52,6 +52,15 @@ def test_known_shapes_equal_a_plain_scan(spark, tmp_path):
     assert all(sum(row[kind] for row in found) > 5 for kind in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark, tmp_path):
+    texts = ["😀 Token = '0123456789abcdef'", "password = elevenchars"]
+    data_dir = write_corpus(tmp_path, documents=("doc_id text", enumerate(texts)))
+    spans = ["assign:2:27,hex:11:27", ""]
+    assert rows_of(jobs.secret_spans(spark, data_dir), "doc_id", "spans", "base_sha256") == [
+        (n, listed, hashlib.sha256(listed.encode()).hexdigest()) for n, listed in enumerate(spans)
+    ]
+
+
 def test_random_keys_are_found_and_long_ordinary_tokens_are_not(spark):
     keys = [key(name, 32, seed) for name in ("base62", "base64", "base32") for seed in range(40)]
     ordinary = [
