@@ -10,6 +10,7 @@ from tillbook.sources.tables import Tables
 JOBS = [
     "seasonal_baseline_backtest",
     "refined_seasonal_factors",
+    "anchor_forecast",
 ]
 
 
