@@ -11,6 +11,7 @@ JOBS = [
     "seasonal_baseline_backtest",
     "refined_seasonal_factors",
     "anchor_forecast",
+    "stream_forecast_drift",
 ]
 
 
