@@ -12,6 +12,7 @@ JOBS = [
     "refined_seasonal_factors",
     "anchor_forecast",
     "stream_forecast_drift",
+    "scaled_training_set",
 ]
 
 
