@@ -14,6 +14,7 @@ JOBS = [
     "stream_forecast_drift",
     "scaled_training_set",
     "forecast_feature_table",
+    "tweedie_member",
 ]
 
 
