@@ -15,6 +15,7 @@ JOBS = [
     "scaled_training_set",
     "forecast_feature_table",
     "tweedie_member",
+    "huber_member",
 ]
 
 
