@@ -16,6 +16,7 @@ JOBS = [
     "forecast_feature_table",
     "tweedie_member",
     "huber_member",
+    "interaction_members",
 ]
 
 
