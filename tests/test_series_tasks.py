@@ -20,6 +20,7 @@ JOBS = [
     "anchor_seasonal_factors",
     "permutation_importance",
     "tree_attributions",
+    "campaign_sales_lift",
 ]
 
 
