@@ -22,6 +22,7 @@ JOBS = [
     "tree_attributions",
     "campaign_sales_lift",
     "calibrated_lag_blend",
+    "seasonal_lags",
 ]
 
 
