@@ -101,7 +101,8 @@ def solve(moments: np.ndarray, features: int, rank: int, seed: int) -> Factoriza
         pairs = np.flatnonzero((first == feature) | (second == feature))
         partners = factors[first[pairs] + second[pairs] - feature]
         pair_weights[pairs] = 0.0
-        factors[feature] = np.linalg.solve(
+        # Beside the factors of huge labels the ridge rounds away, which can leave this singular.
+        factors[feature], *_ = np.linalg.lstsq(
             partners.T @ gram[np.ix_(pairs, pairs)] @ partners + _RIDGE * np.eye(rank),
             partners.T @ (target[pairs] - gram[pairs] @ pair_weights),
         )
