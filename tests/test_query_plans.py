@@ -70,6 +70,13 @@ def test_the_forecast_scans_and_shuffles_the_ledger_once(shuffling_spark, tiny_d
     assert sum(step.startswith("Exchange") for step in ledger) == 1
 
 
+def test_calendar_features_pass_through_no_window(shuffling_spark, awkward_data):
+    tables = map(Tables(shuffling_spark, awkward_data).read, ["daily_sales", "promotions"])
+    days = anchored_features(*tables, ["store_id"], Outlook())
+    plan = physical_plan(days.select("m_s", "anchor_revenue"))
+    assert plan.rindex("SIN(") < plan.index("Window")
+
+
 def test_the_profit_report_stores_sums_and_no_lines(spark, awkward_data, monkeypatch):
     stored = []
     monkeypatch.setattr(profit_report, "materialize", lambda rows: stored.append(rows) or rows)
