@@ -19,3 +19,17 @@ def test_changes_are_exact_without_holding_the_hidden_units_of_all_rows():
     assert peak < 8 * 256 * len(rows) / 2
     expected = [network.predict(rows + moves * one) - network.predict(rows) for one in np.eye(3)]
     np.testing.assert_allclose(changes.T, expected, atol=1e-9)
+
+
+def test_predictions_are_exact_without_holding_the_hidden_units_of_all_rows():
+    rng = np.random.default_rng(0)
+    network = replace(RandomNetwork.untrained(3, 256, seed=0), weights=rng.normal(size=260))
+    rows = rng.normal(size=(5000, 3))
+    tracemalloc.start()
+    predictions = network.predict(rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * 256 * len(rows) / 2
+    hidden = np.maximum(rows @ network.directions + network.offsets, 0)
+    expected = np.column_stack([np.ones(len(rows)), rows, hidden]) @ network.weights
+    np.testing.assert_allclose(predictions, expected, atol=1e-9)
