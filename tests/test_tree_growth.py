@@ -82,3 +82,8 @@ def test_a_cached_day_takes_few_bytes_and_none_stay_behind(spark, days, monkeypa
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match="No trees"):
         Boosting(**setting)
+
+
+def test_a_pass_starts_no_task_for_less_than_a_million_days(days):
+    blocks = tree_growth._blocks(days.select("tf", "label", "is_validation"), 3_000_000, [[0.0]])
+    assert blocks.getNumPartitions() <= 3
