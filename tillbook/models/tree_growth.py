@@ -27,6 +27,8 @@ _SMALL_ERROR = 0.01
 # Splits whose gains differ by less than this share are equal, and the first of them is taken.
 _TIE = 1e-10
 _BLOCK_ROWS = 1 << 17
+# Comparing a column with up to this many thresholds is faster than a search for each value.
+_COMPARED_THRESHOLDS = 128
 # A task has at least enough rows to be worth starting, and at most a cache entry of some 100 MB.
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 1 << 21, 1 << 22
 _RESULTS_MERGED_AT_ONCE = 16
@@ -111,9 +113,10 @@ def _blocks(rows: DataFrame, row_count: int, thresholds: Sequence[np.ndarray]) -
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _in_runs(batches):
             *features, labels, flags = (column.to_numpy() for column in table.columns)
-            bins = np.array(list(map(np.searchsorted, thresholds, features)), bin_type)
+            bins = np.array(list(map(_binned, thresholds, features)), bin_type)
             for flag in np.unique(flags).tolist():
-                parts = flag, bins[:, flags == flag].tobytes(), labels[flags == flag].tobytes()
+                chosen = flags == flag
+                parts = flag, bins.compress(chosen, axis=1).tobytes(), labels[chosen].tobytes()
                 yield pa.record_batch([[part] for part in parts], ["flag", "bins", "labels"])
 
     def unpack(row: Row) -> _Block:
@@ -127,6 +130,16 @@ def _blocks(rows: DataFrame, row_count: int, thresholds: Sequence[np.ndarray]) -
     return packed.coalesce(math.ceil(tasks)).rdd.map(unpack)
 
 
+def _binned(thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``thresholds`` lie below each value; all of them for NaN."""
+    if len(thresholds) > _COMPARED_THRESHOLDS or np.isnan(thresholds).any():
+        return np.searchsorted(thresholds, values)
+    bins = np.full(len(values), len(thresholds), np.uint8)
+    for threshold in thresholds:
+        bins -= (values <= threshold).view(np.uint8)
+    return bins
+
+
 def _in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     run = []
     for batch in batches:
